@@ -66,7 +66,7 @@ def parse_number(text: Column, kind: DataType = LONG) -> Column:
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    before_point = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    before_point = F.length(digits) - F.length(fraction) + F.when(exponent != "", exponent.cast("double")).otherwise(0)
     width = F.greatest(F.lit(0), F.least(before_point, F.lit(_TOO_MANY_DIGITS))).cast("int")
     integer = F.concat(sign, F.lit("0"), F.rpad(digits, width, "0"))
     return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), integer).try_cast(kind.simpleString())

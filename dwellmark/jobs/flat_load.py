@@ -13,7 +13,6 @@ from dwellmark.jobs.marts import refresh_flat_mart
 from dwellmark.operators.constraints import CONTENTS_FILLED, USERS_FILLED
 from dwellmark.operators.event_files import check_records, file_verdicts, read_records, strict_types
 from dwellmark.operators.quality import Unique, enforce
-from dwellmark.runtime import in_parallel
 from dwellmark.sources.csv_files import find_raw_files, read_extract, read_lines
 from dwellmark.warehouse import Change, Warehouse, flat
 
@@ -49,35 +48,35 @@ def append_event_files(change: Change, lines: DataFrame, load_ts: datetime) -> t
 
 
 def load_flat(warehouse: Warehouse, raw_dir: str, load_ts: datetime) -> FlatLoadCounts:
-    """Append the users, contents and event files of a raw folder, and bring the daily mart up to date.
+    """``load_tables`` for the CSV files of a raw folder.
 
-    Raises ``ConstraintViolation``, before anything is written, if a user or content is incomplete, unreadable,
-    listed twice or stored already. That also keeps a folder from being loaded twice.
+    Raises ``ConstraintViolation``, before anything is written, if a user or content holds an unreadable value.
     """
     spark = warehouse.spark
     files = find_raw_files(spark, raw_dir)
+    users = strict_types(read_extract(spark, files.users, load_ts), schemas.USERS, flat.USERS.name)
+    contents = strict_types(read_extract(spark, files.contents, load_ts), schemas.CONTENTS, flat.CONTENTS.name)
+    return load_tables(warehouse, users, contents, read_lines(spark, files.events), load_ts)
+
+
+def load_tables(
+    warehouse: Warehouse, users: DataFrame, contents: DataFrame, event_lines: DataFrame, load_ts: datetime
+) -> FlatLoadCounts:
+    """Append typed users and contents and the lines of event files, and bring the daily mart up to date.
+
+    Raises ``ConstraintViolation``, before anything is written, if a user or content is incomplete, listed twice
+    or stored already. That also keeps the same input from being loaded twice.
+    """
+    dimensions = ((flat.USERS, users, USERS_FILLED), (flat.CONTENTS, contents, CONTENTS_FILLED))
     with warehouse.change() as change:
         change.create(*flat.TABLES)
-
-        def read_dimension(source: tuple) -> DataFrame:
-            table, path, schema, rules = source
-            rows = strict_types(change.hold(read_extract(spark, path, load_ts)), schema, rules, table.name)
-            enforce(rows.select(*table.key).union(change.read(table).select(*table.key)), [Unique(*table.key)], table.name)
-            return rows.withColumn("created_at", time_literal(load_ts))
-
-        users, contents = in_parallel(
-            spark,
-            read_dimension,
-            [
-                (flat.USERS, files.users, schemas.USERS, USERS_FILLED),
-                (flat.CONTENTS, files.contents, schemas.CONTENTS, CONTENTS_FILLED),
-            ],
-        )
-        counts = FlatLoadCounts(
-            change.append(flat.USERS, users).rows,
-            change.append(flat.CONTENTS, contents).rows,
-            *append_event_files(change, read_lines(spark, files.events), load_ts),
-        )
+        for table, rows, filled in dimensions:
+            enforce(rows.to(table.schema).union(change.read(table)), [*filled, Unique(*table.key)], table.name)
+        sizes = [
+            change.append(table, rows.withColumn("created_at", time_literal(load_ts))).rows
+            for table, rows, _ in dimensions
+        ]
+        counts = FlatLoadCounts(*sizes, *append_event_files(change, event_lines, load_ts))
         refresh_flat_mart(change, flat.EVENTS.days_of(change.added_since(change.base, flat.EVENTS)), load_ts)
     log.info("Load of %s: %s", load_ts, counts)
     return counts

@@ -5,7 +5,7 @@ no further effect when repeated. A load that stopped anywhere is therefore finis
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
@@ -18,7 +18,7 @@ from dwellmark.operators import constraints
 from dwellmark.operators.cleaning import clean_contents, clean_events, clean_users
 from dwellmark.operators.dimensions import observed_event_types, resolve_keys, standard_event_types
 from dwellmark.operators.merging import unseen_rows
-from dwellmark.operators.quality import ConstraintViolation, Rule, enforce
+from dwellmark.operators.quality import ConstraintViolation, Inspection, Rule, inspect
 from dwellmark.runtime import Scratch, in_parallel
 from dwellmark.sources.csv_files import Extracts, read_extracts
 from dwellmark.warehouse import Change, Snapshot, Table, Warehouse, star
@@ -46,6 +46,19 @@ class StageCounts:
     inserted_rows: int = 0
     stored_rows: int = 0
 
+    def offer(self, batch: Inspection) -> None:
+        """Note the rows that reach the write, and raise if they break its rules."""
+        self.offered_rows = batch.rows
+        if batch.violations:
+            self.status = Status.REFUSED
+        batch.require_clean(self.table_name)
+
+    def confirm(self, inserted: int) -> None:
+        """Note that the write has taken effect."""
+        self.status = Status.WRITTEN
+        self.inserted_rows = inserted
+        self.stored_rows += inserted
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -114,55 +127,73 @@ def load_extracts(
 
     A write that is offered any row against its rules stores nothing and ends the load. Earlier writes stay.
     """
-    cleaned = Extracts(clean_users(extracts.users), clean_contents(extracts.contents), clean_events(extracts.events))
+    steps = (
+        (star.USERS, extracts.users, clean_users, rules.users),
+        (star.CONTENTS, extracts.contents, clean_contents, rules.contents),
+        (star.FACTS, extracts.events, clean_events, rules.event_types),
+    )
+    before = warehouse.snapshot()
     with Scratch(warehouse.spark) as scratch:
-        before = warehouse.snapshot()
-
-        def stage(step: tuple[Table, DataFrame, DataFrame]) -> tuple[DataFrame, StageCounts]:
-            table, raw, rows = step
-            rows = scratch.hold(rows)
-            stored = before.read(table).count()
-            return rows, StageCounts(table.name, raw_rows=raw.count(), cleaned_rows=rows.count(), stored_rows=stored)
-
-        staged = in_parallel(warehouse.spark, stage, zip((star.USERS, star.CONTENTS, star.FACTS), extracts, cleaned))
-        (users, user_counts), (contents, content_counts), (events, fact_counts) = staged
+        users, contents, events = in_parallel(warehouse.spark, lambda step: _stage(scratch, before, *step), steps)
         try:
-            for upsert, rows, counts, table_rules in (
-                (upsert_users, users, user_counts, rules.users),
-                (upsert_contents, contents, content_counts, rules.contents),
-            ):
-                _offer(counts, rows, counts.cleaned_rows, table_rules)
-                with warehouse.change() as change:
-                    size = upsert(change, rows, load_ts)
-                _record_write(counts, size - counts.stored_rows)
-
-            enforce(events, rules.event_types, star.EVENT_TYPES.name)
-            with warehouse.change() as change:
-                register_event_types(change, events, load_ts)
-
-            with warehouse.change() as change:
-                offered = change.hold(with_surrogate_keys(change, events))
-                _offer(fact_counts, offered, offered.count(), rules.facts)
-                inserted = insert_facts(change, offered)
-            _record_write(fact_counts, inserted)
+            _write_dimension(warehouse, users, upsert_users, load_ts)
+            _write_dimension(warehouse, contents, upsert_contents, load_ts)
+            _write_event_types(warehouse, events, load_ts)
+            _write_facts(warehouse, events, rules.facts)
         except ConstraintViolation as refusal:
-            log.error("The load of %s ends early. %s", load_ts, refusal)
+            log.warning("The load of %s ends early. %s", load_ts, refusal)
 
-    report = [user_counts, content_counts, fact_counts]
+    report = [users.counts, contents.counts, events.counts]
     for counts in report:
         log.info("Load of %s: %s", load_ts, counts)
     return report
 
 
-def _offer(counts: StageCounts, rows: DataFrame, size: int, rules: Sequence[Rule]) -> None:
-    """Check the rows for a write, which counts as refused until ``_record_write``."""
-    counts.status, counts.offered_rows = Status.REFUSED, size
-    enforce(rows, rules, counts.table_name)
+@dataclass(frozen=True)
+class _Staged:
+    """One extract, cleaned and inspected."""
+
+    rows: DataFrame
+    inspection: Inspection
+    counts: StageCounts
+
+
+def _stage(
+    scratch: Scratch,
+    stored: Snapshot,
+    table: Table,
+    raw: DataFrame,
+    clean: Callable[[DataFrame], DataFrame],
+    rules: Sequence[Rule],
+) -> _Staged:
+    tasks = (lambda: scratch.hold(clean(raw)), raw.count, stored.read(table).count)
+    rows, raw_rows, stored_rows = in_parallel(stored.spark, lambda task: task(), tasks)
+    inspection = inspect(rows, rules)
+    counts = StageCounts(table.name, raw_rows=raw_rows, cleaned_rows=inspection.rows, stored_rows=stored_rows)
+    return _Staged(rows, inspection, counts)
+
+
+def _write_dimension(
+    warehouse: Warehouse, staged: _Staged, upsert: Callable[[Change, DataFrame, datetime], int], load_ts: datetime
+) -> None:
+    staged.counts.offer(staged.inspection)
+    with warehouse.change() as change:
+        size = upsert(change, staged.rows, load_ts)
+    staged.counts.confirm(size - staged.counts.stored_rows)
+
 
+def _write_event_types(warehouse: Warehouse, events: _Staged, load_ts: datetime) -> None:
+    events.inspection.require_clean(star.EVENT_TYPES.name)
+    with warehouse.change() as change:
+        register_event_types(change, events.rows, load_ts)
 
-def _record_write(counts: StageCounts, inserted: int) -> None:
-    counts.status, counts.inserted_rows = Status.WRITTEN, inserted
-    counts.stored_rows += inserted
+
+def _write_facts(warehouse: Warehouse, events: _Staged, rules: Sequence[Rule]) -> None:
+    with warehouse.change() as change:
+        offered = change.hold(with_surrogate_keys(change, events.rows))
+        events.counts.offer(inspect(offered, rules))
+        inserted = insert_facts(change, offered)
+    events.counts.confirm(inserted)
 
 
 def _upsert_dimension(change: Change, table: Table, flag: str, rows: DataFrame, load_ts: datetime) -> int:

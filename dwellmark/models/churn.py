@@ -5,14 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmark.models.features import with_features
-from dwellmark.models.fitting import classify
+from dwellmark.models.fitting import fit_probability
 from dwellmark.operators.audience import WEEK, comes_back, user_days
 from dwellmark.runtime import materialize
-from dwellmark.vocabulary import UNKNOWN
 
 LOOK_BACK_DAYS = (7, 14, 28)
-CATEGORIES = ("acquisition_channel", "age_group")
 
 
 def predict_churn(events: DataFrame, users: DataFrame, split: date, as_of: date) -> DataFrame:
@@ -29,27 +26,24 @@ def predict_churn(events: DataFrame, users: DataFrame, split: date, as_of: date)
         "recent_events": F.sum("events").over(by_day.rangeBetween(-longest, 0)),
         "day_events": F.col("events"),
         "days_away": F.least(F.datediff("event_date", F.lag("event_date").over(by_day)), F.lit(longest)),
-        "days_signed_up": F.least(F.greatest(F.datediff("event_date", "signup_at"), F.lit(0)), F.lit(longest)),
+        "days_signed_up": F.least(F.greatest(F.datediff("event_date", "signup_date"), F.lit(0)), F.lit(longest)),
         # Early in the log few active days mean little history, not little activity.
         "days_of_history": F.least(F.datediff("event_date", "log_start"), F.lit(longest)),
     }
-    follow_up = timedelta(days=WEEK)
     examples = materialize(
         user_days(events)
-        .join(users.select("user_id", "signup_at", *CATEGORIES), "user_id", "left")
+        .join(users.selectExpr("user_id", "date(signup_at) AS signup_date"), "user_id", "left")
         .withColumn("log_start", events.agg(F.min("event_date")).scalar())
         .select(
             "user_id",
             F.col("event_date").alias("base_date"),
             (~comes_back()).alias("churned"),
-            *CATEGORIES,
             *(F.log1p(count).alias(name) for name, count in counts.items()),
         )
-        .fillna(UNKNOWN)
     )
-    rows = with_features(examples, counts, CATEGORIES).withColumn("label", F.expr("double(churned)"))
-    day = F.col("base_date")
-    scored = classify(
-        rows.where(day < split - follow_up), rows.where(day.between(split, as_of - follow_up)), "churn_probability"
+    day, follow_up = F.col("base_date"), timedelta(days=WEEK)
+    training = examples.where(day < split - follow_up).withColumn("label", F.col("churned").cast("double"))
+    probability = fit_probability(training, list(counts))
+    return examples.where(day.between(split, as_of - follow_up)).select(
+        "user_id", "base_date", "churned", probability.alias("churn_probability")
     )
-    return scored.select("user_id", "base_date", "churned", "churn_probability")

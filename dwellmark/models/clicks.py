@@ -5,36 +5,32 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.models.features import IS_SCORED, IS_TRAINING, with_attributes, with_effects, with_features, with_folds
-from dwellmark.models.fitting import classify
+from dwellmark.models.features import IS_SCORED, IS_TRAINING, describe_examples, with_effects
+from dwellmark.models.fitting import fit_probability
 from dwellmark.operators.attribution import label_impressions
-from dwellmark.runtime import Scratch
+from dwellmark.runtime import materialize
 
 EFFECTS = {
     "content_effect": ["content_id"],
     "user_effect": ["user_id"],
     "taste_effect": ["user_id", "content_category"],
+    "genre_effect": ["content_category", "content_type", "age_group"],
+    "placement_effect": ["referrer", "device_type"],
 }
 # A group needs about this many impressions before half of its observed deviation is believed.
 PRIOR_IMPRESSIONS = 20
-CATEGORIES = ("referrer", "device_type", "content_category", "content_type", "age_group", "acquisition_channel")
 
 
 def predict_clicks(events: DataFrame, users: DataFrame, contents: DataFrame, split: date) -> DataFrame:
     """Learn from the impressions before ``split`` and score the others: event_id, clicked, click_probability.
 
-    The model is a logistic regression on where the content was shown, what it is, how old it is, and how
-    readily this content, this user, and this user in this category were clicked during training.
+    The model is a logistic regression on the content's age and on how readily, during training, this content,
+    this user, this user in this category, this kind of content and this placement were clicked.
     """
-    scratch = Scratch(events.sparkSession)
-    impressions = with_folds(label_impressions(events), split).select(
-        "event_id", "event_date", "fold", "user_id", "content_id", "referrer", "device_type", "clicked"
-    )
-    examples = scratch.hold(with_attributes(impressions, users, contents)).withColumn("label", F.expr("double(clicked)"))
+    examples = materialize(describe_examples(label_impressions(events), "clicked", users, contents, split))
+    examples = examples.withColumn("label", F.col("clicked").cast("double"))
     click_rate = examples.where(IS_TRAINING).agg(F.avg("label")).first()[0] or 0.0
     centred = examples.withColumn("surprise", F.col("label") - click_rate)
-    rows = with_features(
-        scratch.hold(with_effects(centred, "surprise", EFFECTS, PRIOR_IMPRESSIONS)), [*EFFECTS, "log_age"], CATEGORIES
-    )
-    scored = classify(rows.where(IS_TRAINING), rows.where(IS_SCORED), "click_probability")
-    return scored.select("event_id", "clicked", "click_probability")
+    rows = with_effects(centred, "surprise", EFFECTS, PRIOR_IMPRESSIONS)
+    probability = fit_probability(rows.where(IS_TRAINING), [*EFFECTS, "log_age"])
+    return rows.where(IS_SCORED).select("event_id", "clicked", probability.alias("click_probability"))

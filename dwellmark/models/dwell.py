@@ -6,32 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type
-from dwellmark.models.features import IS_SCORED, IS_TRAINING, with_attributes, with_effects, with_features, with_folds
-from dwellmark.models.fitting import regress
-from dwellmark.runtime import Scratch
+from dwellmark.models.features import IS_SCORED, IS_TRAINING, describe_examples, with_effects
+from dwellmark.models.fitting import fit_value
+from dwellmark.runtime import materialize
 from dwellmark.vocabulary import FUNNEL
 
-EFFECTS = {"content_effect": ["content_id"], "user_effect": ["user_id"]}
+EFFECTS = {
+    "content_effect": ["content_id"],
+    "user_effect": ["user_id"],
+    "placement_effect": ["referrer", "device_type"],
+}
 # A group needs about this many views before half of its observed deviation is believed.
 PRIOR_VIEWS = 3
-CATEGORIES = ("referrer", "device_type", "content_category", "content_type", "age_group")
 
 
 def predict_dwell(events: DataFrame, users: DataFrame, contents: DataFrame, split: date) -> DataFrame:
-    """Learn from the completed views before ``split`` and score the others: event_id, dwell_seconds, predicted_seconds.
+    """Learn from the completed views before ``split`` and score the others.
 
     Dwell has a long tail, so the model is a regression on its logarithm. The content type sets the scale; a
-    content's length and a user's pace are learned as deviations from it.
+    content's length, a user's pace and the placement are learned as deviations from it. Returns event_id,
+    dwell_seconds and predicted_seconds.
     """
-    scratch = Scratch(events.sparkSession)
     views = events.where(is_type(FUNNEL.dwell) & F.expr("content_id IS NOT NULL AND dwell_seconds > 0"))
-    views = with_folds(views, split).select(
-        "event_id", "event_date", "fold", "user_id", "content_id", "referrer", "device_type", "dwell_seconds"
-    )
-    examples = scratch.hold(with_attributes(views, users, contents)).withColumn("label", F.log("dwell_seconds"))
-    typical = examples.where(IS_TRAINING).groupBy("content_type").agg(F.avg("label").alias("typical"))
-    centred = examples.join(typical, "content_type", "left").withColumn("surprise", F.expr("label - typical"))
-    rows = with_features(scratch.hold(with_effects(centred, "surprise", EFFECTS, PRIOR_VIEWS)), EFFECTS, CATEGORIES)
-    return regress(rows.where(IS_TRAINING), rows.where(IS_SCORED)).select(
-        "event_id", "dwell_seconds", F.exp("prediction").alias("predicted_seconds")
+    examples = materialize(describe_examples(views, "dwell_seconds", users, contents, split))
+    examples = examples.withColumn("label", F.log("dwell_seconds"))
+    types = materialize(examples.where(IS_TRAINING).groupBy("content_type").agg(F.avg("label").alias("typical")))
+    centred = (
+        examples.join(types, "content_type", "left")
+        .fillna(types.agg(F.avg("typical")).first()[0] or 0.0, ["typical"])
+        .withColumn("surprise", F.expr("label - typical"))
     )
+    rows = with_effects(centred, "surprise", EFFECTS, PRIOR_VIEWS)
+    log_seconds = fit_value(rows.where(IS_TRAINING), ["typical", *EFFECTS])
+    return rows.where(IS_SCORED).select("event_id", "dwell_seconds", F.exp(log_seconds).alias("predicted_seconds"))

@@ -3,32 +3,42 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellmark.runtime import in_parallel, materialize
 from dwellmark.vocabulary import UNKNOWN
 
 FOLDS = 5
 IS_TRAINING = "fold >= 0"
 IS_SCORED = "fold < 0"
-HASHED_FEATURES = 512
 
 
-def with_folds(examples: DataFrame, split: date) -> DataFrame:
-    """Add ``fold``: -1 from ``split`` on, else one of ``FOLDS``, the same for all events of a session."""
-    fold = F.pmod(F.xxhash64("user_id", "session_id"), FOLDS)
-    return examples.withColumn("fold", F.when(F.col("event_date") < split, fold).otherwise(-1))
+def describe_examples(events: DataFrame, outcome: str, users: DataFrame, contents: DataFrame, split: date) -> DataFrame:
+    """The events' ``outcome`` with their context, their user's and content's attributes and the content's age.
 
-
-def with_attributes(examples: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
-    """Add the user's and the content's attributes and the content's age. Absent text becomes ``unknown``."""
-    age_days = F.greatest(F.datediff("event_date", "publish_at"), F.lit(0))
+    ``fold`` is -1 from ``split`` on, and before it one of ``FOLDS``, the same for all events of a session.
+    Absent text becomes ``unknown``.
+    """
+    fold = F.when(F.col("event_date") < split, F.pmod(F.xxhash64("user_id", "session_id"), FOLDS)).otherwise(-1)
+    age_days = F.greatest(F.datediff("event_date", F.col("publish_at").cast("date")), F.lit(0))
     return (
-        examples.join(contents.select("content_id", "content_category", "content_type", "publish_at"), "content_id", "left")
-        .join(users.select("user_id", "age_group", "acquisition_channel"), "user_id", "left")
-        .withColumn("log_age", F.log1p(age_days))
-        .drop("publish_at")
+        events.join(contents, "content_id", "left")
+        .join(users, "user_id", "left")
+        .select(
+            "event_id",
+            outcome,
+            fold.alias("fold"),
+            "user_id",
+            "age_group",
+            "acquisition_channel",
+            "content_id",
+            "content_category",
+            "content_type",
+            F.log1p(age_days).alias("log_age"),
+            "referrer",
+            "device_type",
+        )
         .fillna(UNKNOWN)
     )
 
@@ -36,25 +46,21 @@ def with_attributes(examples: DataFrame, users: DataFrame, contents: DataFrame)
 def with_effects(examples: DataFrame, target: str, groups: Mapping[str, Sequence[str]], prior: float) -> DataFrame:
     """Add, per entry of ``groups``, the mean of ``target`` among the training examples of the row's group.
 
-    Ids are too many for model coefficients, so their effects stay in tables. ``target`` should be centred: each
-    mean is shrunk toward 0 as if the group had ``prior`` more examples. A training row's own fold is left out,
-    or the model would learn to read its label from the effect.
+    Ids and free text have too many values for model coefficients, so their effects stay in tables. ``target``
+    should be centred: each mean is shrunk toward 0 as if the group had ``prior`` more examples, and a group that
+    training never saw gets 0. A training row's own fold is left out, or the model would learn to read its label
+    from the effect.
     """
-    enriched = examples
-    for name, key in groups.items():
+
+    def effect_table(name: str) -> DataFrame:
+        key = groups[name]
         folds = examples.groupBy(*key, "fold").agg(
             F.expr(f"sum(if({IS_TRAINING}, {target}, 0)) AS total"), F.expr(f"count_if({IS_TRAINING}) AS size")
         )
         total, size = (F.sum(part).over(Window.partitionBy(*key)) - F.col(part) for part in ("total", "size"))
-        enriched = enriched.join(folds.select(*key, "fold", (total / (size + prior)).alias(name)), [*key, "fold"])
-    return enriched
-
-
-def with_features(examples: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> DataFrame:
-    """Add the ``features`` vector. Categories are hashed, so unseen values need no vocabulary."""
-    inputs = list(numbers)
-    if categories:
-        hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(categories), outputCol="hashed")
-        examples = hasher.transform(examples)
-        inputs.append("hashed")
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+        return materialize(folds.select(*key, "fold", (total / (size + prior)).alias(name)))
+
+    enriched = examples
+    for key, effects in zip(groups.values(), in_parallel(examples.sparkSession, effect_table, groups)):
+        enriched = enriched.join(effects, [*key, "fold"])
+    return materialize(enriched)

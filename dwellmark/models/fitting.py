@@ -1,39 +1,45 @@
-"""Fitting linear models on ``features`` and ``label``, and applying them."""
+"""Linear models on numeric columns. A fitted model is a column expression, so scoring is a plain projection."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterable, Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.runtime import Scratch
-
 # Ridge penalty, in units of one example, so that it fades as the training set grows.
-RIDGE = 20.0
+RIDGE = 5.0
+
 
+def with_vector(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Add the ``features`` vector that Spark's estimators read."""
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
-def classify(training: DataFrame, scored: DataFrame, name: str) -> DataFrame:
-    """``scored`` with the probability of label 1 under a logistic regression.
+
+def fit_probability(training: DataFrame, features: Sequence[str]) -> Column:
+    """The probability that ``label`` is 1, by logistic regression.
 
     Unless training has seen both labels, this is the smoothed share of ones.
     """
     size, ones = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if ones in (0, size):
-        return scored.withColumn(name, F.lit((ones + 1) / (size + 2)))
-    # A freshly fitted model holds its training summary and, through that, the session, which cannot always be
-    # sent to executors. A stored model is only its coefficients.
-    path = Scratch(training.sparkSession).new_path()
-    LogisticRegression(regParam=RIDGE / size, maxIter=50, tol=1e-5).fit(training).save(path)
-    model = LogisticRegressionModel.load(path)
-    return model.transform(scored).withColumn(name, vector_to_array(F.col("probability"))[1])
+        return F.lit((ones + 1) / (size + 2))
+    model = LogisticRegression(regParam=RIDGE / size, tol=1e-5).fit(with_vector(training, features))
+    return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
 
 
-def regress(training: DataFrame, scored: DataFrame) -> DataFrame:
-    """``scored`` with the ``prediction`` of a ridge regression, which takes one pass to fit.
+def fit_value(training: DataFrame, features: Sequence[str]) -> Column:
+    """The expected ``label``, by a ridge regression that takes one pass to fit.
 
     Unless the training labels vary, this is their one value, or 0 without any.
     """
     size, least, greatest = training.selectExpr("count(*)", "min(label)", "max(label)").first()
     if least == greatest:
-        return scored.withColumn("prediction", F.lit(least or 0.0))
-    return LinearRegression(regParam=RIDGE / size, solver="normal").fit(training).transform(scored)
+        return F.lit(least or 0.0)
+    model = LinearRegression(regParam=RIDGE / size, solver="normal").fit(with_vector(training, features))
+    return _linear(model.intercept, model.coefficients, features)
+
+
+def _linear(intercept: float, weights: Iterable[float], features: Sequence[str]) -> Column:
+    return sum((F.col(name) * float(weight) for name, weight in zip(features, weights)), F.lit(intercept))

@@ -5,15 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.models.features import with_features
-from dwellmark.models.fitting import regress
+from dwellmark.models.fitting import fit_value
 from dwellmark.operators.audience import WEEK
 from dwellmark.operators.traffic import click_counts
 from dwellmark.runtime import materialize
-from dwellmark.vocabulary import UNKNOWN
 
 LOOK_BACK_DAYS = (2, 7, 14, 28)
-CATEGORIES = ("content_category", "content_type")
 
 
 def forecast_clicks(events: DataFrame, contents: DataFrame, start: date, training_weeks: int = 7) -> DataFrame:
@@ -44,19 +41,19 @@ def forecast_clicks(events: DataFrame, contents: DataFrame, start: date, trainin
         )
         .where("days_seen > 0")
     )
-    age = F.greatest(F.coalesce(F.datediff("origin", "publish_at"), "days_seen"), F.lit(1))
-    numbers = {f"log_{name}": F.log1p(name) for name in history}
-    numbers["log_age"] = F.log(age)
+    age = F.greatest(F.coalesce(F.datediff("origin", F.col("publish_at").cast("date")), "days_seen"), F.lit(1))
+    features = {f"log_{name}": F.log1p(name) for name in history}
+    features["log_age"] = F.log(age)
     # The traffic of a new content covers only part of a week, and fades at another rate.
-    numbers["novelty"] = 1 / age
-    numbers["novel_traffic"] = F.log1p(f"impressions_{WEEK}") / age
+    features["novelty"] = 1 / age
+    features["novel_traffic"] = F.log1p(f"impressions_{WEEK}") / age
 
-    described = contents.select("content_id", "publish_at", *CATEGORIES)
-    examples = materialize(weeks.join(described, "content_id", "left").fillna(UNKNOWN).withColumns(numbers))
-    rows = with_features(examples, numbers, CATEGORIES).withColumn("label", F.log1p("actual_clicks"))
-    return regress(rows.where("weeks_back > 0"), rows.where("weeks_back = 0")).selectExpr(
+    published = contents.select("content_id", "publish_at")
+    examples = materialize(weeks.join(published, "content_id", "left")).withColumns(features)
+    training = examples.where("weeks_back > 0").withColumn("label", F.log1p("actual_clicks"))
+    return examples.where("weeks_back = 0").select(
         "content_id",
-        f"clicks_{WEEK} AS last_week_clicks",
+        F.col(f"clicks_{WEEK}").alias("last_week_clicks"),
         "actual_clicks",
-        "greatest(expm1(prediction), 0) AS predicted_clicks",
+        F.greatest(F.expm1(fit_value(training, list(features))), F.lit(0.0)).alias("predicted_clicks"),
     )

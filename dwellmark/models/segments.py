@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import count_of, is_type
-from dwellmark.models.features import with_features
+from dwellmark.models.fitting import with_vector
 from dwellmark.runtime import cached, in_parallel, materialize
 from dwellmark.vocabulary import ENGAGEMENT_TYPES, FUNNEL
 
@@ -33,11 +33,11 @@ def segment_users(events: DataFrame, segments: int = 5, restarts: int = 4) -> Da
     k-means can settle in a poor optimum, so it runs from several seeds and the tightest result is kept.
     """
     behaviour = materialize(user_behaviour(events))
-    if behaviour.isEmpty():
+    if behaviour.select(*LONG_TAILED, *SHARES).distinct().limit(2).count() < 2:
         return behaviour.withColumn("segment", F.lit(1))
 
     logs = {f"log_{name}": F.log1p(name) for name in LONG_TAILED}
-    unscaled = with_features(behaviour.withColumns(logs), [*logs, *SHARES])
+    unscaled = with_vector(behaviour.withColumns(logs), [*logs, *SHARES])
     scaled = StandardScaler(inputCol="features", outputCol="point", withMean=True).fit(unscaled).transform(unscaled)
     points = scaled.select("point")
 

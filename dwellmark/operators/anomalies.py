@@ -22,7 +22,7 @@ CONTENT_ATTRIBUTES = ("content_category", "content_type")
 MIN_BASELINE_DAYS = 2
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
-# The least noise assumed, as a share of the expected value, so that a flat series does not alarm at every blip.
+# The least noise assumed, as a share of the KPI's level, so that a flat series does not alarm at every blip.
 MIN_NOISE = 0.01
 
 _CONTEXT = ("event_date", "user_id", *EVENT_DIMENSIONS)
@@ -98,7 +98,8 @@ def _score_days(observations: DataFrame, weeks: int) -> DataFrame:
     }
     deviation = F.col("value") - F.col("expected")
     noise = F.greatest(
-        F.median(F.abs(deviation)).over(Window.partitionBy("kpi")) * MAD_TO_SIGMA, F.abs("expected") * MIN_NOISE
+        F.median(F.abs(deviation)).over(Window.partitionBy("kpi")) * MAD_TO_SIGMA,
+        F.greatest(F.abs("expected"), F.abs("value")) * MIN_NOISE,
     )
     return (
         totals.where("kpi != 'dau' AND base > 0")

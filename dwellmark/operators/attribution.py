@@ -1,8 +1,7 @@
 """Matching clicks and impressions of the same journey that are close in time.
 
-A range join would pair every click of a journey with every impression. Here time is cut into slots as wide as
-the attribution window instead, so a match lies in the same slot or a neighbouring one, and of the neighbour only
-one event matters.
+A range join would pair every click of a journey with every impression, all in one task. Here time is cut into
+slots instead, and events near the edge of a slot also appear in its neighbour, so each slot is matched alone.
 """
 
 from datetime import timedelta
@@ -13,8 +12,11 @@ from pyspark.sql import functions as F
 from dwellmark.functions.measures import is_type
 from dwellmark.functions.times import time_slot
 from dwellmark.operators.sessions import JOURNEY
+from dwellmark.runtime import materialize
 
 ATTRIBUTION_WINDOW = timedelta(minutes=30)
+# Wider slots repeat fewer impressions; narrower ones split a hot journey further.
+WINDOWS_PER_SLOT = 6
 
 
 def clicks_of(events: DataFrame) -> DataFrame:
@@ -34,26 +36,24 @@ def attribute_clicks(clicks: DataFrame, impressions: DataFrame, window: timedelt
 
     Both sides are first reduced to distinct moments, so copies of an event never meet in one task.
     """
-    moment = [*JOURNEY, "moment"]
-    shown = impressions.select(
-        *JOURNEY,
-        F.col("impression_ts").alias("moment"),
-        F.struct("impression_id", "impression_ts", "referrer").alias("impression"),
-    )
-    clicked = clicks.where(F.isnotnull("content_id")).selectExpr(*JOURNEY, "click_ts AS moment", "true AS clicked")
-    moments = (
-        shown.unionByName(clicked, allowMissingColumns=True)
-        .groupBy(moment)
-        .agg(F.min("impression").alias("impression"), F.bool_or("clicked").alias("clicked"))
+    shown = impressions.groupBy(*JOURNEY, F.col("impression_ts").alias("moment"), "referrer").agg(
+        F.min("impression_id").alias("impression_id")
     )
-    # An impression also appears in the slot after its own.
-    slotted = moments.withColumn("lead", F.explode(F.expr("if(impression IS NULL, array(0), array(0, 1))")))
-    slot = time_slot(F.col("moment"), window) + F.col("lead")
-    so_far = Window.partitionBy(*JOURNEY, slot).orderBy("moment")
+    clicked = clicks.where(F.isnotnull("content_id")).selectExpr(*JOURNEY, "click_ts AS moment").distinct()
+    moment, width = F.col("moment"), window * WINDOWS_PER_SLOT
+    slot = time_slot(moment, width)
+    timeline = shown.select(
+        *JOURNEY,
+        "moment",
+        F.explode(F.sequence(slot, time_slot(moment + window, width))).alias("slot"),
+        F.struct("impression_id", moment.alias("impression_ts"), "referrer").alias("impression"),
+    ).unionByName(clicked.withColumn("slot", slot), allowMissingColumns=True)
+
+    so_far = Window.partitionBy(*JOURNEY, "slot").orderBy("moment", F.desc_nulls_last("impression.impression_id"))
     matches = (
-        slotted.withColumn("impression", F.last("impression", ignorenulls=True).over(so_far))
-        .where(F.expr("clicked AND lead = 0") & (F.col("impression.impression_ts") >= F.col("moment") - window))
-        .selectExpr(*JOURNEY, "moment AS click_ts", "impression.*")
+        timeline.withColumn("latest", F.last("impression", ignorenulls=True).over(so_far))
+        .where(F.isnull("impression") & (F.col("latest.impression_ts") >= moment - window))
+        .selectExpr(*JOURNEY, "moment AS click_ts", "latest.*")
     )
     return clicks.join(matches, [*JOURNEY, "click_ts"], "left")
 
@@ -62,7 +62,7 @@ def label_impressions(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW)
     """Each impression of a content, with whether it was ``clicked`` at most ``window`` later."""
     slotted = events.where(F.isnotnull("content_id")).withColumn("slot", time_slot(F.col("event_ts"), window))
     # A click also appears in the slot before its own.
-    nearest = (
+    nearest = materialize(
         slotted.where(is_type("click"))
         .withColumn("lag", F.explode(F.lit([0, 1])))
         .groupBy(*JOURNEY, F.expr("slot - lag AS slot"))

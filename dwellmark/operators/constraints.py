@@ -1,4 +1,4 @@
-"""The warehouse's constraints, and reports on how extracts fare against them before they are loaded."""
+"""The warehouse's constraints, and reports on how extracts and stored tables fare against them."""
 
 from datetime import datetime
 
@@ -10,7 +10,7 @@ from dwellmark.functions.identifiers import canonical_id
 from dwellmark.functions.parsing import parse_number, unless_missing
 from dwellmark.functions.times import time_literal
 from dwellmark.operators.cleaning import REQUIRED_EVENT_COLUMNS, type_events
-from dwellmark.operators.quality import ForeignKey, Unique, audit, max_length, not_null, readable_as
+from dwellmark.operators.quality import Check, ForeignKey, Unique, audit, in_range, max_length, not_null, readable_as
 from dwellmark.runtime import materialize
 from dwellmark.sources.csv_files import Extracts
 
@@ -24,6 +24,8 @@ CONTENT_LENGTHS = max_length(content_category=100, content_type=30)
 EVENT_TYPE_LENGTHS = max_length(event_type=30)
 FACT_LENGTHS = max_length(session_id=100, device_type=30, referrer=100)
 
+MAX_PLAUSIBLE_DWELL = 24 * 60 * 60
+
 
 def missing_as_null(raw: DataFrame) -> DataFrame:
     """The extract with every missing-value token replaced by null."""
@@ -62,6 +64,38 @@ def check_extracts(raw: Extracts, users: DataFrame, contents: DataFrame) -> Data
     )
 
 
+def audit_stored(
+    users: DataFrame, contents: DataFrame, event_types: DataFrame, events: DataFrame, facts: DataFrame
+) -> DataFrame:
+    """How many stored rows break each rule. Parquet enforces none, so this vets tables that other tools wrote."""
+    dated = Check("event_date", "date_of_event_ts", lambda day: day != F.col("event_ts").cast("date"))
+    event_rules = [
+        *not_null("event_id", "event_ts", "event_date", "user_id", "session_id"),
+        dated,
+        in_range("dwell_seconds", 0, MAX_PLAUSIBLE_DWELL),
+        Unique("event_id"),
+    ]
+    flat_rules = [*not_null("event_type"), ForeignKey("user_id", users), ForeignKey("content_id", contents)]
+    star_rules = [
+        *not_null("event_sk", "user_sk", "content_sk", "event_type_sk"),
+        *FACT_LENGTHS,
+        in_range("scroll_depth", 0, 100),
+        Unique("event_sk"),
+        ForeignKey("user_sk", users),
+        ForeignKey("content_sk", contents),
+        ForeignKey("event_type_sk", event_types),
+    ]
+    return audit(
+        {
+            "dim_users": (users, [*USERS_FILLED, *USER_LENGTHS, Unique("user_id"), Unique("user_sk")]),
+            "dim_contents": (contents, [*CONTENTS_FILLED, *CONTENT_LENGTHS, Unique("content_id"), Unique("content_sk")]),
+            "dim_event_types": (event_types, [Unique("event_type_code"), Unique("event_type_sk")]),
+            "fact_user_events": (events, [*event_rules, *flat_rules]),
+            "fact_events": (facts, [*event_rules, *star_rules]),
+        }
+    )
+
+
 def event_outcomes(raw: Extracts, users: DataFrame, contents: DataFrame, facts: DataFrame) -> DataFrame:
     """For every raw event, whether the star load would insert it or why it would drop it.
 

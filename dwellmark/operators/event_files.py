@@ -1,6 +1,5 @@
 """Strict reading of CSV input for the flat warehouse: nothing is repaired, and one fault refuses a whole file."""
 
-from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -14,17 +13,18 @@ from dwellmark.functions.parsing import parse_as, unless_missing
 from dwellmark.operators.cleaning import with_absent_as_null
 from dwellmark.operators.constraints import missing_as_null
 from dwellmark.operators.dimensions import flag_known
-from dwellmark.operators.quality import Rule, enforce, readable_as
+from dwellmark.operators.quality import enforce, readable_as
+from dwellmark.runtime import materialize
 from dwellmark.schemas import EVENT_FIELDS, TEXT
 
 REQUIRED_FIELDS = ("event_ts", "user_id", "session_id", "event_type")
 FAULTS = ("malformed", "incomplete", "mistyped", "orphan")
 
 
-def strict_types(raw: DataFrame, schema: StructType, rules: Iterable[Rule], table: str) -> DataFrame:
+def strict_types(raw: DataFrame, schema: StructType, table: str) -> DataFrame:
     """An extract with the types of ``schema``. Raises ``ConstraintViolation`` rather than drop or default a value."""
     text = missing_as_null(with_absent_as_null(raw, schema.names).select(schema.names))
-    enforce(text, [*rules, *readable_as(schema)], table)
+    enforce(text, readable_as(schema), table)
     return text.withColumns({field.name: parse_as(F.col(field.name), field.dataType) for field in schema})
 
 
@@ -38,7 +38,7 @@ def read_records(lines: DataFrame) -> DataFrame:
     line, fields = F.col("line_text"), F.col("fields")
     split = (
         lines.where(line != "")
-        .join(_headers(lines), "file_id")
+        .join(materialize(_headers(lines)), "file_id")
         .where("line_no > header_line")
         .withColumn("fields", split_fields(line))
         .withColumn("malformed", ~is_whole(fields, line) | (F.size(fields) > F.col("width")))

@@ -3,7 +3,7 @@
 As in SQL, a null passes every rule but ``not_null``.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,6 +28,19 @@ class ConstraintViolation(ValueError):
         super().__init__(f"Rows for {table} break its rules ({details})")
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """A batch's number of rows, and how many of them break each (column, rule) that any breaks."""
+
+    rows: int
+    violations: Mapping[tuple[str, str], int]
+
+    def require_clean(self, table: str) -> None:
+        """Raise ``ConstraintViolation`` unless the batch may be written to ``table``."""
+        if self.violations:
+            raise ConstraintViolation(table, self.violations)
+
+
 @dataclass(frozen=True)
 class Check:
     """A condition on single values, which ``is_broken`` finds to be false."""
@@ -88,6 +101,11 @@ def max_length(**limits: int) -> list[Check]:
     return [Check(column, "length", lambda text, n=limit: F.length(text) > n) for column, limit in limits.items()]
 
 
+def in_range(column: str, least: float, greatest: float) -> Check:
+    """This column's values must lie between two bounds, both included."""
+    return Check(column, "range", lambda value: ~value.between(least, greatest))
+
+
 def readable_as(schema: StructType) -> list[Check]:
     """Text columns must hold the numbers and times that ``schema`` declares."""
     return [
@@ -120,13 +138,17 @@ def audit(tables: Mapping[str, tuple[DataFrame, Iterable[Rule]]]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), reports)
 
 
-def enforce(rows: DataFrame, rules: Sequence[Rule], table: str) -> None:
+def inspect(rows: DataFrame, rules: Iterable[Rule]) -> Inspection:
+    """Count the rows and their violations together."""
+    every_row = Check(rows.columns[0], "exists", lambda _: F.lit(True))
+    counts = {(column, rule): count for column, rule, count in count_violations(rows, [every_row, *rules]).collect()}
+    size = counts.pop((every_row.column, every_row.name))
+    return Inspection(size, {rule: count for rule, count in counts.items() if count})
+
+
+def enforce(rows: DataFrame, rules: Iterable[Rule], table: str) -> None:
     """Raise ``ConstraintViolation`` if any of the rows meant for ``table`` breaks a rule."""
-    if not rules:
-        return
-    broken = {(column, rule): count for column, rule, count in count_violations(rows, rules).collect() if count}
-    if broken:
-        raise ConstraintViolation(table, broken)
+    inspect(rows, rules).require_clean(table)
 
 
 def _value_counts(rows: DataFrame, rule: Unique | ForeignKey, within: Iterable[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dwellmark.functions.measures import count_of, is_type, ratio, summed
 from dwellmark.functions.times import time_slot
 from dwellmark.operators.ordering import number_rows
+from dwellmark.runtime import materialize
 from dwellmark.vocabulary import ENGAGEMENT_TYPES, FUNNEL, UNKNOWN_SESSION
 
 SESSION = ["user_id", "session_id"]
@@ -63,7 +64,7 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     if that click is not later than that view start.
     """
     steps = in_known_sessions(events).where(F.isnotnull("content_id"))
-    journeys = (
+    journeys = materialize(
         steps.where(is_type("impression", "view_end"))
         .groupBy(JOURNEY)
         .agg(

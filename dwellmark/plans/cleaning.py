@@ -43,6 +43,13 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_extracts(raw_extracts(spark, data_dir), tables["dim_users"], tables["dim_contents"])
 
 
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the stored dimensions and event logs break each rule of the warehouse."""
+    tables = Tables(spark, data_dir)
+    names = ("dim_users", "dim_contents", "dim_event_types", "fact_user_events", "fact_events")
+    return constraints.audit_stored(*(tables[name] for name in names))
+
+
 def raw_event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw event, whether the star load stores it or why it drops it."""
     tables = Tables(spark, data_dir)

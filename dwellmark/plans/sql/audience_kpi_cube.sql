@@ -9,4 +9,5 @@ FROM (
         SELECT user_id, coalesce(COLUMNS(['age_group', 'gender', 'region', 'acquisition_channel']), 'unknown') FROM dim_users
     ) USING (user_id)
     GROUP BY CUBE (age_group, gender, region, acquisition_channel)
+    HAVING count(*) > 0
 )

@@ -52,7 +52,8 @@ class Scratch:
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, as a table that outlives any executor.
 
-        Besides cutting lineage, this tells Spark the true size, which decides whether a join may broadcast it.
+        Besides cutting lineage, this helps a join that follows. Spark learns the true size, and so whether it may
+        broadcast; and it can split a hot key, which it does not when one side comes straight from an aggregate.
         """
         path = self.new_path()
         rows.write.parquet(path)
@@ -64,6 +65,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).hold(rows)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to all cores if it has fewer splits, before work that costs far more than reading."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

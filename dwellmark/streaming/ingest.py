@@ -12,6 +12,7 @@ from dwellmark.jobs.star_load import insert_facts, register_event_types, with_su
 from dwellmark.operators.cleaning import valid_events
 from dwellmark.operators.ordering import first_per_group
 from dwellmark.operators.requests import DEFAULT_REFERRER, check_requests
+from dwellmark.runtime import spread
 from dwellmark.streaming.sink import start_stream
 from dwellmark.warehouse import Change, Warehouse, flat, star
 
@@ -39,7 +40,7 @@ def ingest_requests(
     """
 
     def store(change: Change, batch: DataFrame) -> None:
-        checked = change.hold(check_requests(batch, change.read(flat.USERS), change.read(flat.CONTENTS), default_referrer))
+        checked = change.hold(check_requests(spread(batch), change.read(flat.USERS), change.read(flat.CONTENTS), default_referrer))
         accepted = checked.where("reason IS NULL")
         change.append(flat.EVENTS, accepted.withColumns({"source": F.lit(LIVE_SOURCE), "source_row": F.col("request_id")}))
         change.append(flat.REJECTED_REQUESTS, checked.where("reason IS NOT NULL"))

@@ -82,7 +82,7 @@ class Snapshot:
     def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             # The limit tells the optimizer that it can remove the table from joins and unions.
-            return self.spark.range(0).to(table.schema).limit(0)
+            return self.spark.range(0).to(table.schema.toNullable()).limit(0)
         return self.spark.read.schema(table.schema).parquet(*(f"{self._root}/{folder}" for folder in folders))
 
     def _listing(self, table: Table) -> Listing:
@@ -139,6 +139,14 @@ class Change(Snapshot):
             rows = upsert_rows(self.read(table, days), rows.to(table.schema), table.key, keep)
         return self.rewrite(table, rows, days)
 
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Gather each period that appends have spread over more than ``max_folders`` folders into one."""
+        listing = self._listing(table)
+        tidy = {period: folders for period, folders in listing.folders.items() if len(folders) <= max_folders}
+        scattered = [folder for period in listing.folders.keys() - tidy for folder in listing.folders[period]]
+        if scattered:
+            self._write(table, self._read_folders(table, scattered), replace(listing, folders=tidy))
+
     def changed_tables(self) -> set[str]:
         """The names of the tables that this change affects."""
         return {name for name, listing in self.listings.items() if listing != self.base.listings.get(name)}
