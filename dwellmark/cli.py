@@ -40,7 +40,7 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def load_star(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean a raw folder of CSV extracts and load it into a star warehouse. Exits with 1 if a write is refused."""
-    report = star_load.load_star(Warehouse(spark, args.warehouse), args.raw_dir, args.at, not args.single_line)
+    report = star_load.load_star(Warehouse(spark, args.warehouse), args.raw_dir, args.at)
     print(json.dumps([asdict(counts) for counts in report]))
     return int(any(counts.status != star_load.Status.WRITTEN for counts in report))
 
@@ -72,13 +72,14 @@ def store_sketches(spark: SparkSession, args: argparse.Namespace) -> None:
 def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the events of a flat warehouse that a star warehouse lacks into it."""
     events = Warehouse(spark, args.flat_warehouse).read(flat.EVENTS)
-    print(json.dumps({"inserted_rows": migration.migrate_flat_events(Warehouse(spark, args.warehouse), events, args.at)}))
+    inserted = migration.migrate_flat_events(Warehouse(spark, args.warehouse), events, args.at)
+    print(json.dumps({"inserted_rows": inserted}))
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that frequent appends leave. Run it while the appending jobs pause."""
     with Warehouse(spark, args.warehouse).change() as change:
-        for table in (flat.EVENTS, flat.REJECTED_REQUESTS, star.FACTS, journeys.IMPRESSIONS):
+        for table in (flat.EVENTS, flat.USER_DAYS, flat.REJECTED_REQUESTS, star.FACTS, journeys.IMPRESSIONS):
             change.compact(table, args.max_folders)
 
 
@@ -145,8 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--interval", help='keep running, with a batch every such interval, e.g. "1 minute"')
         return options
 
-    options = add_writer(load_star, "raw_dir", "warehouse")
-    options.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
+    add_writer(load_star, "raw_dir", "warehouse")
     add_writer(load_flat, "raw_dir", "warehouse")
     add_writer(build_mart, "warehouse").add_argument("--slim", action="store_true")
     add_writer(refresh_star_mart, "warehouse").add_argument("--loaded-since", type=datetime.fromisoformat)

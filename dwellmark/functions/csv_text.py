@@ -1,6 +1,6 @@
 """Splitting single CSV lines (RFC 4180).
 
-``from_csv`` needs one column order for all rows and lets broken quoting pass, so it cannot judge files that
+``from_csv`` needs one column order for all rows and lets broken quoting pass, so it cannot check files that
 each bring their own header.
 """
 

@@ -5,6 +5,10 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lengths of the reporting periods, in days.
+WEEK = 7
+MONTH = 30
+
 
 def utc_now() -> datetime:
     """The present wall-clock time in UTC, for stamping rows."""
@@ -22,9 +26,14 @@ def time_slot(moment: Column, width: timedelta) -> Column:
     return F.floor(seconds / width.total_seconds())
 
 
+def first_of_last_days(as_of: date, days: int) -> date:
+    """The first of the ``days`` days that end with ``as_of``."""
+    return as_of - timedelta(days=days - 1)
+
+
 def in_last_days(as_of: date, days: int) -> Column:
     """Whether event_date is in the ``days`` days that end with ``as_of``, or later."""
-    return F.col("event_date") >= as_of - timedelta(days=days - 1)
+    return F.col("event_date") >= first_of_last_days(as_of, days)
 
 
 def days_between(first: date, last: date) -> list[date]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellmark import schemas
 from dwellmark.functions.times import time_literal
-from dwellmark.jobs.marts import refresh_flat_mart
+from dwellmark.jobs.marts import refresh_dau, refresh_flat_mart
 from dwellmark.operators.constraints import CONTENTS_FILLED, USERS_FILLED
 from dwellmark.operators.event_files import check_records, file_verdicts, read_records, strict_types
 from dwellmark.operators.quality import Unique, enforce
@@ -36,7 +36,7 @@ def append_event_files(change: Change, lines: DataFrame, load_ts: datetime) -> t
     of appended events and of refused files.
     """
     checked = change.hold(check_records(read_records(lines), change.read(flat.USERS), change.read(flat.CONTENTS)))
-    refused = change.hold(file_verdicts(checked, checked).where("NOT accepted"))
+    refused = change.hold(file_verdicts(checked).where("NOT accepted"))
     events = checked.join(refused, "file_id", "left_anti").withColumns(
         {"source": F.col("file_id").cast("string"), "source_row": F.col("line_no")}
     )
@@ -62,7 +62,7 @@ def load_flat(warehouse: Warehouse, raw_dir: str, load_ts: datetime) -> FlatLoad
 def load_tables(
     warehouse: Warehouse, users: DataFrame, contents: DataFrame, event_lines: DataFrame, load_ts: datetime
 ) -> FlatLoadCounts:
-    """Append typed users and contents and the lines of event files, and bring the daily mart up to date.
+    """Append typed users and contents and the lines of event files, and bring the daily tables up to date.
 
     Raises ``ConstraintViolation``, before anything is written, if a user or content is incomplete, listed twice
     or stored already. That also keeps the same input from being loaded twice.
@@ -77,6 +77,9 @@ def load_tables(
             for table, rows, _ in dimensions
         ]
         counts = FlatLoadCounts(*sizes, *append_event_files(change, event_lines, load_ts))
-        refresh_flat_mart(change, flat.EVENTS.days_of(change.added_since(change.base, flat.EVENTS)), load_ts)
+        new_events = change.added_since(change.base, flat.EVENTS)
+        refresh_flat_mart(change, new_events, load_ts)
+        if not change.is_empty(flat.USER_DAYS):
+            refresh_dau(change, new_events)
     log.info("Load of %s: %s", load_ts, counts)
     return counts

@@ -1,18 +1,18 @@
-"""Building and refreshing the stored daily content marts.
+"""Building and refreshing the stored daily tables.
 
-A refresh recomputes whole days from the facts and upserts them: metrics are replaced, never added to, a row
-keeps its created_at, and no row is deleted. Repeating a refresh is therefore harmless.
+A refresh recomputes rows from the facts and upserts them: metrics are replaced, never added to, a row keeps its
+created_at, and no row is deleted. Repeating a refresh is therefore harmless.
 """
 
-from collections.abc import Collection
-from datetime import date, datetime
+from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.times import time_literal, utc_now
-from dwellmark.operators.audience import dau
 from dwellmark.operators.dimensions import with_event_type
 from dwellmark.operators.marts import content_daily, content_daily_star
+from dwellmark.operators.merging import unseen_rows
 from dwellmark.warehouse import Change, Table, Warehouse, flat, star
 
 
@@ -27,15 +27,28 @@ def build_flat_mart(
         change.upsert(mart, content_daily(events).withColumn("created_at", time_literal(at)), keep=["created_at"])
 
 
-def refresh_flat_mart(change: Change, days: Collection[date], at: datetime | None = None) -> None:
-    """Recompute some days of ``flat.MART``, as part of the change that adds events to them."""
-    rows = content_daily(change.read(flat.EVENTS, days)).withColumn("created_at", time_literal(at or utc_now()))
+def refresh_flat_mart(change: Change, new_events: DataFrame, at: datetime | None = None) -> None:
+    """Recompute the rows of ``flat.MART`` that newly appended events belong to; the first time, all rows."""
+    if change.is_empty(flat.MART):
+        days, events = None, change.read(flat.EVENTS)
+    else:
+        touched = change.hold(new_events.select("event_date", "content_id").distinct())
+        days = flat.EVENTS.days_of(touched)
+        events = change.read(flat.EVENTS, days).join(touched, touched.columns, "left_semi")
+    rows = content_daily(events).withColumn("created_at", time_literal(at or utc_now()))
     change.upsert(flat.MART, rows, keep=["created_at"], days=days)
 
 
-def refresh_dau(change: Change, days: Collection[date] | None = None) -> None:
-    """Recount some days (default: all) of ``flat.DAU``, the small table from which dashboards read daily users."""
-    change.upsert(flat.DAU, dau(change.read(flat.EVENTS, days)))
+def refresh_dau(change: Change, new_events: DataFrame) -> None:
+    """Count newly appended events into ``flat.DAU``, the small table that dashboards read; the first time, all.
+
+    ``flat.USER_DAYS`` remembers who has been counted, so the log is not read again and repeats add nothing.
+    """
+    events = change.read(flat.EVENTS) if change.is_empty(flat.USER_DAYS) else new_events
+    active = change.hold(events.select(*flat.USER_DAYS.key).distinct())
+    days = flat.USER_DAYS.days_of(active)
+    change.append(flat.USER_DAYS, unseen_rows(active, change.read(flat.USER_DAYS, days), flat.USER_DAYS.key))
+    change.upsert(flat.DAU, change.read(flat.USER_DAYS, days).groupBy("event_date").agg(F.count("*").alias("dau")))
 
 
 def refresh_star_mart(

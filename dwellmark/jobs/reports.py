@@ -6,13 +6,14 @@ each report as a table of the output folder. All of them appear together, or non
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
+from dwellmark.functions.times import MONTH, WEEK, first_of_last_days
 from dwellmark.operators import audience, content, traffic
 from dwellmark.operators.dimensions import with_event_type
+from dwellmark.operators.merging import union_all
 from dwellmark.runtime import cached, in_parallel
 from dwellmark.vocabulary import FEED
 from dwellmark.warehouse import Table, Warehouse, flat, star
@@ -45,18 +46,19 @@ def core_kpis(warehouse: Warehouse, as_of: date, output: str) -> dict[str, DataF
     """Publish the ten core reports of a flat warehouse, and return them as stored."""
     tables = warehouse.snapshot()
     events, users, contents = map(tables.read, (flat.EVENTS, flat.USERS, flat.CONTENTS))
+    last_week = tables.read(flat.EVENTS, since=first_of_last_days(as_of, WEEK))
     with cached(audience.user_days(events), traffic.daily_traffic(events), content.content_totals(events)):
         reports = {
             "dau": audience.dau(events),
             "ctr_daily": traffic.ctr_daily(events),
-            "top_content_by_viewers": content.top_by_viewers(events, contents, as_of),
+            "top_content_by_viewers": content.top_by_viewers(last_week, contents, as_of, WEEK),
             "category_engagement": content.category_engagement(events, contents),
             "dwell_by_content_type": content.dwell_by_content_type(events, contents),
             "funnel_daily": traffic.funnel_daily(events),
             "new_vs_returning": audience.new_vs_returning(events),
             "referrer_ctr": traffic.referrer_ctr(events),
             "cohort_d1_retention": audience.cohort_d1_retention(events, users),
-            "content_ranking": content.top_by_score(events, contents, as_of),
+            "content_ranking": content.top_by_score(last_week, contents, as_of, WEEK),
         }
         return publish(Warehouse(warehouse.spark, output), reports)
 
@@ -65,14 +67,16 @@ def application_metrics(warehouse: Warehouse, as_of: date, output: str) -> dict[
     """Publish the six service metrics of a flat warehouse, and return them as stored."""
     tables = warehouse.snapshot()
     events, contents = map(tables.read, (flat.EVENTS, flat.CONTENTS))
-    with cached(audience.daily_users(events), traffic.daily_traffic(events), content.recent_totals(events, as_of)):
+    last_month = tables.read(flat.EVENTS, since=first_of_last_days(as_of, MONTH))
+    content_totals = content.recent_totals(last_month, as_of, MONTH)
+    with cached(audience.daily_users(events), traffic.daily_traffic(events), content_totals):
         reports = {
             "dau": audience.dau(events),
             "ctr_daily": traffic.ctr_daily(events),
             "dwell_daily": traffic.dwell_daily(events),
             "revisit_7d": audience.revisit_rate(events),
-            "category_top5": content.category_chart(events, contents, as_of),
-            "category_slim_top5": content.slim_category_chart(events, contents, as_of),
+            "category_top5": content.category_chart(last_month, contents, as_of, MONTH),
+            "category_slim_top5": content.slim_category_chart(last_month, contents, as_of, MONTH),
         }
         return publish(Warehouse(warehouse.spark, output), reports)
 
@@ -82,13 +86,14 @@ def advanced_analytics(warehouse: Warehouse, as_of: date, output: str) -> dict[s
     tables = warehouse.snapshot()
     facts, users, contents, types = map(tables.read, (star.FACTS, star.USERS, star.CONTENTS, star.EVENT_TYPES))
     events = with_event_type(facts, types)
+    last_month = with_event_type(tables.read(star.FACTS, since=first_of_last_days(as_of, MONTH)), types)
     with cached(audience.user_days(facts), traffic.daily_traffic(events, FEED)):
         reports = {
             "dau": audience.dau(facts),
             "ctr_daily_feed": traffic.ctr_daily(events, FEED),
             "dwell_daily_feed": traffic.dwell_daily(events, FEED),
             "revisit_7d": audience.revisit_rate(facts),
-            "category_feed_top10": content.feed_category_chart(events, contents, as_of),
+            "category_feed_top10": content.feed_category_chart(last_month, contents, as_of, MONTH),
             "user_activity_deciles": audience.activity_deciles(facts, users),
             "churn_7d": audience.churn_rate(facts),
         }
@@ -97,20 +102,21 @@ def advanced_analytics(warehouse: Warehouse, as_of: date, output: str) -> dict[s
 
 def publish(output: Warehouse, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Make each report the new content of the table of its name, and return them as stored."""
+    tables = [Table(name, report.schema) for name, report in reports.items()]
     with output.change() as change:
-        in_parallel(output.spark, lambda name: change.rewrite(Table(name, reports[name].schema), reports[name]), reports)
+        in_parallel(output.spark, lambda table: change.rewrite(table, reports[table.name]), tables)
     return {name: change.read(name) for name in reports}
 
 
 def long_form(reports: Mapping[str, DataFrame]) -> DataFrame:
     """All reports in one frame, for dashboards: a row per report, row_key and numeric metric, with its value."""
+    return union_all(_melt(name, report) for name, report in reports.items())
 
-    def melt(name: str, report: DataFrame) -> DataFrame:
-        key = REPORT_KEYS[name]
-        metrics = [field.name for field in report.schema if isinstance(field.dataType, NumericType) and field.name != key]
-        values = report.selectExpr(
-            f"'{name}' AS report", f"string({key}) AS row_key", *(f"double({metric}) AS {metric}" for metric in metrics)
-        )
-        return values.unpivot(["report", "row_key"], metrics, "metric", "value")
 
-    return reduce(lambda left, right: left.union(right), (melt(name, report) for name, report in reports.items()))
+def _melt(name: str, report: DataFrame) -> DataFrame:
+    key = REPORT_KEYS[name]
+    metrics = [field.name for field in report.drop(key).schema if isinstance(field.dataType, NumericType)]
+    values = report.selectExpr(
+        f"'{name}' AS report", f"string({key}) AS row_key", *(f"double({metric}) AS {metric}" for metric in metrics)
+    )
+    return values.unpivot(["report", "row_key"], metrics, "metric", "value")

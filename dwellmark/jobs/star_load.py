@@ -5,8 +5,8 @@ no further effect when repeated. A load that stopped anywhere is therefore finis
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 from enum import StrEnum
 
@@ -20,6 +20,7 @@ from dwellmark.operators.dimensions import observed_event_types, resolve_keys, s
 from dwellmark.operators.merging import unseen_rows
 from dwellmark.operators.quality import ConstraintViolation, Inspection, Rule, inspect
 from dwellmark.runtime import Scratch, in_parallel
+from dwellmark.schemas import LONG, TEXT, TIME, schema
 from dwellmark.sources.csv_files import Extracts, read_extracts
 from dwellmark.warehouse import Change, Snapshot, Table, Warehouse, star
 
@@ -112,14 +113,26 @@ def insert_facts(change: Change, events: DataFrame) -> int:
     return change.append(star.FACTS, new.withColumnRenamed("load_ts", "created_at")).rows
 
 
-def load_star(warehouse: Warehouse, raw_dir: str, load_ts: datetime, multiline: bool = True) -> list[StageCounts]:
+def load_star(warehouse: Warehouse, raw_dir: str, load_ts: datetime) -> list[StageCounts]:
     """Load the CSV files of a raw folder, creating the star tables first if there are none."""
-    extracts = read_extracts(warehouse.spark, raw_dir, load_ts, multiline)
+    extracts = read_extracts(warehouse.spark, raw_dir, load_ts)
     if warehouse.snapshot().is_empty(star.EVENT_TYPES):
         create_star(warehouse, load_ts)
     return load_extracts(warehouse, extracts, load_ts)
 
 
+def load_backlog(warehouse: Warehouse, raw_dirs: Mapping[datetime, str]) -> DataFrame:
+    """Load several raw folders, given by load time, oldest first. Returns their ``StageCounts`` with load_ts."""
+    report = [
+        {**asdict(counts), "load_ts": load_ts.isoformat(), "status": counts.status.value}
+        for load_ts in sorted(raw_dirs)
+        for counts in load_star(warehouse, raw_dirs[load_ts], load_ts)
+    ]
+    columns = {field.name: LONG if field.type is int else TEXT for field in fields(StageCounts)}
+    frame = warehouse.spark.createDataFrame(report, schema(load_ts=TEXT, **columns))
+    return frame.withColumn("load_ts", F.col("load_ts").cast(TIME))
+
+
 def load_extracts(
     warehouse: Warehouse, extracts: Extracts, load_ts: datetime, rules: Rules = LENGTH_RULES
 ) -> list[StageCounts]:

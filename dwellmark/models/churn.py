@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellmark.functions.times import WEEK
 from dwellmark.models.fitting import fit_probability
-from dwellmark.operators.audience import WEEK, comes_back, user_days
+from dwellmark.operators.audience import comes_back, user_days
 from dwellmark.runtime import materialize
 
 LOOK_BACK_DAYS = (7, 14, 28)

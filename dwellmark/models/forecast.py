@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellmark.functions.times import WEEK
 from dwellmark.models.fitting import fit_value
-from dwellmark.operators.audience import WEEK
 from dwellmark.operators.traffic import click_counts
 from dwellmark.runtime import materialize
 
@@ -25,10 +25,12 @@ def forecast_clicks(events: DataFrame, contents: DataFrame, start: date, trainin
         for measure in ("clicks", "impressions")
         for days in LOOK_BACK_DAYS
     }
+    # The daily counts are shuffled by content before they are repeated for each week, not after.
     weeks = (
         events.dropna(subset=["content_id"])
         .groupBy("content_id", "event_date")
         .agg(*click_counts())
+        .repartition("content_id")
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
         .withColumn("origin", F.date_sub(F.lit(start), F.col("weeks_back") * WEEK))
         .withColumn("day", F.datediff("event_date", "origin"))

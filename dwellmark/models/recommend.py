@@ -79,9 +79,8 @@ def _popularity(views: DataFrame) -> DataFrame:
 
 def _transitions(views: DataFrame) -> DataFrame:
     """The ``chance`` of moving from content_id to each of its most frequent neighbours."""
-    earlier = views.selectExpr(
-        "user_id", f"explode(sequence(position + 1, position + {CONTEXT})) AS position", "content_id AS a", "weight AS a_weight"
-    )
+    following = f"explode(sequence(position + 1, position + {CONTEXT})) AS position"
+    earlier = views.selectExpr("user_id", following, "content_id AS a", "weight AS a_weight")
     later = views.selectExpr("user_id", "position", "content_id AS b", "weight AS b_weight")
     moves = materialize(
         earlier.join(later, ["user_id", "position"])
@@ -90,7 +89,7 @@ def _transitions(views: DataFrame) -> DataFrame:
         .agg(*summed("weight"))
     )
     totals = moves.groupBy("content_id").agg(F.sum("weight").alias("total"))
-    return (
+    return materialize(
         top_per_group(moves, ["content_id"], [F.desc("weight"), "neighbour"], TRANSITIONS)
         .join(totals, "content_id")
         .select("content_id", "neighbour", (F.col("weight") / (F.col("total") + PRIOR_WEIGHT)).alias("chance"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, reported_dwell, summed
-from dwellmark.operators.audience import USER_ATTRIBUTES, WEEK
+from dwellmark.functions.times import WEEK
+from dwellmark.operators.audience import USER_ATTRIBUTES
 from dwellmark.operators.calendar import fill_calendar
 from dwellmark.operators.ordering import first_per_group, top_per_group
 from dwellmark.runtime import Scratch
@@ -113,9 +114,9 @@ def _score_days(observations: DataFrame, weeks: int) -> DataFrame:
 
 def _contributions(observations: DataFrame, unusual: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
     """Per unusual day and segment: its excess over the expected value on that day, less that on the baseline days."""
-    day_itself = unusual.selectExpr("kpi", "event_date", "event_date AS explained_date", "expected", "1 / base AS weight")
+    day_itself = unusual.selectExpr("kpi", "event_date AS day", "event_date", "expected", "1 / base")
     baseline = unusual.selectExpr("kpi", "explode(baseline_days)", "event_date", "expected", "-1 / baseline_base")
-    weights = day_itself.union(baseline)
+    weights = day_itself.union(baseline).toDF("kpi", "event_date", "explained_date", "expected", "weight")
 
     def regroup(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
         pairs = ", ".join(f"'{name}', coalesce(string({name}), '{UNKNOWN}')" for name in dimensions)

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import MEAN_PLACES, RATE_PLACES, count_of, dwell_sums, mean_dwell, ratio, summed
+from dwellmark.functions.times import MONTH, WEEK
 from dwellmark.operators.calendar import fill_calendar, spread_forward
 from dwellmark.operators.ordering import with_ntile
 from dwellmark.vocabulary import FUNNEL, UNKNOWN
 
-WEEK = 7
-MONTH = 30
+ACTIVITY_PERIODS = {"dau": 1, "wau": WEEK, "mau": MONTH}
 DECILES = 10
 USER_ATTRIBUTES = ("age_group", "gender", "region", "acquisition_channel")
 
@@ -125,12 +125,11 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     same wait for the next are therefore interchangeable, and only their number is spread over the month.
     """
     waits = user_days(events).groupBy("event_date", F.least("days_to_next", F.lit(MONTH)).alias("wait")).count()
-    periods = {"dau": 1, "wau": WEEK, "mau": MONTH}
     active = (
         spread_forward(waits, MONTH)
         .where("age < wait")
         .groupBy(F.col("as_of").alias("event_date"))
-        .agg(*(F.expr(f"sum(if(age < {days}, count, 0)) AS {name}") for name, days in periods.items()))
+        .agg(*(F.expr(f"sum(if(age < {days}, count, 0)) AS {name}") for name, days in ACTIVITY_PERIODS.items()))
     )
     observed = (
         active.withColumn("last_date", F.expr("max(if(dau > 0, event_date, NULL)) OVER ()"))
@@ -154,12 +153,12 @@ def cohort_d1_retention(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def cohort_retention_curve(events: DataFrame, users: DataFrame) -> DataFrame:
     """``cohort_d1_retention`` for every day after the first, with no correction for users too new to reach it."""
-    curve = Window.partitionBy("cohort_week").orderBy("day_offset")
+    on_first_day = F.first("retained_users").over(Window.partitionBy("cohort_week").orderBy("day_offset"))
     return (
         _cohort_days(events, users)
         .groupBy("cohort_week", F.col("day_offset").cast("long").alias("day_offset"))
         .agg(F.count("*").alias("retained_users"))
-        .select("cohort_week", "day_offset", F.first("retained_users").over(curve).alias("cohort_size"), "retained_users")
+        .select("cohort_week", "day_offset", on_first_day.alias("cohort_size"), "retained_users")
         .withColumn("retention", ratio("retained_users", "cohort_size"))
     )
 

@@ -85,10 +85,12 @@ def audit_stored(
         ForeignKey("content_sk", contents),
         ForeignKey("event_type_sk", event_types),
     ]
+    user_rules = [*USERS_FILLED, *USER_LENGTHS, Unique("user_id"), Unique("user_sk")]
+    content_rules = [*CONTENTS_FILLED, *CONTENT_LENGTHS, Unique("content_id"), Unique("content_sk")]
     return audit(
         {
-            "dim_users": (users, [*USERS_FILLED, *USER_LENGTHS, Unique("user_id"), Unique("user_sk")]),
-            "dim_contents": (contents, [*CONTENTS_FILLED, *CONTENT_LENGTHS, Unique("content_id"), Unique("content_sk")]),
+            "dim_users": (users, user_rules),
+            "dim_contents": (contents, content_rules),
             "dim_event_types": (event_types, [Unique("event_type_code"), Unique("event_type_sk")]),
             "fact_user_events": (events, [*event_rules, *flat_rules]),
             "fact_events": (facts, [*event_rules, *star_rules]),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import count_of, dwell_sums, is_type, mean_dwell, ratio, score, summed
-from dwellmark.functions.times import in_last_days
+from dwellmark.functions.times import MONTH, WEEK, in_last_days
 from dwellmark.operators.calendar import spread_forward
 from dwellmark.operators.ordering import top_per_group
 from dwellmark.operators.traffic import click_counts, with_ctr
@@ -30,7 +30,7 @@ def content_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def recent_totals(events: DataFrame, as_of: date, days: int = 30) -> DataFrame:
+def recent_totals(events: DataFrame, as_of: date, days: int = MONTH) -> DataFrame:
     """``content_totals`` over the last ``days`` days."""
     return content_totals(events.where(in_last_days(as_of, days)))
 
@@ -60,7 +60,7 @@ def category_engagement(events: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-def top_by_viewers(events: DataFrame, contents: DataFrame, as_of: date, days: int = 7, n: int = 10) -> DataFrame:
+def top_by_viewers(events: DataFrame, contents: DataFrame, as_of: date, days: int = WEEK, n: int = 10) -> DataFrame:
     """The ``n`` contents with the most distinct viewers (``uv``) in the last days."""
     viewers = (
         events.where(in_last_days(as_of, days) & is_type(*VIEWER_TYPES))
@@ -70,7 +70,7 @@ def top_by_viewers(events: DataFrame, contents: DataFrame, as_of: date, days: in
     return _chart(viewers, contents, "uv", n)
 
 
-def top_by_score(events: DataFrame, contents: DataFrame, as_of: date, days: int = 7, n: int = 20) -> DataFrame:
+def top_by_score(events: DataFrame, contents: DataFrame, as_of: date, days: int = WEEK, n: int = 20) -> DataFrame:
     """The ``n`` contents with the highest weighted score in the last days. A score of 0 still ranks."""
     scores = recent_totals(events, as_of, days).withColumnRenamed("popularity_score", "ranking_score")
     return _chart(scores, contents, "ranking_score", n)
@@ -80,22 +80,26 @@ def category_chart(
     events: DataFrame,
     contents: DataFrame,
     as_of: date,
-    days: int = 30,
+    days: int = MONTH,
     n: int = 5,
     tie_breaks: Sequence[str] = ("views_completed", "clicks"),
 ) -> DataFrame:
     """Each category's ``n`` most popular contents of the last days."""
-    return _category_places(recent_totals(events, as_of, days).join(contents, "content_id"), tie_breaks, n).select(
-        "content_category", "content_id", "content_title", "clicks", "views_completed", "engagements", "popularity_score"
-    )
+    chart = _category_places(recent_totals(events, as_of, days).join(contents, "content_id"), tie_breaks, n)
+    measures = ("clicks", "views_completed", "engagements", "popularity_score")
+    return chart.select("content_category", "content_id", "content_title", *measures)
 
 
-def slim_category_chart(events: DataFrame, contents: DataFrame, as_of: date, days: int = 30, n: int = 5) -> DataFrame:
+def slim_category_chart(
+    events: DataFrame, contents: DataFrame, as_of: date, days: int = MONTH, n: int = 5
+) -> DataFrame:
     """``category_chart`` without regard to completed views, so on ties it can pick other contents."""
     return category_chart(events, contents, as_of, days, n, tie_breaks=["clicks"]).drop("views_completed")
 
 
-def feed_category_chart(events: DataFrame, contents: DataFrame, as_of: date, days: int = 30, n: int = 10) -> DataFrame:
+def feed_category_chart(
+    events: DataFrame, contents: DataFrame, as_of: date, days: int = MONTH, n: int = 10
+) -> DataFrame:
     """Each category's ``n`` most popular feed contents, from star facts with their event_type."""
     counts = {"views": "view", "clicks": "click", "likes": "like", "shares": "share"}
     totals = (
@@ -118,14 +122,16 @@ def feed_category_chart(events: DataFrame, contents: DataFrame, as_of: date, day
     )
 
 
-def chart_history(events: DataFrame, contents: DataFrame, days: int = 7, n: int = 20) -> DataFrame:
+def chart_history(events: DataFrame, contents: DataFrame, days: int = WEEK, n: int = 20) -> DataFrame:
     """The score chart as it stood on each day with events, and each entry's place on the day before.
 
     Unlike in ``top_by_score``, events after a chart's day do not count.
     """
+    # Once the daily scores lie by content, the join and the sevenfold rows of the windows need no shuffle.
     daily = (
         events.groupBy("event_date", "content_id")
         .agg(score(FUNNEL).alias("ranking_score"))
+        .repartition("content_id")
         .join(contents, "content_id", "left_semi")
     )
     windows = spread_forward(daily, days).groupBy("as_of", "content_id").agg(*summed("ranking_score"))

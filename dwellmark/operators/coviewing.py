@@ -36,7 +36,7 @@ def related_contents(events: DataFrame, n: int = 5, long_session: int = LONG_SES
         .select(*SESSION, "content_id")
         .distinct()
     )
-    reach = views.groupBy("content_id").agg(F.count("*").alias("sessions"))
+    reach = scratch.hold(views.groupBy("content_id").agg(F.count("*").alias("sessions")))
     lengths = views.groupBy(SESSION).agg(F.count("*").alias("length"))
     long_sessions = scratch.hold(lengths.where(F.col("length") > long_session))
 

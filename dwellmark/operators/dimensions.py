@@ -35,6 +35,27 @@ def with_event_type(facts: DataFrame, event_types: DataFrame) -> DataFrame:
     return facts.join(event_types.selectExpr("event_type_sk", "event_type_code AS event_type"), "event_type_sk")
 
 
+def describe_facts(facts: DataFrame, users: DataFrame, contents: DataFrame, event_types: DataFrame) -> DataFrame:
+    """Each star fact with the user, content and type that its surrogate keys point to now, or with nulls."""
+    return (
+        facts.drop("user_id", "content_id")
+        .join(event_types.selectExpr("event_type_sk", "event_type_code AS event_type"), "event_type_sk", "left")
+        .join(users.select("user_sk", "user_id", "region"), "user_sk", "left")
+        .join(contents.select("content_sk", "content_id", "content_category"), "content_sk", "left")
+        .select(
+            "event_id",
+            "event_ts",
+            "user_id",
+            "region",
+            "content_id",
+            "content_category",
+            "event_type",
+            "dwell_seconds",
+            "created_at",
+        )
+    )
+
+
 def standard_event_types(spark: SparkSession) -> DataFrame:
     """``STANDARD_TYPES`` as rows of the event-type dimension."""
     names = ("event_type_code", "event_group", "description")

@@ -14,7 +14,7 @@ from dwellmark.operators.cleaning import with_absent_as_null
 from dwellmark.operators.constraints import missing_as_null
 from dwellmark.operators.dimensions import flag_known
 from dwellmark.operators.quality import enforce, readable_as
-from dwellmark.runtime import materialize
+from dwellmark.runtime import materialize, spread
 from dwellmark.schemas import EVENT_FIELDS, TEXT
 
 REQUIRED_FIELDS = ("event_ts", "user_id", "session_id", "event_type")
@@ -37,7 +37,7 @@ def read_records(lines: DataFrame) -> DataFrame:
     """
     line, fields = F.col("line_text"), F.col("fields")
     split = (
-        lines.where(line != "")
+        spread(lines.where(line != ""))
         .join(materialize(_headers(lines)), "file_id")
         .where("line_no > header_line")
         .withColumn("fields", split_fields(line))
@@ -87,21 +87,21 @@ def check_records(records: DataFrame, users: DataFrame, contents: DataFrame) ->
     return checked.select("file_id", "line_no", "event_date", *EVENT_FIELDS.names, "fault")
 
 
-def file_verdicts(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    """One row per file, even without records: its records, its faulty lines by kind and whether it is accepted."""
-    no_records = lines.select("file_id").distinct()
-    return (
-        checked.select("file_id", "line_no", "fault")
-        .unionByName(no_records, allowMissingColumns=True)
-        .groupBy("file_id")
-        .agg(
-            F.count("line_no").alias("records"),
-            *(F.count_if(F.col("fault") == fault).alias(f"{fault}_lines") for fault in FAULTS),
-            (F.count("fault") == 0).alias("accepted"),
-        )
+def file_verdicts(checked: DataFrame) -> DataFrame:
+    """Per file of ``check_records``: its records, its faulty lines by kind and whether it is accepted."""
+    return checked.groupBy("file_id").agg(
+        F.count("line_no").alias("records"),
+        *(F.count_if(F.col("fault") == fault).alias(f"{fault}_lines") for fault in FAULTS),
+        (F.count("fault") == 0).alias("accepted"),
     )
 
 
+def validate_files(lines: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
+    """``file_verdicts`` straight from the lines, including the files that have no records."""
+    checked = check_records(read_records(lines), users, contents)
+    return file_verdicts(checked.unionByName(lines.select("file_id").distinct(), allowMissingColumns=True))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: the header's line, its number of columns and the index of each event field, or -1."""
     first = lines.groupBy("file_id").agg(

@@ -33,7 +33,8 @@ def counters(*exposure_types: str) -> list[Column]:
 
 def with_rates(counted: DataFrame) -> DataFrame:
     """Turn the columns of ``counters`` into mean dwell, clicks per impression and engagements per click."""
-    rates = (mean_dwell(), ratio("clicks", "impressions"), ratio(F.expr("likes + comments + shares + bookmarks"), "clicks"))
+    engagements = F.expr("likes + comments + shares + bookmarks")
+    rates = (mean_dwell(), ratio("clicks", "impressions"), ratio(engagements, "clicks"))
     filled = {name: F.coalesce(rate, F.lit(0.0)) for name, rate in zip(_RATES, rates)}
     return counted.withColumns(filled).drop("dwell_total", "dwell_count")
 

@@ -1,11 +1,17 @@
 """Combining incoming rows with stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames that have the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
 def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``stored`` with each incoming row inserted, or written over the row with the same key.
 

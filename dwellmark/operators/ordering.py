@@ -40,6 +40,7 @@ def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     for index, first_row, size in ranges:
         shifts += [0] * (index - len(shifts)) + [total - first_row]
         total += size
+    # Parsed from text, the array is a single constant in the plan however many ranges there are.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
     return ranged.withColumn("position", F.col("_row") + shift).drop("_range", "_row"), total
 

@@ -5,13 +5,13 @@ As in SQL, a null passes every rule but ``not_null``.
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellmark.functions.parsing import parse_as
+from dwellmark.operators.merging import union_all
 from dwellmark.schemas import TEXT
 
 
@@ -43,7 +43,7 @@ class Inspection:
 
 @dataclass(frozen=True)
 class Check:
-    """A condition on single values, which ``is_broken`` finds to be false."""
+    """A rule about single values. ``is_broken`` is true for a value that violates it."""
 
     column: str
     name: str
@@ -126,7 +126,7 @@ def count_violations(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
             reports.append(rule.count(rows).select(*label, "violations"))
     if checks:
         reports.append(rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks")))
-    return reduce(lambda left, right: left.unionByName(right), reports)
+    return union_all(reports)
 
 
 def audit(tables: Mapping[str, tuple[DataFrame, Iterable[Rule]]]) -> DataFrame:
@@ -135,7 +135,7 @@ def audit(tables: Mapping[str, tuple[DataFrame, Iterable[Rule]]]) -> DataFrame:
         count_violations(rows, rules).select(F.lit(name).alias("table_name"), "*")
         for name, (rows, rules) in tables.items()
     )
-    return reduce(lambda left, right: left.unionByName(right), reports)
+    return union_all(reports)
 
 
 def inspect(rows: DataFrame, rules: Iterable[Rule]) -> Inspection:

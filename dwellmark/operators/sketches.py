@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, summed
-from dwellmark.operators.audience import DECILES, MONTH, WEEK, user_activity
+from dwellmark.functions.times import MONTH
+from dwellmark.operators.audience import ACTIVITY_PERIODS, DECILES, user_activity
 from dwellmark.operators.calendar import fill_calendar, spread_forward
 from dwellmark.operators.ordering import number_rows
 from dwellmark.runtime import materialize
@@ -29,7 +30,7 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
     """Daily, weekly and monthly active users for every calendar day, from ``daily_user_sketches`` alone."""
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")), True)).alias(name)
-        for name, days in {"dau": 1, "wau": WEEK, "mau": MONTH}.items()
+        for name, days in ACTIVITY_PERIODS.items()
     ]
     return (
         spread_forward(fill_calendar(sketches), MONTH)

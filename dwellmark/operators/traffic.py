@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.json_text import string_members
-from dwellmark.functions.measures import count_of, dwell_sums, is_type, mean_dwell, ratio, summed
+from dwellmark.functions.measures import count_of, dwell_sums, is_type, mean_dwell, ratio
 from dwellmark.operators.audience import daily_users
 from dwellmark.operators.calendar import fill_calendar
 from dwellmark.vocabulary import FUNNEL, Vocabulary

@@ -5,7 +5,18 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmark.plans import audience, cleaning, content, estimates, loading, marts, predictions, reports, streams, traffic
+from dwellmark.plans import (
+    audience,
+    cleaning,
+    content,
+    estimates,
+    loading,
+    marts,
+    predictions,
+    reports,
+    streams,
+    traffic,
+)
 
 _MODULES = (cleaning, loading, marts, traffic, audience, content, reports, streams, estimates, predictions)
 

@@ -65,6 +65,4 @@ def read_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event CSV file, its faults and whether the strict flat load takes it."""
     tables = Tables(spark, data_dir)
-    lines = tables["event_csv_lines"]
-    checked = event_files.check_records(event_files.read_records(lines), tables["dim_users"], tables["dim_contents"])
-    return event_files.file_verdicts(lines, checked)
+    return event_files.validate_files(tables["event_csv_lines"], tables["dim_users"], tables["dim_contents"])

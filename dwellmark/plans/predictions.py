@@ -1,9 +1,10 @@
 """Models trained on the earlier part of the history and applied to its last weeks, where they can be judged."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellmark.functions.times import first_of_last_days
 from dwellmark.models import churn, clicks, dwell, forecast, recommend, segments
 from dwellmark.plans.workspace import AS_OF, events_and_contents, flat_events
 from dwellmark.sources.tables import Tables
@@ -12,37 +13,33 @@ from dwellmark.sources.tables import Tables
 def predict_clicks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The click probability of each impression of the last two weeks."""
     tables = Tables(spark, data_dir)
-    split = _first_of_last(14, as_of)
+    split = first_of_last_days(as_of, 14)
     return clicks.predict_clicks(tables["fact_user_events"], tables["dim_users"], tables["dim_contents"], split)
 
 
 def predict_dwell(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The dwell to expect from each completed view of the last two weeks."""
     tables = Tables(spark, data_dir)
-    split = _first_of_last(14, as_of)
+    split = first_of_last_days(as_of, 14)
     return dwell.predict_dwell(tables["fact_user_events"], tables["dim_users"], tables["dim_contents"], split)
 
 
 def predict_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The churn probability of each user-day of the last 24 days whose seven-day follow-up is over."""
     tables = Tables(spark, data_dir)
-    return churn.predict_churn(tables["fact_user_events"], tables["dim_users"], _first_of_last(24, as_of), as_of)
+    return churn.predict_churn(tables["fact_user_events"], tables["dim_users"], first_of_last_days(as_of, 24), as_of)
 
 
 def recommend_contents(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Ten unseen contents for every viewer, from what was known two weeks ago."""
-    return recommend.recommend(flat_events(spark, data_dir), _first_of_last(14, as_of))
+    return recommend.recommend(flat_events(spark, data_dir), first_of_last_days(as_of, 14))
 
 
 def forecast_content_clicks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each content's clicks in the last week, as forecast at its start and as they turned out."""
-    return forecast.forecast_clicks(*events_and_contents(spark, data_dir), _first_of_last(7, as_of))
+    return forecast.forecast_clicks(*events_and_contents(spark, data_dir), first_of_last_days(as_of, 7))
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five behavioural segments of users, for campaigns."""
     return segments.segment_users(flat_events(spark, data_dir))
-
-
-def _first_of_last(days: int, as_of: date) -> date:
-    return as_of - timedelta(days=days - 1)

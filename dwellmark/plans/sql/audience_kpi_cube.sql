@@ -6,7 +6,8 @@ FROM (
         count(*) FILTER (event_type = 'view_end' AND dwell_seconds <> 0) AS dwells
     FROM fact_user_events
     JOIN (
-        SELECT user_id, coalesce(COLUMNS(['age_group', 'gender', 'region', 'acquisition_channel']), 'unknown') FROM dim_users
+        SELECT user_id, coalesce(COLUMNS(['age_group', 'gender', 'region', 'acquisition_channel']), 'unknown')
+        FROM dim_users
     ) USING (user_id)
     GROUP BY CUBE (age_group, gender, region, acquisition_channel)
     HAVING count(*) > 0

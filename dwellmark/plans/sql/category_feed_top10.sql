@@ -8,7 +8,8 @@ WITH scores AS (
     GROUP BY content_sk
 )
 SELECT content_category,
-    row_number() OVER (PARTITION BY content_category ORDER BY (popularity_score, clicks, views) DESC, content_id) AS rank_in_category,
+    row_number() OVER (PARTITION BY content_category ORDER BY (popularity_score, clicks, views) DESC,
+        content_id) AS rank_in_category,
     content_id, content_title, views, clicks, likes, shares, @mean(dwell, dwells) AS avg_dwell_seconds, popularity_score
 FROM scores JOIN dim_contents USING (content_sk)
 QUALIFY rank_in_category <= 10

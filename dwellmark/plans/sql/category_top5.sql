@@ -1,5 +1,6 @@
 -- uses: monthly_content_scores
 SELECT *
 FROM monthly_content_scores
-QUALIFY row_number() OVER (PARTITION BY content_category ORDER BY (popularity_score, views_completed, clicks) DESC, content_id) <= 5
+QUALIFY row_number() OVER (PARTITION BY content_category ORDER BY (popularity_score, views_completed, clicks) DESC,
+    content_id) <= 5
 ORDER BY content_category, (popularity_score, views_completed, clicks) DESC, content_id

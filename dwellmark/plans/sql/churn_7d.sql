@@ -7,4 +7,5 @@ WITH daily AS (
     FROM daily
     WINDOW recent AS (ORDER BY base_date ROWS 6 PRECEDING)
 )
-SELECT * EXCLUDE (points, possible), @rate(points, possible) AS churn_rate_7d_rolling_avg FROM smoothed ORDER BY base_date
+SELECT * EXCLUDE (points, possible), @rate(points, possible) AS churn_rate_7d_rolling_avg
+FROM smoothed ORDER BY base_date

@@ -2,7 +2,8 @@
 WITH days AS (SELECT DISTINCT user_id, event_date FROM fact_events),
 base AS (
     SELECT user_id, NOT EXISTS (
-        SELECT 1 FROM days later WHERE later.user_id = days.user_id AND later.event_date - days.event_date BETWEEN 1 AND 7
+        SELECT 1 FROM days later
+        WHERE later.user_id = days.user_id AND later.event_date - days.event_date BETWEEN 1 AND 7
     ) AS churned
     FROM days
     WHERE event_date <= DATE '2026-03-24'

@@ -7,4 +7,5 @@ charts AS (
     QUALIFY place <= 20
 )
 SELECT today.as_of, today.place, today.content_id, today.ranking_score, yesterday.place AS previous_place
-FROM charts today LEFT JOIN charts yesterday ON yesterday.content_id = today.content_id AND yesterday.as_of = today.as_of - 1
+FROM charts today LEFT JOIN charts yesterday ON yesterday.content_id = today.content_id
+    AND yesterday.as_of = today.as_of - 1

@@ -1,2 +1,3 @@
 -- DuckDB also accepts NaN, Infinity and trailing commas.
-coalesce(json_valid($1) AND NOT regexp_matches(regexp_replace($1, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]'), false)
+coalesce(json_valid($1)
+    AND NOT regexp_matches(regexp_replace($1, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]'), false)

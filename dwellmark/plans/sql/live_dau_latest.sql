@@ -1,2 +1,3 @@
 -- uses: stored_and_live_events
-SELECT event_date, count(DISTINCT user_id) AS dau FROM stored_and_live_events GROUP BY ALL ORDER BY event_date DESC LIMIT 30
+SELECT event_date, count(DISTINCT user_id) AS dau FROM stored_and_live_events
+GROUP BY ALL ORDER BY event_date DESC LIMIT 30

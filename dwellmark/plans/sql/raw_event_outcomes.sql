@@ -17,5 +17,6 @@ WITH tested AS (
     FROM typed_raw_events e
 )
 SELECT line_no, load_ts, event_id,
-    coalesce(fault, if(load_ts = min(load_ts) OVER (PARTITION BY event_id, fault), 'inserted', 'already_stored')) AS outcome
+    coalesce(fault, if(load_ts = min(load_ts) OVER (PARTITION BY event_id, fault), 'inserted',
+        'already_stored')) AS outcome
 FROM tested

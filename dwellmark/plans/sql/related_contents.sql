@@ -12,7 +12,8 @@ WITH views AS (
     GROUP BY a.content_id, b.content_id, a.sessions, b.sessions
     HAVING count(*) >= 2
 )
-SELECT content_id, row_number() OVER (PARTITION BY content_id ORDER BY similarity DESC, shared_sessions DESC, related_id) AS place,
+SELECT content_id, row_number() OVER (PARTITION BY content_id ORDER BY similarity DESC, shared_sessions DESC,
+    related_id) AS place,
     related_id, shared_sessions, similarity
 FROM pairs
 QUALIFY place <= 5

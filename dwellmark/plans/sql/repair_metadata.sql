@@ -4,6 +4,7 @@ WITH judged AS (
     FROM (SELECT line_no, coalesce(@present(metadata), '') AS given FROM raw_events)
 )
 SELECT line_no,
-    CASE repair WHEN 'defaulted' THEN '{}' WHEN 'kept' THEN payload ELSE json_object('raw', payload)::VARCHAR END AS metadata,
+    CASE repair WHEN 'defaulted' THEN '{}' WHEN 'kept' THEN payload
+        ELSE json_object('raw', payload)::VARCHAR END AS metadata,
     repair
 FROM judged

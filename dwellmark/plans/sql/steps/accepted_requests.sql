@@ -3,7 +3,8 @@ WITH objects AS (
 ), members AS (
     SELECT request_id, body, body ->> 'event_ts' AS sent_time, coalesce(body ->> 'metadata', '{}') AS metadata,
         list_transform(
-            [body ->> 'user_id', body ->> 'content_id', if(json_exists(body, 'dwell_seconds'), body ->> 'dwell_seconds', '0')],
+            [body ->> 'user_id', body ->> 'content_id',
+                if(json_exists(body, 'dwell_seconds'), body ->> 'dwell_seconds', '0')],
             lambda n: CASE WHEN regexp_full_match(n, ' *[+-]?\d+(\.0+)? *') THEN @number(n) END
         ) AS numbers
     FROM objects

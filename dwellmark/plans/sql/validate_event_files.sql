@@ -14,7 +14,8 @@ WITH judged AS (
     FROM read_event_csv
 )
 SELECT file_id, count(line_no) AS records,
-    count(*) FILTER (fault = 'malformed') AS malformed_lines, count(*) FILTER (fault = 'incomplete') AS incomplete_lines,
+    count(*) FILTER (fault = 'malformed') AS malformed_lines,
+    count(*) FILTER (fault = 'incomplete') AS incomplete_lines,
     count(*) FILTER (fault = 'mistyped') AS mistyped_lines, count(*) FILTER (fault = 'orphan') AS orphan_lines,
     count(fault) = 0 AS accepted
 FROM (SELECT DISTINCT file_id FROM event_csv_lines) LEFT JOIN judged USING (file_id)

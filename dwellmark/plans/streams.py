@@ -33,7 +33,7 @@ def live_dau_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 30 days of daily active users, over the stored log and the posted events together."""
     warehouse = private_warehouse(spark, data_dir, flat.USERS, flat.CONTENTS, flat.EVENTS)
     with warehouse.change() as change:
-        marts.refresh_dau(change)
+        marts.refresh_dau(change, change.read(flat.EVENTS))
     requests = Tables(spark, data_dir).stream("live_requests")
     ingest.ingest_requests(requests, warehouse, [marts.refresh_dau]).awaitTermination()
     return latest_days(warehouse.read(flat.DAU))

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from dwellmark.functions.times import time_literal, utc_now
 from dwellmark.jobs.star_load import create_star
 from dwellmark.operators.dimensions import with_event_type
+from dwellmark.operators.merging import union_all
 from dwellmark.runtime import Scratch
 from dwellmark.sources.csv_files import Extracts
 from dwellmark.sources.tables import Tables
@@ -59,7 +59,7 @@ def private_star(spark: SparkSession, data_dir: str, *stored: Table) -> Warehous
 
 def load_by_load(*extracts: DataFrame) -> Iterator[tuple[datetime, list[DataFrame]]]:
     """Each load_ts of the extracts, oldest first, with the rows that each extract has for it."""
-    times = reduce(lambda left, right: left.union(right), (extract.select("load_ts") for extract in extracts))
     # Collected as text, which no time zone can shift.
-    for load_ts in sorted(datetime.fromisoformat(text) for (text,) in times.distinct().selectExpr("string(load_ts)").collect()):
+    times = union_all(extract.select("load_ts") for extract in extracts).distinct().selectExpr("string(load_ts)")
+    for load_ts in sorted(datetime.fromisoformat(text) for (text,) in times.collect()):
         yield load_ts, [extract.where(F.col("load_ts") == time_literal(load_ts)) for extract in extracts]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.times import time_literal
+from dwellmark.runtime import in_parallel, materialize, spread
 from dwellmark.sources.files import Folder
 
 _ACCEPTED_NAMES = (("users.csv",), ("contents.csv", "content.csv"), ("events.csv",))
@@ -43,20 +44,25 @@ def find_raw_files(spark: SparkSession, raw_dir: str) -> RawFiles:
     return RawFiles(*paths)
 
 
-def read_extract(spark: SparkSession, path: str, load_ts: datetime, multiline: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, load_ts: datetime) -> DataFrame:
     """The columns that the header names, as text, with ``load_ts`` and a ``line_no`` that sorts in file order.
 
-    The files of a folder count in name order and must share one header. A file that may have line breaks
-    inside quotes is read by one task, so deliver large extracts in parts or pass ``multiline=False``.
+    The files of a folder count in name order and must share one header. Large files are read in blocks side by
+    side, unless a line ends inside quotes: then each file has to be parsed from its start, so such extracts
+    are best delivered in parts.
     """
+    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    multiline = not spark.read.text(path).where(ends_in_quotes).isEmpty()
     fields = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
     line_no = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return fields.withColumns({"line_no": line_no, "load_ts": time_literal(load_ts)})
+    extract = fields.withColumns({"line_no": line_no, "load_ts": time_literal(load_ts)})
+    return spread(extract) if multiline else extract
 
 
-def read_extracts(spark: SparkSession, raw_dir: str, load_ts: datetime, multiline: bool = True) -> Extracts:
+def read_extracts(spark: SparkSession, raw_dir: str, load_ts: datetime) -> Extracts:
     """``read_extract`` for the three inputs of a raw folder."""
-    return Extracts(*(read_extract(spark, path, load_ts, multiline) for path in find_raw_files(spark, raw_dir)))
+    paths = find_raw_files(spark, raw_dir)
+    return Extracts(*in_parallel(spark, lambda path: read_extract(spark, path, load_ts), paths))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +78,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    blocks = (
+    blocks = materialize(
         lines.groupBy("file_id", "block")
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         .select("file_id", "block", (lines_so_far - F.col("last_row")).alias("shift"))

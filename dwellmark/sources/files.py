@@ -1,9 +1,13 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop file system."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Other file systems may not, so threads take turns.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on the file system that its path names. It need not exist yet."""
@@ -48,8 +52,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.has(name) and self._fs.rename(draft, self._entry(name)):
-            return True
+        with _RENAMING:
+            if not self.has(name) and self._fs.rename(draft, self._entry(name)):
+                return True
         self._fs.delete(draft, False)
         return False
 

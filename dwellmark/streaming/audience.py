@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellmark.functions.measures import summed
-from dwellmark.operators.audience import WEEK
+from dwellmark.functions.times import WEEK
 from dwellmark.schemas import DATE, LONG, schema
 from dwellmark.streaming.sink import keep_current, start_stream
 from dwellmark.warehouse import Change, Table, Warehouse, flat
@@ -29,10 +29,11 @@ def track_dau(
     stragglers are dropped.
     """
     # Watermarks need a zoned time. Midnight UTC keeps days exactly 24 hours apart in any session time zone.
-    visits = events.select("user_id", "event_date", F.timestamp_seconds(F.unix_date("event_date").cast("long") * _SECONDS_PER_DAY).alias("day"))
+    midnight = F.timestamp_seconds(F.unix_date("event_date").cast("long") * _SECONDS_PER_DAY)
+    activity = events.select("user_id", "event_date", midnight.alias("day"))
     if lateness_days is not None:
-        visits = visits.withWatermark("day", f"{lateness_days} days")
-    counts = visits.dropDuplicates(["day", "user_id"]).groupBy("day", "event_date").agg(F.count("*").alias("dau"))
+        activity = activity.withWatermark("day", f"{lateness_days} days")
+    counts = activity.dropDuplicates(["day", "user_id"]).groupBy("day", "event_date").agg(F.count("*").alias("dau"))
     return keep_current(counts, warehouse, flat.DAU, interval)
 
 

@@ -86,6 +86,7 @@ def track_trending(
             .groupBy("window_start", "content_id")
             .agg(F.max("ranking_score").alias("ranking_score"))
         )
-        change.rewrite(TRENDING, top_per_group(contenders, ["window_start"], [F.desc("ranking_score"), "content_id"], n))
+        charts = top_per_group(contenders, ["window_start"], [F.desc("ranking_score"), "content_id"], n)
+        change.rewrite(TRENDING, charts)
 
     return start_stream(scores, warehouse, TRENDING.name, rank_again, interval)

@@ -1,7 +1,6 @@
 """Streams that add events to a warehouse."""
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ from dwellmark.warehouse import Change, Warehouse, flat, star
 LIVE_SOURCE = "live_requests"
 EXTRACT_SOURCE = "raw_events"
 
-# Recomputes some days of a table that derives from the flat event log.
-Refresh = Callable[[Change, Collection[date]], None]
+# Brings a table that derives from the flat event log up to date with the events just appended.
+Refresh = Callable[[Change, DataFrame], None]
 
 
 def ingest_requests(
@@ -35,18 +34,18 @@ def ingest_requests(
     Every accepted request is stored, however late and however often it was posted. The others go to
     ``rejected_requests`` with their reason. Each batch is checked against the dimensions as they are then.
 
-    ``refreshes``, such as ``jobs.marts.refresh_flat_mart``, run on the days that a batch touches and take effect
-    together with its events, so no reader ever sees the one without the other.
+    ``refreshes``, such as ``jobs.marts.refresh_flat_mart``, run after each batch and take effect together with
+    its events, so no reader ever sees the one without the other.
     """
 
     def store(change: Change, batch: DataFrame) -> None:
-        checked = change.hold(check_requests(spread(batch), change.read(flat.USERS), change.read(flat.CONTENTS), default_referrer))
-        accepted = checked.where("reason IS NULL")
-        change.append(flat.EVENTS, accepted.withColumns({"source": F.lit(LIVE_SOURCE), "source_row": F.col("request_id")}))
+        users, contents = change.read(flat.USERS), change.read(flat.CONTENTS)
+        checked = change.hold(check_requests(spread(batch), users, contents, default_referrer))
+        accepted = _traced(checked.where("reason IS NULL"), LIVE_SOURCE, "request_id")
         change.append(flat.REJECTED_REQUESTS, checked.where("reason IS NOT NULL"))
-        if refreshes and (days := flat.EVENTS.days_of(accepted)):
+        if change.append(flat.EVENTS, accepted).rows:
             for refresh in refreshes:
-                refresh(change, days)
+                refresh(change, accepted)
 
     return start_stream(requests, warehouse, LIVE_SOURCE, store, interval)
 
@@ -64,7 +63,10 @@ def load_star_events(raw_events: DataFrame, warehouse: Warehouse, interval: str
         )
         events = change.hold(first_per_group(known, ["event_id"], ["load_ts", "line_no"]))
         register_event_types(change, events, utc_now())
-        traced = events.withColumns({"source": F.lit(EXTRACT_SOURCE), "source_row": F.col("line_no")})
-        insert_facts(change, with_surrogate_keys(change, traced))
+        insert_facts(change, with_surrogate_keys(change, _traced(events, EXTRACT_SOURCE, "line_no")))
 
     return start_stream(valid_events(raw_events), warehouse, EXTRACT_SOURCE, store, interval)
+
+
+def _traced(events: DataFrame, source: str, row: str) -> DataFrame:
+    return events.withColumns({"source": F.lit(source), "source_row": F.col(row)})

@@ -55,7 +55,7 @@ def track_visits(
         first_day = reach.selectExpr("date(min(earliest))").first()[0]
         if first_day is None:
             return
-        recent = change.read(VISITS, [day for day in change.periods(VISITS) if day >= first_day])
+        recent = change.read(VISITS, since=first_day)
         affected = change.hold(
             recent.join(reach, "user_id").where("ended_at >= earliest AND started_at <= latest").select(recent.columns)
         )

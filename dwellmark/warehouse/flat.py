@@ -51,6 +51,13 @@ SLIM_MART = Table(
     time="stat_date",
     grain=Grain.DAY,
 )
+USER_DAYS = Table(
+    "active_user_days",
+    schema(event_date=DATE, user_id=LONG),
+    key=("event_date", "user_id"),
+    time="event_date",
+    grain=Grain.MONTH,
+)
 DAU = Table("daily_active_users", schema(event_date=DATE, dau=LONG), key=("event_date",))
 REFUSED_FILES = Table(
     "refused_event_files",
@@ -69,4 +76,4 @@ REJECTED_REQUESTS = Table(
     schema(schemas.INPUT_TABLES["live_requests"], reason=TEXT),
 )
 
-TABLES = (USERS, CONTENTS, EVENTS, MART, SLIM_MART, REFUSED_FILES, REJECTED_REQUESTS)
+TABLES = (USERS, CONTENTS, EVENTS, MART, SLIM_MART, USER_DAYS, DAU, REFUSED_FILES, REJECTED_REQUESTS)

@@ -57,22 +57,22 @@ class Snapshot:
         listing = self._listing(table)
         return not (listing.folders or listing.adopted)
 
-    def periods(self, table: Table) -> list[date]:
-        """The first day of each period in which a table with a grain has folders."""
-        return sorted(map(date.fromisoformat, self._listing(table).folders))
-
-    def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
-        """A table's rows, or only those of some days, in which case other periods are not opened."""
+    def read(self, table: Table | str, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
+        """A table's rows: all, those of some ``days`` or those ``since`` a day. Other periods are not opened."""
         if isinstance(table, str):
             table = Table(table, StructType.fromJson(self.listings[table].schema))
         listing = self._listing(table)
-        periods = set(listing.folders)
+        periods, wanted = set(listing.folders), F.lit(True)
         if days is not None:
             periods &= {table.grain.period_of(day) for day in days}
+            wanted &= table.on_days(days)
+        if since is not None:
+            periods = {period for period in periods if period >= table.grain.period_of(since)}
+            wanted &= table.day() >= since
         rows = self._read_folders(table, [folder for period in sorted(periods) for folder in listing.folders[period]])
         if listing.adopted:
             rows = rows.unionByName(self.spark.read.schema(table.schema).parquet(listing.adopted))
-        return rows if days is None else rows.where(table.on_days(days))
+        return rows.where(wanted)
 
     def added_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows that were written to a table after an earlier snapshot."""

@@ -12,10 +12,12 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        # Four cores, and a second attempt for tasks that fail.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             # A zone with a daylight-saving gap in March, which wall-clock times must not feel.

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dwellmark.plans.sql import Statements
@@ -49,8 +50,8 @@ def numbered(records, load_ts=LOAD_1):
 
 
 def raw_event(event_id="e1", **fields):
-    usual = {"event_ts": "2026-03-02 10:00:00", "user_id": "1", "content_id": "10", "session_id": "s", "event_type": "view"}
-    return {"event_id": event_id, **usual, **fields}
+    keys = {"user_id": "1", "content_id": "10", "session_id": "s"}
+    return {"event_id": event_id, "event_ts": "2026-03-02 10:00:00", "event_type": "view", **keys, **fields}
 
 
 def event(time, event_type="click", user_id=1, content_id=10, session_id="s", **fields):
@@ -117,6 +118,13 @@ def assert_matches_sql(frame, connection, name, statements=STATEMENTS, ordered=F
     assert actual == expected if ordered else Counter(actual) == Counter(expected)
 
 
+def write_tables(folder, **tables):
+    """A folder of input tables from dictionaries. Tables that are not given are empty."""
+    for name in INPUT_TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_csv(path, records, columns=None):
     path = Path(path)
     path.parent.mkdir(parents=True, exist_ok=True)

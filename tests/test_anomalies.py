@@ -25,11 +25,12 @@ def findings(spark):
         for user_id in [*regulars, *(VISITORS if today == CAMPAIGN else [])]:
             for content_id in range(4):
                 referrer = [None, "home", "push", "push"][content_id]
-                records.append(event(moment, "impression", user_id, content_id, referrer=referrer))
+                context = {"user_id": user_id, "content_id": content_id, "referrer": referrer}
+                records.append(event(moment, "impression", **context))
                 if rng.random() < 0.5 and not (today == BROKEN_LINKS and referrer == "push"):
                     dwell = 900 if today == STUCK_PLAYER and content_id == 1 else rng.randint(20, 40)
-                    records.append(event(moment, "click", user_id, content_id, referrer=referrer))
-                    records.append(event(moment, "view_end", user_id, content_id, referrer=referrer, dwell_seconds=dwell))
+                    records.append(event(moment, "click", **context))
+                    records.append(event(moment, "view_end", **context, dwell_seconds=dwell))
     users = [{"user_id": n, "acquisition_channel": "banner" if n in VISITORS else None} for n in range(120)]
     contents = [{"content_id": n, "content_type": "video" if n == 1 else "article"} for n in range(4)]
     frames = event_log(spark, records), table(spark, "dim_users", users), table(spark, "dim_contents", contents)

@@ -43,15 +43,15 @@ def test_first_valid_spelling_of_an_event_wins(spark):
 
 def test_dwell_is_cut_and_never_negative(spark):
     records = [raw_event(str(n), dwell_seconds=text) for n, text in enumerate(["-5", "x", "", "7.9", "3000000000"])]
-    assert bag(cleaning.clean_events(table(spark, "raw_events", numbered(records))), "dwell_seconds") == {(0,): 4, (7,): 1}
+    cleaned = cleaning.clean_events(table(spark, "raw_events", numbered(records)))
+    assert bag(cleaned, "dwell_seconds") == {(0,): 4, (7,): 1}
 
 
 def test_optional_event_columns_may_be_absent_and_extra_ones_are_dropped(spark):
     raw = table(spark, "raw_events", numbered([raw_event(UUID, session_id="", event_type="NA")]))
-    cleaned = cleaning.clean_events(raw.drop("dwell_seconds", "device_type", "metadata").withColumnRenamed("referrer", "x"))
-    assert rows(cleaned) == [
-        (LOAD_1, UUID, at("03-02 10:00:00"), day("03-02"), 1, "unknown_session", 10, "view", 0, "mobile", "unknown", "{}")
-    ]
+    raw = raw.drop("dwell_seconds", "device_type", "metadata").withColumnRenamed("referrer", "extra")
+    given = (LOAD_1, UUID, at("03-02 10:00:00"), day("03-02"), 1)
+    assert rows(cleaning.clean_events(raw)) == [(*given, "unknown_session", 10, "view", 0, "mobile", "unknown", "{}")]
 
 
 def test_absent_required_columns_are_named(spark):

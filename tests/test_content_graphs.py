@@ -96,4 +96,4 @@ def test_adjusted_ctr_equals_ten_alternating_fits(spark):
     mean_factor = sum(count * factors[referrer] for (_, referrer), count in shown.items()) / shown.total()
 
     adjusted = dict(rows(referrer_adjusted_ctr(event_log(spark, records)), "content_id", "adjusted_ctr"))
-    assert adjusted == pytest.approx({content_id: value * mean_factor for content_id, value in appeal.items()}, rel=1e-12)
+    assert adjusted == pytest.approx({key: value * mean_factor for key, value in appeal.items()}, rel=1e-12)

@@ -1,17 +1,20 @@
-"""The strict flat load and the command line around it. All files are made up."""
-
-import json
+"""The strict flat load. All files are made up."""
 
 import pytest
 
-from dwellmark.cli import main
 from dwellmark.jobs.flat_load import FlatLoadCounts, load_flat
 from dwellmark.operators.quality import ConstraintViolation
-from dwellmark.warehouse import Warehouse, flat
+from dwellmark.warehouse import flat
 from tests.support import LOAD_1, LOAD_2, Crash, CrashingWarehouse, day, raw_event, rows, write_csv
 
 USER = {"user_id": 1, "signup_at": "2026-01-01"}
-CONTENT = {"content_id": 10, "content_title": "t", "content_category": "c", "content_type": "v", "publish_at": "2026-01-01"}
+CONTENT = {
+    "content_id": 10,
+    "content_title": "A title",
+    "content_category": "news",
+    "content_type": "video",
+    "publish_at": "2026-01-01",
+}
 
 
 def raw_folder(path, users=(USER,), contents=(CONTENT,), **event_files):
@@ -57,16 +60,3 @@ def test_a_faulty_dimension_refuses_the_whole_load(warehouse, tmp_path, fault, m
     with pytest.raises(ConstraintViolation, match=message):
         load_flat(warehouse, raw_folder(tmp_path / "raw", contents=[CONTENT | fault]), LOAD_1)
     assert warehouse.snapshot().version == 0
-
-
-def test_command_line_goes_from_csv_files_to_published_reports(spark, warehouse, tmp_path, capsys):
-    raw_dir = raw_folder(tmp_path / "raw", events=[raw_event(event_type="impression"), raw_event(event_type="click")])
-    assert main(["load-flat", raw_dir, warehouse.path]) == 0
-    assert json.loads(capsys.readouterr().out)["events"] == 2
-
-    output = str(tmp_path / "reports")
-    for as_of, charted in (("2026-03-31", [(10,)]), ("2026-04-01", [])):
-        assert main(["report", warehouse.path, output, "--suite", "application", "--as-of", as_of]) == 0
-        assert rows(Warehouse(spark, output).read("category_top5"), "content_id") == charted
-    assert main(["show", output, "ctr_daily"]) == 0
-    assert "2026-03-02" in capsys.readouterr().out

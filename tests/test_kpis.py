@@ -34,15 +34,23 @@ def events(spark):
 
 @pytest.fixture(scope="module")
 def users(spark):
-    signups = [("02-23 09:00:00", "north"), ("03-01 23:00:00", "south"), ("03-02 00:00:00", None), ("03-02 12:00:00", "north")]
-    records = [{"user_id": n, "signup_at": at(time), "region": region} for n, (time, region) in enumerate(signups, 1)]
+    records = [
+        {"user_id": 1, "signup_at": at("02-23 09:00:00"), "region": "north"},
+        {"user_id": 2, "signup_at": at("03-01 23:00:00"), "region": "south"},
+        {"user_id": 3, "signup_at": at("03-02 00:00:00")},
+        {"user_id": 4, "signup_at": at("03-02 12:00:00"), "region": "north"},
+    ]
     return table(spark, "dim_users", records)
 
 
 @pytest.fixture(scope="module")
 def contents(spark):
-    kinds = [(10, "news", "article"), (11, "news", "video"), (20, "tech", "shortform")]
-    return table(spark, "dim_contents", [dict(zip(("content_id", "content_category", "content_type"), k)) for k in kinds])
+    records = [
+        {"content_id": 10, "content_category": "news", "content_type": "article"},
+        {"content_id": 11, "content_category": "news", "content_type": "video"},
+        {"content_id": 20, "content_category": "tech", "content_type": "shortform"},
+    ]
+    return table(spark, "dim_contents", records)
 
 
 def by_day(*values):
@@ -62,7 +70,8 @@ def test_rates_are_uncapped_and_null_without_a_divisor(events):
 
 def test_zero_dwell_is_not_a_measurement(events, contents):
     assert rows(traffic.dwell_daily(events)) == by_day([30.0], [45.0])
-    assert rows(content.dwell_by_content_type(events, contents)) == [("shortform", None), ("video", 45.0), ("article", 30.0)]
+    by_type = content.dwell_by_content_type(events, contents)
+    assert rows(by_type) == [("shortform", None), ("video", 45.0), ("article", 30.0)]
 
 
 def test_day_seven_is_a_revisit_and_day_eight_is_churn(events):
@@ -89,14 +98,13 @@ def test_charts_cover_the_last_seven_days_and_later_ones(events, contents):
     assert chart("03-08") == [(11, 5.0), (10, 4.5), (20, 0.0)]
     assert chart("03-09") == [(11, 5.0), (20, 0.0)]
     assert chart("02-01") == chart("03-08")
-    assert rows(content.top_by_viewers(events, contents, day("03-08")), "content_id", "uv") == [(10, 1), (11, 1), (20, 1)]
+    by_viewers = content.top_by_viewers(events, contents, day("03-08"))
+    assert rows(by_viewers, "content_id", "uv") == [(10, 1), (11, 1), (20, 1)]
 
 
 def test_category_charts_break_ties_differently(spark, contents):
-    tied = event_log(
-        spark,
-        [event("03-02 10:00:00", kind, content_id=n) for kind, n in [("click", 10), ("click", 10), ("like", 11), ("view_end", 11)]],
-    )
+    actions = [("click", 10), ("click", 10), ("like", 11), ("view_end", 11)]
+    tied = event_log(spark, [event("03-02 10:00:00", kind, content_id=number) for kind, number in actions])
     assert rows(content.category_chart(tied, contents, day("03-02"), n=1), "content_id") == [(11,)]
     assert rows(content.slim_category_chart(tied, contents, day("03-02"), n=1), "content_id") == [(10,)]
 

@@ -56,9 +56,14 @@ def test_churn_model_ranks_and_is_calibrated(spark, small_data):
 
 def test_dwell_model_beats_the_median(spark, small_data):
     scored = pandas(predictions.predict_dwell(spark, small_data))
-    training = "event_type = 'view_end' AND dwell_seconds > 0 AND content_id IS NOT NULL AND event_date < '2026-03-18'"
-    (median,) = database(small_data).execute(f"SELECT median(dwell_seconds) FROM fact_user_events WHERE {training}").fetchone()
-    error, baseline = (np.abs(np.log(scored.dwell_seconds / guess)).mean() for guess in (scored.predicted_seconds, median))
+    training = """
+        SELECT median(dwell_seconds) FROM fact_user_events
+        WHERE event_type = 'view_end' AND dwell_seconds > 0 AND content_id IS NOT NULL AND event_date < '2026-03-18'
+    """
+    (median,) = database(small_data).execute(training).fetchone()
+    error, baseline = (
+        np.abs(np.log(scored.dwell_seconds / guess)).mean() for guess in (scored.predicted_seconds, median)
+    )
     assert error <= 0.8 * baseline
 
 
@@ -90,7 +95,7 @@ def test_recommendations_hit_more_often_and_vary_more_than_a_bestseller_list(spa
 
     lists = pandas(predictions.recommend_contents(spark, small_data)).sort_values("place").groupby("user_id")
     recommended = lists.content_id.agg(set).to_dict()
-    assert {user_id: len(contents - seen[user_id]) for user_id, contents in recommended.items()} == dict.fromkeys(seen, 10)
+    assert {user: len(contents - seen[user]) for user, contents in recommended.items()} == dict.fromkeys(seen, 10)
     assert lists.score.is_monotonic_decreasing.all()
 
     hits, baseline_hits = (sum(bool(picks[user] & later[user]) for user in seen) for picks in (recommended, baseline))

@@ -1,9 +1,13 @@
-"""The ready-to-run queries against their SQL statements, on the sample tables."""
+"""The ready-to-run queries against their SQL statements, on the sample tables and on awkward ones."""
+
+import random
+from datetime import timedelta
 
 import pytest
 
+from dwellmark.plans import audience, content, traffic
 from dwellmark.plans.catalog import QUERIES
-from tests.support import STATEMENTS, assert_matches_sql, database, executed_plan, rows
+from tests.support import STATEMENTS, assert_matches_sql, at, database, executed_plan, random_events, rows, write_tables
 
 # Queries whose rows come in a defined order.
 ORDERED = {
@@ -39,9 +43,53 @@ KEYED = {
     "upsert_contents": ("merged_contents", "content_sk", "dim_contents"),
     "upsert_users": ("merged_users", "user_sk", "dim_users"),
 }
+STATED = [name for name in QUERIES if name in STATEMENTS]
+KPIS = [name for name in STATED if any(hasattr(module, name) for module in (audience, content, traffic))]
+
+
+@pytest.fixture(scope="module")
+def awkward_data(tmp_path_factory):
+    """Made-up tables with ties, nulls, extreme dwell, text that differs only in case, and a two-month gap."""
+    rng = random.Random(11)
+    start = at("03-02 00:00:00")
+    metadata = [None, "{}", "[1]", '{"a": "x", "a": "y"}', '{"a": "x", "b": 1, "c": {"a": "z"}}', '{"A": ""}']
+    events = [record | {"metadata": rng.choice(metadata)} for record in random_events(2000, 12, 45, 150, 60)]
+    for record in rng.sample(events, 20):
+        record["event_ts"] += timedelta(days=110)
+        record["event_date"] = record["event_ts"].date()
+
+    def attributes(names, values):
+        return {name: rng.choice(values) for name in names.split()}
+
+    users = [
+        {"user_id": n, "signup_at": start + timedelta(days=n % 30 - 9)}
+        | attributes("age_group gender region acquisition_channel", [None, "unknown", "", "a", "A"])
+        for n in range(1, 160)
+    ]
+    contents = [
+        {"content_id": n, "content_sk": 100 - n, "publish_at": start + timedelta(hours=7 * n)}
+        | attributes("content_title content_category content_type", ["", "news", "News", "소식"])
+        for n in range(1, 70)
+    ]
+    codes = sorted({record["event_type"] for record in events})
+    facts = [
+        record
+        | {"event_id": str(record["event_id"]), "dwell_seconds": record["dwell_seconds"] or 0}
+        | {"content_sk": 100 - record["content_id"], "event_type_sk": codes.index(record["event_type"])}
+        for record in events
+        if record["content_id"]
+    ]
+    types = [{"event_type_sk": n, "event_type_code": code.removesuffix("_start")} for n, code in enumerate(codes)]
+    dimensions = {"dim_users": users, "dim_contents": contents, "dim_event_types": types}
+    return write_tables(tmp_path_factory.mktemp("awkward"), fact_user_events=events, fact_events=facts, **dimensions)
+
+
+@pytest.mark.parametrize("name", [*KPIS, "category_weekly_mart", "build_star_mart"])
+def test_query_matches_its_statement_on_awkward_tables(spark, awkward_data, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_data), database(awkward_data), name, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
+@pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, small_data, name):
     result = QUERIES[name](spark, small_data)
     assert_matches_sql(result, database(small_data), name, ordered=name in ORDERED)
@@ -61,7 +109,8 @@ def test_query_matches_its_statement_and_hands_out_fresh_keys(spark, small_data,
 
 
 def test_every_request_is_accepted_or_rejected(spark, tiny_data):
-    refused = f"SELECT request_id, body FROM live_requests ANTI JOIN ({STATEMENTS['accepted_requests']}) USING (request_id)"
+    accepted = STATEMENTS["accepted_requests"]
+    refused = f"SELECT request_id, body FROM live_requests ANTI JOIN ({accepted}) USING (request_id)"
     rejected = rows(QUERIES["rejected_live_requests"](spark, tiny_data), "request_id", "body")
     assert sorted(rejected) == sorted(database(tiny_data).execute(refused).fetchall())
 

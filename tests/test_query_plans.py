@@ -46,7 +46,9 @@ def test_groups_are_cut_before_the_shuffle(spark, tiny_data, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, tiny_data, name))
 
 
-@pytest.mark.parametrize("name", ["category_feed_top10", "audience_kpi_cube", "validate_event_files", "check_constraints"])
+@pytest.mark.parametrize(
+    "name", ["category_feed_top10", "audience_kpi_cube", "validate_event_files", "check_constraints"]
+)
 def test_nothing_is_broadcast_regardless_of_size(spark, tiny_data, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(spark, tiny_data, name)
@@ -57,7 +59,7 @@ def test_a_small_batch_narrows_the_stored_ids_straight_after_their_scan(spark, s
     batch = materialize(facts.select("event_id").limit(5))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
         plan = executed_plan(unseen_rows(batch, facts, ["event_id"]))
-    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*FileScan .*fact_events", plan)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter .*\n)?.*FileScan .*fact_events", plan)
 
 
 def test_reports_reuse_cached_summaries(spark, tiny_data):

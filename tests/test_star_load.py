@@ -27,6 +27,7 @@ from tests.support import (
 )
 
 TITLE = 'Two\nlines, "quoted" \\'
+OVERLONG = raw_event(referrer="x" * 101)
 
 
 def raw_folder(path, users=({"user_id": "1"},), contents=({"content_id": "10"},), events=(raw_event(),)):
@@ -90,16 +91,16 @@ def test_a_stopped_load_is_finished_by_running_it_again_and_a_replay_changes_not
 @pytest.mark.parametrize(
     ("extract", "statuses", "stored"),
     [
-        ({"users": [{"user_id": "1", "gender": "x" * 11}]}, ["refused", "skipped", "skipped"], [0, 0, 8, 0]),
-        ({"contents": [{"content_id": "10", "content_type": "x" * 31}]}, ["written", "refused", "skipped"], [1, 0, 8, 0]),
-        ({"events": [raw_event(user_id="9", event_type="x" * 31)]}, ["written", "written", "skipped"], [1, 1, 8, 0]),
-        ({"events": [raw_event("a"), raw_event(referrer="x" * 101)]}, ["written", "written", "refused"], [1, 1, 9, 0]),
-        ({"events": [raw_event("a"), raw_event(user_id="9", referrer="x" * 101)]}, ["written"] * 3, [1, 1, 9, 1]),
+        ({"users": [{"user_id": "1", "gender": "x" * 11}]}, "refused skipped skipped", [0, 0, 8, 0]),
+        ({"contents": [{"content_id": "10", "content_type": "x" * 31}]}, "written refused skipped", [1, 0, 8, 0]),
+        ({"events": [raw_event(user_id="9", event_type="x" * 31)]}, "written written skipped", [1, 1, 8, 0]),
+        ({"events": [raw_event("a"), OVERLONG]}, "written written refused", [1, 1, 9, 0]),
+        ({"events": [raw_event("a"), OVERLONG | {"user_id": "9"}]}, "written written written", [1, 1, 9, 1]),
     ],
 )
 def test_an_overlong_value_ends_the_load_at_the_write_it_is_offered_to(warehouse, tmp_path, extract, statuses, stored):
     report = load_star(warehouse, raw_folder(tmp_path / "raw", **extract), LOAD_1)
-    assert [counts.status for counts in report] == statuses
+    assert [counts.status for counts in report] == statuses.split()
     assert [sum(table.values()) for table in everything(warehouse).values()] == stored
 
 
@@ -121,20 +122,24 @@ def test_creating_the_tables_again_changes_nothing(warehouse):
     assert warehouse.read(star.EVENT_TYPES).count() == 8
 
 
-def test_file_order_survives_parts_and_splits(spark, tmp_path):
+@pytest.mark.parametrize("last_region", ["one line", "two\nlines"])
+def test_file_order_survives_parts_and_splits(spark, tmp_path, last_region):
     for part, size in (("a", 300), ("b", 900)):
-        write_csv(tmp_path / f"{part}.csv", [{"user_id": line % 100, "region": f"{part}{line}"} for line in range(size)])
+        records = [{"user_id": line % 100, "region": f"{part}{line}"} for line in range(size)]
+        write_csv(tmp_path / f"{part}.csv", [*records, {"user_id": 0, "region": last_region}])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        users = rows(clean_users(read_extract(spark, str(tmp_path), LOAD_1, multiline=False)), "user_id", "region")
+        users = rows(clean_users(read_extract(spark, str(tmp_path), LOAD_1)), "user_id", "region")
     assert sorted(users) == [(line, f"a{line}") for line in range(100)]
 
 
 def test_migration_and_mart_refresh_touch_only_what_is_new(spark, warehouse, tmp_path):
-    load_star(warehouse, raw_folder(tmp_path / "raw", events=[raw_event("a"), raw_event(event_ts="2026-01-05")]), LOAD_1)
+    raw_dir = raw_folder(tmp_path / "raw", events=[raw_event("a"), raw_event(event_ts="2026-01-05")])
+    load_star(warehouse, raw_dir, LOAD_1)
     refresh_star_mart(warehouse, LOAD_1)
     untouched = warehouse.read(star.MART, [day("03-02")]).inputFiles()
 
-    late = [event("01-05 10:00:00", dwell_seconds=-4), event("01-06 10:00:00", "hover"), event("01-07 10:00:00", user_id=9)]
+    late = [event("01-05 10:00:00", dwell_seconds=-4), event("01-06 10:00:00", "hover")]
+    late += [event("01-07 10:00:00", user_id=9), event("01-07 10:00:00", content_id=None)]
     assert migrate_flat_events(warehouse, event_log(spark, late), LOAD_2) == 2
     assert migrate_flat_events(warehouse, event_log(spark, late), LOAD_3) == 0
 

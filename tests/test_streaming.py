@@ -132,17 +132,19 @@ def test_bounded_counts_lie_between_those_of_punctual_and_of_all_events(spark, t
 
 
 @pytest.mark.parametrize("crash_after_commit", [False, True])
-def test_requests_are_stored_once_together_with_the_tables_that_follow_them(spark, warehouse, arrive, crash_after_commit):
+def test_requests_are_stored_once_together_with_derived_tables(spark, warehouse, arrive, crash_after_commit):
     add_dimensions(warehouse, flat)
     with warehouse.change() as change:
         change.append(flat.EVENTS, event_log(spark, [event("01-05 10:00:00")]))
     marts.build_flat_mart(warehouse, LOAD_1)
 
     late = posted(1, "2026-01-05")
-    requests = arrive([late, late, posted(2, "2026-04-01", user_id=2), posted(3, "2026-04-01", user_id=3)], "live_requests")
+    fresh = [posted(2, "2026-04-01", user_id=2), posted(3, "2026-04-01", user_id=3)]
+    requests = arrive([late, late, *fresh], "live_requests")
     refreshes = [marts.refresh_flat_mart, marts.refresh_dau]
+    crashing = CrashingWarehouse(warehouse, flat.MART, crash_after_commit)
     with pytest.raises(StreamingQueryException):
-        ingest.ingest_requests(requests, CrashingWarehouse(warehouse, flat.MART, crash_after_commit), refreshes).awaitTermination()
+        ingest.ingest_requests(requests, crashing, refreshes).awaitTermination()
     assert warehouse.read(flat.EVENTS).count() == (4 if crash_after_commit else 1)
     ingest.ingest_requests(requests, warehouse, refreshes).awaitTermination()
 
@@ -152,6 +154,11 @@ def test_requests_are_stored_once_together_with_the_tables_that_follow_them(spar
     old, new = sorted(rows(warehouse.read(flat.MART), "stat_date", "clicks", "unique_viewers", "created_at"))
     assert (old, new[:3]) == ((day("01-05"), 3, 1, LOAD_1), (day("04-01"), 1, 1))
 
+    requests = arrive([posted(4, "2026-01-05"), posted(5, "2026-01-05", user_id=2)], "live_requests")
+    ingest.ingest_requests(requests, warehouse, refreshes).awaitTermination()
+    assert dict(rows(warehouse.read(flat.DAU))) == {day("01-05"): 2, day("04-01"): 1}
+    assert sorted(rows(warehouse.read(flat.MART), "clicks", "unique_viewers")) == [(1, 1), (5, 2)]
+
 
 def test_the_first_storable_copy_of_a_raw_event_wins_across_batches(warehouse, arrive):
     create_star(warehouse, LOAD_1)

@@ -4,13 +4,19 @@ import json
 
 import pytest
 
-from dwellmark.operators.event_files import check_records, file_verdicts, read_records
+from dwellmark.operators.event_files import check_records, read_records, validate_files
 from dwellmark.operators.requests import check_requests
 from dwellmark.sources.csv_files import read_lines
 from tests.support import at, day, rows, settings, table
 
 HEADER = "event_ts,user_id,session_id,event_type,content_id,dwell_seconds,metadata"
-POSTED = {"event_ts": "2026-04-01T10:00:00+09:00", "user_id": 1, "session_id": "s", "content_id": 10, "event_type": "click"}
+POSTED = {
+    "event_ts": "2026-04-01T10:00:00+09:00",
+    "user_id": 1,
+    "session_id": "s",
+    "content_id": 10,
+    "event_type": "click",
+}
 
 
 @pytest.fixture
@@ -36,11 +42,9 @@ def body(**fields):
 
 
 def test_fields_bind_by_the_first_exact_header_name(spark):
-    lines = lines_of(
-        spark,
-        ['extra,"referrer",user_id,User_id,referrer', 'x,"a,""b""\\", 7,8,second', "", 'x,"NA"', "x,a,7,8,b,", 'x,"cut'],
-        ["user_id,referrer", "9,home"],
-    )
+    header = 'extra,"referrer",user_id,User_id,referrer'
+    records = ['x,"a,""b""\\", 7,8,second', "", 'x,"NA"', "x,a,7,8,b,", 'x,"cut']
+    lines = lines_of(spark, [header, *records], ["user_id,referrer", "9,home"])
     assert sorted(rows(read_records(lines), "file_id", "line_no", "referrer", "user_id", "event_ts", "malformed")) == [
         (0, 6, 'a,"b"\\', " 7", None, False),
         (0, 8, None, None, None, False),
@@ -62,7 +66,7 @@ def test_a_faulty_record_counts_once_and_refuses_only_its_file(spark, dimensions
         "2026-04-01,1,s,click,10",
     ]
     lines = lines_of(spark, faulty, [HEADER, "2026-04-01,1.9,s,anything,,-5,"], [HEADER])
-    assert sorted(rows(file_verdicts(lines, check_records(read_records(lines), *dimensions)))) == [
+    assert sorted(rows(validate_files(lines, *dimensions))) == [
         (0, 7, 1, 1, 3, 1, False),
         (1, 1, 0, 0, 0, 0, True),
         (2, 0, 0, 0, 0, 0, True),

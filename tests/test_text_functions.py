@@ -53,8 +53,9 @@ def test_numbers_are_cut_toward_zero_without_losing_digits(spark):
         "1e-999999999999": 0,
         "0e999999999999": 0,
     }
-    unreadable = ["9223372036854775808", "1e999999999999", "12.", ".5", "1,2", "0x1", "１２", "12\n", "\t12", "1d", "", None]
-    expected |= dict.fromkeys(unreadable)
+    too_large = ["9223372036854775808", "1e999999999999"]
+    unreadable = ["12.", ".5", "1,2", "0x1", "１２", "12\n", "\t12", "1d", "", None]
+    expected |= dict.fromkeys(too_large + unreadable)
     assert apply(spark, parse_number, expected) == expected
 
 
@@ -84,8 +85,8 @@ def test_times_are_real_iso_wall_clock_times(spark):
         "2024-02-29": datetime(2024, 2, 29),
     }
     unreal = ["2026-02-29", "2026-03-08 24:00:00", "2026-03-08 02:30:60", "0000-01-01"]
-    misspelled = ["2026-3-8", "2026-03-08 02:30", "2026-03-08Z", "2026-03-08 02:30:05.1234567", "2026-03-08\n", "now", None]
-    expected |= dict.fromkeys(unreal + misspelled)
+    misspelled = ["2026-3-8", "2026-03-08 02:30", "2026-03-08Z", "2026-03-08 02:30:05.1234567", "2026-03-08\n"]
+    expected |= dict.fromkeys([*unreal, *misspelled, "now", None])
     assert apply(spark, parse_time, expected) == expected
 
 

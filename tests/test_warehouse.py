@@ -3,11 +3,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 
 from dwellmark.functions.times import days_between
 from dwellmark.runtime import Scratch, shared_root
 from dwellmark.schemas import DATE, LONG, TEXT, schema
-from dwellmark.warehouse import ConcurrentChange, Grain, Table, Warehouse, flat
+from dwellmark.warehouse import ConcurrentChange, Grain, Table, Warehouse, flat, star
 from tests.support import Crash, bag, day, event, rows, table
 
 NOTES = Table(
@@ -39,6 +40,9 @@ def test_facts_are_stored_by_calendar_month_and_read_by_range(warehouse):
     turn_of_month = warehouse.read(flat.EVENTS, days_between(day("01-31"), day("02-28")))
     assert sorted(rows(turn_of_month, "event_date")) == [(day("01-31"),), (day("02-01"),)]
     assert folders_of(turn_of_month) == {"month=2026-01-01", "month=2026-02-01"}
+    recent = warehouse.snapshot().read(flat.EVENTS, since=day("02-02"))
+    assert rows(recent, "event_date") == [(day("03-01"),)]
+    assert folders_of(recent) == {"month=2026-02-01", "month=2026-03-01"}
 
 
 def test_empty_input_adds_no_month(warehouse):
@@ -55,6 +59,19 @@ def test_serial_keys_rise_from_write_to_write(warehouse):
     assert [keys[key].month for key in sorted(keys)][2:] == [1, 1]
 
 
+def test_rows_and_keys_stay_unique_when_tasks_are_retried(spark, warehouse):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+            raise OSError("executor lost")
+
+    users = spark.range(0, 50_000, 1, 4).toDF("user_id")
+    with warehouse.change() as change:
+        change.append(star.USERS, users.mapInArrow(lose_first_attempt, users.schema))
+    counts = warehouse.read(star.USERS).selectExpr("count(*)", "count(DISTINCT user_id)", "count(DISTINCT user_sk)")
+    assert rows(counts) == [(50_000, 50_000, 50_000)]
+
+
 def test_a_failed_change_leaves_no_trace(spark, warehouse):
     append_events(warehouse, "03-01 10:00:00")
     with pytest.raises(Crash), warehouse.change() as change:
