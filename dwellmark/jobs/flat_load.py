@@ -18,6 +18,8 @@ from dwellmark.warehouse import Change, Warehouse, flat
 
 log = logging.getLogger(__name__)
 
+LOGGED_REFUSALS = 5
+
 
 @dataclass(frozen=True)
 class FlatLoadCounts:
@@ -43,7 +45,8 @@ def append_event_files(change: Change, lines: DataFrame, load_ts: datetime) -> t
     appended = change.append(flat.EVENTS, events).rows
     refusals = change.append(flat.REFUSED_FILES, refused.withColumn("load_ts", time_literal(load_ts))).rows
     if refusals:
-        log.warning("Refused %d event files; see the table %s", refusals, flat.REFUSED_FILES.name)
+        examples = [row.file_id for row in refused.take(LOGGED_REFUSALS)]
+        log.warning("Refused %d event files, such as %s. All are in %s", refusals, examples, flat.REFUSED_FILES.name)
     return appended, refusals
 
 

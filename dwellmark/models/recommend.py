@@ -46,21 +46,24 @@ def recommend(events: DataFrame, split: date, n: int = 10) -> DataFrame:
     indexed = views.join(histories, "user_id")
     popular = _popularity(views)
 
-    followed = indexed.join(_transitions(views), "content_id").selectExpr(
-        "user_id", "neighbour AS content_id", "chance / seen AS chance"
+    neighbours = popular.selectExpr("content_id AS neighbour", "popularity")
+    followed = indexed.join(materialize(_transitions(views).join(neighbours, "neighbour")), "content_id").selectExpr(
+        "user_id", "neighbour AS content_id", "chance / seen AS chance", "popularity", "false AS viewed"
     )
     # The n most popular unseen contents are among the first n + seen: ask for n per user and one more per view.
     wanted = histories.selectExpr("user_id", f"explode(sequence(0L, {n - 1})) AS position").union(
         indexed.selectExpr("user_id", f"position - start + {n}")
     )
-    explored = wanted.join(popular, "position").selectExpr("user_id", "content_id", "0D AS chance")
+    explored = wanted.join(popular, "position").selectExpr("user_id", "content_id", "0D", "popularity", "false")
     scored = (
         followed.union(explored)
+        .union(views.selectExpr("user_id", "content_id", "0D", "0D", "true"))
         .groupBy("user_id", "content_id")
-        .agg(*summed("chance"))
-        .join(views, ["user_id", "content_id"], "left_anti")
-        .join(popular, "content_id")
-        .withColumn("score", (1 - EXPLORATION) * F.col("chance") + EXPLORATION * F.col("popularity"))
+        .agg(
+            ((1 - EXPLORATION) * F.sum("chance") + EXPLORATION * F.max("popularity")).alias("score"),
+            F.bool_or("viewed").alias("viewed"),
+        )
+        .where("NOT viewed")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], n)
     return best.select("user_id", "place", "content_id", "score")
@@ -89,7 +92,7 @@ def _transitions(views: DataFrame) -> DataFrame:
         .agg(*summed("weight"))
     )
     totals = moves.groupBy("content_id").agg(F.sum("weight").alias("total"))
-    return materialize(
+    return (
         top_per_group(moves, ["content_id"], [F.desc("weight"), "neighbour"], TRANSITIONS)
         .join(totals, "content_id")
         .select("content_id", "neighbour", (F.col("weight") / (F.col("total") + PRIOR_WEIGHT)).alias("chance"))

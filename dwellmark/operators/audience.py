@@ -169,8 +169,8 @@ def user_activity(events: DataFrame) -> DataFrame:
 
 
 def activity_deciles(events: DataFrame, users: DataFrame) -> DataFrame:
-    """The active users in ten groups of equal size by events per active day. Decile 1 is the heaviest."""
-    return _with_decile(user_activity(events), users)
+    """The active users in ten equal groups by events per active day. Decile 1, the heaviest, comes first."""
+    return _with_decile(user_activity(events), users).orderBy(_heaviest_first())
 
 
 def churn_by_activity_decile(events: DataFrame, users: DataFrame, as_of: date, horizon: int = WEEK) -> DataFrame:
@@ -227,5 +227,8 @@ def _activity(days: DataFrame, *more: Column) -> DataFrame:
 
 def _with_decile(activity: DataFrame, users: DataFrame) -> DataFrame:
     described = users.select("user_id", "region", "acquisition_channel").fillna(UNKNOWN).join(activity, "user_id")
-    heaviest_first = [F.desc("avg_events_per_active_day"), F.desc("total_events"), "user_id"]
-    return with_ntile(described, heaviest_first, DECILES, "activity_decile")
+    return with_ntile(described, _heaviest_first(), DECILES, "activity_decile")
+
+
+def _heaviest_first() -> list[Column]:
+    return [F.desc("avg_events_per_active_day"), F.desc("total_events"), F.asc("user_id")]

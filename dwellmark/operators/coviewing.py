@@ -5,14 +5,14 @@ bounded length. Longer ones, such as those of crawlers and kiosks, count in full
 few partners that can reach a content's list, and their share in each nominated pair is then looked up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, summed
 from dwellmark.operators.graphs import connected_components, page_rank
 from dwellmark.operators.ordering import top_per_group
 from dwellmark.operators.sessions import SESSION, click_transitions, in_known_sessions
-from dwellmark.runtime import Scratch
+from dwellmark.runtime import materialize
 from dwellmark.vocabulary import VIEWER_TYPES
 
 MIN_SHARED_SESSIONS = 2
@@ -29,25 +29,24 @@ def related_contents(events: DataFrame, n: int = 5, long_session: int = LONG_SES
 
     Partners need two shared sessions. Ties go to more shared sessions, then to the lower related_id.
     """
-    scratch = Scratch(events.sparkSession)
-    views = scratch.hold(
+    views = materialize(
         in_known_sessions(events)
         .where(is_type(*VIEWER_TYPES) & F.isnotnull("content_id"))
         .select(*SESSION, "content_id")
         .distinct()
     )
-    reach = scratch.hold(views.groupBy("content_id").agg(F.count("*").alias("sessions")))
+    reach = materialize(views.groupBy("content_id").agg(F.count("*").alias("sessions")))
     lengths = views.groupBy(SESSION).agg(F.count("*").alias("length"))
-    long_sessions = scratch.hold(lengths.where(F.col("length") > long_session))
+    long_sessions = materialize(lengths.where(F.col("length") > long_session))
 
     if long_sessions.isEmpty():
         pairs = _pair_up(views)
     else:
-        pairs = scratch.hold(_pair_up(scratch.hold(views.join(long_sessions, SESSION, "left_anti"))))
-        long_views = scratch.hold(views.join(long_sessions, SESSION))
-        profiles = scratch.hold(_profiles(long_views).join(reach, "content_id"))
-        candidates = pairs.select(_PAIR).union(_nominate(long_views, profiles, n)).distinct()
-        pairs = pairs.union(_look_up(candidates, long_views, profiles)).groupBy(_PAIR).agg(*summed("shared_sessions"))
+        pairs = materialize(_pair_up(materialize(views.join(long_sessions, SESSION, "left_anti"))))
+        long_views = materialize(views.join(long_sessions, SESSION))
+        nominated = _nominate(materialize(_with_signatures(long_views).join(reach, "content_id")), n)
+        candidates = pairs.select(_PAIR).union(nominated).distinct()
+        pairs = pairs.union(_look_up(candidates, long_views)).groupBy(_PAIR).agg(*summed("shared_sessions"))
 
     scored = (
         pairs.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
@@ -95,32 +94,34 @@ def _pair_up(short_views: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(long_views: DataFrame) -> DataFrame:
-    """Per content: how many long sessions view it, the longest of them, and a 128-bit signature of their set."""
-    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *SESSION)) for half in (0, 1)))
-    return long_views.groupBy("content_id").agg(
-        F.count("*").alias("long_sessions"),
-        F.max(F.struct("length", *SESSION)).alias("longest"),
-        signature.alias("signature"),
+def _with_signatures(long_views: DataFrame) -> DataFrame:
+    """Add to each view a 128-bit ``signature`` of its content's sessions that are at least as long as its own.
+
+    A pair is nominated in the shortest session that it shares, and must share another. Views without another
+    session of that length or more are therefore left out, which disposes of a single giant session altogether.
+    """
+    halves = ("first_half", "second_half")
+    by_length = long_views.groupBy("content_id", "length").agg(
+        F.count("*").alias("count"), *(F.bit_xor(F.xxhash64(F.lit(half), *SESSION)).alias(half) for half in halves)
     )
+    no_shorter = Window.partitionBy("content_id").orderBy(F.desc("length"))
+    signatures = by_length.select(
+        "content_id",
+        "length",
+        F.sum("count").over(no_shorter).alias("count"),
+        F.array(*(F.bit_xor(half).over(no_shorter) for half in halves)).alias("signature"),
+    )
+    return long_views.join(signatures.where(F.col("count") >= MIN_SHARED_SESSIONS), ["content_id", "length"])
 
 
-def _nominate(long_views: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
+def _nominate(members: DataFrame, n: int) -> DataFrame:
     """A superset of the pairs that make it onto a list through long sessions alone.
 
-    Two facts keep it small. A pair shares at least two sessions, so it shares one that is the longest of
-    neither content, and each content's longest session can be skipped. And among contents with the same long
-    sessions, those with the fewest sessions overall are the more similar to anyone, so only the first ``n + 1``
-    can be partners, the extra one standing in for the content itself.
+    Members of a session with the same signature share the same longer sessions with anyone. Among them, those
+    with the fewest sessions overall are the more similar, so only the first ``n + 1`` can be partners, the
+    extra one standing in for the content itself.
     """
-    profiles = profiles.where(F.col("long_sessions") >= MIN_SHARED_SESSIONS)
-    members = (
-        long_views.join(profiles, "content_id")
-        .where(F.struct("length", *SESSION) != F.col("longest"))
-        .select(*SESSION, "length", "content_id")
-    )
-    leaders = top_per_group(profiles, ["signature"], ["sessions", "content_id"], n + 1)
-    partners = members.join(leaders, "content_id", "left_semi")
+    partners = top_per_group(members, [*SESSION, "signature"], ["sessions", "content_id"], n + 1)
 
     # A session's members are dealt into blocks, each of which meets all of the session's partners.
     blocks = partners.groupBy(SESSION).agg(F.ceil(F.sum("length") / NOMINATIONS_PER_BLOCK).alias("blocks"))
@@ -130,7 +131,8 @@ def _nominate(long_views: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
     repeated = partners.join(blocks, SESSION).selectExpr(
         *SESSION, "explode(sequence(0, blocks - 1)) AS block", "content_id AS partner"
     )
-    tasks = long_views.sparkSession.sparkContext.defaultParallelism
+    # The join reads little and emits much, so its tasks must not be merged or broadcast away by size.
+    tasks = members.sparkSession.sparkContext.defaultParallelism
     return (
         dealt.repartition(tasks, *SESSION, "block")
         .join(repeated.hint("merge"), [*SESSION, "block"])
@@ -139,9 +141,9 @@ def _nominate(long_views: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _look_up(pairs: DataFrame, long_views: DataFrame, profiles: DataFrame) -> DataFrame:
+def _look_up(pairs: DataFrame, long_views: DataFrame) -> DataFrame:
     """Count the long sessions that each given pair shares, by going through those of its rarer content."""
-    counts = profiles.select("content_id", "long_sessions")
+    counts = materialize(long_views.groupBy("content_id").count())
     return (
         pairs.join(counts.toDF("low", "low_count"), "low")
         .join(counts.toDF("high", "high_count"), "high")

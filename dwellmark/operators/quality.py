@@ -139,7 +139,7 @@ def audit(tables: Mapping[str, tuple[DataFrame, Iterable[Rule]]]) -> DataFrame:
 
 
 def inspect(rows: DataFrame, rules: Iterable[Rule]) -> Inspection:
-    """Count the rows and their violations together."""
+    """Count the rows and their violations together. Only one row per rule is collected."""
     every_row = Check(rows.columns[0], "exists", lambda _: F.lit(True))
     counts = {(column, rule): count for column, rule, count in count_violations(rows, [every_row, *rules]).collect()}
     size = counts.pop((every_row.column, every_row.name))

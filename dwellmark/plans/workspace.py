@@ -59,7 +59,7 @@ def private_star(spark: SparkSession, data_dir: str, *stored: Table) -> Warehous
 
 def load_by_load(*extracts: DataFrame) -> Iterator[tuple[datetime, list[DataFrame]]]:
     """Each load_ts of the extracts, oldest first, with the rows that each extract has for it."""
-    # Collected as text, which no time zone can shift.
+    # One value per load is collected, as text, which no time zone can shift.
     times = union_all(extract.select("load_ts") for extract in extracts).distinct().selectExpr("string(load_ts)")
     for load_ts in sorted(datetime.fromisoformat(text) for (text,) in times.collect()):
         yield load_ts, [extract.where(F.col("load_ts") == time_literal(load_ts)) for extract in extracts]

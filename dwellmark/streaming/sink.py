@@ -49,7 +49,10 @@ def start_stream(
 def keep_current(
     results: DataFrame, warehouse: Warehouse, table: Table, interval: str | None = None, keep: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregation into ``table``, rewriting only the days they fall on."""
+    """Upsert the changed rows of a streaming aggregation into ``table``, rewriting only the days they fall on.
+
+    Stored rows are replaced, so the stream has to carry all events of the keys that it writes.
+    """
 
     def upsert(change: Change, batch: DataFrame) -> None:
         rows = change.hold(batch)

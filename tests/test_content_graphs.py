@@ -44,6 +44,21 @@ def test_crawls_of_the_whole_catalogue_are_not_paired_up(spark):
     ]
 
 
+def test_other_long_sessions_do_not_make_crawls_quadratic(spark):
+    rng = random.Random(4)
+    catalogue = 20_000
+    binges = [set(rng.sample(range(400), 120)) for _ in range(30)]
+    crawls = spark.range(2 * catalogue).selectExpr(
+        "2L AS user_id", "string(id % 2) AS session_id", "id DIV 2 AS content_id", "'click' AS event_type"
+    )
+    events = event_log(spark, sessions_viewing(*binges)).unionByName(crawls, allowMissingColumns=True)
+    related = coviewing.related_contents(events).where("content_id < 410")
+
+    # Beyond its first few contents, the rest of the catalogue cannot change any of these lists.
+    shortened = sessions_viewing(*binges, range(410), range(410))
+    assert_matches_sql(related, database(fact_user_events=shortened), "related_contents")
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(4).sample(range(-500, 500), 600)
     chains = [nodes[:400], nodes[400:598] + nodes[400:401], nodes[598:]]
