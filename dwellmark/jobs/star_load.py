@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dwellmark.functions.times import time_literal
 from dwellmark.operators import constraints
 from dwellmark.operators.cleaning import clean_contents, clean_events, clean_users
-from dwellmark.operators.dimensions import observed_event_types, resolve_keys, standard_event_types
+from dwellmark.operators.dimensions import needed_event_types, resolve_keys, standard_event_types
 from dwellmark.operators.merging import unseen_rows
 from dwellmark.operators.quality import ConstraintViolation, Inspection, Rule, inspect
 from dwellmark.runtime import Scratch, in_parallel
@@ -95,8 +95,8 @@ def upsert_contents(change: Change, contents: DataFrame, load_ts: datetime) -> i
 
 
 def register_event_types(change: Change, events: DataFrame, at: datetime) -> int:
-    """Add the events' types that the dimension lacks, with keys in code order. Returns how many."""
-    return _add_event_types(change, observed_event_types(events), at)
+    """Add the standard types and the events' types that the dimension lacks, keyed in code order. Returns how many."""
+    return _add_event_types(change, needed_event_types(events), at)
 
 
 def with_surrogate_keys(tables: Snapshot, events: DataFrame) -> DataFrame:

@@ -63,15 +63,14 @@ def standard_event_types(spark: SparkSession) -> DataFrame:
     return spark.tvf.inline(F.array(*rows))
 
 
-def observed_event_types(events: DataFrame) -> DataFrame:
-    """A row of the event-type dimension for each type among the events, for types that nobody declared."""
+def needed_event_types(events: DataFrame) -> DataFrame:
+    """Rows of the event-type dimension for the standard types and for all others among the events."""
     code = F.col("event_type")
-    return (
-        events.select(code)
-        .distinct()
-        .select(
-            code.alias("event_type_code"),
-            F.when(code == "view", "consumption").otherwise("other").alias("event_group"),
-            F.concat(F.lit(REGISTERED_TYPE_DESCRIPTION), code).alias("description"),
+    undeclared = events.select(code).distinct().where(~code.isin(*(standard for standard, _, _ in STANDARD_TYPES)))
+    return standard_event_types(events.sparkSession).union(
+        undeclared.select(
+            code,
+            F.when(code == "view", "consumption").otherwise("other"),
+            F.concat(F.lit(REGISTERED_TYPE_DESCRIPTION), code),
         )
     )

@@ -46,18 +46,24 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a small file appear whole or not at all. Returns False if the name is taken."""
-        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         with _RENAMING:
-            if not self.has(name) and self._fs.rename(draft, self._entry(name)):
+            if not self.has(name):
+                self.move(draft, self.child(name))
                 return True
-        self._fs.delete(draft, False)
+        self._fs.delete(self._entry(draft), False)
         return False
 
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry to a path that is free, in a folder that exists."""
+        if not self._fs.rename(self._entry(name), self._path_type(target)):
+            raise OSError(f"Could not rename {self.child(name)} to {target}")
+
     def _entry(self, name: str):
         return self._path_type(self.child(name))
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellmark.functions.measures import summed
 from dwellmark.functions.times import WEEK
 from dwellmark.schemas import DATE, LONG, schema
+from dwellmark.streaming.distinct import thin_repeats
 from dwellmark.streaming.sink import keep_current, start_stream
 from dwellmark.warehouse import Change, Table, Warehouse, flat
 
@@ -30,7 +31,7 @@ def track_dau(
     """
     # Watermarks need a zoned time. Midnight UTC keeps days exactly 24 hours apart in any session time zone.
     midnight = F.timestamp_seconds(F.unix_date("event_date").cast("long") * _SECONDS_PER_DAY)
-    activity = events.select("user_id", "event_date", midnight.alias("day"))
+    activity = thin_repeats(events.select("user_id", "event_date")).withColumn("day", midnight)
     if lateness_days is not None:
         activity = activity.withWatermark("day", f"{lateness_days} days")
     counts = activity.dropDuplicates(["day", "user_id"]).groupBy("day", "event_date").agg(F.count("*").alias("dau"))
@@ -47,7 +48,7 @@ def track_retention(events: DataFrame, warehouse: Warehouse, interval: str | Non
     # In a stream this is the batch's time, which Spark logs and reuses when it repeats the batch.
     batch_time = F.current_timestamp()
     histories = (
-        events.select("user_id", "event_date")
+        thin_repeats(events.select("user_id", "event_date"))
         .dropDuplicates()
         .withColumn("learned_at", batch_time)
         .groupBy("user_id")

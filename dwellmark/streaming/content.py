@@ -9,6 +9,7 @@ from dwellmark.operators.marts import counters, with_rates
 from dwellmark.operators.ordering import top_per_group
 from dwellmark.operators.traffic import click_counts, with_ctr
 from dwellmark.schemas import DOUBLE, LONG, TEXT, TIME, schema
+from dwellmark.streaming.distinct import thin_repeats
 from dwellmark.streaming.sink import keep_current, start_stream
 from dwellmark.vocabulary import FUNNEL, VIEWER_TYPES
 from dwellmark.warehouse import Change, Grain, Table, Warehouse, flat
@@ -34,9 +35,8 @@ def track_daily_mart(events: DataFrame, warehouse: Warehouse, interval: str | No
     row, and the markers are counted beside the events.
     """
     events = events.dropna(subset=["content_id"]).withColumnRenamed("event_date", "stat_date")
-    first_views = (
-        events.where(is_type(*VIEWER_TYPES)).selectExpr(*flat.MART.key, "user_id AS new_viewer").dropDuplicates()
-    )
+    views = events.where(is_type(*VIEWER_TYPES)).selectExpr(*flat.MART.key, "user_id AS new_viewer")
+    first_views = thin_repeats(views).dropDuplicates()
     counted = (
         events.select(*flat.MART.key, "event_type", "dwell_seconds")
         .unionByName(first_views, allowMissingColumns=True)

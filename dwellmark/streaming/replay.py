@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellmark.operators.ordering import number_rows
 from dwellmark.runtime import Scratch
+from dwellmark.sources.files import Folder
 
 
 def replay_in_order(
     history: DataFrame, order: Sequence[str], job: Callable[[DataFrame], StreamingQuery], batches: int = 3
 ) -> None:
-    """Deliver ``history`` in equal, consecutive batches, and let ``job`` work off each before the next lands.
+    """Deliver ``history`` in consecutive batches, and let ``job`` work off each before the next lands.
 
     A file stream takes files by their age, which says nothing about the rows of a stored table. This is for jobs
     whose result depends on the order of arrival.
     """
     spark = history.sparkSession
-    numbered, total = number_rows(history, order)
+    files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = history.repartitionByRange(batches * files_per_batch, *order)
     with Scratch(spark) as scratch:
-        landing = scratch.new_path()
-        for batch in range(batches):
-            first, end = total * batch // batches, total * (batch + 1) // batches
-            numbered.where(F.col("position").between(first, end - 1)).drop("position").write.parquet(landing, "append")
-            job(spark.readStream.schema(history.schema).parquet(landing)).awaitTermination()
+        folder = Folder(spark, scratch.new_path())
+        batch = F.floor(F.spark_partition_id() / files_per_batch)
+        ranges.withColumn("waiting", batch).write.partitionBy("waiting").parquet(folder.path)
+        for number in range(batches):
+            if folder.has(f"waiting={number}"):
+                folder.move(f"waiting={number}", folder.child(f"landed-{number}"))
+                job(spark.readStream.schema(history.schema).parquet(folder.child("landed-*"))).awaitTermination()

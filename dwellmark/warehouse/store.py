@@ -201,12 +201,13 @@ class Warehouse:
         """Publish a change on top of whatever other jobs did to other tables meanwhile."""
         listings = {name: change.listings[name] for name in change.changed_tables()}
         batches = dict(change.batches.items() - change.base.batches.items())
-        latest = change.base
-        while (listings or batches) and not self._publish(latest, listings, batches):
+        pending = bool(listings or batches)
+        while pending:
             latest = self.snapshot()
             contested = [name for name in listings if latest.listings.get(name) != change.base.listings.get(name)]
             if contested:
                 raise ConcurrentChange(f"Another job changed {', '.join(sorted(contested))} in {self.path}")
+            pending = not self._publish(latest, listings, batches)
 
     def _publish(self, latest: Snapshot, listings: dict[str, Listing], batches: dict[str, int]) -> bool:
         version = latest.version + 1

@@ -79,7 +79,8 @@ class Table:
             )
         if self.serial:
             # Keys are drawn in the task that writes them, from a range of its own. No shuffle follows and only
-            # one attempt of a task is kept, so they stay unique when tasks are retried.
+            # one attempt of a task is kept, so they stay unique when tasks are retried. The ranges last for
+            # about a billion write tasks per table.
             fresh = F.monotonically_increasing_id() + (last_key + 1)
             rows = rows.withColumn(self.serial, F.coalesce(self.serial, fresh))
         rows.write.partitionBy(*partitioning).parquet(path)
@@ -102,7 +103,7 @@ class Written:
     @property
     def last_key(self) -> int:
         """The greatest serial key, or 0."""
-        return (self.table.serial and self._totals["last_key"]) or 0
+        return self._totals["last_key"] if self.table.serial else 0
 
     def subfolders(self) -> dict[str, str]:
         """For each period that has rows, where they are within the folder."""
@@ -114,4 +115,4 @@ class Written:
     @cached_property
     def _totals(self) -> Row:
         stored = self.spark.read.schema(self.table.schema).parquet(self.path)
-        return stored.selectExpr("count(*) AS rows", f"max({self.table.serial or 0}) AS last_key").first()
+        return stored.selectExpr("count(*) AS rows", f"coalesce(max({self.table.serial or 0}), 0) AS last_key").first()

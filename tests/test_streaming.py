@@ -14,6 +14,9 @@ from dwellmark.plans import streams
 from dwellmark.schemas import INPUT_TABLES
 from dwellmark.sources.streams import file_stream
 from dwellmark.streaming import audience, content, ingest, journeys
+from dwellmark.streaming.distinct import thin_repeats
+from dwellmark.streaming.replay import replay_in_order
+from dwellmark.streaming.sink import start_stream
 from dwellmark.warehouse import flat, star
 from tests.support import (
     LOAD_1,
@@ -21,6 +24,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     at,
+    bag,
     database,
     day,
     event,
@@ -90,6 +94,13 @@ def test_table_is_right_after_every_batch_despite_late_events_and_crashes(wareho
     assert_matches_sql(warehouse.read(result), database(fact_user_events=arrived + resent), name)
 
 
+def test_a_hot_row_is_thinned_out_before_any_shuffle(spark):
+    users = spark.range(0, 30_000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS user_id", "'a' AS session_id")
+    thinned = bag(thin_repeats(users))
+    assert thinned.keys() == bag(users).keys()
+    assert thinned[None, "a"] <= 4
+
+
 def test_a_late_event_joins_visits_that_span_days(warehouse, arrive):
     kiosk = [event(at("03-01 12:00:00") + timedelta(minutes=30 * step)) for step in range(200)]
     journeys.track_visits(arrive(kiosk[:72] + kiosk[73:]), warehouse).awaitTermination()
@@ -178,6 +189,18 @@ def test_the_first_storable_copy_of_a_raw_event_wins_across_batches(warehouse, a
     assert sorted(rows(facts, "source_row", "event_type_code")) == [(1, "hover"), (4, "view")]
 
 
+def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse):
+    delivered = []
+
+    def record(_change, batch):
+        delivered.append(sorted(rows(batch)))
+
+    shuffled = spark.range(900).repartition(4)
+    replay_in_order(shuffled, ["id"], lambda stream: start_stream(stream, warehouse, "replay", record))
+    assert len(delivered) == 3
+    assert [row for batch in delivered for row in batch] == [(number,) for number in range(900)]
+
+
 def test_a_stream_with_an_interval_keeps_running(warehouse, arrive):
     query = audience.track_dau(arrive([event("03-02 10:00:00")]), warehouse, interval="100 milliseconds")
     try:
