@@ -6,18 +6,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
 from dwellmark import schemas
 from dwellmark.functions.times import utc_now
 from dwellmark.jobs import flat_load, marts, migration, reports, sketches, star_load
+from dwellmark.operators.cleaning import MissingColumns
+from dwellmark.operators.quality import ConstraintViolation
 from dwellmark.operators.requests import DEFAULT_REFERRER
 from dwellmark.plans.catalog import QUERIES
 from dwellmark.session import build_session
 from dwellmark.sources.streams import file_stream
 from dwellmark.streaming import audience, content, ingest, journeys
-from dwellmark.warehouse import Warehouse, flat, star
+from dwellmark.warehouse import ConcurrentChange, Warehouse, flat, star
 
 SUITES = {
     "core": reports.core_kpis,
@@ -110,12 +113,18 @@ def track(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first rows of a warehouse table or published report."""
-    Warehouse(spark, args.warehouse).read(args.table).show(args.rows)
+    tables = Warehouse(spark, args.warehouse).snapshot()
+    if args.table not in tables.listings:
+        raise SystemExit(f"{args.warehouse} has no table {args.table}. It has: {', '.join(sorted(tables.listings))}")
+    tables.read(args.table).show(args.rows)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables, and print its first rows or write all of them."""
-    result = QUERIES[args.name](spark, args.data_dir, **({"as_of": args.as_of} if args.as_of else {}))
+    run = QUERIES[args.name]
+    if args.as_of and "as_of" not in signature(run).parameters:
+        raise SystemExit(f"{args.name} has no report date")
+    result = run(spark, args.data_dir, as_of=args.as_of) if args.as_of else run(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -178,5 +187,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("dwellmark").setLevel(logging.INFO)
-    return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
+    log = logging.getLogger("dwellmark")
+    log.setLevel(logging.INFO)
+    try:
+        return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
+    except (FileNotFoundError, MissingColumns, ConstraintViolation, ConcurrentChange) as error:
+        log.error("%s", error)
+        return 1

@@ -13,16 +13,25 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "colu
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
+# The grammar of an object whose members are all scalars.
+_SPACE = r"[ \t\n\r]*+"
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = rf"{_VALID_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+_MEMBER = rf"{_SPACE}{_VALID_STRING}{_SPACE}:{_SPACE}(?:{_SCALAR}){_SPACE}"
+_FLAT_OBJECT = rf"^\{{(?:{_MEMBER}(?:,{_MEMBER})*+)?\}}\z"
+
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one RFC 8259 value; false for null.
 
-    Spark stops reading after the first value, so the text is tried inside an array and inside an object:
-    trailing text can close one of the two early, but not both.
+    The usual flat object is recognised by a pattern, which is far cheaper than setting up a parser. Other text
+    is parsed inside an array and inside an object, because Spark stops reading after the first value: trailing
+    text can close one of the two early, but not both.
     """
     one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
     member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"unused int, {UNREADABLE} string", STRICT)
-    return text.eqNullSafe(EMPTY_OBJECT) | (one_element & member[UNREADABLE].isNull())
+    is_flat = text.eqNullSafe(EMPTY_OBJECT) | text.rlike(_FLAT_OBJECT).eqNullSafe(True)
+    return is_flat | (one_element & member[UNREADABLE].isNull())
 
 
 def repaired_json(raw: Column) -> Column:

@@ -158,7 +158,7 @@ def load_extracts(
 
     report = [users.counts, contents.counts, events.counts]
     for counts in report:
-        log.info("Load of %s: %s", load_ts, counts)
+        log.info("Load of %s: %s", load_ts, " ".join(f"{name}={value}" for name, value in asdict(counts).items()))
     return report
 
 

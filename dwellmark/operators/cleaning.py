@@ -92,7 +92,7 @@ def valid_events(raw: DataFrame) -> DataFrame:
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """The first valid row per load and event id. An invalid row does not shadow a later valid copy."""
-    return first_per_group(valid_events(raw), ["load_ts", "event_id"], ["line_no"]).drop("line_no")
+    return first_per_group(valid_events(raw), ["event_id", "load_ts"], ["line_no"]).drop("line_no")
 
 
 def canonical_event_ids(raw: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def _clean_dimension(raw: DataFrame, key: str, schema: StructType, defaults: Map
     require_columns(raw, [key])
     fields = [_typed(field, defaults).alias(field.name) for field in schema]
     typed = with_absent_as_null(raw, schema.names).select("line_no", "load_ts", *fields)
-    return first_per_group(typed.dropna(subset=[key]), ["load_ts", key], ["line_no"]).drop("line_no")
+    return first_per_group(typed.dropna(subset=[key]), [key, "load_ts"], ["line_no"]).drop("line_no")
 
 
 def _typed(field: StructField, defaults: Mapping[str, object]) -> Column:

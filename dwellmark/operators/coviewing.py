@@ -72,7 +72,7 @@ def content_clusters(related: DataFrame) -> DataFrame:
     ends = ("content_id", "related_id")
     mutual = related.groupBy(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).count().where("count = 2")
     members = connected_components(mutual).toDF("content_id", "cluster_id")
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    sizes = materialize(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
     return members.join(sizes, "cluster_id").select("content_id", "cluster_id", "cluster_size")
 
 

@@ -54,7 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession)
     edges = scratch.hold(edges.select("high", "low").distinct())
     while not _is_star_forest(edges):
-        edges = scratch.hold(_small_star(_large_star(edges)))
+        # Held, so that Spark can split the edges of a giant component's centre when it joins them.
+        lowest = scratch.hold(_lowest_neighbours(edges))
+        edges = scratch.hold(_small_star(_large_star(edges, lowest)))
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return centres.union(edges.select("high", "low"))
 
@@ -75,11 +77,9 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest one."""
-    return edges.join(_lowest_neighbours(edges), F.expr("low = node"), "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low"
-    )
+    return edges.join(lowest, F.expr("low = node"), "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

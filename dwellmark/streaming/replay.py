@@ -19,7 +19,7 @@ def replay_in_order(
     whose result depends on the order of arrival.
     """
     spark = history.sparkSession
-    files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files_per_batch = max(history.rdd.getNumPartitions(), 1)
     ranges = history.repartitionByRange(batches * files_per_batch, *order)
     with Scratch(spark) as scratch:
         folder = Folder(spark, scratch.new_path())

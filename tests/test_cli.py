@@ -68,7 +68,9 @@ def test_from_posted_events_to_the_star_mart(spark, run, raw_dir, warehouse, tmp
     assert sorted(rows(target.read(star.MART), "impressions", "clicks")) == [(1, 0), (3, 2)]
 
 
-def test_a_refused_load_fails_the_command(run, raw_dir, warehouse):
+def test_a_refused_load_fails_the_command(run, raw_dir, warehouse, caplog):
+    run("load-star", raw_dir / "absent", warehouse.path, status=1)
+    assert "has no users.csv" in caplog.text
     write_csv(raw_dir / "users.csv", [{"user_id": 1, "gender": "x" * 11}])
     assert json.loads(run("load-star", raw_dir, warehouse.path, status=1))[0]["status"] == "refused"
 

@@ -121,6 +121,9 @@ def test_json_validity_agrees_with_python(spark):
     pieces = ["{", "}", "[", "]", ",", ":", '"a"', '"a":', "1", "0", "-", ".5", "e3", "true", "null", "NaN", " ", "'a'"]
     values = random_texts([*pieces, '"', "\\", "\t", "{}", '{"a":1}', '"\\u00e9"', '"\\x"'], 30_000, 6)
     values |= {'{"a":1,"a":2}', '{"a":1} x', '1,"b":2', "1] [2", "1} {", "/* */ 1", json.dumps(["é\n"] * 20_000)}
+    flat = '{"a": -10.5e+3, "b\\n":"\\u00e9é" ,"c":true}'
+    for edit in ["", *'{}",:\\0.-eu \n\x1f\x7f']:
+        values |= {flat[:index] + edit + flat[index + cut :] for index in range(len(flat) + 1) for cut in (0, 1, 2)}
     assert apply(spark, is_json, [*values, None]) == {None: False} | {text: valid(text) for text in values}
 
 
