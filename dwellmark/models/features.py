@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.runtime import in_parallel, materialize
@@ -31,7 +31,6 @@ def describe_examples(events: DataFrame, outcome: str, users: DataFrame, content
             fold.alias("fold"),
             "user_id",
             "age_group",
-            "acquisition_channel",
             "content_id",
             "content_category",
             "content_type",
@@ -44,23 +43,29 @@ def describe_examples(events: DataFrame, outcome: str, users: DataFrame, content
 
 
 def with_effects(examples: DataFrame, target: str, groups: Mapping[str, Sequence[str]], prior: float) -> DataFrame:
-    """Add, per entry of ``groups``, the mean of ``target`` among the training examples of the row's group.
+    """Replace the columns of each entry of ``groups`` by the mean ``target`` of the group's training examples.
 
     Ids and free text have too many values for model coefficients, so their effects stay in tables. ``target``
     should be centred: each mean is shrunk toward 0 as if the group had ``prior`` more examples, and a group that
     training never saw gets 0. A training row's own fold is left out, or the model would learn to read its label
     from the effect.
     """
+    # One hash per group keeps the rows narrow on their way through the joins.
+    keyed = examples.withColumns({f"{name}_group": F.xxhash64(*key) for name, key in groups.items()})
+    keyed = keyed.drop(*(column for key in groups.values() for column in key))
+
+    def cell(name: str) -> Column:
+        return F.xxhash64(f"{name}_group", "fold")
 
     def effect_table(name: str) -> DataFrame:
-        key = groups[name]
-        folds = examples.groupBy(*key, "fold").agg(
+        folds = keyed.groupBy(f"{name}_group", "fold").agg(
             F.expr(f"sum(if({IS_TRAINING}, {target}, 0)) AS total"), F.expr(f"count_if({IS_TRAINING}) AS size")
         )
-        total, size = (F.sum(part).over(Window.partitionBy(*key)) - F.col(part) for part in ("total", "size"))
-        return materialize(folds.select(*key, "fold", (total / (size + prior)).alias(name)))
+        all_folds = Window.partitionBy(f"{name}_group")
+        total, size = (F.sum(part).over(all_folds) - F.col(part) for part in ("total", "size"))
+        return materialize(folds.select(cell(name).alias("cell"), (total / (size + prior)).alias(name)))
 
-    enriched = examples
-    for key, effects in zip(groups.values(), in_parallel(examples.sparkSession, effect_table, groups)):
-        enriched = enriched.join(effects, [*key, "fold"])
+    enriched = keyed
+    for name, effects in zip(groups, in_parallel(examples.sparkSession, effect_table, groups)):
+        enriched = enriched.withColumn("cell", cell(name)).join(effects, "cell").drop("cell")
     return materialize(enriched)

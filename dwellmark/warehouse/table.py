@@ -71,10 +71,12 @@ class Table:
         rows = rows.to(self.schema)
         partitioning = [self.grain.value] if self.grain else []
         if self.grain:
-            # Rebalancing merges small periods into one task and splits large ones among many.
+            # Rebalancing merges small days into one task and splits large ones among many. A month's files thus
+            # hold few days each, and Parquet's statistics can skip the others.
             rows = (
-                rows.withColumn(self.grain.value, self.grain.period_column(self.day()))
-                .hint("rebalance", *partitioning)
+                rows.withColumns({"_day": self.day(), self.grain.value: self.grain.period_column(self.day())})
+                .hint("rebalance", "_day")
+                .drop("_day")
                 .sortWithinPartitions(*partitioning, self.time)
             )
         if self.serial:
