@@ -15,7 +15,7 @@ from dwellmark.functions.times import WEEK
 from dwellmark.operators.audience import USER_ATTRIBUTES
 from dwellmark.operators.calendar import fill_calendar
 from dwellmark.operators.ordering import first_per_group, top_per_group
-from dwellmark.runtime import Scratch
+from dwellmark.runtime import materialize
 from dwellmark.vocabulary import FUNNEL, UNKNOWN
 
 EVENT_DIMENSIONS = ("referrer", "device_type", "content_id")
@@ -46,15 +46,16 @@ def explain_kpi_changes(
     ``contribution`` in the KPI's unit and their ``share_of_change``. For dau and churn, a user's day belongs to
     the source and content of its first event.
     """
-    scratch = Scratch(events.sparkSession)
     events = events.where(F.col("event_date") <= as_of)
-    observations = _event_observations(events).unionByName(scratch.hold(_user_day_observations(events, as_of)))
-    unusual = scratch.hold(_score_days(observations, weeks).where(F.abs("z_score") >= threshold))
+    observations = _event_observations(events).unionByName(materialize(_user_day_observations(events, as_of)))
+    unusual = materialize(_score_days(observations, weeks).where(F.abs("z_score") >= threshold))
     explained = _contributions(observations, unusual, users, contents).join(unusual, ["kpi", "event_date"])
     shares = explained.withColumn("share_of_change", F.expr("try_divide(contribution, value - expected)"))
     group = ["kpi", "event_date", "dimension"]
+    # Shares that differ only by the order of summation count as equal.
+    largest_first = [F.round("share_of_change", 9).desc(), "segment"]
     return (
-        top_per_group(shares.where("share_of_change > 0"), group, [-F.round("share_of_change", 9), "segment"], n)
+        top_per_group(shares.where("share_of_change > 0"), group, largest_first, n)
         .select(*group, "place", "segment", "value", "expected", "z_score", "contribution", "share_of_change")
         .orderBy(*group, "place")
     )
@@ -114,9 +115,10 @@ def _score_days(observations: DataFrame, weeks: int) -> DataFrame:
 
 def _contributions(observations: DataFrame, unusual: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
     """Per unusual day and segment: its excess over the expected value on that day, less that on the baseline days."""
-    day_itself = unusual.selectExpr("kpi", "event_date AS day", "event_date", "expected", "1 / base")
-    baseline = unusual.selectExpr("kpi", "explode(baseline_days)", "event_date", "expected", "-1 / baseline_base")
-    weights = day_itself.union(baseline).toDF("kpi", "event_date", "explained_date", "expected", "weight")
+    finding = ("kpi", "event_date AS explained_date", "expected")
+    weights = unusual.selectExpr(*finding, "event_date", "1 / base AS weight").unionByName(
+        unusual.selectExpr(*finding, "explode(baseline_days) AS event_date", "-1 / baseline_base AS weight")
+    )
 
     def regroup(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
         pairs = ", ".join(f"'{name}', coalesce(string({name}), '{UNKNOWN}')" for name in dimensions)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, summed
 from dwellmark.operators.traffic import click_counts
-from dwellmark.runtime import Scratch
+from dwellmark.runtime import materialize
 
 
 def referrer_adjusted_ctr(events: DataFrame, iterations: int = 10) -> DataFrame:
@@ -15,8 +15,7 @@ def referrer_adjusted_ctr(events: DataFrame, iterations: int = 10) -> DataFrame:
     turn (iterative proportional fitting). Clicks from a referrer that never showed the content are ignored.
     Referrers can be arbitrary URLs, so their factors stay in a table too.
     """
-    scratch = Scratch(events.sparkSession)
-    cells = scratch.hold(
+    cells = materialize(
         events.where(is_type("impression", "click") & F.isnotnull("content_id"))
         .groupBy("content_id", "referrer")
         .agg(*click_counts())
@@ -25,7 +24,7 @@ def referrer_adjusted_ctr(events: DataFrame, iterations: int = 10) -> DataFrame:
     weighted = cells.withColumn("effect", F.lit(1.0))
     for _ in range(iterations):
         appeal = _fit(weighted, "content_id")
-        factors = scratch.hold(_fit(_weigh(cells, appeal, "content_id"), "referrer"))
+        factors = materialize(_fit(_weigh(cells, appeal, "content_id"), "referrer"))
         weighted = _weigh(cells, factors, "referrer")
 
     mean_factor = factors.selectExpr("sum(impressions * effect) / sum(impressions)").scalar()

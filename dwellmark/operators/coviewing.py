@@ -2,7 +2,8 @@
 
 Pairing up the contents of a session is quadratic in its length. It is therefore done only for sessions of
 bounded length. Longer ones, such as those of crawlers and kiosks, count in full all the same: they nominate the
-few partners that can reach a content's list, and their share in each nominated pair is then looked up.
+partners that can reach a content's list, and their share in each nominated pair is then looked up. A handful of
+giant sessions costs linear time; the saving shrinks when many long sessions overlap in ever different ways.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, summed
 from dwellmark.operators.graphs import connected_components, page_rank
-from dwellmark.operators.ordering import top_per_group
+from dwellmark.operators.ordering import number_rows, top_per_group
 from dwellmark.operators.sessions import SESSION, click_transitions, in_known_sessions
 from dwellmark.runtime import materialize
 from dwellmark.vocabulary import VIEWER_TYPES
@@ -22,6 +23,8 @@ LONG_SESSION = 100
 NOMINATIONS_PER_BLOCK = 1_000_000
 
 _PAIR = ["low", "high"]
+# The bits of a long without its sign.
+_WORD_BITS = 63
 
 
 def related_contents(events: DataFrame, n: int = 5, long_session: int = LONG_SESSION) -> DataFrame:
@@ -42,11 +45,8 @@ def related_contents(events: DataFrame, n: int = 5, long_session: int = LONG_SES
     if long_sessions.isEmpty():
         pairs = _pair_up(views)
     else:
-        pairs = materialize(_pair_up(materialize(views.join(long_sessions, SESSION, "left_anti"))))
-        long_views = materialize(views.join(long_sessions, SESSION))
-        nominated = _nominate(materialize(_with_signatures(long_views).join(reach, "content_id")), n)
-        candidates = pairs.select(_PAIR).union(nominated).distinct()
-        pairs = pairs.union(_look_up(candidates, long_views)).groupBy(_PAIR).agg(*summed("shared_sessions"))
+        short_pairs = materialize(_pair_up(materialize(views.join(long_sessions, SESSION, "left_anti"))))
+        pairs = _add_long_sessions(short_pairs, views, long_sessions, reach, n)
 
     scored = (
         pairs.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
@@ -94,24 +94,45 @@ def _pair_up(short_views: DataFrame) -> DataFrame:
     )
 
 
-def _with_signatures(long_views: DataFrame) -> DataFrame:
-    """Add to each view a 128-bit ``signature`` of its content's sessions that are at least as long as its own.
+def _add_long_sessions(
+    short_pairs: DataFrame, views: DataFrame, long_sessions: DataFrame, reach: DataFrame, n: int
+) -> DataFrame:
+    """The full counts of the pairs from short sessions and of those that long sessions nominate.
 
-    A pair is nominated in the shortest session that it shares, and must share another. Views without another
-    session of that length or more are therefore left out, which disposes of a single giant session altogether.
+    Long sessions are numbered from the longest on, and a content's set of them is kept as a bitmap with one row
+    per non-empty word.
     """
-    halves = ("first_half", "second_half")
-    by_length = long_views.groupBy("content_id", "length").agg(
-        F.count("*").alias("count"), *(F.bit_xor(F.xxhash64(F.lit(half), *SESSION)).alias(half) for half in halves)
+    numbered, _ = number_rows(long_sessions, [F.desc("length"), *SESSION])
+    long_views = materialize(
+        views.join(numbered, SESSION).selectExpr(
+            "content_id",
+            "length",
+            "position AS session",
+            f"position DIV {_WORD_BITS} AS word",
+            f"shiftleft(1L, int(position % {_WORD_BITS})) AS bit",
+        )
     )
-    no_shorter = Window.partitionBy("content_id").orderBy(F.desc("length"))
-    signatures = by_length.select(
-        "content_id",
-        "length",
-        F.sum("count").over(no_shorter).alias("count"),
-        F.array(*(F.bit_xor(half).over(no_shorter) for half in halves)).alias("signature"),
+    bitmaps = materialize(long_views.groupBy("content_id", "word").agg(F.bit_or("bit").alias("bits")))
+    members = materialize(_with_signatures(long_views, bitmaps).join(reach, "content_id"))
+    candidates = short_pairs.select(_PAIR).union(_nominate(members, n)).distinct()
+    return short_pairs.union(_look_up(candidates, bitmaps)).groupBy(_PAIR).agg(*summed("shared_sessions"))
+
+
+def _with_signatures(long_views: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Add to each view a ``signature`` of the longer sessions that view its content too.
+
+    A pair is nominated in the shortest session that it shares, and must share another. Views without a longer
+    session are therefore left out, which disposes of a single giant session altogether.
+    """
+    earlier_words = Window.partitionBy("content_id").orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
+    # Two hashes make 128 bits, so that different sets do not collide.
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")).over(earlier_words) for seed in (0, 1)))
+    return (
+        long_views.join(bitmaps.withColumn("digest", digest), ["content_id", "word"])
+        .withColumn("earlier_bits", F.expr("bits & (bit - 1)"))
+        .where("earlier_bits != 0 OR digest[0] IS NOT NULL")
+        .selectExpr("session", "length", "content_id", "array_append(digest, earlier_bits) AS signature")
     )
-    return long_views.join(signatures.where(F.col("count") >= MIN_SHARED_SESSIONS), ["content_id", "length"])
 
 
 def _nominate(members: DataFrame, n: int) -> DataFrame:
@@ -121,37 +142,36 @@ def _nominate(members: DataFrame, n: int) -> DataFrame:
     with the fewest sessions overall are the more similar, so only the first ``n + 1`` can be partners, the
     extra one standing in for the content itself.
     """
-    partners = top_per_group(members, [*SESSION, "signature"], ["sessions", "content_id"], n + 1)
+    partners = top_per_group(members, ["session", "signature"], ["sessions", "content_id"], n + 1)
 
     # A session's members are dealt into blocks, each of which meets all of the session's partners.
-    blocks = partners.groupBy(SESSION).agg(F.ceil(F.sum("length") / NOMINATIONS_PER_BLOCK).alias("blocks"))
-    dealt = members.join(blocks, SESSION).selectExpr(
-        *SESSION, "pmod(xxhash64(content_id), blocks) AS block", "content_id"
+    blocks = partners.groupBy("session").agg(F.ceil(F.sum("length") / NOMINATIONS_PER_BLOCK).alias("blocks"))
+    dealt = members.join(blocks, "session").selectExpr(
+        "session", "pmod(xxhash64(content_id), blocks) AS block", "content_id"
     )
-    repeated = partners.join(blocks, SESSION).selectExpr(
-        *SESSION, "explode(sequence(0, blocks - 1)) AS block", "content_id AS partner"
+    repeated = partners.join(blocks, "session").selectExpr(
+        "session", "explode(sequence(0, blocks - 1)) AS block", "content_id AS partner"
     )
     # The join reads little and emits much, so its tasks must not be merged or broadcast away by size.
     tasks = members.sparkSession.sparkContext.defaultParallelism
     return (
-        dealt.repartition(tasks, *SESSION, "block")
-        .join(repeated.hint("merge"), [*SESSION, "block"])
+        dealt.repartition(tasks, "session", "block")
+        .join(repeated.hint("merge"), ["session", "block"])
         .where("content_id != partner")
         .selectExpr("least(content_id, partner) AS low", "greatest(content_id, partner) AS high")
     )
 
 
-def _look_up(pairs: DataFrame, long_views: DataFrame) -> DataFrame:
-    """Count the long sessions that each given pair shares, by going through those of its rarer content."""
-    counts = materialize(long_views.groupBy("content_id").count())
+def _look_up(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Count the long sessions that each given pair shares, word by word through the sparser bitmap."""
+    words = materialize(bitmaps.groupBy("content_id").count())
     return (
-        pairs.join(counts.toDF("low", "low_count"), "low")
-        .join(counts.toDF("high", "high_count"), "high")
+        pairs.join(words.toDF("low", "low_words"), "low")
+        .join(words.toDF("high", "high_words"), "high")
         .selectExpr(
-            *_PAIR, "if(low_count <= high_count, low, high) AS rare", "if(low_count <= high_count, high, low) AS common"
+            *_PAIR, "if(low_words <= high_words, low, high) AS rare", "if(low_words <= high_words, high, low) AS common"
         )
-        .join(long_views.withColumnRenamed("content_id", "rare"), "rare")
-        .join(long_views.withColumnRenamed("content_id", "common"), [*SESSION, "common"], "left_semi")
-        .groupBy(_PAIR)
-        .agg(F.count("*").alias("shared_sessions"))
+        .join(bitmaps.toDF("rare", "word", "rare_bits"), "rare")
+        .join(bitmaps.toDF("common", "word", "common_bits"), ["common", "word"])
+        .selectExpr(*_PAIR, "bit_count(rare_bits & common_bits) AS shared_sessions")
     )

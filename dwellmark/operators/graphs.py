@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import summed
-from dwellmark.runtime import Scratch
+from dwellmark.runtime import materialize
 
 # PageRank steps that run as one Spark job, between two checks for convergence.
 STEPS_PER_JOB = 3
@@ -19,16 +19,15 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     A node without outgoing links hands its rank evenly to all nodes. Iteration ends when a job changes no rank
     by more than ``tolerance`` times its value. Returns node, in_weight and rank.
     """
-    scratch = Scratch(nodes.sparkSession)
-    links = scratch.hold(links)
-    degrees = scratch.hold(
+    links = materialize(links)
+    degrees = materialize(
         nodes.selectExpr("node", "0L AS in_weight", "0L AS out_weight")
         .union(links.selectExpr("target", "weight", "0L"))
         .union(links.selectExpr("source", "0L", "weight"))
         .groupBy("node")
         .agg(*summed("in_weight", "out_weight"))
     )
-    shares = scratch.hold(
+    shares = materialize(
         links.join(degrees, F.expr("source = node")).select(
             "source", "target", (F.expr("weight / out_weight") * damping).alias("share")
         )
@@ -41,7 +40,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         ).first()
         if mean is None or (change is not None and change <= tolerance):
             return ranks.select("node", "in_weight", (F.col("rank") / (mean or 1.0)).alias("rank"))
-        ranks = scratch.hold(_spread_rank(ranks, shares, (1 - damping) * mean + damping * stranded))
+        ranks = materialize(_spread_rank(ranks, shares, (1 - damping) * mean + damping * stranded))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,12 +50,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     until every component is a star around its lowest node. Unlike label propagation, this shortens a chain by a
     constant factor in each iteration.
     """
-    scratch = Scratch(edges.sparkSession)
-    edges = scratch.hold(edges.select("high", "low").distinct())
+    edges = materialize(edges.select("high", "low").distinct())
     while not _is_star_forest(edges):
         # Held, so that Spark can split the edges of a giant component's centre when it joins them.
-        lowest = scratch.hold(_lowest_neighbours(edges))
-        edges = scratch.hold(_small_star(_large_star(edges, lowest)))
+        lowest = materialize(_lowest_neighbours(edges))
+        edges = materialize(_small_star(_large_star(edges, lowest)))
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return centres.union(edges.select("high", "low"))
 

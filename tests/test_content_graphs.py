@@ -24,7 +24,7 @@ def sessions_viewing(*content_lists):
 @pytest.mark.parametrize("long_session", [1, 5, 30, 100])
 def test_related_contents_do_not_depend_on_which_sessions_count_as_long(spark, monkeypatch, long_session):
     rng = random.Random(3)
-    lengths = [rng.choice([1, 2, 2, 3, 5, 8]) for _ in range(60)] + [25, 40, 70, 80]
+    lengths = [rng.choice([1, 2, 2, 3, 5, 8]) for _ in range(160)] + [25, 40, 70, 80]
     records = sessions_viewing(*(rng.sample(range(80), length) for length in lengths), [1, 2, 2], [1, 2], [1, 2, None])
     monkeypatch.setattr(coviewing, "NOMINATIONS_PER_BLOCK", 200)
     related = coviewing.related_contents(event_log(spark, records), long_session=long_session)

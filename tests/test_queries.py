@@ -1,7 +1,9 @@
 """The ready-to-run queries against their SQL statements, on the sample tables and on awkward ones."""
 
 import random
+import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -120,3 +122,8 @@ def test_sample_tables_pass_the_audit_but_for_implausible_dwell(spark, tiny_data
     (expected,) = database(tiny_data).execute(implausible).fetchone()
     faults = rows(QUERIES["audit_stored_tables"](spark, tiny_data).where("violations > 0"))
     assert faults == [("fact_user_events", "dwell_seconds", "range", expected)]
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(QUERIES) <= set(re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE))
