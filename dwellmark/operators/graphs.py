@@ -13,7 +13,7 @@ from dwellmark.runtime import materialize
 STEPS_PER_JOB = 3
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank of ``nodes`` (node) over ``links`` (source, target, weight), scaled to a mean of 1.
 
     A node without outgoing links hands its rank evenly to all nodes. Iteration ends when a job changes no rank

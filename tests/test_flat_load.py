@@ -3,9 +3,10 @@
 import pytest
 
 from dwellmark.jobs.flat_load import FlatLoadCounts, load_flat
+from dwellmark.jobs.marts import refresh_dau
 from dwellmark.operators.quality import ConstraintViolation
 from dwellmark.warehouse import flat
-from tests.support import LOAD_1, LOAD_2, Crash, CrashingWarehouse, day, raw_event, rows, write_csv
+from tests.support import LOAD_1, LOAD_2, Crash, CrashingWarehouse, day, event, event_log, raw_event, rows, write_csv
 
 USER = {"user_id": 1, "signup_at": "2026-01-01"}
 CONTENT = {
@@ -42,6 +43,15 @@ def test_faulty_files_are_named_and_later_loads_update_the_mart(warehouse, tmp_p
     ]
 
 
+def test_a_load_keeps_the_daily_users_of_live_ingestion_current(spark, warehouse, tmp_path):
+    with warehouse.change() as change:
+        live = event_log(spark, [event("03-02 09:00:00", user_id=7)])
+        change.append(flat.EVENTS, live)
+        refresh_dau(change, live)
+    load_flat(warehouse, raw_folder(tmp_path / "raw"), LOAD_1)
+    assert rows(warehouse.read(flat.DAU)) == [(day("03-02"), 2)]
+
+
 def test_a_stopped_load_can_be_repeated_but_a_finished_one_cannot(warehouse, tmp_path):
     raw_dir = raw_folder(tmp_path / "raw")
     with pytest.raises(Crash):

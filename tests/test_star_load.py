@@ -132,6 +132,21 @@ def test_file_order_survives_parts_and_splits(spark, tmp_path, last_region):
     assert sorted(users) == [(line, f"a{line}") for line in range(100)]
 
 
+@pytest.mark.parametrize("region", ["north", "two\nlines"])
+def test_spreadsheet_exports_with_a_byte_order_mark_are_read(spark, tmp_path, region):
+    (tmp_path / "users.csv").write_text(f'user_id,a.b,region\r\n1,x,"{region}"\r\n\r\n', "utf-8-sig", newline="")
+    users = clean_users(read_extract(spark, str(tmp_path / "users.csv"), LOAD_1))
+    assert rows(users, "user_id", "region") == [(1, region)]
+
+
+@pytest.mark.parametrize("region", ["7", "two\nlines"])
+def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp_path, region):
+    write_csv(tmp_path / "a.csv", [{"user_id": 1, "region": region}])
+    write_csv(tmp_path / "b.csv", [{"region": region, "user_id": 2}])
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        clean_users(read_extract(spark, str(tmp_path), LOAD_1)).collect()
+
+
 def test_migration_and_mart_refresh_touch_only_what_is_new(spark, warehouse, tmp_path):
     raw_dir = raw_folder(tmp_path / "raw", events=[raw_event("a"), raw_event(event_ts="2026-01-05")])
     load_star(warehouse, raw_dir, LOAD_1)
