@@ -58,7 +58,7 @@ def refresh_star_mart(
 
     Args:
         loaded_since: recompute only the days that received a fact from then on, however old they are. Other
-            days are neither read nor written. A scheduler passes the time of its previous run.
+            days are neither read nor written. Pass the earliest load time that the previous run did not see.
         loaded_before: leave out the facts loaded from then on, to build the mart as it stood at that time.
     """
     with warehouse.change() as change:

@@ -30,7 +30,7 @@ class ConstraintViolation(ValueError):
 
 @dataclass(frozen=True)
 class Inspection:
-    """A batch's number of rows, and how many of them break each (column, rule) that any breaks."""
+    """A batch's number of rows, and the number of offending rows for each (column, rule) that is broken."""
 
     rows: int
     violations: Mapping[tuple[str, str], int]

@@ -35,9 +35,9 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
     return (
         spread_forward(fill_calendar(sketches), MONTH)
         .groupBy(F.col("as_of").alias("event_date"))
-        .agg(*estimates, F.min("age").alias("days_past_end"))
-        .where("days_past_end = 0")
-        .drop("days_past_end")
+        .agg(*estimates, F.expr("bool_or(age = 0) AS in_calendar"))
+        .where("in_calendar")
+        .drop("in_calendar")
         .orderBy("event_date")
     )
 

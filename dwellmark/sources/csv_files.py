@@ -68,14 +68,16 @@ def read_extracts(spark: SparkSession, raw_dir: str, load_ts: datetime) -> Extra
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under ``path``: file_id (the file's path), line_no (from 1) and line_text.
 
-    Large files are read in blocks side by side. A first pass counts the lines of each block.
+    Large files are read in blocks side by side, and the blocks' line counts then give the numbers. The lines are
+    stored in between, because a second scan could cut other blocks if the cluster has changed size.
     """
-    lines = spark.read.text(str(path), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        # Straight after a file scan, this is the same in both passes and in every retry.
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
+    lines = materialize(
+        spark.read.text(str(path), recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line_text"),
+        )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     blocks = materialize(

@@ -1,5 +1,6 @@
 """Feeding stored history through a streaming job in its original order, as for a backfill."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellmark.runtime import Scratch
 from dwellmark.sources.files import Folder
 
+# Bounds a batch, so that a longer history means more batches rather than larger ones.
+SPLITS_PER_CORE = 4
+
 
 def replay_in_order(
-    history: DataFrame, order: Sequence[str], job: Callable[[DataFrame], StreamingQuery], batches: int = 3
+    history: DataFrame, order: Sequence[str], job: Callable[[DataFrame], StreamingQuery], min_batches: int = 3
 ) -> None:
     """Deliver ``history`` in consecutive batches, and let ``job`` work off each before the next lands.
 
@@ -19,7 +23,9 @@ def replay_in_order(
     whose result depends on the order of arrival.
     """
     spark = history.sparkSession
-    files_per_batch = max(history.rdd.getNumPartitions(), 1)
+    splits, cores = max(history.rdd.getNumPartitions(), 1), spark.sparkContext.defaultParallelism
+    files_per_batch = min(splits, cores * SPLITS_PER_CORE)
+    batches = max(min_batches, math.ceil(splits / files_per_batch))
     ranges = history.repartitionByRange(batches * files_per_batch, *order)
     with Scratch(spark) as scratch:
         folder = Folder(spark, scratch.new_path())

@@ -84,7 +84,10 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\r\n" for number in range(1, 2001)), encoding="utf-8-sig")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = rows(read_lines(spark, tmp_path), "line_no", "line_text")
+        numbered = read_lines(spark, tmp_path)
+    # Splits also change size when the cluster does, between two uses of the same frame.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        lines = rows(numbered, "line_no", "line_text")
     assert sorted(lines) == sorted([(number, str(number)) for number in range(1, 2001)] * 2)
 
 
