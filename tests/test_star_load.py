@@ -6,7 +6,7 @@ import pytest
 
 from dwellmark.jobs.marts import refresh_star_mart
 from dwellmark.jobs.migration import migrate_flat_events
-from dwellmark.jobs.star_load import create_star, load_star
+from dwellmark.jobs.star_load import create_star, load_star, register_event_types
 from dwellmark.operators.cleaning import MissingColumns, clean_users
 from dwellmark.sources.csv_files import read_extract
 from dwellmark.warehouse import star
@@ -23,6 +23,7 @@ from tests.support import (
     raw_event,
     rows,
     settings,
+    table,
     write_csv,
 )
 
@@ -37,7 +38,7 @@ def raw_folder(path, users=({"user_id": "1"},), contents=({"content_id": "10"},)
 
 
 def everything(warehouse):
-    return {table.name: bag(warehouse.read(table)) for table in (*star.DIMENSIONS, star.FACTS)}
+    return {stored.name: bag(warehouse.read(stored)) for stored in (*star.DIMENSIONS, star.FACTS)}
 
 
 def test_second_load_overwrites_attributes_keeps_keys_and_adds_only_new_facts(warehouse, tmp_path):
@@ -101,7 +102,7 @@ def test_a_stopped_load_is_finished_by_running_it_again_and_a_replay_changes_not
 def test_an_overlong_value_ends_the_load_at_the_write_it_is_offered_to(warehouse, tmp_path, extract, statuses, stored):
     report = load_star(warehouse, raw_folder(tmp_path / "raw", **extract), LOAD_1)
     assert [counts.status for counts in report] == statuses.split()
-    assert [sum(table.values()) for table in everything(warehouse).values()] == stored
+    assert [content.total() for content in everything(warehouse).values()] == stored
 
 
 def test_absent_files_and_columns_are_named_before_anything_is_written(warehouse, tmp_path):
@@ -115,6 +116,19 @@ def test_absent_files_and_columns_are_named_before_anything_is_written(warehouse
     assert warehouse.snapshot().is_empty(star.USERS)
 
 
+def test_registration_completes_the_standard_types_and_alters_no_stored_row(spark, warehouse):
+    stored = {"event_type_sk": 40, "event_type_code": "like", "event_group": "applause"}
+    events = event_log(spark, [event("03-02 10:00:00", code) for code in ("é", "like", "click", "View", "z")])
+    with warehouse.change() as change:
+        change.append(star.EVENT_TYPES, table(spark, "dim_event_types", [stored]))
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            assert register_event_types(change, events, LOAD_1) == 10
+    first, *added = rows(warehouse.read(star.EVENT_TYPES).orderBy("event_type_sk"), "event_type_code", "event_group")
+    assert first == ("like", "applause")
+    assert added == sorted(added)
+    assert {("click", "exposure"), ("View", "other")} <= set(added)
+
+
 def test_creating_the_tables_again_changes_nothing(warehouse):
     create_star(warehouse, LOAD_1)
     create_star(warehouse, LOAD_2)
