@@ -1,13 +1,15 @@
 """Iterative graph algorithms.
 
 Progress is stored in the checkpoint folder, so plans stay short and a lost executor costs only the current job.
+Each state is removed once the next one is stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import summed
-from dwellmark.runtime import materialize
+from dwellmark.operators.merging import splittable
+from dwellmark.runtime import Scratch, materialize
 
 # PageRank steps that run as one Spark job, between two checks for convergence.
 STEPS_PER_JOB = 3
@@ -19,28 +21,29 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     A node without outgoing links hands its rank evenly to all nodes. Iteration ends when a job changes no rank
     by more than ``tolerance`` times its value. Returns node, in_weight and rank.
     """
-    links = materialize(links)
-    degrees = materialize(
-        nodes.selectExpr("node", "0L AS in_weight", "0L AS out_weight")
-        .union(links.selectExpr("target", "weight", "0L"))
-        .union(links.selectExpr("source", "0L", "weight"))
-        .groupBy("node")
-        .agg(*summed("in_weight", "out_weight"))
-    )
-    shares = materialize(
-        links.join(degrees, F.expr("source = node")).select(
-            "source", "target", (F.expr("weight / out_weight") * damping).alias("share")
+    with Scratch(nodes.sparkSession) as scratch:
+        links = scratch.hold(links)
+        ranks = scratch.hold(
+            nodes.selectExpr("node", "0L AS in_weight", "0L AS out_weight")
+            .union(links.selectExpr("target", "weight", "0L"))
+            .union(links.selectExpr("source", "0L", "weight"))
+            .groupBy("node")
+            .agg(*summed("in_weight", "out_weight"))
+            .withColumns({"rank": F.lit(1.0), "growth": F.lit(None).cast("double")})
         )
-    )
-
-    ranks = degrees.withColumns({"rank": F.lit(1.0), "growth": F.lit(None).cast("double")})
-    while True:
-        mean, stranded, change = ranks.selectExpr(
-            "avg(rank)", "avg(if(out_weight = 0, rank, 0))", "max(growth) / min(growth) - 1"
-        ).first()
-        if mean is None or (change is not None and change <= tolerance):
-            return ranks.select("node", "in_weight", (F.col("rank") / (mean or 1.0)).alias("rank"))
-        ranks = materialize(_spread_rank(ranks, shares, (1 - damping) * mean + damping * stranded))
+        shares = scratch.replace(
+            links,
+            links.join(ranks, F.expr("source = node")).select(
+                "source", "target", (F.expr("weight / out_weight") * damping).alias("share")
+            ),
+        )
+        while True:
+            mean, stranded, change = ranks.selectExpr(
+                "avg(rank)", "avg(if(out_weight = 0, rank, 0))", "max(growth) / min(growth) - 1"
+            ).first()
+            if mean is None or (change is not None and change <= tolerance):
+                return materialize(ranks.select("node", "in_weight", (F.col("rank") / (mean or 1.0)).alias("rank")))
+            ranks = scratch.replace(ranks, _spread_rank(ranks, shares, (1 - damping) * mean + damping * stranded))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,11 +53,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     until every component is a star around its lowest node. Unlike label propagation, this shortens a chain by a
     constant factor in each iteration.
     """
-    edges = materialize(edges.select("high", "low").distinct())
+    scratch = Scratch(edges.sparkSession)
+    edges = scratch.hold(edges.select("high", "low").distinct())
     while not _is_star_forest(edges):
-        # Held, so that Spark can split the edges of a giant component's centre when it joins them.
-        lowest = materialize(_lowest_neighbours(edges))
-        edges = materialize(_small_star(_large_star(edges, lowest)))
+        edges = scratch.replace(edges, _small_star(_large_star(edges)))
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return centres.union(edges.select("high", "low"))
 
@@ -64,7 +66,7 @@ def _spread_rank(ranks: DataFrame, shares: DataFrame, base_rank: float) -> DataF
     base = ranks.select("node", F.lit(base_rank).alias("flow"))
     current = ranks.selectExpr("node", "rank AS flow")
     for _ in range(STEPS_PER_JOB):
-        inflow = shares.join(current, F.expr("source = node")).selectExpr("target", "flow * share")
+        inflow = shares.join(splittable(current, "node"), F.expr("source = node")).selectExpr("target", "flow * share")
         current = base.union(inflow).groupBy("node").agg(*summed("flow"))
     return ranks.join(current, "node").selectExpr(
         "node", "in_weight", "out_weight", "flow AS rank", "flow / rank AS growth"
@@ -72,12 +74,14 @@ def _spread_rank(ranks: DataFrame, shares: DataFrame, base_rank: float) -> DataF
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return splittable(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")), "node")
 
 
-def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest one."""
-    return edges.join(lowest, F.expr("low = node"), "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return edges.join(_lowest_neighbours(edges), F.expr("low = node"), "left").selectExpr(
+        "high", "coalesce(lowest, low) AS low"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -92,4 +96,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether no node that points to a lower one has any other edge."""
     ends = edges.selectExpr("high AS node", "true AS is_leaf").union(edges.selectExpr("low", "false"))
-    return ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS open")).where("open").isEmpty()
+    return not ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS open")).where("open").count()

@@ -12,6 +12,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def splittable(totals: DataFrame, key: str) -> DataFrame:
+    """An aggregate with a whole-number ``key``, prepared for a join with rows among which one key may be hot.
+
+    Spark splits a hot join key only where it shuffles both sides, and it sees no need to shuffle what an aggregate
+    has just dealt out by that key. Computing the key anew makes it do so, at the price of one row per key.
+    """
+    return totals.withColumn(key, F.col(key).bitwiseOR(0))
+
+
 def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``stored`` with each incoming row inserted, or written over the row with the same key.
 

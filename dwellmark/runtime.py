@@ -38,6 +38,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = TemporaryFolder(spark, shared_root(spark))
+        self._held: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -49,15 +50,28 @@ class Scratch:
         """A path inside the folder that nothing uses yet."""
         return self._folder.child(uuid.uuid4().hex)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute ``rows`` once, as a table that outlives any executor.
 
         Besides cutting lineage, this helps a join that follows. Spark learns the true size, and so whether it may
         broadcast; and it can split a hot key, which it does not when one side comes straight from an aggregate.
         """
-        path = self.new_path()
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        name = uuid.uuid4().hex
+        rows.write.parquet(self._folder.child(name), compression=compression)
+        held = self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
+        self._held[held] = name
+        return held
+
+    def release(self, *held: DataFrame) -> None:
+        """Remove tables that ``hold`` returned and that nothing will read again."""
+        for table in held:
+            self._folder.remove(self._held.pop(table))
+
+    def replace(self, held: DataFrame, rows: DataFrame) -> DataFrame:
+        """Hold a loop's next state, which may be computed from the ``held`` one, and release that."""
+        following = self.hold(rows)
+        self.release(held)
+        return following
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,6 +92,21 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
         return [job.result() for job in running]
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a job's shuffle files when the job ends instead of at some later collection.
+
+    A chain of held tables then needs the disk of its largest step, not of all steps together.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Compute ``frames`` once. Inside the block, Spark reuses them in every plan that contains them."""

@@ -77,6 +77,10 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
+    def remove(self, name: str) -> None:
+        """Remove one entry."""
+        self._fs.delete(self._entry(name), True)
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._root, True)
