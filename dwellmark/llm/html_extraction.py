@@ -167,9 +167,10 @@ class _Reading:
         region = self._root
         while region.tag != "article":
             children = [child for child in region.children if self._may_be_content(child)]
-            branch = max((child for child in children if child.tag not in _RUNNING_TEXT), key=self._weight, default=None)
-            if branch is None:
+            branches = [child for child in children if child.tag not in _RUNNING_TEXT]
+            if not branches:
                 break
+            branch = max(branches, key=self._weight)
             others = [child for child in children if child is not branch]
             beside = sum(self._mass(child) for child in others if child.tag in _RUNNING_TEXT)
             is_one_of_several = branch.tag == "section" or ("." in branch.label and self._is_repeated(branch))

@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import owners_of, run_offsets
-from dwellmark.llm.batches import Batches, arrow_schema, batches_of, elements_of, in_pieces, rows_of, texts_of, whole_text
+from dwellmark.llm.batches import (
+    Batches,
+    arrow_schema,
+    batches_of,
+    elements_of,
+    in_pieces,
+    rows_of,
+    texts_of,
+    whole_text,
+)
 from dwellmark.llm.sampling import sample_per_class
 from dwellmark.llm.words import folded, folding_table
 

@@ -35,6 +35,7 @@ _SETTLED = 0.001
 # The most times that the effort is doubled after a failed audit.
 _MAX_DOUBLINGS = 6
 _AUDITED_AT_A_TIME = 1024
+_FINDS = "node long, cosine double, neighbour long"
 _FINDS_AT_A_TIME = 2**16
 
 
@@ -180,7 +181,7 @@ class _Descent:
             .join(graph.select("node", "vector", worst.alias("worst")), "node")
             .repartition("comparison")
             .sortWithinPartitions("comparison", "node")
-            .mapInArrow(lambda batches: _compare(batches, threshold, length), "node long, cosine double, neighbour long")
+            .mapInArrow(lambda batches: _compare(batches, threshold, length), _FINDS)
         )
         improved = scratch.hold(self._merge(graph, finds))
         scratch.release(pools, large, *[graph] * release)

@@ -22,7 +22,8 @@ LAYOUTS = {
         <main><article><h1>{title}</h1>{first}<div class="ad">{advert}</div>{rest}</article>
         <section id="comments">{comments}</section></main><aside>{teasers}</aside><footer>{legal}</footer>""",
     "classes": """<div class="c1">{site}{menu}</div><div class="c2">{notice}</div><div class="c3">
-        <div class="c4"><h1>{title}</h1><div class="c5">{first}<p>{legal}</p>{rest}</div><div class="c6">{site}</div></div>
+        <div class="c4"><h1>{title}</h1><div class="c5">{first}<p>{legal}</p>{rest}</div>
+        <div class="c6">{site}</div></div>
         <div class="c7">{comments}</div><div class="c8">{advert}{teasers}</div></div><div class="c9">{legal}</div>""",
     "bare": """<div>{site}</div><div>{menu}</div><div><h2>{title}</h2>{first}{rest}</div><div>{advert}</div>
         <div>{comments}</div><div>{legal} {legal} {legal}</div>""",
@@ -64,7 +65,8 @@ def site(name, size=40):
             teasers=links(prose.randint(2, 9)),
             comments="".join(comment() for _ in range(prose.randrange(7))),
         )
-        yield f"https://{name.upper() if number % 2 else name}.example:80/{number}", page, " ".join([title, *paragraphs])
+        host = name.upper() if number % 2 else name
+        yield f"https://{host}.example:80/{number}", page, " ".join([title, *paragraphs])
 
 
 @pytest.fixture(scope="module")

@@ -47,7 +47,8 @@ def test_odd_rows_equal_brute_force(spark, min_length, min_documents):
 def test_hot_lines_are_split_and_still_keep_one_document(spark):
     few = "\n".join(["hot in just a few documents"] * 900)
     records = [(doc_id, f"{LINE}\nown line {doc_id:020}") for doc_id in range(2000)]
-    records += [(3000 + number, few) for number in range(3)] + [(4000 + number, few.replace("few", "pair")) for number in range(2)]
+    records += [(3000 + number, few) for number in range(3)]
+    records += [(4000 + number, few.replace("few", "pair")) for number in range(2)]
     assert bag(shared_line_report(documents(spark, records))) == Counter(brute_force(records))
 
 

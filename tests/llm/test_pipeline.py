@@ -23,7 +23,7 @@ def folder(tmp_path_factory):
     extras = {name: name for name in CLASHING_COLUMNS}
     tables = {
         "documents": [
-            {"doc_id": doc_id, "text": text, "lang": "en", "source": "web", "n_chars": text and len(text) or 0, **extras}
+            {"doc_id": doc_id, "text": text, "lang": "en", "source": "web", "n_chars": len(text or ""), **extras}
             for doc_id, text in records
         ],
         "labels": [{"doc_id": doc_id, "toxic": doc_id // 100} for doc_id in [*range(40), *range(100, 120)]],

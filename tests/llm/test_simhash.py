@@ -27,7 +27,8 @@ def components(prints, max_distance=3):
 def odd_corpus():
     prose = Prose(1)
     article = prose.text(1500)
-    texts = [None, "", " \n", "one", "ONE", "two\x0bwords", "Émile É", "émile é", "a\xa0b c d", "a b c d", prose.text(20_000)]
+    texts = [None, "", " \n", "one", "ONE", "two\x0bwords", "Émile É", "émile é", "a\xa0b c d", "a b c d"]
+    texts.append(prose.text(20_000))
     records = list(enumerate([*texts, article, *(prose.edited(article, 3) for _ in range(12))], -3))
     return [*records, records[3], records[4], (None, article)]
 

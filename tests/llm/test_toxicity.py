@@ -28,7 +28,8 @@ def model(spark):
     grades = dict(enumerate([0, 0, 1, 2, 4] * 80))
     texts = [(doc_id, text_of(grade)) for doc_id, grade in grades.items()]
     odd_labels = [(None, 1), (0, None), (5, 0), (9999, 4), (1000, 0)]
-    return fit_severity(documents(spark, [*texts, (1000, None), (None, "x")]), labels(spark, [*grades.items(), *odd_labels]))
+    corpus = documents(spark, [*texts, (1000, None), (None, "x")])
+    return fit_severity(corpus, labels(spark, [*grades.items(), *odd_labels]))
 
 
 def test_fit_recovers_shared_weights_and_ordered_thresholds():
@@ -82,4 +83,5 @@ def test_query_grades_every_document_without_a_shuffle(spark, tiny_data):
     assert "Exchange" not in executed_plan(result)
     verdicts = dict(rows(result, "doc_id", "toxic"))
     assert len(verdicts) == len(stored(tiny_data, "documents", "doc_id"))
-    assert np.mean([verdicts[doc_id] == toxic for doc_id, toxic in stored(tiny_data, "labels", "doc_id", "toxic")]) > 0.95
+    known = stored(tiny_data, "labels", "doc_id", "toxic")
+    assert np.mean([verdicts[doc_id] == toxic for doc_id, toxic in known]) > 0.95
