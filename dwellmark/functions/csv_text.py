@@ -7,12 +7,15 @@ each bring their own header.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
+# In an extract, a quote that does not open its field is ordinary text, as in: a 5" screen.
+EXTRACT_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, field: str = _FIELD) -> Column:
     """The fields of a line, still quoted, up to the first one whose quoting is broken."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({field}),"))
 
 
 def is_whole(fields: Column, line: Column) -> Column:
@@ -24,3 +27,14 @@ def unquote(field: Column) -> Column:
     """The text of a field, without its outer quotes and with inner ones undoubled."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def is_record(text: Column, width: int) -> Column:
+    """Whether the text is exactly ``width`` fields of an extract."""
+    return text.rlike(rf"\A{EXTRACT_FIELD}(?:,{EXTRACT_FIELD}){{{max(width - 1, 0)}}}+\z")
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a line of an extract leaves a quoted field open. One with broken quoting does not."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return text.rlike(rf'\A(?:{EXTRACT_FIELD},)*+"{_QUOTED_TEXT}\z')

@@ -6,14 +6,21 @@ Each of the three is a UTF-8 CSV file with a header, or a folder of such files.
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dwellmark.functions.csv_text import EXTRACT_FIELD, ends_in_quotes, is_record, split_fields, unquote
 from dwellmark.functions.times import time_literal
-from dwellmark.runtime import in_parallel, materialize, spread
+from dwellmark.runtime import Scratch, in_parallel, materialize, spread
 from dwellmark.sources.files import Folder
 
 _ACCEPTED_NAMES = (("users.csv",), ("contents.csv", "content.csv"), ("events.csv",))
+# So much text without the end of a record follows a quote that was never closed.
+_MAX_RECORD_BYTES = 2**24
+
+
+class MalformedCsv(ValueError):
+    """A file cannot be read without guessing where its records or fields end."""
 
 
 class RawFiles(NamedTuple):
@@ -48,15 +55,18 @@ def read_extract(spark: SparkSession, path: str, load_ts: datetime) -> DataFrame
     """The columns that the header names, as text, with ``load_ts`` and a ``line_no`` that sorts in file order.
 
     The files of a folder count in name order and must share one header. Large files are read in blocks side by
-    side, unless a line ends inside quotes: then each file has to be parsed from its start, so such extracts
-    are best delivered in parts.
+    side, also where quoted fields hold line breaks. Blank lines are skipped.
+
+    Raises ``MalformedCsv`` if any record has broken quoting, or more or fewer fields than the header.
     """
-    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    multiline = not spark.read.text(path).where(ends_in_quotes).isEmpty()
-    fields = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    line_no = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-    extract = fields.withColumns({"line_no": line_no, "load_ts": time_literal(load_ts)})
-    return spread(extract) if multiline else extract
+    fields = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    line = F.col("value")
+    if spark.read.text(path).where(~(is_record(line, len(fields.columns)) | _is_blank(line))).isEmpty():
+        line_no = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+        extract = fields.withColumn("line_no", line_no)
+    else:
+        extract = _read_across_lines(spark, path, fields.columns)
+    return extract.withColumn("load_ts", time_literal(load_ts))
 
 
 def read_extracts(spark: SparkSession, raw_dir: str, load_ts: datetime) -> Extracts:
@@ -86,3 +96,96 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("file_id", "block", (lines_so_far - F.col("last_row")).alias("shift"))
     )
     return lines.join(blocks, ["file_id", "block"]).selectExpr("file_id", "row + shift AS line_no", "line_text")
+
+
+def _is_blank(text: Column) -> Column:
+    return text.rlike(r"\A[\x00-\x20]*+\z")
+
+
+def _read_across_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """``read_extract`` for files in which some line is not a whole record."""
+    with Scratch(spark) as scratch:
+        text = F.col("text")
+        fields = F.transform(split_fields(text, EXTRACT_FIELD), unquote)
+        records = materialize(
+            _join_lines(scratch.hold(_count_records_in_blocks(spark, path)))
+            .where(~_is_blank(text) | F.isnull(text))
+            .select("file", "record", "line", F.when(is_record(text, len(columns)), fields).alias("fields"))
+        )
+    files = materialize(
+        records.groupBy("file").agg(
+            F.min("record").alias("header_record"),
+            F.min_by("fields", "record").alias("header"),
+            F.min(F.when(F.isnull("fields"), F.col("line"))).alias("bad_line"),
+        )
+    )
+    headers = F.struct("header", "file")
+    broken, one, other = files.agg(
+        F.min(F.when(F.isnotnull("bad_line"), F.struct("file", "bad_line"))), F.min(headers), F.max(headers)
+    ).first()
+    if broken:
+        raise MalformedCsv(f"{broken.file}, line {broken.bad_line}: broken quoting, or not {len(columns)} fields")
+    if one.header != other.header:
+        raise MalformedCsv(f"{other.file}: the header does not conform to that of {one.file}")
+    values = [F.nullif(F.col("fields")[index], F.lit("")).alias(name) for index, name in enumerate(columns)]
+    return (
+        spread(records)
+        .join(files.select("file", "header_record"), "file")
+        .where("record > header_record")
+        .select(*values, F.struct("file", "record").alias("line_no"))
+    )
+
+
+def _with_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Work out for consecutive lines or blocks whether each starts inside quotes, without reading them in turn.
+
+    ``open_0`` and ``open_1`` say whether a part ends inside quotes if it starts outside or inside. So it sets the
+    state, flips it or leaves it. Adds ``inside_0`` and ``inside_1`` for the same two starts of the first part.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.count_if(F.expr("open_0 AND NOT open_1")).over(earlier) % 2 == 1
+    last_set = F.last(F.expr("if(open_0 = open_1, open_0 != flipped, NULL)"), ignorenulls=True).over(earlier)
+    states = {f"inside_{start}": F.coalesce(last_set, F.lit(bool(start))) != F.col("flipped") for start in (0, 1)}
+    return parts.withColumn("flipped", flipped).withColumns(states)
+
+
+def _count_records_in_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with the records begun so far in its block, for a block that starts outside or inside quotes."""
+    in_order = Window.partitionBy("file", "block").orderBy("row")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+        *(ends_in_quotes(F.col("value"), bool(start)).alias(f"open_{start}") for start in (0, 1)),
+    )
+    begun = {f"records_{start}": F.count_if(~F.col(f"inside_{start}")).over(in_order) for start in (0, 1)}
+    return _with_quote_state(lines, in_order).withColumns({**begun, "line": F.row_number().over(in_order)})
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Each record of each file with its number, first line and text, which is null if it runs on too long."""
+    in_order = Window.partitionBy("file").orderBy("block")
+    summaries = lines.groupBy("file", "block").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("value")).alias("bytes"),
+        *(F.expr(f"max(records_{start}) AS records_{start}") for start in (0, 1)),
+        *(F.expr(f"max_by(if(inside_{start}, open_1, open_0), row) AS open_{start}") for start in (0, 1)),
+    )
+    records = F.expr("if(inside_0, records_1, records_0)")
+    blocks = _with_quote_state(summaries, in_order).select(
+        "file",
+        "block",
+        F.col("inside_0").alias("starts_inside"),
+        (F.sum(records).over(in_order) - records).alias("records_before"),
+        (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
+        ((records == 0) & (F.col("bytes") > _MAX_RECORD_BYTES)).alias("runs_on"),
+    )
+    parts = F.sort_array(F.collect_list(F.when(~F.col("runs_on"), F.struct("line", "value"))))
+    text = F.regexp_replace(F.array_join(parts["value"], "\n"), r"\r\z", "")
+    return (
+        lines.join(blocks, ["file", "block"])
+        .withColumn("line", F.expr("lines_before + line"))
+        .groupBy("file", F.expr("records_before + if(starts_inside, records_1, records_0) AS record"))
+        .agg(F.min("line").alias("line"), F.when(~F.bool_or("runs_on"), text).alias("text"))
+    )
