@@ -26,10 +26,13 @@ def is_json(text: Column) -> Column:
 
     The usual flat object is recognised by a pattern, which is far cheaper than setting up a parser. Other text
     is parsed inside an array and inside an object, because Spark stops reading after the first value: trailing
-    text can close one of the two early, but not both.
+    text can close one of the two early, but not both. Strings and numbers are shortened first, so that their
+    length never matters. Values nested 1,000 deep or more are not accepted.
     """
-    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
-    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"unused int, {UNREADABLE} string", STRICT)
+    without_strings = F.regexp_replace(text, rf'(?s){_VALID_STRING}|(".*+)', '""$1')
+    outline = F.regexp_replace(without_strings, "([0-9]{4})[0-9]++", "$1")
+    one_element = F.json_array_length(F.concat(F.lit("["), outline, F.lit("]"))).eqNullSafe(1)
+    member = F.from_json(F.concat(F.lit('{"value":'), outline, F.lit("}")), f"unused int, {UNREADABLE} string", STRICT)
     is_flat = text.eqNullSafe(EMPTY_OBJECT) | text.rlike(_FLAT_OBJECT).eqNullSafe(True)
     return is_flat | (one_element & member[UNREADABLE].isNull())
 

@@ -1,8 +1,9 @@
 """Each content's clicks in the coming week."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.times import WEEK
@@ -13,11 +14,11 @@ from dwellmark.runtime import materialize
 LOOK_BACK_DAYS = (2, 7, 14, 28)
 
 
-def forecast_clicks(events: DataFrame, contents: DataFrame, start: date, training_weeks: int = 7) -> DataFrame:
+def forecast_clicks(events: DataFrame, contents: DataFrame, start: date) -> DataFrame:
     """Forecast the week from ``start`` for every content seen before it.
 
-    The same question is replayed at the start of each of the ``training_weeks`` earlier weeks, where the answer
-    is known, and a regression on log counts learns how recent traffic and age carry over into the next week.
+    The same question is replayed at the start of every earlier week of the log, where the answer is known, and a
+    regression on log counts learns how recent traffic and age carry over into the next week.
     Returns content_id, last_week_clicks, actual_clicks (as far as the log has them) and predicted_clicks.
     """
     history = {
@@ -25,16 +26,19 @@ def forecast_clicks(events: DataFrame, contents: DataFrame, start: date, trainin
         for measure in ("clicks", "impressions")
         for days in LOOK_BACK_DAYS
     }
-    # The daily counts are shuffled by content before they are repeated for each week, not after.
+    # A day's counts are repeated for the few weeks that look back on it, after they are shuffled by content.
+    # A content's first day stands for it in all later weeks, so that weeks without traffic are learned from too.
+    own_week = F.ceil(F.datediff(F.lit(start), "event_date") / WEEK).cast("int")
+    is_first = F.col("event_date") == F.min("event_date").over(Window.partitionBy("content_id"))
+    last_week = F.when(is_first, 0).otherwise(F.greatest(own_week - math.ceil(max(LOOK_BACK_DAYS) / WEEK), F.lit(0)))
     weeks = (
-        events.dropna(subset=["content_id"])
+        events.where(F.isnotnull("content_id") & (F.col("event_date") < F.date_add(F.lit(start), WEEK)))
         .groupBy("content_id", "event_date")
         .agg(*click_counts())
-        .repartition("content_id")
-        .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
+        .withColumn("last_week", last_week)
+        .withColumn("weeks_back", F.explode(F.sequence("last_week", own_week)))
         .withColumn("origin", F.date_sub(F.lit(start), F.col("weeks_back") * WEEK))
         .withColumn("day", F.datediff("event_date", "origin"))
-        .where(F.col("day") < WEEK)
         .groupBy("content_id", "weeks_back", "origin")
         .agg(
             F.expr("-min(day) AS days_seen"),

@@ -3,35 +3,40 @@
 The model is a sparse Markov chain. After viewing a content, a user either moves on to one of its usual
 neighbours or picks something by recent popularity. A content's score is the chance of arriving at it in one such
 step from the user's history, and the best unseen contents under this model are found exactly.
+
+A hit content has transitions to most of the catalogue, so following them all for each of its viewers would be
+quadratic. Only the leading ones are followed, and the others are bounded. Users whose list that bound does not
+prove go round again with more (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003).
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, summed
+from dwellmark.operators.merging import splittable, union_all
 from dwellmark.operators.ordering import number_rows, top_per_group
-from dwellmark.runtime import materialize
+from dwellmark.runtime import Scratch, materialize
 from dwellmark.vocabulary import VIEWER_TYPES
 
 # A view counts half as much after this many days.
 HALF_LIFE_DAYS = 14
-# Two contents are neighbours if a user first viewed them at most this many contents apart.
-CONTEXT = 5
-# The number of transitions that the model keeps for each content.
-TRANSITIONS = 20
 # Weight that a content's transitions must gather before half of it is believed.
 PRIOR_WEIGHT = 10.0
 # The chance of picking by popularity.
 EXPLORATION = 0.1
+# How many transitions of each content are followed at first, and by what factor that grows. Both affect only cost.
+FIRST_DEPTH, WIDENING = 32, 8
+# More than the rounding error of a sum of chances.
+_MARGIN = 1e-12
 
 
-def recommend(events: DataFrame, split: date, n: int = 10) -> DataFrame:
+def recommend(events: DataFrame, split: date, n: int = 10, context: int = 5) -> DataFrame:
     """``n`` contents for every user with a view before ``split``, among those that only others have viewed.
 
-    Returns user_id, place, content_id and score. The work is linear in the number of views, also for a user who
-    has viewed most of the catalogue.
+    Two contents are neighbours if a user first viewed them at most ``context`` contents apart. Returns user_id,
+    place, content_id and score.
     """
     first_views = (
         events.where(is_type(*VIEWER_TYPES) & F.isnotnull("content_id") & (F.col("event_date") < split))
@@ -43,30 +48,80 @@ def recommend(events: DataFrame, split: date, n: int = 10) -> DataFrame:
     )
     views, _ = number_rows(first_views, ["user_id", "viewed_at", "content_id"])
     histories = materialize(views.groupBy("user_id").agg(F.min("position").alias("start"), F.count("*").alias("seen")))
-    indexed = views.join(histories, "user_id")
     popular = _popularity(views)
-
     neighbours = popular.selectExpr("content_id AS neighbour", "popularity")
-    followed = indexed.join(materialize(_transitions(views).join(neighbours, "neighbour")), "content_id").selectExpr(
-        "user_id", "neighbour AS content_id", "chance / seen AS chance", "popularity", "false AS viewed"
-    )
-    # The n most popular unseen contents are among the first n + seen: ask for n per user and one more per view.
-    wanted = histories.selectExpr("user_id", f"explode(sequence(0L, {n - 1})) AS position").union(
-        indexed.selectExpr("user_id", f"position - start + {n}")
+
+    with Scratch(events.sparkSession) as scratch:
+        transitions = scratch.hold(_transitions(views, context).join(neighbours, "neighbour"))
+        pending = scratch.hold(
+            views.join(histories, "user_id").selectExpr("user_id", "content_id", "position - start AS index", "seen")
+        )
+        lists, depth = [], max(FIRST_DEPTH, n)
+        while not lists or not pending.isEmpty():
+            contenders = scratch.hold(_proven_contenders(pending, transitions, popular, depth, n, scratch))
+            scored = _complete_scores(contenders, pending, transitions.where(F.col("rank") >= depth))
+            lists.append(materialize(top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], n)))
+            pending = scratch.replace(pending, pending.join(contenders.select("user_id"), "user_id", "left_anti"))
+            depth *= WIDENING
+    return union_all(lists).select("user_id", "place", "content_id", "score")
+
+
+def _proven_contenders(
+    views: DataFrame, transitions: DataFrame, popular: DataFrame, depth: int, n: int, scratch: Scratch
+) -> DataFrame:
+    """The contents that can make a user's list, scored by the first ``depth`` transitions of each view.
+
+    Only users are returned for whom these are sure to be all, and few. If nothing is left to recommend to a user,
+    their one row has no content.
+    """
+    moves = views.join(transitions.where(F.col("rank") <= depth), "content_id").withColumn("gain", _gain())
+    followed = moves.where(F.col("rank") < depth).selectExpr(
+        "user_id", "neighbour AS content_id", "gain", "popularity", "false AS viewed"
     )
-    explored = wanted.join(popular, "position").selectExpr("user_id", "content_id", "0D", "popularity", "false")
-    scored = (
-        followed.union(explored)
+    # The most popular unseen contents: ask for depth of them per user, and one more per view.
+    wanted = views.selectExpr("user_id", f"explode(sequence(if(index = 0, 0, index + {depth}), index + {depth}))")
+    explored = wanted.toDF("user_id", "position").join(popular, "position")
+    candidates = scratch.hold(
+        followed.union(explored.selectExpr("user_id", "content_id", "0D", "popularity", "false"))
         .union(views.selectExpr("user_id", "content_id", "0D", "0D", "true"))
         .groupBy("user_id", "content_id")
-        .agg(
-            ((1 - EXPLORATION) * F.sum("chance") + EXPLORATION * F.max("popularity")).alias("score"),
-            F.bool_or("viewed").alias("viewed"),
-        )
+        .agg((F.sum("gain") + EXPLORATION * F.max("popularity")).alias("score"), F.bool_or("viewed").alias("viewed"))
         .where("NOT viewed")
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], n)
-    return best.select("user_id", "place", "content_id", "score")
+
+    # No content gains more than slack from the other transitions, and none beyond the candidates is more popular.
+    slack = moves.where(F.col("rank") == depth).groupBy("user_id").agg((F.sum("gain") + _MARGIN).alias("slack"))
+    beyond = popular.where(F.col("position") == depth).agg(F.max("popularity")).first()[0] or 0.0
+    nth = top_per_group(candidates, ["user_id"], [F.desc("score")], n).where(F.col("place") == n)
+    bounds = scratch.hold(
+        views.where("index = 0")
+        .join(slack, "user_id", "left")
+        .join(nth.selectExpr("user_id", "score AS bar"), "user_id", "left")
+        .where(F.isnull("slack") | (F.col("slack") + EXPLORATION * beyond < F.col("bar")))
+        .selectExpr("user_id", "slack IS NULL AS is_final", "coalesce(bar, 0) - coalesce(slack, 0) AS least")
+    )
+    contenders = candidates.join(bounds, "user_id").where("score >= least").select("user_id", "content_id", "score")
+    sizes = splittable(contenders.groupBy("user_id").count(), "user_id")
+    proven = bounds.join(sizes, "user_id", "left").where(F.col("is_final") | (F.col("count") <= 2 * depth))
+    return proven.select("user_id", "is_final").join(contenders, "user_id", "left")
+
+
+def _complete_scores(contenders: DataFrame, views: DataFrame, other_transitions: DataFrame) -> DataFrame:
+    """Look up what the transitions that were not followed add to each contender."""
+    missing = (
+        contenders.where("NOT is_final")
+        .selectExpr("user_id", "content_id AS neighbour")
+        .join(views, "user_id")
+        .join(other_transitions, ["content_id", "neighbour"])
+        .select("user_id", "neighbour", _gain())
+    )
+    known = contenders.select("user_id", "content_id", "score").dropna(subset=["content_id"])
+    return known.union(missing).groupBy("user_id", "content_id").agg(*summed("score"))
+
+
+def _gain() -> Column:
+    """What a transition from one of a user's views adds to the score of its neighbour."""
+    return (1 - EXPLORATION) * F.col("chance") / F.col("seen")
 
 
 def _popularity(views: DataFrame) -> DataFrame:
@@ -80,9 +135,9 @@ def _popularity(views: DataFrame) -> DataFrame:
     return number_rows(materialize(shares), [F.desc("popularity"), "content_id"])[0]
 
 
-def _transitions(views: DataFrame) -> DataFrame:
-    """The ``chance`` of moving from content_id to each of its most frequent neighbours."""
-    following = f"explode(sequence(position + 1, position + {CONTEXT})) AS position"
+def _transitions(views: DataFrame, context: int) -> DataFrame:
+    """The ``chance`` of moving from content_id to each neighbour, and its ``rank`` from 0 among that content's."""
+    following = f"explode(sequence(position + 1, position + {context})) AS position"
     earlier = views.selectExpr("user_id", following, "content_id AS a", "weight AS a_weight")
     later = views.selectExpr("user_id", "position", "content_id AS b", "weight AS b_weight")
     moves = materialize(
@@ -91,9 +146,8 @@ def _transitions(views: DataFrame) -> DataFrame:
         .groupBy("content_id", "neighbour")
         .agg(*summed("weight"))
     )
-    totals = moves.groupBy("content_id").agg(F.sum("weight").alias("total"))
-    return (
-        top_per_group(moves, ["content_id"], [F.desc("weight"), "neighbour"], TRANSITIONS)
-        .join(totals, "content_id")
-        .select("content_id", "neighbour", (F.col("weight") / (F.col("total") + PRIOR_WEIGHT)).alias("chance"))
+    ordered, _ = number_rows(moves, ["content_id", F.desc("weight"), "neighbour"])
+    totals = ordered.groupBy("content_id").agg(F.sum("weight").alias("total"), F.min("position").alias("first"))
+    return ordered.join(splittable(totals, "content_id"), "content_id").selectExpr(
+        "content_id", "neighbour", f"weight / (total + {PRIOR_WEIGHT}) AS chance", "position - first AS rank"
     )

@@ -5,7 +5,7 @@ over views, churned over active users, and for ``dau`` users over one day. A day
 value therefore splits exactly into one contribution per segment.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ MIN_BASELINE_DAYS = 2
 MAD_TO_SIGMA = 1.4826
 # The least noise assumed, as a share of the KPI's level, so that a flat series does not alarm at every blip.
 MIN_NOISE = 0.01
+# The share of the median day's events from which a day counts as having regular traffic.
+REGULAR_TRAFFIC = 0.25
 
 _CONTEXT = ("event_date", "user_id", *EVENT_DIMENSIONS)
 
@@ -33,20 +35,25 @@ def explain_kpi_changes(
     events: DataFrame,
     users: DataFrame,
     contents: DataFrame,
-    as_of: date,
+    as_of: date | None = None,
     weeks: int = 4,
     threshold: float = 3.0,
     n: int = 3,
 ) -> DataFrame:
-    """The unusual days of dau, ctr, avg_dwell_seconds and churn_rate_7d up to ``as_of``, with their causes.
+    """The unusual days of dau, ctr, avg_dwell_seconds and churn_rate_7d, with their causes.
 
     A day is expected to look like the same weekday of the ``weeks`` before it. It is unusual if it is at least
     ``threshold`` robust standard deviations off (``z_score``). For each such day, and each audience, source and
     content ``dimension``, the ``n`` segments that pushed furthest in that direction are listed with their
     ``contribution`` in the KPI's unit and their ``share_of_change``. For dau and churn, a user's day belongs to
     the source and content of its first event.
+
+    Every event counts, unless ``as_of`` asks for the state on an earlier day. Findings after the last day with
+    regular traffic are ``provisional``, and churn is judged only where its follow-up was over by that day.
     """
-    events = events.where(F.col("event_date") <= as_of)
+    if as_of:
+        events = events.where(F.col("event_date") <= as_of)
+    as_of = as_of or _last_regular_day(events)
     observations = _event_observations(events).unionByName(materialize(_user_day_observations(events, as_of)))
     unusual = materialize(_score_days(observations, weeks).where(F.abs("z_score") >= threshold))
     explained = _contributions(observations, unusual, users, contents).join(unusual, ["kpi", "event_date"])
@@ -57,10 +64,18 @@ def explain_kpi_changes(
     return (
         top_per_group(shares.where("share_of_change > 0"), group, largest_first, n)
         .select(*group, "place", "segment", "value", "expected", "z_score", "contribution", "share_of_change")
+        .withColumn("provisional", F.col("event_date") > as_of)
         .orderBy(*group, "place")
     )
 
 
+def _last_regular_day(events: DataFrame) -> date | None:
+    """The last day that has more than the few events which fast device clocks date ahead."""
+    usual = F.median("count").over(Window.partitionBy())
+    daily = events.groupBy("event_date").count().withColumn("is_regular", F.col("count") >= usual * REGULAR_TRAFFIC)
+    return daily.where("is_regular").agg(F.max("event_date")).first()[0]
+
+
 def _event_observations(events: DataFrame) -> DataFrame:
     """What each event adds to the amount and base of ctr or avg_dwell_seconds."""
     dwell = reported_dwell(FUNNEL.dwell)
@@ -72,14 +87,14 @@ def _event_observations(events: DataFrame) -> DataFrame:
     )
 
 
-def _user_day_observations(events: DataFrame, as_of: date) -> DataFrame:
+def _user_day_observations(events: DataFrame, as_of: date | None) -> DataFrame:
     """What each user-day adds to dau and, if its follow-up is over, to churn_rate_7d."""
     wait = F.datediff(F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date")), "event_date")
     return (
         first_per_group(events, ["user_id", "event_date"], ["event_ts", "event_id"])
         .withColumn("churned", F.when(wait <= WEEK, 0).otherwise(1))
         .selectExpr(*_CONTEXT, "stack(2, 'dau', 1, 0, 'churn_rate_7d', churned, 1) AS (kpi, amount, base)")
-        .where((F.col("kpi") == "dau") | (F.col("event_date") <= as_of - timedelta(days=WEEK)))
+        .where((F.col("kpi") == "dau") | (F.col("event_date") <= F.date_sub(F.lit(as_of), WEEK)))
     )
 
 

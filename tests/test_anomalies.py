@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from dwellmark.operators.anomalies import explain_kpi_changes
-from tests.support import at, day, event, event_log, table
+from tests.support import at, day, event, event_log, rows, table
 
 AS_OF = day("03-15")
 OUTAGE, CAMPAIGN, BROKEN_LINKS, STUCK_PLAYER = day("03-10"), day("03-04"), day("03-12"), day("03-13")
@@ -66,3 +66,13 @@ def test_a_dimension_with_one_segment_explains_the_whole_change(findings):
 
 def test_churn_is_judged_only_after_its_follow_up(findings):
     assert findings[findings.kpi == "churn_rate_7d"].event_date.max() <= AS_OF - timedelta(days=7)
+
+
+def test_no_day_is_hidden_and_those_after_regular_traffic_are_provisional(spark):
+    start = at("05-04 10:00:00")
+    sizes = {offset: 60 if offset == 26 else 20 for offset in range(28)} | {28: 1}
+    records = [event(start + timedelta(days=offset), user_id=n) for offset, size in sizes.items() for n in range(size)]
+    dimensions = table(spark, "dim_users", []), table(spark, "dim_contents", [])
+    found = explain_kpi_changes(event_log(spark, records), *dimensions)
+    days = set(rows(found.where("kpi = 'dau'"), "event_date", "provisional"))
+    assert days == {(day("05-30"), False), (day("06-01"), True)}

@@ -1,6 +1,7 @@
 """The models, judged on data that they were not trained on."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.models import churn, clicks, dwell, forecast, recommend, segments
 from dwellmark.plans import predictions
-from tests.support import STATEMENTS, database, day, event, event_log, random_events, rows, table
+from tests.support import STATEMENTS, at, database, day, event, event_log, random_events, rows, table
 
 VIEWS = "event_type IN ('click', 'view_start', 'view_end') AND content_id IS NOT NULL"
 SPLIT = day("03-20")
@@ -103,6 +104,42 @@ def test_recommendations_hit_more_often_and_vary_more_than_a_bestseller_list(spa
     assert len(set().union(*recommended.values())) >= 3 * len(set().union(*baseline.values()))
 
 
+def test_recommendations_equal_a_brute_force_over_all_transitions(spark, monkeypatch):
+    rng, size, context = np.random.default_rng(1), 60, 3
+    appeal = 1 / np.arange(1, size + 1)
+    histories = [rng.choice(size, rng.integers(1, 12), False, appeal / appeal.sum()) for _ in range(150)]
+    histories.append(rng.permutation(size)[:55])
+    records, views, moves = [], np.zeros(size), np.zeros((size, size))
+    for user_id, history in enumerate(histories):
+        age = 1 + user_id % 15
+        weight, start = 0.5 ** (age / recommend.HALF_LIFE_DAYS), at("03-20 10:00:00") - timedelta(days=age)
+        views[history] += weight
+        for index, content_id in enumerate(history.tolist()):
+            records.append(event(start + timedelta(minutes=index), user_id=user_id, content_id=content_id))
+            moves[content_id, history[index + 1 : index + 1 + context]] += weight
+    moves += moves.T
+    chances = moves / (moves.sum(axis=1, keepdims=True) + recommend.PRIOR_WEIGHT)
+
+    monkeypatch.setattr(recommend, "FIRST_DEPTH", 3)
+    lists = pandas(recommend.recommend(event_log(spark, records), SPLIT, 3, context)).sort_values("place")
+    for user_id, history in enumerate(histories):
+        exact = (1 - recommend.EXPLORATION) * chances[history].mean(axis=0)
+        exact += recommend.EXPLORATION * views / views.sum()
+        exact[history] = 0
+        own = lists[lists.user_id == user_id]
+        assert list(own.score) == pytest.approx(np.sort(exact)[:-4:-1])
+        assert list(own.score) == pytest.approx(exact[own.content_id])
+
+
+def test_forecast_learns_from_the_oldest_weeks_too(spark):
+    def forecast_with(old_clicks):
+        ages = [30] + [29] * old_clicks
+        old = [event(at("03-02 10:00:00") - timedelta(weeks=weeks), content_id=99) for weeks in ages]
+        return scores(spark, "forecast", event_log(spark, random_events(400, seed=3, days=26) + old))[1]
+
+    assert forecast_with(1) != pytest.approx(forecast_with(50))
+
+
 def test_users_who_saw_nearly_everything_get_what_is_left(spark):
     histories = {1: range(40), 2: range(37), 3: [0]}
     records = [event("03-02 10:00:00", user_id=user, content_id=n) for user, seen in histories.items() for n in seen]

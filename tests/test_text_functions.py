@@ -177,3 +177,10 @@ def test_ratios_round_half_away_from_zero_exactly(spark):
     pairs = spark.range(201 * 801).selectExpr("id % 201 - 100 AS n", "id DIV 201 AS d")
     for n, d, rate in rows(pairs, "n", "d", ratio("n", "d")):
         assert rate == (None if d == 0 else (1 if n > 0 else -1) * ((20_000 * abs(n) + d) // (2 * d)) / 10_000)
+
+
+def test_json_validity_does_not_depend_on_length(spark):
+    digits, name = "1" * 2000, "n" * 60_000
+    valid = [digits, f"[{digits}.{digits}e{digits}]", f'{{"a": {digits}}}', f'{{"{name}": []}}', "[" * 900 + "]" * 900]
+    broken = [f"[0{digits}]", f'["{name}\\x", "a"]', '["' + '\\"' * 50_000]
+    assert apply(spark, is_json, valid + broken) == dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
