@@ -3,7 +3,8 @@
 Pairing up the contents of a session is quadratic in its length. It is therefore done only for sessions of
 bounded length. Longer ones, such as those of crawlers and kiosks, count in full all the same: they nominate the
 partners that can reach a content's list, and their share in each nominated pair is then looked up. A handful of
-giant sessions costs linear time; the saving shrinks when many long sessions overlap in ever different ways.
+giant sessions costs linear time. Where many overlap in ever different ways, a few likely pairs first set a bar for
+each content, and only pairs whose upper bound reaches it are nominated.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,9 +20,10 @@ from dwellmark.vocabulary import VIEWER_TYPES
 MIN_SHARED_SESSIONS = 2
 # Sessions that view more contents than this are not paired up. It affects the cost, never the result.
 LONG_SESSION = 100
-# The number of nominations that one task is given from a single long session.
+# The number of pairs from a single long session that are weighed together, and so in one task.
 NOMINATIONS_PER_BLOCK = 1_000_000
 
+_BLOCKS_PER_TASK = 50
 _PAIR = ["low", "high"]
 # The bits of a long without its sign.
 _WORD_BITS = 63
@@ -47,21 +49,7 @@ def related_contents(events: DataFrame, n: int = 5, long_session: int = LONG_SES
     else:
         short_pairs = materialize(_pair_up(materialize(views.join(long_sessions, SESSION, "left_anti"))))
         pairs = _add_long_sessions(short_pairs, views, long_sessions, reach, n)
-
-    scored = (
-        pairs.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
-        .join(reach.toDF("low", "low_sessions"), "low")
-        .join(reach.toDF("high", "high_sessions"), "high")
-        .selectExpr(
-            "stack(2, low, high, high, low) AS (content_id, related_id)",
-            "shared_sessions",
-            "shared_sessions / (low_sessions + high_sessions - shared_sessions) AS similarity",
-        )
-    )
-    closest_first = [F.desc("similarity"), F.desc("shared_sessions"), "related_id"]
-    return top_per_group(scored, ["content_id"], closest_first, n).select(
-        "content_id", "place", "related_id", "shared_sessions", "similarity"
-    )
+    return _closest(pairs, reach, n)
 
 
 def content_clusters(related: DataFrame) -> DataFrame:
@@ -82,6 +70,24 @@ def flow_rank(events: DataFrame) -> DataFrame:
     return page_rank(clicked, click_transitions(events)).toDF("content_id", "in_weight", "flow_rank")
 
 
+def _closest(pairs: DataFrame, reach: DataFrame, n: int) -> DataFrame:
+    """Each content's ``n`` best among pairs with their shared_sessions."""
+    scored = (
+        pairs.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
+        .join(reach.toDF("low", "low_sessions"), "low")
+        .join(reach.toDF("high", "high_sessions"), "high")
+        .selectExpr(
+            "stack(2, low, high, high, low) AS (content_id, related_id)",
+            "shared_sessions",
+            "shared_sessions / (low_sessions + high_sessions - shared_sessions) AS similarity",
+        )
+    )
+    closest_first = [F.desc("similarity"), F.desc("shared_sessions"), "related_id"]
+    return top_per_group(scored, ["content_id"], closest_first, n).select(
+        "content_id", "place", "related_id", "shared_sessions", "similarity"
+    )
+
+
 def _pair_up(short_views: DataFrame) -> DataFrame:
     """Count the sessions of bounded length that each two contents share."""
     return (
@@ -114,7 +120,19 @@ def _add_long_sessions(
     )
     bitmaps = materialize(long_views.groupBy("content_id", "word").agg(F.bit_or("bit").alias("bits")))
     members = materialize(_with_signatures(long_views, bitmaps).join(reach, "content_id"))
-    candidates = short_pairs.select(_PAIR).union(_nominate(members, n)).distinct()
+    # Members of a session with the same signature share the same longer sessions with anyone. Among them, those
+    # with the fewest sessions overall are the more similar, so only the first n + 1 can be partners, the extra one
+    # standing in for the content itself.
+    partners = materialize(top_per_group(members, ["session", "signature"], ["sessions", "content_id"], n + 1))
+
+    likely = short_pairs.union(_look_up(_likely_pairs(partners, n), bitmaps))
+    nth_best = _closest(likely.groupBy(_PAIR).agg(*summed("shared_sessions")), reach, n).where(F.col("place") == n)
+    seekers = materialize(
+        members.join(nth_best.selectExpr("content_id", "similarity AS bar"), "content_id", "left")
+        .fillna(0.0, ["bar"])
+        .where("rank / sessions >= bar")
+    )
+    candidates = short_pairs.select(_PAIR).union(_nominate(seekers, partners)).distinct()
     return short_pairs.union(_look_up(candidates, bitmaps)).groupBy(_PAIR).agg(*summed("shared_sessions"))
 
 
@@ -122,46 +140,71 @@ def _with_signatures(long_views: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Add to each view a ``signature`` of the longer sessions that view its content too.
 
     A pair is nominated in the shortest session that it shares, and must share another. Views without a longer
-    session are therefore left out, which disposes of a single giant session altogether.
+    session are therefore left out, which disposes of a single giant session altogether. ``rank`` counts the
+    content's long sessions up to this one and ``long_sessions`` all of them; ``fold`` is their bitmap in one word.
     """
     earlier_words = Window.partitionBy("content_id").orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
     # Two hashes make 128 bits, so that different sets do not collide.
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")).over(earlier_words) for seed in (0, 1)))
+    all_words = Window.partitionBy("content_id")
+    summaries = {
+        "digest": digest,
+        "earlier": F.coalesce(F.sum(F.bit_count("bits")).over(earlier_words), F.lit(0)),
+        "long_sessions": F.sum(F.bit_count("bits")).over(all_words),
+        "fold": F.bit_xor("bits").over(all_words),
+    }
     return (
-        long_views.join(bitmaps.withColumn("digest", digest), ["content_id", "word"])
+        long_views.join(bitmaps.withColumns(summaries), ["content_id", "word"])
         .withColumn("earlier_bits", F.expr("bits & (bit - 1)"))
-        .where("earlier_bits != 0 OR digest[0] IS NOT NULL")
-        .selectExpr("session", "length", "content_id", "array_append(digest, earlier_bits) AS signature")
+        .withColumn("rank", F.expr("earlier + bit_count(earlier_bits) + 1"))
+        .where(F.col("rank") >= MIN_SHARED_SESSIONS)
+        .withColumn("signature", F.expr("array_append(digest, earlier_bits)"))
+        .select("session", "content_id", "signature", "rank", "long_sessions", "fold")
     )
 
 
-def _nominate(members: DataFrame, n: int) -> DataFrame:
-    """A superset of the pairs that make it onto a list through long sessions alone.
+def _likely_pairs(partners: DataFrame, n: int) -> DataFrame:
+    """Each of a session's partners with the next ``n`` by their bitmaps, read from that session's bit on."""
+    turn = f"int({_WORD_BITS} - session % {_WORD_BITS})"
+    turned = partners.selectExpr(
+        "session", "content_id", f"shiftleft(fold, {turn}) | shiftrightunsigned(fold, 64 - {turn}) AS turned"
+    )
+    ordered, _ = number_rows(turned, ["session", "turned", "content_id"])
+    following = ordered.selectExpr("content_id AS partner", f"explode(sequence(position + 1, position + {n})) AS next")
+    return _as_pairs(ordered.join(following, F.expr("position = next"))).distinct()
 
-    Members of a session with the same signature share the same longer sessions with anyone. Among them, those
-    with the fewest sessions overall are the more similar, so only the first ``n + 1`` can be partners, the
-    extra one standing in for the content itself.
-    """
-    partners = top_per_group(members, ["session", "signature"], ["sessions", "content_id"], n + 1)
 
-    # A session's members are dealt into blocks, each of which meets all of the session's partners.
-    blocks = partners.groupBy("session").agg(F.ceil(F.sum("length") / NOMINATIONS_PER_BLOCK).alias("blocks"))
-    dealt = members.join(blocks, "session").selectExpr(
-        "session", "pmod(xxhash64(content_id), blocks) AS block", "content_id"
+def _nominate(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+    """A superset of the pairs that make it onto a seeker's list through long sessions alone."""
+    # A session's seekers are dealt into blocks, each of which meets all of the session's partners.
+    sizes = [rows.groupBy("session").agg(F.count("*").alias(name)) for name, rows in (("a", seekers), ("b", partners))]
+    blocks = materialize(
+        sizes[0].join(sizes[1], "session").selectExpr("session", f"ceil(a * b / {NOMINATIONS_PER_BLOCK}) AS blocks")
     )
+    dealt = seekers.join(blocks, "session").withColumn("block", F.expr("pmod(xxhash64(content_id), blocks)"))
     repeated = partners.join(blocks, "session").selectExpr(
-        "session", "explode(sequence(0, blocks - 1)) AS block", "content_id AS partner"
+        "session",
+        "explode(sequence(0, blocks - 1)) AS block",
+        "content_id AS partner",
+        *(f"{name} AS other_{name}" for name in ("sessions", "long_sessions", "rank", "fold")),
     )
-    # The join reads little and emits much, so its tasks must not be merged or broadcast away by size.
-    tasks = members.sparkSession.sparkContext.defaultParallelism
-    return (
+    # Each bit in which the folded bitmaps differ stands for at least one session that only one of the two has.
+    shared = "least(rank, other_rank, (long_sessions + other_long_sessions - bit_count(fold ^ other_fold)) DIV 2)"
+    # The join reads little and compares much, so its tasks must not be merged or broadcast away by size.
+    extra_blocks = blocks.selectExpr("coalesce(sum(blocks - 1), 0)").first()[0]
+    tasks = seekers.sparkSession.sparkContext.defaultParallelism + extra_blocks // _BLOCKS_PER_TASK
+    return _as_pairs(
         dealt.repartition(tasks, "session", "block")
         .join(repeated.hint("merge"), ["session", "block"])
-        .where("content_id != partner")
-        .selectExpr("least(content_id, partner) AS low", "greatest(content_id, partner) AS high")
+        .where(f"{shared} >= {MIN_SHARED_SESSIONS} AND {shared} / (sessions + other_sessions - {shared}) >= bar")
     )
 
 
+def _as_pairs(meetings: DataFrame) -> DataFrame:
+    different = meetings.where("content_id != partner")
+    return different.selectExpr("least(content_id, partner) AS low", "greatest(content_id, partner) AS high")
+
+
 def _look_up(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Count the long sessions that each given pair shares, word by word through the sparser bitmap."""
     words = materialize(bitmaps.groupBy("content_id").count())

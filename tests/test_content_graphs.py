@@ -59,6 +59,15 @@ def test_other_long_sessions_do_not_make_crawls_quadratic(spark):
     assert_matches_sql(related, database(fact_user_events=shortened), "related_contents")
 
 
+def test_randomly_overlapping_long_sessions_nominate_few_pairs(spark, monkeypatch):
+    rng, nominate, nominations = random.Random(6), coviewing._nominate, []
+    monkeypatch.setattr(coviewing, "_nominate", lambda *sides: nominations.append(nominate(*sides)) or nominations[0])
+    records = sessions_viewing(*(rng.sample(range(1500), 500) for _ in range(24)))
+    related = coviewing.related_contents(event_log(spark, records))
+    assert_matches_sql(related, database(fact_user_events=records), "related_contents")
+    assert nominations[0].count() < 0.02 * 24 * 500 * 500
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(4).sample(range(-500, 500), 600)
     chains = [nodes[:400], nodes[400:598] + nodes[400:401], nodes[598:]]
