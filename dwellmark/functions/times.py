@@ -26,6 +26,12 @@ def time_slot(moment: Column, width: timedelta) -> Column:
     return F.floor(seconds / width.total_seconds())
 
 
+def calendar_day(moment: Column) -> Column:
+    """The day of a computed time, held within the years 1 to 9999 that events can have and Python can represent."""
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (date.min, date.max))
+    return F.least(F.greatest(moment.cast("date"), first), last)
+
+
 def first_of_last_days(as_of: date, days: int) -> date:
     """The first of the ``days`` days that end with ``as_of``."""
     return as_of - timedelta(days=days - 1)

@@ -13,8 +13,9 @@ from dwellmark.jobs.marts import refresh_dau, refresh_flat_mart
 from dwellmark.operators.constraints import CONTENTS_FILLED, USERS_FILLED
 from dwellmark.operators.event_files import check_records, file_verdicts, read_records, strict_types
 from dwellmark.operators.quality import Unique, enforce
+from dwellmark.runtime import in_parallel
 from dwellmark.sources.csv_files import find_raw_files, read_extract, read_lines
-from dwellmark.warehouse import Change, Warehouse, flat
+from dwellmark.warehouse import Change, Table, Warehouse, flat
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +54,17 @@ def append_event_files(change: Change, lines: DataFrame, load_ts: datetime) -> t
 def load_flat(warehouse: Warehouse, raw_dir: str, load_ts: datetime) -> FlatLoadCounts:
     """``load_tables`` for the CSV files of a raw folder.
 
-    Raises ``ConstraintViolation``, before anything is written, if a user or content holds an unreadable value.
+    Raises before anything is written: ``MalformedCsv`` if the users or contents are not well-formed CSV, and
+    ``ConstraintViolation`` if one of them holds an unreadable value.
     """
     spark = warehouse.spark
     files = find_raw_files(spark, raw_dir)
-    users = strict_types(read_extract(spark, files.users, load_ts), schemas.USERS, flat.USERS.name)
-    contents = strict_types(read_extract(spark, files.contents, load_ts), schemas.CONTENTS, flat.CONTENTS.name)
-    return load_tables(warehouse, users, contents, read_lines(spark, files.events), load_ts)
+    readers = (
+        lambda: strict_types(read_extract(spark, files.users, load_ts), schemas.USERS, flat.USERS.name),
+        lambda: strict_types(read_extract(spark, files.contents, load_ts), schemas.CONTENTS, flat.CONTENTS.name),
+        lambda: read_lines(spark, files.events),
+    )
+    return load_tables(warehouse, *in_parallel(spark, lambda read: read(), readers), load_ts)
 
 
 def load_tables(
@@ -70,19 +75,22 @@ def load_tables(
     Raises ``ConstraintViolation``, before anything is written, if a user or content is incomplete, listed twice
     or stored already. That also keeps the same input from being loaded twice.
     """
-    dimensions = ((flat.USERS, users, USERS_FILLED), (flat.CONTENTS, contents, CONTENTS_FILLED))
+    dimensions = {flat.USERS.name: (users, USERS_FILLED), flat.CONTENTS.name: (contents, CONTENTS_FILLED)}
     with warehouse.change() as change:
         change.create(*flat.TABLES)
-        for table, rows, filled in dimensions:
+
+        def check(table: Table) -> None:
+            rows, filled = dimensions[table.name]
             enforce(rows.to(table.schema).union(change.read(table)), [*filled, Unique(*table.key)], table.name)
-        sizes = [
-            change.append(table, rows.withColumn("created_at", time_literal(load_ts))).rows
-            for table, rows, _ in dimensions
-        ]
+
+        def append(table: Table) -> int:
+            return change.append(table, dimensions[table.name][0].withColumn("created_at", time_literal(load_ts))).rows
+
+        in_parallel(warehouse.spark, check, (flat.USERS, flat.CONTENTS))
+        sizes = in_parallel(warehouse.spark, append, (flat.USERS, flat.CONTENTS))
         counts = FlatLoadCounts(*sizes, *append_event_files(change, event_lines, load_ts))
-        new_events = change.added_since(change.base, flat.EVENTS)
-        refresh_flat_mart(change, new_events, load_ts)
+        refresh_flat_mart(change, load_ts)
         if not change.is_empty(flat.USER_DAYS):
-            refresh_dau(change, new_events)
+            refresh_dau(change)
     log.info("Load of %s: %s", load_ts, counts)
     return counts

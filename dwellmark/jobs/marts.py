@@ -1,18 +1,20 @@
 """Building and refreshing the stored daily tables.
 
-A refresh recomputes rows from the facts and upserts them: metrics are replaced, never added to, a row keeps its
-created_at, and no row is deleted. Repeating a refresh is therefore harmless.
+A mart row's metrics are replaced, it keeps its created_at, and no row is deleted. The incremental refreshes remember
+their place in the event log, so repeating one is harmless and a skipped one is caught up by the next.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellmark.functions.measures import is_type, summed
 from dwellmark.functions.times import time_literal, utc_now
 from dwellmark.operators.dimensions import with_event_type
-from dwellmark.operators.marts import content_daily, content_daily_star
+from dwellmark.operators.marts import ADDITIVE, content_daily, content_daily_star, count_with_viewers, with_rates
 from dwellmark.operators.merging import unseen_rows
+from dwellmark.vocabulary import VIEWER_TYPES
 from dwellmark.warehouse import Change, Table, Warehouse, flat, star
 
 
@@ -27,28 +29,47 @@ def build_flat_mart(
         change.upsert(mart, content_daily(events).withColumn("created_at", time_literal(at)), keep=["created_at"])
 
 
-def refresh_flat_mart(change: Change, new_events: DataFrame, at: datetime | None = None) -> None:
-    """Recompute the rows of ``flat.MART`` that newly appended events belong to; the first time, all rows."""
+def refresh_flat_mart(change: Change, at: datetime | None = None) -> None:
+    """Bring ``flat.MART`` up to date with the log, writing only the rows that new events belong to.
+
+    An empty mart is built outright. The first refresh after that reads the log once more, to start
+    ``flat.MART_COUNTS`` and ``flat.VIEWERS``. From then on only new events are read.
+    """
+    created_at = time_literal(at or utc_now())
     if change.is_empty(flat.MART):
-        days, events = None, change.read(flat.EVENTS)
-    else:
-        touched = change.hold(new_events.select("event_date", "content_id").distinct())
-        days = flat.EVENTS.days_of(touched)
-        events = change.read(flat.EVENTS, days).join(touched, touched.columns, "left_semi")
-    rows = content_daily(events).withColumn("created_at", time_literal(at or utc_now()))
-    change.upsert(flat.MART, rows, keep=["created_at"], days=days)
+        change.append(flat.MART, content_daily(change.read(flat.EVENTS)).withColumn("created_at", created_at))
+        return
+    is_first = change.is_empty(flat.MART_COUNTS)
+    events = change.take_new_rows(flat.EVENTS, flat.MART_COUNTS).dropna(subset=["content_id"])
+    events = events.withColumnRenamed("event_date", "stat_date")
+    days, key = flat.MART.days_of(events), list(flat.MART.key)
+    if not days:
+        return
+    first_views = _add_unseen(change, flat.VIEWERS, events.where(is_type(*VIEWER_TYPES)), days)
+    added = change.hold(count_with_viewers(events, first_views))
+    stored = change.read(flat.MART_COUNTS, days).join(added, key, "left_semi")
+    totals = change.hold(stored.unionByName(added).groupBy(key).agg(*summed(*ADDITIVE, "unique_viewers")))
+    change.revise(flat.MART_COUNTS, totals)
+    store = change.upsert if is_first else change.revise
+    store(flat.MART, with_rates(totals).withColumn("created_at", created_at), keep=["created_at"])
 
 
-def refresh_dau(change: Change, new_events: DataFrame) -> None:
-    """Count newly appended events into ``flat.DAU``, the small table that dashboards read; the first time, all.
+def refresh_dau(change: Change) -> None:
+    """Count new events into ``flat.DAU``, the small table that dashboards read; the first time, all.
 
     ``flat.USER_DAYS`` remembers who has been counted, so the log is not read again and repeats add nothing.
     """
-    events = change.read(flat.EVENTS) if change.is_empty(flat.USER_DAYS) else new_events
-    active = change.hold(events.select(*flat.USER_DAYS.key).distinct())
-    days = flat.USER_DAYS.days_of(active)
-    change.append(flat.USER_DAYS, unseen_rows(active, change.read(flat.USER_DAYS, days), flat.USER_DAYS.key))
-    change.upsert(flat.DAU, change.read(flat.USER_DAYS, days).groupBy("event_date").agg(F.count("*").alias("dau")))
+    events = change.take_new_rows(flat.EVENTS, flat.DAU)
+    if days := flat.USER_DAYS.days_of(events):
+        added = _add_unseen(change, flat.USER_DAYS, events, days).selectExpr("event_date", "1L AS dau")
+        change.rewrite(flat.DAU, change.read(flat.DAU).union(added).groupBy("event_date").agg(*summed("dau")))
+
+
+def catch_up_star_mart(warehouse: Warehouse, at: datetime) -> None:
+    """Recompute the days of ``star.MART`` that have received facts since the last call; the first time, all."""
+    with warehouse.change() as change:
+        if days := star.FACTS.days_of(change.take_new_rows(star.FACTS, star.MART)):
+            _upsert_star_mart(change, change.read(star.FACTS, days), at, days)
 
 
 def refresh_star_mart(
@@ -68,6 +89,20 @@ def refresh_star_mart(
         facts = change.read(star.FACTS, days)
         if loaded_before:
             facts = facts.where(F.col("created_at") < time_literal(loaded_before))
-        rows = content_daily_star(with_event_type(facts, change.read(star.EVENT_TYPES)))
-        stamped = rows.withColumns({"created_at": time_literal(at), "updated_at": time_literal(at)})
-        change.upsert(star.MART, stamped, keep=["created_at"], days=days)
+        _upsert_star_mart(change, facts, at, days)
+
+
+def _upsert_star_mart(change: Change, facts: DataFrame, at: datetime, days: list[date] | None) -> None:
+    rows = content_daily_star(with_event_type(facts, change.read(star.EVENT_TYPES)))
+    stamped = rows.withColumns({"created_at": time_literal(at), "updated_at": time_literal(at)})
+    change.upsert(star.MART, stamped, keep=["created_at"], days=days)
+
+
+def _add_unseen(change: Change, seen: Table, events: DataFrame, days: list[date]) -> DataFrame:
+    """Append the keys of these events, all on ``days``, that a table lacks, and return them."""
+    keys = events.select(*seen.key).distinct()
+    if not change.is_empty(seen):
+        keys = unseen_rows(keys, change.read(seen, days), seen.key)
+    unseen = change.hold(keys)
+    change.append(seen, unseen)
+    return unseen

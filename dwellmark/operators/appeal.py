@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, summed
 from dwellmark.operators.traffic import click_counts
-from dwellmark.runtime import materialize
+from dwellmark.runtime import Scratch, materialize
 
 
 def referrer_adjusted_ctr(events: DataFrame, iterations: int = 10) -> DataFrame:
@@ -22,10 +22,14 @@ def referrer_adjusted_ctr(events: DataFrame, iterations: int = 10) -> DataFrame:
         .where("impressions > 0")
     )
     weighted = cells.withColumn("effect", F.lit(1.0))
+    scratch, fitted = Scratch(events.sparkSession), []
     for _ in range(iterations):
         appeal = _fit(weighted, "content_id")
-        factors = materialize(_fit(_weigh(cells, appeal, "content_id"), "referrer"))
+        factors = scratch.hold(_fit(_weigh(cells, appeal, "content_id"), "referrer"))
         weighted = _weigh(cells, factors, "referrer")
+        # The result still reads the last two sets of factors.
+        scratch.release(*fitted[:-1])
+        fitted = [*fitted[-1:], factors]
 
     mean_factor = factors.selectExpr("sum(impressions * effect) / sum(impressions)").scalar()
     return appeal.select("content_id", "impressions", "clicks", (F.col("effect") * mean_factor).alias("adjusted_ctr"))

@@ -17,7 +17,7 @@ _COUNTED_TYPES = {
     "shares": "share",
     "bookmarks": "bookmark",
 }
-_ADDITIVE = ("impressions", *_COUNTED_TYPES, "dwell_total", "dwell_count")
+ADDITIVE = ("impressions", *_COUNTED_TYPES, "dwell_total", "dwell_count")
 _RATES = ("avg_dwell_seconds", "ctr", "engagement_rate")
 FLAT_METRICS = ("impressions", "clicks", "unique_viewers", "likes", "comments", "shares", *_RATES)
 
@@ -49,6 +49,17 @@ def content_daily(events: DataFrame) -> DataFrame:
     return with_rates(counted).select("stat_date", "content_id", *FLAT_METRICS)
 
 
+def count_with_viewers(events: DataFrame, first_views: DataFrame) -> DataFrame:
+    """The ``counters`` per stat_date and content_id, with one of the ``unique_viewers`` for each first view."""
+    key = ("stat_date", "content_id")
+    return (
+        events.select(*key, "event_type", "dwell_seconds")
+        .unionByName(first_views.select(*key, "user_id"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*counters(FUNNEL.exposure), F.count("user_id").alias("unique_viewers"))
+    )
+
+
 def content_daily_star(events: DataFrame) -> DataFrame:
     """The same per content_sk, from star facts with their event_type.
 
@@ -60,6 +71,21 @@ def content_daily_star(events: DataFrame) -> DataFrame:
     return with_rates(counted)
 
 
+def category_daily(star_mart: DataFrame, contents: DataFrame) -> DataFrame:
+    """The star mart added up per day and present category, with rates that are null where undefined."""
+    counted = (
+        star_mart.join(contents.select("content_sk", "content_category"), "content_sk", "left")
+        .groupBy("stat_date", "content_category")
+        .agg(
+            F.count("*").alias("contents"),
+            *summed("impressions", "clicks"),
+            F.expr("sum(likes + comments + shares + bookmarks) AS engagements"),
+        )
+    )
+    rates = {"ctr": ratio("clicks", "impressions"), "engagement_rate": ratio("engagements", "clicks")}
+    return counted.withColumns(rates)
+
+
 def category_weekly(events: DataFrame, contents: DataFrame) -> DataFrame:
     """The daily mart's metrics per week and category, and per week alone with a null category.
 
@@ -71,6 +97,6 @@ def category_weekly(events: DataFrame, contents: DataFrame) -> DataFrame:
     counted = (
         per_content.join(contents.select("content_id", "content_category"), "content_id")
         .groupingSets([["week_start", "content_category"], ["week_start"]], "week_start", "content_category")
-        .agg(*summed(*_ADDITIVE), F.count_distinct("viewer").alias("unique_viewers"))
+        .agg(*summed(*ADDITIVE), F.count_distinct("viewer").alias("unique_viewers"))
     )
     return with_rates(counted).select("week_start", "content_category", *FLAT_METRICS)

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At most 2**21 words of 64 bits: a filter that lets 1% of other keys through at ten million incoming ones.
+_FILTER_WORD_BITS = 21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames that have the same columns."""
@@ -21,6 +24,12 @@ def splittable(totals: DataFrame, key: str) -> DataFrame:
     return totals.withColumn(key, F.col(key).bitwiseOR(0))
 
 
+def join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join in which null keys match each other."""
+    keys = others.select([F.col(name).alias(f"_other_{name}") for name in key])
+    return rows.join(keys, [F.expr(f"{name} <=> _other_{name}") for name in key], how)
+
+
 def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``stored`` with each incoming row inserted, or written over the row with the same key.
 
@@ -41,10 +50,15 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], keep
 def unseen_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored.
 
-    A plain anti join can broadcast only its stored side, so it would shuffle all stored keys for every small
-    batch. Narrowing them to the batch's keys first lets Spark broadcast the batch when it is small enough.
-    When it is not, both joins share one partitioning.
+    A plain anti join would shuffle all stored keys for every small batch. They first pass a Bloom filter of the
+    incoming keys, so the shuffle follows the size of the batch. The anti join then decides exactly.
     """
     key = list(key)
-    repeated = stored.select(key).join(incoming.select(key), key, "left_semi")
-    return incoming.join(repeated, key, "left_anti")
+    digest = F.xxhash64(*key)
+    word = F.shiftrightunsigned(digest, 64 - _FILTER_WORD_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({', '.join(key)}) >> {6 * n} & 63))" for n in range(3)))
+    # The filter has a fixed greatest number of words, however large the batch.
+    words = F.broadcast(incoming.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_be_incoming = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    stored_keys = stored.select([F.col(name).cast(incoming.schema[name].dataType) for name in key])
+    return incoming.join(stored_keys.join(words, may_be_incoming, "left_semi"), key, "left_anti")

@@ -33,7 +33,7 @@ def live_dau_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 30 days of daily active users, over the stored log and the posted events together."""
     warehouse = private_warehouse(spark, data_dir, flat.USERS, flat.CONTENTS, flat.EVENTS)
     with warehouse.change() as change:
-        marts.refresh_dau(change, change.read(flat.EVENTS))
+        marts.refresh_dau(change)
     requests = Tables(spark, data_dir).stream("live_requests")
     ingest.ingest_requests(requests, warehouse, [marts.refresh_dau]).awaitTermination()
     return latest_days(warehouse.read(flat.DAU))
@@ -75,7 +75,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily active users, however late events arrive."""
-    return _track_events(spark, data_dir, audience.track_dau, flat.DAU)
+    return _track_events(spark, data_dir, audience.track_dau, audience.DAU)
 
 
 def stream_dau_bounded_state(spark: SparkSession, data_dir: str, lateness_days: int = 3) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_dau_bounded_state(spark: SparkSession, data_dir: str, lateness_days:
     warehouse = private_warehouse(spark, data_dir)
     events = flat_events(spark, data_dir).select("event_id", "event_date", "user_id")
     replay_in_order(events, ["event_id"], lambda stream: audience.track_dau(stream, warehouse, lateness_days))
-    return warehouse.read(flat.DAU)
+    return warehouse.read(audience.DAU)
 
 
 def stream_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stream_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily content mart, kept current from the event stream."""
-    return _track_events(spark, data_dir, content.track_daily_mart, flat.MART).drop("created_at")
+    return _track_events(spark, data_dir, content.track_daily_mart, content.MART).drop("created_at")
 
 
 def stream_hourly_ctr(spark: SparkSession, data_dir: str) -> DataFrame:

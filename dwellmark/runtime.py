@@ -1,7 +1,6 @@
 """Intermediate results and concurrent Spark jobs."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -48,7 +47,7 @@ class Scratch:
 
     def new_path(self) -> str:
         """A path inside the folder that nothing uses yet."""
-        return self._folder.child(uuid.uuid4().hex)
+        return self._folder.child(self._folder.reserve())
 
     def hold(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute ``rows`` once, as a table that outlives any executor.
@@ -56,7 +55,7 @@ class Scratch:
         Besides cutting lineage, this helps a join that follows. Spark learns the true size, and so whether it may
         broadcast; and it can split a hot key, which it does not when one side comes straight from an aggregate.
         """
-        name = uuid.uuid4().hex
+        name = self._folder.reserve()
         rows.write.parquet(self._folder.child(name), compression=compression)
         held = self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
         self._held[held] = name

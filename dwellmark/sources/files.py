@@ -18,6 +18,7 @@ class Folder:
         root = self._path_type(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(root).toString()
+        self.reserved: set[str] = set()
 
     def child(self, name: str) -> str:
         """The full path of an entry."""
@@ -64,6 +65,17 @@ class Folder:
         if not self._fs.rename(self._entry(name), self._path_type(target)):
             raise OSError(f"Could not rename {self.child(name)} to {target}")
 
+    def reserve(self, prefix: str = "") -> str:
+        """The name for a new entry that nothing else uses."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self.reserved.add(name)
+        return name
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that ``reserve`` named. Anything else raises ``KeyError``."""
+        self.reserved.remove(name)
+        self._fs.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._path_type(self.child(name))
 
@@ -77,10 +89,6 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
-    def remove(self, name: str) -> None:
-        """Remove one entry."""
-        self._fs.delete(self._entry(name), True)
-
     def discard(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._root, True)

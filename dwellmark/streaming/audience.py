@@ -1,5 +1,7 @@
 """User counts that follow a stream of flat events."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,8 @@ from dwellmark.streaming.distinct import thin_repeats
 from dwellmark.streaming.sink import keep_current, start_stream
 from dwellmark.warehouse import Change, Table, Warehouse, flat
 
+# Apart from the loaders' table, whose figures the stream's own totals would overwrite.
+DAU = replace(flat.DAU, name="streamed_daily_active_users")
 RETENTION = Table(
     "user_retention",
     schema(event_date=DATE, new_users=LONG, returning_users=LONG, revisited_users_7d=LONG),
@@ -23,7 +27,7 @@ _SECONDS_PER_DAY = 24 * 60 * 60
 def track_dau(
     events: DataFrame, warehouse: Warehouse, lateness_days: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the exact daily active users in ``flat.DAU``.
+    """Keep the exact daily active users in ``DAU``.
 
     By default no event is too late, and the state holds every user-day. With ``lateness_days``, a day is closed
     once an event dated that many days later has arrived: its users are forgotten, its count stays stored and its
@@ -35,7 +39,7 @@ def track_dau(
     if lateness_days is not None:
         activity = activity.withWatermark("day", f"{lateness_days} days")
     counts = activity.dropDuplicates(["day", "user_id"]).groupBy("day", "event_date").agg(F.count("*").alias("dau"))
-    return keep_current(counts, warehouse, flat.DAU, interval)
+    return keep_current(counts, warehouse, DAU, interval)
 
 
 def track_retention(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

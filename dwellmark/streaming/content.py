@@ -1,11 +1,13 @@
 """Content and traffic metrics that follow a stream of flat events. No event is too late for any of them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellmark.functions.measures import is_type, score
-from dwellmark.operators.marts import counters, with_rates
+from dwellmark.operators.marts import count_with_viewers, with_rates
 from dwellmark.operators.ordering import top_per_group
 from dwellmark.operators.traffic import click_counts, with_ctr
 from dwellmark.schemas import DOUBLE, LONG, TEXT, TIME, schema
@@ -14,6 +16,8 @@ from dwellmark.streaming.sink import keep_current, start_stream
 from dwellmark.vocabulary import FUNNEL, VIEWER_TYPES
 from dwellmark.warehouse import Change, Grain, Table, Warehouse, flat
 
+# Apart from the loaders' mart, whose figures the stream's own totals would overwrite.
+MART = replace(flat.MART, name="streamed_content_daily")
 HOURLY_CTR = Table(
     "hourly_ctr",
     schema(hour_start=TIME, referrer=TEXT, impressions=LONG, clicks=LONG, ctr=DOUBLE),
@@ -29,22 +33,16 @@ TRENDING = Table(
 
 
 def track_daily_mart(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep ``flat.MART`` current without ever rereading events.
+    """Keep ``MART`` current without ever rereading events.
 
     A stream cannot count distinct values, so a user's first view of a content on a day is turned into a marker
     row, and the markers are counted beside the events.
     """
     events = events.dropna(subset=["content_id"]).withColumnRenamed("event_date", "stat_date")
-    views = events.where(is_type(*VIEWER_TYPES)).selectExpr(*flat.MART.key, "user_id AS new_viewer")
-    first_views = thin_repeats(views).dropDuplicates()
-    counted = (
-        events.select(*flat.MART.key, "event_type", "dwell_seconds")
-        .unionByName(first_views, allowMissingColumns=True)
-        .groupBy(*flat.MART.key)
-        .agg(*counters(FUNNEL.exposure), F.count("new_viewer").alias("unique_viewers"))
-    )
+    views = events.where(is_type(*VIEWER_TYPES)).select(*flat.VIEWERS.key)
+    counted = count_with_viewers(events, thin_repeats(views).dropDuplicates())
     rows = with_rates(counted).withColumn("created_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
-    return keep_current(rows, warehouse, flat.MART, interval, keep=["created_at"])
+    return keep_current(rows, warehouse, MART, interval, keep=["created_at"])
 
 
 def track_hourly_ctr(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

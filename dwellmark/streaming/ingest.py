@@ -18,8 +18,8 @@ from dwellmark.warehouse import Change, Warehouse, flat, star
 LIVE_SOURCE = "live_requests"
 EXTRACT_SOURCE = "raw_events"
 
-# Brings a table that derives from the flat event log up to date with the events just appended.
-Refresh = Callable[[Change, DataFrame], None]
+# Brings a table that derives from the flat event log up to date with it.
+Refresh = Callable[[Change], None]
 
 
 def ingest_requests(
@@ -43,9 +43,9 @@ def ingest_requests(
         checked = change.hold(check_requests(spread(batch), users, contents, default_referrer))
         accepted = _traced(checked.where("reason IS NULL"), LIVE_SOURCE, "request_id")
         change.append(flat.REJECTED_REQUESTS, checked.where("reason IS NOT NULL"))
-        if change.append(flat.EVENTS, accepted).rows:
-            for refresh in refreshes:
-                refresh(change, accepted)
+        change.append(flat.EVENTS, accepted)
+        for refresh in refreshes:
+            refresh(change)
 
     return start_stream(requests, warehouse, LIVE_SOURCE, store, interval)
 

@@ -1,8 +1,8 @@
 """Visits and click attribution that follow a stream of flat events.
 
 Spark's session windows and outer stream joins need a watermark, and cannot take back a row that they have
-emitted. Here no event is too late, so the state lies in tables stored by day, and a batch revises the days that
-it can affect.
+emitted. Here no event is too late, so the state lies in tables stored by day, and a batch revises the rows that
+it affects.
 """
 
 from datetime import timedelta
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellmark.functions.measures import is_type
+from dwellmark.functions.times import calendar_day
 from dwellmark.operators.attribution import ATTRIBUTION_WINDOW, attribute_clicks, clicks_of, impressions_of
+from dwellmark.operators.merging import join_on_key, splittable, union_all
 from dwellmark.operators.sessions import JOURNEY, VISIT_GAP, merge_visits, visit_fragments
 from dwellmark.schemas import LONG, TEXT, TIME, schema
 from dwellmark.streaming.sink import start_stream
@@ -52,17 +54,13 @@ def track_visits(
             (F.min("started_at") - gap).alias("earliest"), (F.max("ended_at") + gap).alias("latest")
         )
         # Visits are stored under the day they end, so none that ended before the batch's reach is read.
-        first_day = reach.selectExpr("date(min(earliest))").first()[0]
+        first_day = reach.agg(F.min(calendar_day(F.col("earliest")))).first()[0]
         if first_day is None:
             return
         recent = change.read(VISITS, since=first_day)
-        affected = change.hold(
-            recent.join(reach, "user_id").where("ended_at >= earliest AND started_at <= latest").select(recent.columns)
-        )
-        merged = change.hold(merge_visits(fragments.unionByName(affected), gap))
-        days = VISITS.days_of(merged.unionByName(affected))
-        unaffected = change.read(VISITS, days).join(affected, list(VISITS.key), "left_anti")
-        change.rewrite(VISITS, unaffected.unionByName(merged), days)
+        within_reach = recent.join(splittable(reach, "user_id"), "user_id")
+        affected = change.hold(within_reach.where("ended_at >= earliest AND started_at <= latest").to(VISITS.schema))
+        change.revise(VISITS, merge_visits(fragments.unionByName(affected), gap), deleted=affected)
 
     return start_stream(events.select("user_id", "event_ts", "event_type"), warehouse, VISITS.name, revise, interval)
 
@@ -72,20 +70,29 @@ def track_attribution(events: DataFrame, warehouse: Warehouse, interval: str | N
 
     def revise(change: Change, batch: DataFrame) -> None:
         arrived = change.hold(batch)
-        # An impression can claim clicks until the attribution window is over, which may be on the next day.
-        moments = F.array("event_ts", F.col("event_ts") + ATTRIBUTION_WINDOW)
-        days = ATTRIBUTED_CLICKS.days_of(arrived.select(F.explode(moments).alias("click_ts")))
         change.append(IMPRESSIONS, impressions_of(arrived))
+        journeys = change.hold(arrived.select(JOURNEY).distinct())
 
-        journeys = arrived.select(JOURNEY).distinct()
-        stored = change.base.read(ATTRIBUTED_CLICKS, days)
-        earlier_clicks = stored.join(journeys, JOURNEY, "left_semi").drop(*_IMPRESSION.names)
-        earlier_impressions = change.base.read(IMPRESSIONS, {*days, *(day - timedelta(days=1) for day in days)})
-        revised = attribute_clicks(
-            clicks_of(arrived).unionByName(earlier_clicks),
-            impressions_of(arrived).unionByName(earlier_impressions.join(journeys, JOURNEY, "left_semi")),
+        def earlier(table: Table, *shifts: timedelta) -> DataFrame:
+            """The stored rows of the batch's journeys, on the days of its events' times shifted by these."""
+            if change.base.is_empty(table):
+                return change.base.read(table)
+            days = F.array(*(calendar_day(F.col("event_ts") + shift) for shift in shifts))
+            stored = change.base.read(table, table.days_of(arrived.select(F.explode(days).alias(table.time))))
+            return stored.join(journeys, JOURNEY, "left_semi")
+
+        # An impression can claim clicks until the attribution window is over, which may be on the next day.
+        stored = change.hold(earlier(ATTRIBUTED_CLICKS, timedelta(0), ATTRIBUTION_WINDOW))
+        # The impression that a stored click has is the best so far, so only new ones can compete with it.
+        impressions = union_all(
+            [
+                impressions_of(arrived),
+                earlier(IMPRESSIONS, -ATTRIBUTION_WINDOW, timedelta(0)),
+                stored.where("impression_id IS NOT NULL").select(IMPRESSIONS.schema.names),
+            ]
         )
-        change.rewrite(ATTRIBUTED_CLICKS, stored.join(journeys, JOURNEY, "left_anti").unionByName(revised), days)
+        clicks = attribute_clicks(clicks_of(arrived).unionByName(stored.drop(*_IMPRESSION.names)), impressions)
+        change.revise(ATTRIBUTED_CLICKS, join_on_key(clicks, stored, ["click_id", "impression_id"], "left_anti"))
 
     relevant = events.where(is_type("impression", "click")).select(
         *JOURNEY, "event_id", "event_ts", "event_type", "referrer"

@@ -49,14 +49,15 @@ def start_stream(
 def keep_current(
     results: DataFrame, warehouse: Warehouse, table: Table, interval: str | None = None, keep: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregation into ``table``, rewriting only the days they fall on.
+    """Upsert the changed rows of a streaming aggregation into ``table``.
 
-    Stored rows are replaced, so the stream has to carry all events of the keys that it writes.
+    Of a table that is stored by period, only those rows are written. They are the stream's own totals, so no other
+    job may fill the table.
     """
 
     def upsert(change: Change, batch: DataFrame) -> None:
         rows = change.hold(batch)
         if not rows.isEmpty():
-            change.upsert(table, rows, keep, table.days_of(rows) if table.grain else None)
+            (change.revise if table.grain else change.upsert)(table, rows, keep)
 
     return start_stream(results, warehouse, table.name, upsert, interval)

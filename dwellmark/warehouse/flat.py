@@ -1,6 +1,7 @@
 """The tables of a flat warehouse, whose event log names users, contents and types directly."""
 
 from dwellmark import schemas
+from dwellmark.operators.marts import ADDITIVE
 from dwellmark.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
 from dwellmark.warehouse.table import Grain, Table
 
@@ -51,6 +52,21 @@ SLIM_MART = Table(
     time="stat_date",
     grain=Grain.DAY,
 )
+# What a mart row is computed from, in a form that new events can be added to.
+MART_COUNTS = Table(
+    "content_daily_counts",
+    schema(stat_date=DATE, content_id=LONG, **dict.fromkeys((*ADDITIVE, "unique_viewers"), LONG)),
+    key=MART.key,
+    time="stat_date",
+    grain=Grain.DAY,
+)
+VIEWERS = Table(
+    "content_daily_viewers",
+    schema(stat_date=DATE, content_id=LONG, user_id=LONG),
+    key=(*MART.key, "user_id"),
+    time="stat_date",
+    grain=Grain.MONTH,
+)
 USER_DAYS = Table(
     "active_user_days",
     schema(event_date=DATE, user_id=LONG),

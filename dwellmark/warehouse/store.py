@@ -2,11 +2,11 @@
 
 Spark cannot replace or extend a Parquet folder atomically. So every write goes to a folder of its own, and
 takes effect when a numbered manifest that names this folder appears. Readers follow the newest manifest. A job
-that stops earlier leaves only folders that nobody reads, and nothing is ever overwritten or deleted.
+that stops earlier leaves only folders that nobody reads, and nothing is ever overwritten.
 """
 
 import json
-import uuid
+import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -14,13 +14,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from dwellmark.operators.merging import upsert_rows
+from dwellmark.operators.merging import join_on_key, upsert_rows
+from dwellmark.operators.ordering import first_per_group
 from dwellmark.runtime import Scratch
+from dwellmark.schemas import LONG, schema
 from dwellmark.sources.files import Folder
 from dwellmark.warehouse.table import Grain, Table, Written
 
+# The most revisions that readers of a period have to apply.
+MAX_REVISIONS = 60
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table first. Nothing was stored, and the job can be run again."""
@@ -34,12 +39,25 @@ class Listing:
         folders: for each period, the folders that hold its rows, relative to the warehouse.
         adopted: a Parquet table outside the warehouse whose rows belong to the table as well.
         last_key: the greatest serial key so far, if it is known.
+        revisions: for each period, the folders of rows that replace or delete those with the same ``identity``.
+        last_revision: the number of the newest of them.
     """
 
     schema: dict
     folders: dict[str, list[str]] = field(default_factory=dict)
     adopted: str | None = None
     last_key: int | None = 0
+    revisions: dict[str, list[str]] = field(default_factory=dict)
+    identity: list[str] = field(default_factory=list)
+    last_revision: int = 0
+
+    def without(self, periods: Collection[str]) -> "Listing":
+        """The same entry, less all rows of some periods."""
+        folders, revisions = (
+            {period: names for period, names in part.items() if period not in periods}
+            for part in (self.folders, self.revisions)
+        )
+        return replace(self, folders=folders, revisions=revisions)
 
 
 class Snapshot:
@@ -55,21 +73,21 @@ class Snapshot:
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no files."""
         listing = self._listing(table)
-        return not (listing.folders or listing.adopted)
+        return not (listing.folders or listing.revisions or listing.adopted)
 
     def read(self, table: Table | str, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """A table's rows: all, those of some ``days`` or those ``since`` a day. Other periods are not opened."""
         if isinstance(table, str):
             table = Table(table, StructType.fromJson(self.listings[table].schema))
         listing = self._listing(table)
-        periods, wanted = set(listing.folders), F.lit(True)
+        periods, wanted = {*listing.folders, *listing.revisions}, F.lit(True)
         if days is not None:
             periods &= {table.grain.period_of(day) for day in days}
             wanted &= table.on_days(days)
         if since is not None:
             periods = {period for period in periods if period >= table.grain.period_of(since)}
-            wanted &= table.day() >= since
-        rows = self._read_folders(table, [folder for period in sorted(periods) for folder in listing.folders[period]])
+            wanted &= table.day() >= F.expr(f"DATE '{since}'")
+        rows = self._read_periods(table, periods)
         if listing.adopted:
             rows = rows.unionByName(self.spark.read.schema(table.schema).parquet(listing.adopted))
         return rows.where(wanted)
@@ -79,6 +97,19 @@ class Snapshot:
         before, after = (set().union(*state._listing(table).folders.values()) for state in (earlier, self))
         return self._read_folders(table, sorted(after - before))
 
+    def _read_periods(self, table: Table, periods: Collection[str]) -> DataFrame:
+        listing = self._listing(table)
+        stored, revised = (
+            [folder for period in sorted(periods) for folder in part.get(period, ())]
+            for part in (listing.folders, listing.revisions)
+        )
+        rows = self._read_folders(table, stored)
+        if not revised:
+            return rows
+        revisions = self._read_folders(_revisions_of(table), revised)
+        newest = first_per_group(revisions, listing.identity, [F.desc("_revision"), "_deleted"]).where("NOT _deleted")
+        return join_on_key(rows, revisions, listing.identity, "left_anti").union(newest.select(rows.columns))
+
     def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             # The limit tells the optimizer that it can remove the table from joins and unions.
@@ -95,6 +126,8 @@ class Change(Snapshot):
     def __init__(self, warehouse: "Warehouse", base: Snapshot, scratch: Scratch):
         super().__init__(warehouse, base.version, base.listings, base.batches)
         self.base = base
+        self.new_folders: list[str] = []
+        self._folder = warehouse.folder
         self._scratch = scratch
 
     def hold(self, rows: DataFrame) -> DataFrame:
@@ -121,12 +154,10 @@ class Change(Snapshot):
         """Put ``rows`` in place of the whole table, or of some of its days."""
         listing = self._listing(table)
         if days is None:
-            return self._write(table, rows, replace(listing, folders={}, adopted=None))
+            return self._write(table, rows, replace(listing, folders={}, revisions={}, adopted=None))
         if table.grain is not Grain.DAY or listing.adopted:
             raise ValueError(f"{table.name} is not stored by day")
-        outdated = {table.grain.period_of(day) for day in days}
-        others = {period: folders for period, folders in listing.folders.items() if period not in outdated}
-        return self._write(table, rows, replace(listing, folders=others))
+        return self._write(table, rows, listing.without({table.grain.period_of(day) for day in days}))
 
     def upsert(
         self, table: Table, rows: DataFrame, keep: Sequence[str] = (), days: Collection[date] | None = None
@@ -139,28 +170,76 @@ class Change(Snapshot):
             rows = upsert_rows(self.read(table, days), rows.to(table.schema), table.key, keep)
         return self.rewrite(table, rows, days)
 
+    def revise(
+        self, table: Table, rows: DataFrame, keep: Sequence[str] = (), deleted: DataFrame | None = None
+    ) -> None:
+        """``upsert`` for a few rows, which also takes out the ``deleted`` ones. Only these rows are written.
+
+        Readers apply such revisions until ``compact`` folds them in, or until a period has ``MAX_REVISIONS``. A row
+        whose time column changes must be deleted in its old form.
+        """
+        listing = self._listing(table)
+        if listing.adopted:
+            raise ValueError(f"{table.name} is adopted and cannot be revised")
+        if self.is_empty(table):
+            self.append(table, rows)
+            return
+        identity = [name for name in table.schema.names if name in (*table.key, table.time)]
+        rows = rows.to(table.schema)
+        if keep:
+            stored = self.read(table, table.days_of(rows) if table.grain else None)
+            rows = upsert_rows(join_on_key(stored, rows, identity, "left_semi"), rows, identity, keep)
+        rows = rows.withColumn("_deleted", F.lit(False))
+        if deleted is not None:
+            rows = rows.union(deleted.to(table.schema).withColumn("_deleted", F.lit(True)))
+        number = listing.last_revision + 1
+        numbered = rows.withColumn("_revision", F.lit(number))
+        revisions, _ = self._add_folder(_revisions_of(table), numbered, listing.revisions)
+        self.listings[table.name] = replace(listing, revisions=revisions, identity=identity, last_revision=number)
+        self._gather(table, [period for period, folders in revisions.items() if len(folders) >= MAX_REVISIONS])
+
     def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Gather each period that appends have spread over more than ``max_folders`` folders into one."""
+        """Fold in all revisions, and gather each period that has more than ``max_folders`` folders into one."""
         listing = self._listing(table)
-        tidy = {period: folders for period, folders in listing.folders.items() if len(folders) <= max_folders}
-        scattered = [folder for period in listing.folders.keys() - tidy for folder in listing.folders[period]]
-        if scattered:
-            self._write(table, self._read_folders(table, scattered), replace(listing, folders=tidy))
+        scattered = (period for period, folders in listing.folders.items() if len(folders) > max_folders)
+        self._gather(table, {*scattered, *listing.revisions})
+
+    def take_new_rows(self, log: Table, reader: Table) -> DataFrame:
+        """The rows of an append-only ``log`` that ``reader`` has not taken yet, whichever job appended them.
+
+        The reader's place in the log's serial keys is stored with this change.
+        """
+        mark = f"{reader.name} in {log.name}"
+        taken = self.batches.get(mark)
+        self.batches[mark] = self._last_key(log)
+        if taken is None:
+            return self.read(log)
+        is_current = taken == self.base._listing(log).last_key
+        return (self.added_since(self.base, log) if is_current else self.read(log)).where(F.col(log.serial) > taken)
 
     def changed_tables(self) -> set[str]:
         """The names of the tables that this change affects."""
         return {name for name, listing in self.listings.items() if listing != self.base.listings.get(name)}
 
+    def _gather(self, table: Table, periods: Collection[str]) -> None:
+        if periods:
+            self._write(table, self._read_periods(table, periods), self._listing(table).without(periods))
+
     def _write(self, table: Table, rows: DataFrame, kept: Listing) -> Written:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
         last_key = self._last_key(table)
-        written = table.write(rows, f"{self._root}/{folder}", last_key)
-        folders = dict(kept.folders)
-        for period, subfolder in written.subfolders().items():
-            folders[period] = [*folders.get(period, []), folder + subfolder]
+        folders, written = self._add_folder(table, rows, kept.folders, last_key)
         self.listings[table.name] = replace(kept, folders=folders, last_key=max(last_key, written.last_key))
         return written
 
+    def _add_folder(
+        self, table: Table, rows: DataFrame, folders: dict[str, list[str]], last_key: int = 0
+    ) -> tuple[dict[str, list[str]], Written]:
+        name = self._folder.reserve(f"{table.name}/")
+        written = table.write(rows, self._folder.child(name), last_key)
+        self.new_folders.append(name)
+        added = {period: [*folders.get(period, []), name + part] for period, part in written.subfolders().items()}
+        return folders | added, written
+
     def _last_key(self, table: Table) -> int:
         known = self._listing(table).last_key
         if known is None and table.serial:
@@ -169,19 +248,28 @@ class Change(Snapshot):
 
 
 class Warehouse:
-    """The tables under ``path``. Each table should have one writer at a time; readers need no care."""
+    """The tables under ``path``. Each table should have one writer at a time; readers need no care.
+
+    With ``keep_versions``, a folder that this very object wrote is removed once that many versions have gone by
+    without it, which keeps a long-running stream from piling up superseded files. Nothing else is ever removed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
         self.spark = spark
-        self.path = Folder(spark, path).path
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
         self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._keep_versions = keep_versions
+        self._known_version = 1
+        # For each folder written through this object, the last version that may need it.
+        self._last_needed: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The current state."""
-        name = self._manifests.last_match("*.json")
-        if name is None:
+        version = self._newest_version()
+        if not version:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self._manifests.read_text(name))
+        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         listings = {table: Listing(**listing) for table, listing in manifest["tables"].items()}
         return Snapshot(self, manifest["version"], listings, manifest["batches"])
 
@@ -208,6 +296,34 @@ class Warehouse:
             if contested:
                 raise ConcurrentChange(f"Another job changed {', '.join(sorted(contested))} in {self.path}")
             pending = not self._publish(latest, listings, batches)
+        if self._keep_versions is not None:
+            self._expire(change.new_folders)
+
+    def _newest_version(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
+        version = self._known_version
+        if not self._manifests.has(_manifest_name(version)):
+            # The warehouse is new, or its oldest manifests have been cleared away.
+            version = int((self._manifests.last_match("*.json") or "0").removesuffix(".json"))
+        step = 1
+        while step:
+            if self._manifests.has(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._known_version = max(version, 1)
+        return version
+
+    def _expire(self, new_folders: Sequence[str]) -> None:
+        current = self.snapshot()
+        parts = (part for listing in current.listings.values() for part in (listing.folders, listing.revisions))
+        in_use = {"/".join(name.split("/")[:2]) for part in parts for names in part.values() for name in names}
+        for name in [*self._last_needed, *new_folders]:
+            since = min(self._last_needed.pop(name, math.inf), current.version - 1)
+            if name in in_use or since > current.version - self._keep_versions:
+                self._last_needed[name] = math.inf if name in in_use else since
+            else:
+                self.folder.remove(name)
 
     def _publish(self, latest: Snapshot, listings: dict[str, Listing], batches: dict[str, int]) -> bool:
         version = latest.version + 1
@@ -216,4 +332,12 @@ class Warehouse:
             "tables": {name: asdict(listing) for name, listing in (latest.listings | listings).items()},
             "batches": latest.batches | batches,
         }
-        return self._manifests.publish_text(f"{version:012d}.json", json.dumps(manifest))
+        return self._manifests.publish_text(_manifest_name(version), json.dumps(manifest))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _revisions_of(table: Table) -> Table:
+    return replace(table, schema=schema(table.schema, _revision=LONG, _deleted=BooleanType()))

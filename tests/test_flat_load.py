@@ -47,7 +47,7 @@ def test_a_load_keeps_the_daily_users_of_live_ingestion_current(spark, warehouse
     with warehouse.change() as change:
         live = event_log(spark, [event("03-02 09:00:00", user_id=7)])
         change.append(flat.EVENTS, live)
-        refresh_dau(change, live)
+        refresh_dau(change)
     load_flat(warehouse, raw_folder(tmp_path / "raw"), LOAD_1)
     assert rows(warehouse.read(flat.DAU)) == [(day("03-02"), 2)]
 

@@ -2,7 +2,9 @@
 
 import json
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +19,7 @@ from dwellmark.streaming import audience, content, ingest, journeys
 from dwellmark.streaming.distinct import thin_repeats
 from dwellmark.streaming.replay import replay_in_order
 from dwellmark.streaming.sink import start_stream
-from dwellmark.warehouse import flat, star
+from dwellmark.warehouse import Snapshot, flat, star
 from tests.support import (
     LOAD_1,
     CrashingWarehouse,
@@ -38,9 +40,9 @@ from tests.support import (
 )
 
 TRACKERS = {
-    "stream_dau": (audience.track_dau, flat.DAU),
+    "stream_dau": (audience.track_dau, audience.DAU),
     "stream_user_retention": (audience.track_retention, audience.RETENTION),
-    "stream_daily_mart": (content.track_daily_mart, flat.MART),
+    "stream_daily_mart": (content.track_daily_mart, content.MART),
     "stream_hourly_ctr": (content.track_hourly_ctr, content.HOURLY_CTR),
     "stream_trending_contents": (content.track_trending, content.TRENDING),
     "stream_visits": (journeys.track_visits, journeys.VISITS),
@@ -128,7 +130,7 @@ def test_closed_days_keep_their_count_and_lose_their_state(warehouse, arrive):
     assert run(("03-06", 1), ("03-06", 2), ("03-07", 1))["dedupe"] == 3
     assert run(("03-09", 1))["dedupe"] == 2
     run(("03-06", 1), ("03-06", 3), ("03-07", 1), ("03-07", 3))
-    assert dict(rows(warehouse.read(flat.DAU))) == {day("03-06"): 2, day("03-07"): 2, day("03-09"): 1}
+    assert dict(rows(warehouse.read(audience.DAU))) == {day("03-06"): 2, day("03-07"): 2, day("03-09"): 1}
 
 
 def test_bounded_counts_lie_between_those_of_punctual_and_of_all_events(spark, tiny_data):
@@ -207,6 +209,68 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, arrive):
         query.processAllAvailable()
         arrive([event("03-02 11:00:00", user_id=2)])
         query.processAllAvailable()
-        assert rows(warehouse.read(flat.DAU)) == [(day("03-02"), 2)]
+        assert rows(warehouse.read(audience.DAU)) == [(day("03-02"), 2)]
     finally:
         query.stop()
+
+
+def rows_on_disk(warehouse):
+    return sum(pq.read_metadata(file).num_rows for file in Path(urlparse(warehouse.path).path).rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["stream_visits", "stream_click_attribution"])
+def test_events_at_the_ends_of_the_calendar_pass(warehouse, arrive, name):
+    job, result = TRACKERS[name]
+    times = [datetime.min, datetime(9999, 12, 31, 23, 59, 59), at("03-02 10:00:00")]
+    records = with_ids(event(time, kind) for kind in ("click", "impression", "click") for time in times)
+    for start in range(0, 9, 3):
+        job(arrive(records[start : start + 3]), warehouse).awaitTermination()
+    assert_matches_sql(warehouse.read(result), database(fact_user_events=records), name)
+
+
+@pytest.mark.parametrize("name", ["stream_daily_mart", "stream_visits", "stream_click_attribution"])
+def test_a_batch_writes_its_own_rows_however_full_the_day_is(warehouse, arrive, name):
+    job, result = TRACKERS[name]
+    history = [event("03-02 10:00:00", user_id=number, content_id=number) for number in range(1000)]
+    late = [event("03-02 09:50:00", "impression", user_id=number, content_id=number) for number in range(995, 1005)]
+    records = with_ids(history + late)
+    job(arrive(records[:1000]), warehouse).awaitTermination()
+    before = rows_on_disk(warehouse)
+    job(arrive(records[1000:]), warehouse).awaitTermination()
+    assert rows_on_disk(warehouse) - before <= 2 * len(late)
+    assert_matches_sql(warehouse.read(result.name), database(fact_user_events=records), name)
+    with warehouse.change() as change:
+        change.compact(result)
+    assert not warehouse.snapshot().listings[result.name].revisions
+    assert_matches_sql(warehouse.read(result), database(fact_user_events=records), name)
+
+
+def test_trackers_leave_loaded_figures_alone(spark, warehouse, arrive):
+    with warehouse.change() as change:
+        change.append(flat.EVENTS, event_log(spark, [event("03-02 10:00:00", user_id=number) for number in range(3)]))
+        marts.refresh_flat_mart(change)
+        marts.refresh_dau(change)
+    stream = arrive([event("03-02 11:00:00")])
+    for job in (content.track_daily_mart, audience.track_dau):
+        job(stream, warehouse).awaitTermination()
+    assert rows(warehouse.read(flat.MART), "clicks") == rows(warehouse.read(flat.DAU), "dau") == [(3,)]
+
+
+def test_a_skipped_refresh_is_caught_up_and_a_punctual_one_does_not_read_the_log(warehouse, arrive, monkeypatch):
+    def ingest_one(request, refreshes=(marts.refresh_flat_mart, marts.refresh_dau)):
+        ingest.ingest_requests(arrive([request], "live_requests"), warehouse, refreshes).awaitTermination()
+
+    add_dimensions(warehouse, flat)
+    ingest_one(posted(1, "2026-03-01"))
+    ingest_one(posted(2, "2026-03-01"))
+    ingest_one(posted(3, "2026-03-02"), refreshes=())
+    with warehouse.change() as change:
+        change.compact(flat.EVENTS)
+    ingest_one(posted(4, "2026-03-01"))
+
+    tables_read, read = [], Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", lambda state, *args: tables_read.append(args[0]) or read(state, *args))
+    ingest_one(posted(5, "2026-03-01", user_id=2))
+    assert flat.EVENTS not in tables_read
+    assert dict(rows(warehouse.read(flat.DAU))) == {day("03-01"): 2, day("03-02"): 1}
+    assert sorted(rows(warehouse.read(flat.MART), "clicks", "unique_viewers")) == [(1, 1), (4, 2)]

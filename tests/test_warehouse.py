@@ -6,9 +6,11 @@ import pytest
 from pyspark import TaskContext
 
 from dwellmark.functions.times import days_between
+from dwellmark.operators.graphs import connected_components
 from dwellmark.runtime import Scratch, shared_root
 from dwellmark.schemas import DATE, LONG, TEXT, schema
-from dwellmark.warehouse import ConcurrentChange, Grain, Table, Warehouse, flat, star
+from dwellmark.sources.files import Folder
+from dwellmark.warehouse import ConcurrentChange, Grain, Table, Warehouse, flat, star, store
 from tests.support import Crash, bag, day, event, rows, table
 
 NOTES = Table(
@@ -163,3 +165,44 @@ def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
     assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
+
+
+def test_revisions_apply_in_order_and_are_folded_in_when_they_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_REVISIONS", 3)
+    with warehouse.change() as change:
+        change.revise(NOTES, notes(spark, ("03-01", None, 1), ("03-01", "a", 2), ("03-02", "b", 3)))
+    for words, waiting in ((10, 1), (20, 2), (30, 0)):
+        with warehouse.change() as change:
+            gone = notes(spark, ("03-01", "a", 0))
+            change.revise(NOTES, notes(spark, ("03-01", None, words)), keep=["first_words"], deleted=gone)
+        assert set(rows(warehouse.read(NOTES), "author", "words", "first_words")) == {(None, words, 1), ("b", 3, 3)}
+        assert sum(map(len, warehouse.snapshot().listings["notes"].revisions.values())) == waiting
+
+
+def test_the_newest_version_is_found_without_listing_the_manifests(spark, warehouse, monkeypatch):
+    for batch in range(37):
+        with warehouse.change() as change:
+            change.batches["stream"] = batch
+    monkeypatch.delattr(Folder, "last_match")
+    assert Warehouse(spark, warehouse.path).snapshot().version == 37
+
+
+def test_expiry_removes_only_superseded_folders_of_its_own_run(spark, warehouse, tmp_path):
+    def rewrite(target, words):
+        with target.change() as change:
+            change.rewrite(NOTES, notes(spark, ("03-01", "a", words)))
+        return target.snapshot()
+
+    earlier_run = rewrite(warehouse, 0)
+    expiring = Warehouse(spark, warehouse.path, keep_versions=2)
+    states = [rewrite(expiring, words) for words in range(1, 6)]
+    assert len(list((tmp_path / "warehouse" / "notes").iterdir())) == 3
+    assert [rows(state.read(NOTES), "words") for state in (earlier_run, *states[-2:])] == [[(0,)], [(4,)], [(5,)]]
+    with pytest.raises(KeyError):
+        expiring.folder.remove("notes")
+
+
+def test_a_loop_keeps_only_its_last_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dwellmark.runtime.shared_root", lambda _spark: str(tmp_path))
+    assert connected_components(spark.range(40).selectExpr("id + 1 AS high", "id AS low")).count() == 41
+    assert len(list(tmp_path.glob("*/*"))) == 1
