@@ -67,6 +67,13 @@ def latest_days(daily: DataFrame, n: int = 30) -> DataFrame:
     return daily.orderBy(F.desc("event_date")).limit(n)
 
 
+def dau_latest(events: DataFrame, n: int = 30) -> DataFrame:
+    """``dau`` for the ``n`` most recent days with events, newest first. Of older events only the date is read."""
+    days = latest_days(events.select("event_date").distinct(), n).selectExpr("string(event_date)").collect()
+    first_day = F.lit(days[-1].event_date if days else None).cast("date")
+    return latest_days(dau(events.where(F.col("event_date") >= first_day)), n)
+
+
 def new_vs_returning(events: DataFrame) -> DataFrame:
     """Each day's users, split by whether it is the day of their first event. Signup plays no part."""
     return (

@@ -10,6 +10,7 @@ from dwellmark.functions.identifiers import canonical_id
 from dwellmark.functions.parsing import parse_number, unless_missing
 from dwellmark.functions.times import time_literal
 from dwellmark.operators.cleaning import REQUIRED_EVENT_COLUMNS, type_events
+from dwellmark.operators.merging import splittable
 from dwellmark.operators.quality import Check, ForeignKey, Unique, audit, in_range, max_length, not_null, readable_as
 from dwellmark.runtime import materialize
 from dwellmark.sources.csv_files import Extracts
@@ -151,4 +152,4 @@ def _first_listed(key: str, stored: DataFrame, extract: DataFrame) -> DataFrame:
     """Each key with the load_ts from which on it is known. Stored keys have always been."""
     always = stored.select(key, time_literal(datetime.min).alias("load_ts"))
     listed = extract.select(parse_number(F.col(key)).alias(key), "load_ts")
-    return always.unionByName(listed).groupBy(key).agg(F.min("load_ts").alias("load_ts"))
+    return splittable(always.unionByName(listed).groupBy(key).agg(F.min("load_ts").alias("load_ts")), key)

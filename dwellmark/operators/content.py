@@ -26,7 +26,6 @@ def content_totals(events: DataFrame) -> DataFrame:
         count_of("view_end").alias("views_completed"),
         count_of(*ENGAGEMENT_TYPES).alias("engagements"),
         score(FUNNEL).alias("popularity_score"),
-        *dwell_sums(FUNNEL.dwell),
     )
 
 
@@ -38,8 +37,9 @@ def recent_totals(events: DataFrame, as_of: date, days: int = MONTH) -> DataFram
 def dwell_by_content_type(events: DataFrame, contents: DataFrame) -> DataFrame:
     """Mean dwell of completed views per content type, longest first, after the types that report none."""
     return (
-        content_totals(events)
-        .where("views_completed > 0")
+        events.where(is_type(FUNNEL.dwell))
+        .groupBy("content_id")
+        .agg(*dwell_sums())
         .join(contents, "content_id")
         .groupBy("content_type")
         .agg(*summed("dwell_total", "dwell_count"))

@@ -30,6 +30,12 @@ def resolve_keys(events: DataFrame, users: DataFrame, contents: DataFrame, event
     )
 
 
+def facts_of_type(facts: DataFrame, event_types: DataFrame, code: str) -> DataFrame:
+    """The facts of one type, with their event_type. Its key is looked up first, so that the scan can skip others."""
+    keys = event_types.where(F.col("event_type_code") == code).select("event_type_sk").collect()
+    return facts.where(F.col("event_type_sk").isin([key for (key,) in keys])).withColumn("event_type", F.lit(code))
+
+
 def with_event_type(facts: DataFrame, event_types: DataFrame) -> DataFrame:
     """Star facts with their ``event_type`` code, after which every metric applies to them as to flat events."""
     return facts.join(event_types.selectExpr("event_type_sk", "event_type_code AS event_type"), "event_type_sk")

@@ -47,8 +47,9 @@ def ctr_daily(events: DataFrame, vocabulary: Vocabulary = FUNNEL) -> DataFrame:
 def dwell_daily(events: DataFrame, vocabulary: Vocabulary = FUNNEL) -> DataFrame:
     """Mean dwell for each day with an event of the type that reports it."""
     return (
-        daily_traffic(events, vocabulary)
-        .where("dwell_events > 0")
+        events.where(is_type(vocabulary.dwell))
+        .groupBy("event_date")
+        .agg(*dwell_sums())
         .select("event_date", mean_dwell().alias("avg_dwell_seconds"))
         .orderBy("event_date")
     )

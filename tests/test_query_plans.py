@@ -9,7 +9,7 @@ from dwellmark.operators.merging import unseen_rows
 from dwellmark.plans.catalog import QUERIES
 from dwellmark.runtime import cached, materialize
 from dwellmark.sources.tables import Tables
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, numbered, raw_event, settings, write_tables
 
 
 def plan_of(spark, data_dir, name):
@@ -74,3 +74,46 @@ def test_reports_reuse_cached_summaries(spark, tiny_data):
         ):
             assert "InMemoryTableScan" in executed_plan(report)
     assert "InMemoryTableScan" not in executed_plan(audience.dau(events))
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("dwell_daily", "EqualTo(event_type,view_end)"),
+        ("dwell_by_content_type", "EqualTo(event_type,view_end)"),
+        ("dwell_daily_feed", "EqualTo(event_type_sk,"),
+        ("dau_latest", "GreaterThanOrEqual(event_date,"),
+    ],
+)
+def test_only_the_needed_events_are_scanned(spark, tiny_data, name, pushed):
+    assert pushed in plan_of(spark, tiny_data, name)
+
+
+def test_a_hot_content_is_split_when_raw_events_are_accounted_for(spark, tmp_path):
+    events = [raw_event(f"e{n}", user_id=str(n), content_id=str(n if n % 2 else 0)) for n in range(8000)]
+    folder = write_tables(tmp_path, raw_events=numbered(events), raw_contents=numbered([{"content_id": "0"}]))
+    eager_splitting = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with settings(spark, eager_splitting):
+        outcomes = QUERIES["raw_event_outcomes"](spark, folder)
+        outcomes.collect()
+    assert re.search(r"Join\(skew=true\) \[content_id", executed_plan(outcomes))
+
+
+def test_the_stored_ids_that_are_shuffled_follow_the_batch_without_automatic_broadcasts(spark):
+    stored = spark.range(200_000).selectExpr("string(id) AS event_id")
+    batch = materialize(spark.range(199_950, 200_050).selectExpr("string(id) AS event_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        unseen = unseen_rows(batch, stored, ["event_id"])
+        assert len(unseen.collect()) == 50
+
+    def shuffled_rows(step):
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(step.children().apply(index)) for index in range(step.children().size()))
+
+    assert 0 < shuffled_rows(unseen._jdf.queryExecution().executedPlan()) <= 300
