@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmark.operators import anomalies, sessions, traffic
-from dwellmark.plans.workspace import AS_OF, flat_events, star_events
+from dwellmark.operators import anomalies, experiments, restatements, sessions, traffic
+from dwellmark.operators.dimensions import facts_of_type
+from dwellmark.plans.workspace import flat_events, star_events
 from dwellmark.sources.tables import Tables
 from dwellmark.vocabulary import FEED
 
@@ -27,7 +28,8 @@ def dwell_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwell_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean length of a feed view, by day."""
-    return traffic.dwell_daily(star_events(spark, data_dir), FEED)
+    tables = Tables(spark, data_dir)
+    return traffic.dwell_daily(facts_of_type(tables["fact_events"], tables["dim_event_types"], FEED.dwell), FEED)
 
 
 def funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,19 @@ def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.ordered_funnel(flat_events(spark, data_dir))
 
 
-def explain_kpi_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def explain_kpi_changes(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Unusual days in activity, click-through rate, dwell and churn, with the segments behind them."""
     tables = Tables(spark, data_dir)
     return anomalies.explain_kpi_changes(tables["fact_user_events"], tables["dim_users"], tables["dim_contents"], as_of)
+
+
+def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late loads revised each day's activity and click-through rate, to tell when its figures can be trusted."""
+    tables = Tables(spark, data_dir)
+    types = tables["dim_event_types"].selectExpr("event_type_sk", "event_type_code AS event_type")
+    return restatements.kpi_restatements(tables["fact_events"].join(types, "event_type_sk", "left"))
+
+
+def experiment_readout(spark: SparkSession, data_dir: str, attribute: str = "variant", control: str = "a") -> DataFrame:
+    """Whether click-through rate, engagement and dwell of each variant differ from the control beyond chance."""
+    return experiments.experiment_readout(flat_events(spark, data_dir), attribute, control)
