@@ -13,11 +13,13 @@ from pyspark.sql import SparkSession
 from dwellmark import schemas
 from dwellmark.functions.times import utc_now
 from dwellmark.jobs import flat_load, marts, migration, reports, sketches, star_load
+from dwellmark.jobs.nightly import run_nightly
 from dwellmark.operators.cleaning import MissingColumns
 from dwellmark.operators.quality import ConstraintViolation
 from dwellmark.operators.requests import DEFAULT_REFERRER
 from dwellmark.plans.catalog import QUERIES
 from dwellmark.session import build_session
+from dwellmark.sources.csv_files import MalformedCsv
 from dwellmark.sources.streams import file_stream
 from dwellmark.streaming import audience, content, ingest, journeys
 from dwellmark.warehouse import ConcurrentChange, Warehouse, flat, star
@@ -37,15 +39,26 @@ TRACKERS = {
     "visits": journeys.track_visits,
     "attribution": journeys.track_attribution,
 }
+STREAMED_TABLES = (
+    *(flat.EVENTS, flat.REJECTED_REQUESTS, flat.USER_DAYS, flat.VIEWERS, flat.MART_COUNTS, flat.MART, star.FACTS),
+    *(content.MART, content.HOURLY_CTR, journeys.VISITS, journeys.IMPRESSIONS, journeys.ATTRIBUTED_CLICKS),
+)
+# Faults in the input or the request, which need no stack trace.
+EXPECTED_ERRORS = (
+    FileNotFoundError,
+    MalformedCsv,
+    MissingColumns,
+    ConstraintViolation,
+    ConcurrentChange,
+    reports.UnknownKpi,
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
 def load_star(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean a raw folder of CSV extracts and load it into a star warehouse. Exits with 1 if a write is refused."""
-    report = star_load.load_star(Warehouse(spark, args.warehouse), args.raw_dir, args.at)
-    print(json.dumps([asdict(counts) for counts in report]))
-    return int(any(counts.status != star_load.Status.WRITTEN for counts in report))
+    return _report_load(star_load.load_star(Warehouse(spark, args.warehouse), args.raw_dir, args.at))
 
 
 def load_flat(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -55,6 +68,11 @@ def load_flat(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(counts.refused_files > 0)
 
 
+def nightly(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run load-star, bring the star mart up to date and publish category KPIs. Exits with 1 if a write is refused."""
+    return _report_load(run_nightly(Warehouse(spark, args.warehouse), args.raw_dir, args.at, args.output))
+
+
 def build_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute the daily content mart of a flat warehouse from all history."""
     marts.build_flat_mart(Warehouse(spark, args.warehouse), args.at, flat.SLIM_MART if args.slim else flat.MART)
@@ -80,9 +98,9 @@ def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files that frequent appends leave. Run it while the appending jobs pause."""
+    """Merge the small files and revisions that streams leave. Run it while they pause."""
     with Warehouse(spark, args.warehouse).change() as change:
-        for table in (flat.EVENTS, flat.USER_DAYS, flat.REJECTED_REQUESTS, star.FACTS, journeys.IMPRESSIONS):
+        for table in STREAMED_TABLES:
             change.compact(table, args.max_folders)
 
 
@@ -95,20 +113,23 @@ def ingest_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the posted requests that land in a folder and append them to a flat warehouse."""
     requests = file_stream(spark, args.landing_dir, schemas.INPUT_TABLES["live_requests"], args.format)
     refreshes = [REFRESHES[name] for name in args.refresh]
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _stream_target(spark, args)
     ingest.ingest_requests(requests, warehouse, refreshes, args.default_referrer, args.interval).awaitTermination()
 
 
 def ingest_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the raw events that land in a folder and append them to a star warehouse."""
     raw_events = file_stream(spark, args.landing_dir, schemas.INPUT_TABLES["raw_events"], args.format)
-    ingest.load_star_events(raw_events, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    ingest.load_star_events(raw_events, _stream_target(spark, args), args.interval).awaitTermination()
 
 
 def track(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a metric's table current from the flat events that land in a folder."""
+    options = {} if args.lateness_days is None else {"lateness_days": args.lateness_days}
+    if options and args.metric != "dau":
+        raise SystemExit("Only dau takes --lateness-days")
     events = file_stream(spark, args.landing_dir, schemas.FACT_USER_EVENTS, args.format)
-    TRACKERS[args.metric](events, Warehouse(spark, args.warehouse), interval=args.interval).awaitTermination()
+    TRACKERS[args.metric](events, _stream_target(spark, args), interval=args.interval, **options).awaitTermination()
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,11 +141,17 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of Parquet tables, and print its first rows or write all of them."""
-    run = QUERIES[args.name]
-    if args.as_of and "as_of" not in signature(run).parameters:
+    """Print or write one KPI of a warehouse, or a ready-made query over a folder of Parquet tables."""
+    run, warehouse = QUERIES[args.name], Warehouse(spark, args.folder)
+    report_date = signature(run).parameters.get("as_of")
+    if args.as_of and not report_date:
         raise SystemExit(f"{args.name} has no report date")
-    result = run(spark, args.data_dir, as_of=args.as_of) if args.as_of else run(spark, args.data_dir)
+    if warehouse.snapshot().version:
+        result = reports.kpi(warehouse, args.name, args.as_of)
+    elif report_date and (args.as_of or report_date.default):
+        result = run(spark, args.folder, as_of=args.as_of or utc_now().date())
+    else:
+        result = run(spark, args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -153,10 +180,12 @@ def build_parser() -> argparse.ArgumentParser:
         options = add(command, "landing_dir", "warehouse")
         options.add_argument("--format", choices=["parquet", "json"], default="parquet")
         options.add_argument("--interval", help='keep running, with a batch every such interval, e.g. "1 minute"')
+        options.add_argument("--keep-versions", type=int, help="remove this run's files once superseded for so long")
         return options
 
     add_writer(load_star, "raw_dir", "warehouse")
     add_writer(load_flat, "raw_dir", "warehouse")
+    add_writer(nightly, "raw_dir", "warehouse", "output")
     add_writer(build_mart, "warehouse").add_argument("--slim", action="store_true")
     add_writer(refresh_star_mart, "warehouse").add_argument("--loaded-since", type=datetime.fromisoformat)
     add_writer(migrate, "flat_warehouse", "warehouse")
@@ -171,13 +200,15 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--refresh", choices=REFRESHES, nargs="+", default=[], help="tables to update with each batch")
     options.add_argument("--default-referrer", default=DEFAULT_REFERRER)
     add_stream(ingest_extracts)
-    add_stream(track).add_argument("--metric", choices=TRACKERS, required=True)
+    options = add_stream(track)
+    options.add_argument("--metric", choices=TRACKERS, required=True)
+    options.add_argument("--lateness-days", type=int, help="close a day of dau after so many, to bound the state")
 
     add(show, "warehouse", "table").add_argument("--rows", type=int, default=20)
     options = add(query)
     options.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    options.add_argument("data_dir")
-    options.add_argument("--as-of", type=date.fromisoformat, help="the report date, for queries that have one")
+    options.add_argument("folder", help="a warehouse, or a folder of tables called NAME.parquet")
+    options.add_argument("--as-of", type=date.fromisoformat, help="the report date, if it has one; default: today")
     options.add_argument("--output", help="a new folder for the result")
     options.add_argument("--rows", type=int, default=20)
     return parser
@@ -191,6 +222,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (FileNotFoundError, MissingColumns, ConstraintViolation, ConcurrentChange) as error:
+    except EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
+
+
+def _report_load(report: Sequence[star_load.StageCounts]) -> int:
+    print(json.dumps([asdict(counts) for counts in report]))
+    return int(any(counts.status != star_load.Status.WRITTEN for counts in report))
+
+
+def _stream_target(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.keep_versions)

@@ -1,18 +1,18 @@
-"""The three report suites.
+"""The KPIs of a warehouse, one at a time or in three suites.
 
 A suite reads one snapshot of a warehouse, computes the summaries that several reports share once, and publishes
 each report as a table of the output folder. All of them appear together, or none does.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from dwellmark.functions.times import MONTH, WEEK, first_of_last_days
+from dwellmark.functions.times import MONTH, WEEK, first_of_last_days, utc_now
 from dwellmark.operators import audience, content, traffic
-from dwellmark.operators.dimensions import with_event_type
+from dwellmark.operators.dimensions import facts_of_type, with_event_type
 from dwellmark.operators.merging import union_all
 from dwellmark.runtime import cached, in_parallel
 from dwellmark.vocabulary import FEED
@@ -30,6 +30,7 @@ REPORT_KEYS = {
     "ctr_daily": "event_date",
     "ctr_daily_feed": "event_date",
     "dau": "event_date",
+    "dau_latest": "event_date",
     "dwell_by_content_type": "content_type",
     "dwell_daily": "event_date",
     "dwell_daily_feed": "event_date",
@@ -42,61 +43,91 @@ REPORT_KEYS = {
 }
 
 
+class WarehouseView:
+    """What KPIs read from one state of a flat or star warehouse, with charts that end on ``as_of``."""
+
+    def __init__(self, warehouse: Warehouse, as_of: date | None = None):
+        self.as_of = as_of or utc_now().date()
+        self._tables = warehouse.snapshot()
+        self.is_star = star.FACTS.name in self._tables.listings
+        if not self.is_star and flat.EVENTS.name not in self._tables.listings:
+            raise FileNotFoundError(f"{warehouse.path} is no warehouse with an event log")
+        layout, self._log = (star, star.FACTS) if self.is_star else (flat, flat.EVENTS)
+        self.log, self.users, self.contents = map(self._tables.read, (self._log, layout.USERS, layout.CONTENTS))
+
+    def events(self, last_days: int | None = None) -> DataFrame:
+        """The events with their event_type: all, or those from the first of the ``last_days`` on."""
+        rows = self._tables.read(self._log, since=first_of_last_days(self.as_of, last_days)) if last_days else self.log
+        return with_event_type(rows, self._tables.read(star.EVENT_TYPES)) if self.is_star else rows
+
+    def feed_views(self) -> DataFrame:
+        """The star facts that report dwell."""
+        return facts_of_type(self.log, self._tables.read(star.EVENT_TYPES), FEED.dwell)
+
+
+Kpis = dict[str, Callable[[WarehouseView], DataFrame]]
+
+_AUDIENCE_KPIS: Kpis = {
+    "dau": lambda view: audience.dau(view.log),
+    "dau_latest": lambda view: audience.dau_latest(view.log),
+    "new_vs_returning": lambda view: audience.new_vs_returning(view.log),
+    "cohort_d1_retention": lambda view: audience.cohort_d1_retention(view.log, view.users),
+    "revisit_7d": lambda view: audience.revisit_rate(view.log),
+    "churn_7d": lambda view: audience.churn_rate(view.log),
+    "user_activity_deciles": lambda view: audience.activity_deciles(view.log, view.users),
+}
+FLAT_KPIS: Kpis = _AUDIENCE_KPIS | {
+    "ctr_daily": lambda view: traffic.ctr_daily(view.log),
+    "dwell_daily": lambda view: traffic.dwell_daily(view.log),
+    "funnel_daily": lambda view: traffic.funnel_daily(view.log),
+    "referrer_ctr": lambda view: traffic.referrer_ctr(view.log),
+    "category_engagement": lambda view: content.category_engagement(view.log, view.contents),
+    "dwell_by_content_type": lambda view: content.dwell_by_content_type(view.log, view.contents),
+    "top_content_by_viewers": lambda view: content.top_by_viewers(view.events(WEEK), view.contents, view.as_of),
+    "content_ranking": lambda view: content.top_by_score(view.events(WEEK), view.contents, view.as_of),
+    "category_top5": lambda view: content.category_chart(view.events(MONTH), view.contents, view.as_of),
+    "category_slim_top5": lambda view: content.slim_category_chart(view.events(MONTH), view.contents, view.as_of),
+}
+STAR_KPIS: Kpis = _AUDIENCE_KPIS | {
+    "ctr_daily_feed": lambda view: traffic.ctr_daily(view.events(), FEED),
+    "dwell_daily_feed": lambda view: traffic.dwell_daily(view.feed_views(), FEED),
+    "category_feed_top10": lambda view: content.feed_category_chart(view.events(MONTH), view.contents, view.as_of),
+}
+
+
+class UnknownKpi(LookupError):
+    """A warehouse of this layout has no KPI of that name."""
+
+
+def kpi(warehouse: Warehouse, name: str, as_of: date | None = None) -> DataFrame:
+    """One KPI, in its own row order, from the stored tables alone. Charts end on ``as_of``, by default today."""
+    return _kpis(WarehouseView(warehouse, as_of), name)[name]
+
+
 def core_kpis(warehouse: Warehouse, as_of: date, output: str) -> dict[str, DataFrame]:
     """Publish the ten core reports of a flat warehouse, and return them as stored."""
-    tables = warehouse.snapshot()
-    events, users, contents = map(tables.read, (flat.EVENTS, flat.USERS, flat.CONTENTS))
-    last_week = tables.read(flat.EVENTS, since=first_of_last_days(as_of, WEEK))
-    with cached(audience.user_days(events), traffic.daily_traffic(events), content.content_totals(events)):
-        reports = {
-            "dau": audience.dau(events),
-            "ctr_daily": traffic.ctr_daily(events),
-            "top_content_by_viewers": content.top_by_viewers(last_week, contents, as_of, WEEK),
-            "category_engagement": content.category_engagement(events, contents),
-            "dwell_by_content_type": content.dwell_by_content_type(events, contents),
-            "funnel_daily": traffic.funnel_daily(events),
-            "new_vs_returning": audience.new_vs_returning(events),
-            "referrer_ctr": traffic.referrer_ctr(events),
-            "cohort_d1_retention": audience.cohort_d1_retention(events, users),
-            "content_ranking": content.top_by_score(last_week, contents, as_of, WEEK),
-        }
+    view = WarehouseView(warehouse, as_of)
+    reports = _kpis(view, "dau", "ctr_daily", "top_content_by_viewers", "category_engagement", "dwell_by_content_type")
+    reports |= _kpis(view, "funnel_daily", "new_vs_returning", "referrer_ctr", "cohort_d1_retention", "content_ranking")
+    with cached(audience.user_days(view.log), traffic.daily_traffic(view.log)):
         return publish(Warehouse(warehouse.spark, output), reports)
 
 
 def application_metrics(warehouse: Warehouse, as_of: date, output: str) -> dict[str, DataFrame]:
     """Publish the six service metrics of a flat warehouse, and return them as stored."""
-    tables = warehouse.snapshot()
-    events, contents = map(tables.read, (flat.EVENTS, flat.CONTENTS))
-    last_month = tables.read(flat.EVENTS, since=first_of_last_days(as_of, MONTH))
-    content_totals = content.recent_totals(last_month, as_of, MONTH)
-    with cached(audience.daily_users(events), traffic.daily_traffic(events), content_totals):
-        reports = {
-            "dau": audience.dau(events),
-            "ctr_daily": traffic.ctr_daily(events),
-            "dwell_daily": traffic.dwell_daily(events),
-            "revisit_7d": audience.revisit_rate(events),
-            "category_top5": content.category_chart(last_month, contents, as_of, MONTH),
-            "category_slim_top5": content.slim_category_chart(last_month, contents, as_of, MONTH),
-        }
+    view = WarehouseView(warehouse, as_of)
+    reports = _kpis(view, "dau", "ctr_daily", "dwell_daily", "revisit_7d", "category_top5", "category_slim_top5")
+    content_totals = content.recent_totals(view.events(MONTH), as_of)
+    with cached(audience.daily_users(view.log), content_totals):
         return publish(Warehouse(warehouse.spark, output), reports)
 
 
 def advanced_analytics(warehouse: Warehouse, as_of: date, output: str) -> dict[str, DataFrame]:
     """Publish the seven feed reports of a star warehouse, and return them as stored."""
-    tables = warehouse.snapshot()
-    facts, users, contents, types = map(tables.read, (star.FACTS, star.USERS, star.CONTENTS, star.EVENT_TYPES))
-    events = with_event_type(facts, types)
-    last_month = with_event_type(tables.read(star.FACTS, since=first_of_last_days(as_of, MONTH)), types)
-    with cached(audience.user_days(facts), traffic.daily_traffic(events, FEED)):
-        reports = {
-            "dau": audience.dau(facts),
-            "ctr_daily_feed": traffic.ctr_daily(events, FEED),
-            "dwell_daily_feed": traffic.dwell_daily(events, FEED),
-            "revisit_7d": audience.revisit_rate(facts),
-            "category_feed_top10": content.feed_category_chart(last_month, contents, as_of, MONTH),
-            "user_activity_deciles": audience.activity_deciles(facts, users),
-            "churn_7d": audience.churn_rate(facts),
-        }
+    view = WarehouseView(warehouse, as_of)
+    with cached(audience.user_days(view.log)):
+        reports = _kpis(view, "dau", "ctr_daily_feed", "dwell_daily_feed", "revisit_7d", "category_feed_top10")
+        reports |= _kpis(view, "user_activity_deciles", "churn_7d")
         return publish(Warehouse(warehouse.spark, output), reports)
 
 
@@ -113,6 +144,13 @@ def long_form(reports: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_melt(name, report) for name, report in reports.items())
 
 
+def _kpis(view: WarehouseView, *names: str) -> dict[str, DataFrame]:
+    offered = STAR_KPIS if view.is_star else FLAT_KPIS
+    if unknown := [name for name in names if name not in offered]:
+        raise UnknownKpi(f"This warehouse has no {unknown[0]}. It has: {', '.join(offered)}")
+    return {name: offered[name](view) for name in names}
+
+
 def _melt(name: str, report: DataFrame) -> DataFrame:
     key = REPORT_KEYS[name]
     metrics = [field.name for field in report.drop(key).schema if isinstance(field.dataType, NumericType)]

@@ -1,11 +1,14 @@
 """The commands, run one after the other as an operator would. All input is made up."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
 from dwellmark.cli import main
+from dwellmark.functions.times import utc_now
 from dwellmark.jobs.sketches import USER_SKETCHES
+from dwellmark.streaming.audience import DAU
 from dwellmark.streaming.journeys import VISITS
 from dwellmark.warehouse import Warehouse, flat, star
 from tests.support import day, raw_event, rows, write_csv
@@ -85,3 +88,22 @@ def test_a_query_takes_another_report_date(spark, run, tiny_data, tmp_path):
     assert "ranking_score" in run("query", "content_ranking", tiny_data)
     run("query", "content_ranking", tiny_data, "--as-of", "2030-01-01", "--output", tmp_path / "chart")
     assert spark.read.parquet(str(tmp_path / "chart")).isEmpty()
+
+
+def test_single_kpis_of_a_loaded_warehouse_end_today(spark, run, raw_dir, warehouse, tmp_path):
+    today = utc_now().date()
+    clicks = [raw_event(event_ts=str(today - timedelta(days=age)), event_type="click") for age in (1, 20)]
+    write_csv(raw_dir / "events.csv", clicks)
+    run("load-flat", raw_dir, warehouse.path)
+    shown = run("query", "dau_latest", warehouse.path)
+    assert shown.index(clicks[0]["event_ts"]) < shown.index(clicks[1]["event_ts"])
+    run("query", "content_ranking", warehouse.path, "--output", tmp_path / "chart")
+    assert rows(spark.read.parquet(str(tmp_path / "chart")), "ranking_score") == [(1,)]
+    run("query", "ctr_daily_feed", warehouse.path, status=1)
+
+
+def test_tracking_daily_users_with_bounded_state(run, warehouse, tmp_path):
+    events = landing(tmp_path / "events", {"user_id": 1, "event_date": "2026-03-02"})
+    options = ("--metric", "dau", "--format", "json", "--lateness-days", 3, "--keep-versions", 2)
+    run("track", events, warehouse.path, *options)
+    assert rows(warehouse.read(DAU)) == [(day("03-02"), 1)]
