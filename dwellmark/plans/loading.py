@@ -136,14 +136,6 @@ def append_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_flat_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mart after a strict load of the dimensions and the event CSV files into an empty flat warehouse."""
-    tables = Tables(spark, data_dir)
-    warehouse = private_warehouse(spark, data_dir)
-    flat_load.load_tables(warehouse, tables["dim_users"], tables["dim_contents"], tables["event_csv_lines"], utc_now())
-    return warehouse.read(flat.MART).drop("created_at")
-
-
 def _write_loads(warehouse: Warehouse, cleaned: DataFrame, write: Callable[[Change, DataFrame, datetime], int]) -> None:
     for load_ts, (rows,) in load_by_load(materialize(cleaned)):
         with warehouse.change() as change:
