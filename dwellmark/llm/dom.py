@@ -73,9 +73,10 @@ class Element:
 
     def walk(self) -> Iterator["Element"]:
         """This element and all within it, in page order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (element := pending.pop())
+            pending += reversed(element.children)
 
 
 def parse_html(html: str) -> Element:

@@ -24,11 +24,13 @@ EXTRACTED = "page_id long, url string, text string"
 
 # Text counts as template once it has stayed the same beside so many different articles.
 MIN_ARTICLES = 3
+# Bounds the wrapper of a host whose pages all differ. Template is by definition among its most frequent nodes.
+MAX_WRAPPER_NODES = 2000
 
 _PARTIAL_WRAPPERS = "host string, shape long, wrapper string"
 # A host's page shapes are merged in this many parts before the parts are.
 _HOST_PARTS = 256
-_SHAPES_IN_MEMORY = 1000
+_TREES_IN_MEMORY = 128
 
 # Tags that hold running text rather than a region of the page.
 _RUNNING_TEXT = frozenset((TEXT, *"blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()))
@@ -59,7 +61,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         parsed = {}
         for page_id, url, html, wrapper in rows_of(in_pieces(batches, "html")):
             if wrapper not in parsed:
-                parsed = parsed if len(parsed) < _SHAPES_IN_MEMORY else {}
+                parsed = parsed if len(parsed) < _TREES_IN_MEMORY else {}
                 parsed[wrapper] = wrapper and Node.from_json(wrapper)
             yield page_id, url, main_text(html, parsed[wrapper])
 
@@ -85,7 +87,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             wrapper, _ = wrapper_of(parse_html(html))
             key = host, xxh64_intdigest(shape_of(wrapper).encode()) >> 1
             seen[key] = _add_same_shape(seen.pop(key), wrapper) if key in seen else wrapper
-            if len(seen) > _SHAPES_IN_MEMORY:
+            if len(seen) > _TREES_IN_MEMORY:
                 stalest = next(iter(seen))
                 yield *stalest, seen.pop(stalest).to_json()
         yield from ((*key, wrapper.to_json()) for key, wrapper in seen.items())
@@ -93,7 +95,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     def merge_shapes(batches: Batches) -> Iterator[tuple]:
         for (host, part), rows in groupby(rows_of(in_pieces(batches, "wrapper")), itemgetter(0, 1)):
             shapes = (map(Node.from_json, map(itemgetter(3), same)) for _, same in groupby(rows, itemgetter(2)))
-            yield host, part, reduce(Node.merge, (reduce(_add_same_shape, same) for same in shapes)).to_json()
+            yield host, part, reduce(_merge_shape, (reduce(_add_same_shape, same) for same in shapes)).to_json()
 
     wrappers = (
         pages.select(_host(), whole_text("html"))
@@ -133,6 +135,10 @@ def _host() -> Column:
     return F.nullif(F.lower(name), F.lit("")).alias("host")
 
 
+def _merge_shape(total: Node, more: Node) -> Node:
+    return total.merge(more).prune(MAX_WRAPPER_NODES)
+
+
 def _add_same_shape(total: Node, more: Node) -> Node:
     for node, same in zip(total.walk(), more.walk()):
         node.add_counts(same)
@@ -145,6 +151,7 @@ class _Reading:
     def __init__(self, root: Node, wrapper: Node | None):
         self._root = root
         self._host_wide = {node: node for node in root.walk()} | dict(match_trees(root, wrapper) if wrapper else ())
+        self._eligible = set(filter(self._may_be_content, root.walk()))
 
     def content(self) -> dict[Node, dict[str, int]]:
         """The text nodes of the article, each with those of its blocks that are template."""
@@ -153,20 +160,25 @@ class _Reading:
         if not any(node.tag == "h1" for node in region.walk()):
             titles = (node for node in self._candidates(self._root) if node.tag == "h1" and self._varies(node))
             slots += [slot for title in titles for slot in self._slots(title)]
-        articles = max((len(self._host_wide[slot].texts) for slot in slots), default=0)
+        if not slots:
+            return {}
+        articles = max(len(self._host_wide[slot].texts) for slot in slots)
+        article_pages = self._host_wide[max(slots, key=self._mass)].pages
         content = {}
         for slot in slots:
             seen = self._host_wide[slot]
+            # Pages that lack this article's own slot must hold other articles.
+            is_proven = min(max(articles, seen.pages // article_pages), seen.pages) >= MIN_ARTICLES
             rotates = len(seen.texts) < articles == MAX_VARIETY and seen.pages >= _PAGES_PER_NOTICE * len(seen.texts)
             if not rotates:
-                content[slot] = seen.constant if min(articles, seen.pages) >= MIN_ARTICLES else {}
+                content[slot] = seen.constant if is_proven else {}
         return content
 
     def _main_region(self) -> Node:
         """Follow the heaviest branch down, until it is the article or would part from the title or other text."""
         region = self._root
         while region.tag != "article":
-            children = [child for child in region.children if self._may_be_content(child)]
+            children = [child for child in region.children if child in self._eligible]
             branches = [child for child in children if child.tag not in _RUNNING_TEXT]
             if not branches:
                 break
@@ -185,9 +197,11 @@ class _Reading:
         return region
 
     def _candidates(self, node: Node) -> Iterator[Node]:
-        yield node
-        for child in filter(self._may_be_content, node.children):
-            yield from self._candidates(child)
+        """The node and those within it that may be content."""
+        pending = [node]
+        while pending:
+            yield (inner := pending.pop())
+            pending += (child for child in inner.children if child in self._eligible)
 
     def _slots(self, node: Node) -> Iterator[Node]:
         return (inner for inner in self._candidates(node) if inner.label == TEXT)

@@ -47,10 +47,11 @@ class Node:
         return self.label.partition(".")[0]
 
     def walk(self) -> Iterator["Node"]:
-        """This node and all within it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        """This node and all within it, in page order."""
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            pending += reversed(node.children)
 
     def add_counts(self, other: "Node") -> None:
         """Take in what the same place held on other pages. The order of such calls does not matter."""
@@ -76,6 +77,13 @@ class Node:
         self.children = [*merged, *theirs]
         return self
 
+    def prune(self, max_nodes: int) -> "Node":
+        """Forget the nodes that the fewest pages have. A page that has one is then judged by its own text there."""
+        kept = set(sorted(self.walk(), key=lambda node: -node.pages)[:max_nodes])
+        for node in kept:
+            node.children = [child for child in node.children if child in kept]
+        return self
+
     def to_json(self) -> str:
         """The tree as text."""
         names = [part.name for part in fields(self)]

@@ -9,10 +9,11 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from dwellmark.llm import html_extraction
 from dwellmark.llm.dom import parse_html
 from dwellmark.llm.html_extraction import extract_main_text, induce_wrappers, main_text
 from dwellmark.llm.queries import page_texts
-from dwellmark.llm.wrappers import match_trees, shape_of, wrapper_of
+from dwellmark.llm.wrappers import Node, match_trees, shape_of, wrapper_of
 from tests.llm.support import Prose, frame, stored
 from tests.support import bag, settings
 
@@ -90,6 +91,17 @@ def test_wrappers_do_not_depend_on_partitions(spark, crawl):
     assert bag(induce_wrappers(pages(spark, crawl, 1))) == bag(induce_wrappers(pages(spark, crawl[::-1], 5)))
 
 
+def test_a_host_whose_pages_all_differ_has_a_bounded_wrapper_and_loses_no_text(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "MAX_WRAPPER_NODES", 20)
+    prose = Prose(3)
+    articles = {number: prose.text(30) for number in range(100)}
+    layout = '<div><p>Same on every page</p><p class="own{}x">{}</p></div>'
+    given = pages(spark, [(number, "http://a.example", layout.format(number, own)) for number, own in articles.items()])
+    wrappers = induce_wrappers(given)
+    assert len(list(Node.from_json(wrappers.first().wrapper).walk())) == 20
+    assert bag(extract_main_text(given, wrappers), "page_id", "text") == Counter(articles.items())
+
+
 def test_odd_rows(spark):
     copy = "<div><a href=/>Home</a></div><div><p>The same story</p><p>on every page</p></div>"
     long = Prose(1).words(20_000)
