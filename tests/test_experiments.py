@@ -11,7 +11,7 @@ def test_readout_matches_its_statement(spark, small_data):
     expected = sorted(database(small_data).execute(STATEMENTS["experiment_arms"]).fetchall())
     assert len(expected) > 3
     for row, stated in zip(rows(traffic.experiment_readout(spark, small_data)), expected, strict=True):
-        assert (row[:3], row[3:]) == (stated[:3], pytest.approx(stated[3:], rel=1e-9))
+        assert list(row) == [pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in stated]
 
 
 def test_users_keep_their_first_arm_and_earlier_events_do_not_count(spark):

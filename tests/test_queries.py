@@ -78,6 +78,7 @@ def awkward_data(tmp_path_factory):
         record
         | {"event_id": str(record["event_id"]), "dwell_seconds": record["dwell_seconds"] or 0}
         | {"content_sk": 100 - record["content_id"], "event_type_sk": codes.index(record["event_type"])}
+        | {"created_at": record["event_ts"] + timedelta(days=rng.choice([-1, 0, 0, 1, 40]))}
         for record in events
         if record["content_id"]
     ]
