@@ -48,6 +48,7 @@ def build_suffix_array(blocks: DataFrame, min_length: int, reach: int, block_byt
             return pa.table({"block": [block], "probes": [probes], "payload": [to_payload(stretches)]})
 
         narrowed = scratch.hold(deliver(blocks, verdicts, narrow, "block long, probes long, payload binary"), "none")
+        scratch.release(verdicts)
         shards = shard_count(blocks, narrowed.agg(F.sum("probes")).first()[0] or 0, block_bytes)
         verdicts = _sieve(narrowed, shards, np.uint16, lambda stretches: _Windows(stretches, min_length))
 
@@ -55,7 +56,8 @@ def build_suffix_array(blocks: DataFrame, min_length: int, reach: int, block_byt
             windows = _Windows(stretches, min_length)
             return windows.suffixes(_verdicts_of(windows, replies) == _BRANCHING, reach, block)
 
-        suffixes = scratch.hold(deliver(narrowed, verdicts, cut, _SUFFIXES))
+        suffixes = scratch.hold(deliver(narrowed, verdicts, cut, _SUFFIXES), compression="zstd")
+        scratch.release(narrowed)
         return number_rows(suffixes, ["suffix", "block", "row", "start"])[0]
 
 
