@@ -131,9 +131,11 @@ def _with_kept_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     # Unpacked before the join, which keeps Spark from doing it again for every line.
     unpacked = F.expr(f"flatten(transform(keep, run -> array_append(array_repeat({_ALL_KEPT}L, run.skip), run.bits)))")
+    # Bitmaps grow with the corpus and are far larger unpacked than stored, so they are never broadcast. A hash
+    # join lets the texts stream past them unsorted.
     return (
         documents.select(F.struct("*").alias("document"), "doc_id", F.hash("text").alias("checksum"))
-        .join(bitmaps.select(*_ROW, unpacked.alias("words")), list(_ROW), "left")
+        .join(bitmaps.select(*_ROW, unpacked.alias("words")).hint("shuffle_hash"), list(_ROW), "left")
         .select("document", F.when(F.isnotnull("words"), F.filter(F.split("document.text", "\n"), stays)))
         .toDF("document", "kept_lines")
     )
