@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from dwellmark.llm.arrays import offsets_of, ranges
@@ -41,7 +42,9 @@ class Encoder:
             yield from (np.array(ids, TOKEN_TYPE) for ids in self._encode_whole(batch["text"]))
             return
         pieces = [_cut_before_words(piece["text"]) for piece in in_pieces([batch])]
-        coded = pa.chunked_array([words for words, _ in pieces], pa.binary()).dictionary_encode()
+        all_words = pa.chunked_array([words for words, _ in pieces], pa.binary())
+        # Arrow's own pool would hold on to every outgrown size of the hash table.
+        coded = pc.dictionary_encode(all_words, memory_pool=pa.system_memory_pool())
         distinct = coded.chunks[-1].dictionary if len(coded) else pa.array([], pa.binary())
         ids, id_offsets = self._encode_words(distinct)
         id_counts, done = np.diff(id_offsets), 0
