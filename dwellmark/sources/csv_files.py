@@ -107,33 +107,18 @@ def _read_across_lines(spark: SparkSession, path: str, columns: list[str]) -> Da
     with Scratch(spark) as scratch:
         text = F.col("text")
         fields = F.transform(split_fields(text, EXTRACT_FIELD), unquote)
-        records = materialize(
-            _join_lines(scratch.hold(_count_records_in_blocks(spark, path)))
-            .where(~_is_blank(text) | F.isnull(text))
-            .select("file", "record", "line", F.when(is_record(text, len(columns)), fields).alias("fields"))
-        )
-    files = materialize(
-        records.groupBy("file").agg(
-            F.min("record").alias("header_record"),
-            F.min_by("fields", "record").alias("header"),
-            F.min(F.when(F.isnull("fields"), F.col("line"))).alias("bad_line"),
-        )
-    )
-    headers = F.struct("header", "file")
-    broken, one, other = files.agg(
-        F.min(F.when(F.isnotnull("bad_line"), F.struct("file", "bad_line"))), F.min(headers), F.max(headers)
+        joined = _join_lines(scratch.hold(_count_records_in_blocks(spark, path)))
+        records = materialize(joined.withColumn("fields", F.when(is_record(text, len(columns)), fields)).drop("text"))
+    header = "if(record = 1, struct(fields AS header, file), NULL)"
+    broken, one, other = records.selectExpr(
+        "min(if(fields IS NULL, struct(file, line), NULL))", f"min({header})", f"max({header})"
     ).first()
     if broken:
-        raise MalformedCsv(f"{broken.file}, line {broken.bad_line}: broken quoting, or not {len(columns)} fields")
+        raise MalformedCsv(f"{broken.file}, line {broken.line}: broken quoting, or not {len(columns)} fields")
     if one.header != other.header:
         raise MalformedCsv(f"{other.file}: the header does not conform to that of {one.file}")
     values = [F.nullif(F.col("fields")[index], F.lit("")).alias(name) for index, name in enumerate(columns)]
-    return (
-        spread(records)
-        .join(files.select("file", "header_record"), "file")
-        .where("record > header_record")
-        .select(*values, F.struct("file", "record").alias("line_no"))
-    )
+    return spread(records.where("record > 1")).select(*values, F.struct("file", "record").alias("line_no"))
 
 
 def _with_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -157,9 +142,11 @@ def _count_records_in_blocks(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         "value",
+        _is_blank(F.col("value")).alias("is_blank"),
         *(ends_in_quotes(F.col("value"), bool(start)).alias(f"open_{start}") for start in (0, 1)),
     )
-    begun = {f"records_{start}": F.count_if(~F.col(f"inside_{start}")).over(in_order) for start in (0, 1)}
+    begins = [~(F.col(f"inside_{start}") | F.col("is_blank")) for start in (0, 1)]
+    begun = {f"records_{start}": F.count_if(begins[start]).over(in_order) for start in (0, 1)}
     return _with_quote_state(lines, in_order).withColumns({**begun, "line": F.row_number().over(in_order)})
 
 
@@ -185,6 +172,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.array_join(parts["value"], "\n"), r"\r\z", "")
     return (
         lines.join(blocks, ["file", "block"])
+        .where("NOT is_blank OR if(starts_inside, inside_1, inside_0)")
         .withColumn("line", F.expr("lines_before + line"))
         .groupBy("file", F.expr("records_before + if(starts_inside, records_1, records_0) AS record"))
         .agg(F.min("line").alias("line"), F.when(~F.bool_or("runs_on"), text).alias("text"))
