@@ -6,7 +6,7 @@ step from the user's history, and the best unseen contents under this model are
 
 A hit content has transitions to most of the catalogue, so following them all for each of its viewers would be
 quadratic. Only the leading ones are followed, and the others are bounded. Users whose list that bound does not
-prove go round again with more (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003).
+prove are tried again with more (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003).
 """
 
 from datetime import date
