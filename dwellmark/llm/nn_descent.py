@@ -8,12 +8,11 @@ Every distinct vector is a node with a list of the most similar nodes found so f
 3. A list that is saturated with links doubles in length, so no link is ever pushed out.
 4. Recall is audited against brute force. If it falls short, the search goes on with more seeds and longer lists.
 
-Linked nodes have nearly the same neighbours and share one pool, which keeps a family of m near copies at about m * m
-comparisons rather than m * m * m. Large pools are compared in tiles, on many tasks.
+Linked nodes have nearly the same neighbours and share one pool, and large pools are compared in tiles, on many tasks.
+A large family of near copies is a single node, like equal vectors are: see ``vector_families``.
 """
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmark.llm.arrays import ranges, run_offsets
-from dwellmark.llm.batches import Batches, elements_of, with_whole_groups
+from dwellmark.llm.arrays import run_offsets
+from dwellmark.llm.batches import Batches, with_whole_groups
+from dwellmark.llm.vector_families import Families, link_ends
+from dwellmark.llm.vectors import cosines_of, hyperplane_pools, large_pools, matrices
 from dwellmark.operators.graphs import connected_components
 from dwellmark.runtime import Scratch, materialize, short_lived_shuffles
 
@@ -49,6 +50,7 @@ class Search:
         tile: the size of those pools, and of the parts in which larger ones are compared.
         audit_size: the bound on the nodes, drawn by hash, that are compared with all others in the audit.
         min_recall: the share of its links that an audited node must have found, on average.
+        family_size: from how many near copies on their links are counted instead of listed.
     """
 
     neighbours: int = 8
@@ -56,6 +58,7 @@ class Search:
     tile: int = 256
     audit_size: int = 2000
     min_recall: float = 0.95
+    family_size: int = 64
 
 
 @dataclass(frozen=True)
@@ -65,12 +68,15 @@ class VectorGroups:
     Attributes:
         rows: per input row vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id that
             links lead to, its own included) and kept (it is that one).
-        links: high, low and cosine of every link between distinct vectors, each named by its smallest vec_id.
+        links: high, low and cosine of every link between distinct vectors or large families, each named by its
+            smallest vec_id. A link with a family has a null cosine.
+        families: vec_id and family of each distinct vector that is in a large family.
         recall: what the last audit measured.
     """
 
     rows: DataFrame
     links: DataFrame
+    families: DataFrame
     recall: float
 
 
@@ -96,49 +102,57 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, search
             .agg(F.min("embedding").alias("vector"))
         )
         nodes = scratch.hold(vectors.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        graph, recall = _Descent(nodes, threshold, search, scratch).run()
+        families = Families(nodes, threshold, search.family_size, search.tile, scratch)
+        for graph in _Descent(families.contracted, threshold, search, scratch).graphs():
+            found = graph.select("node", F.inline("list")).groupBy(*link_ends("node", "neighbour"))
+            links, tallies = families.settle(scratch.hold(found.agg(F.max("cosine").alias("cosine"))))
+            counted = scratch.hold(nodes.join(tallies, "node", "left").fillna(0, "linked"))
+            recall = _audit(counted, threshold, search.audit_size)
+            log.info("NN-descent has an audited recall of %.4f", recall)
+            if recall >= search.min_recall:
+                break
+        else:
+            raise RuntimeError(f"NN-descent reached a recall of {recall:.3f}, not {search.min_recall}")
 
-        found = graph.select("node", F.inline("list")).where(F.col("cosine") >= threshold)
-        ends = F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low")
-        links = materialize(found.groupBy(*ends).agg(F.max("cosine").alias("cosine")))
-        verdicts = scratch.hold(_node_verdicts(nodes, links))
+        links = materialize(links)
+        membership = materialize(families.members.selectExpr("node AS vec_id", "family"))
+        verdicts = scratch.hold(_node_verdicts(counted, membership, scratch.hold(connected_components(links))))
         rows = (
             embeddings.select(F.col("vec_id").cast("long"))
             .join(vectors.join(verdicts, "vector"), "vec_id", "left")
             .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
         )
-        return VectorGroups(materialize(rows.withColumn("kept", F.expr("vec_id <=> component_id"))), links, recall)
+        rows = materialize(rows.withColumn("kept", F.expr("vec_id <=> component_id")))
+        return VectorGroups(rows, links, membership, recall)
 
 
-def _node_verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _node_verdicts(counted: DataFrame, membership: DataFrame, components: DataFrame) -> DataFrame:
     """Each node's vector with its component and n_links, in which every copy counts."""
-    both_ways = links.selectExpr("inline(array(struct(high AS own, low AS node), struct(low AS own, high AS node)))")
-    linked = both_ways.join(nodes, "node").groupBy(F.col("own").alias("node")).agg(F.sum("copies").alias("linked"))
     return (
-        nodes.join(linked, "node", "left")
-        .join(connected_components(links), "node", "left")
-        .selectExpr("vector", "copies - 1 + coalesce(linked, 0) AS n_links", "coalesce(component, node) AS component")
+        counted.join(membership, F.expr("node = vec_id"), "left")
+        .withColumn("node", F.coalesce("family", "node"))
+        .join(components, "node", "left")
+        .selectExpr("vector", "copies - 1 + linked AS n_links", "coalesce(component, node) AS component")
     )
 
 
 class _Descent:
-    """The search. Its graph has one row per node: node, vector, list, links (how many) and gained (any just now)."""
+    """The search. Its graph has per node: node, vector, reach, list, links (how many) and gained (any just now)."""
 
     def __init__(self, nodes: DataFrame, threshold: float, search: Search, scratch: Scratch):
-        self._nodes = nodes.select("node", "vector")
+        self._nodes = nodes
         self._threshold, self._search, self._scratch = threshold, search, scratch
         self._length = search.neighbours
 
-    def run(self) -> tuple[DataFrame, float]:
-        """The final graph and its audited recall."""
+    def graphs(self) -> Iterator[DataFrame]:
+        """The graph once it has settled, and again after each doubling of the effort."""
         search = self._search
-        planes = max(math.ceil(math.log2(max(self._nodes.count(), 1) / search.tile)), 0)
         graph = self._nodes.withColumn("list", F.array().cast("array<struct<cosine: double, neighbour: long>>"))
         seeded = 0
         for doubling in range(_MAX_DOUBLINGS + 1):
             self._length = search.neighbours * (doubling + 1)
             while seeded < search.seedings << doubling:
-                pools = _hyperplane_pools(self._nodes, range(seeded, seeded + search.seedings), planes)
+                pools = hyperplane_pools(self._nodes, range(seeded, seeded + search.seedings), search.tile)
                 graph = self._improve(graph, pools, across_tiles=False, release=seeded > 0)
                 seeded += search.seedings
             while True:
@@ -146,11 +160,7 @@ class _Descent:
                 gained, linked = graph.selectExpr("count_if(gained)", "count_if(links > 0)").first()
                 if gained <= _SETTLED * linked:
                     break
-            recall = _audit(graph, self._threshold, search.audit_size)
-            log.info("NN-descent linked %d distinct vectors, with an audited recall of %.4f", linked, recall)
-            if recall >= search.min_recall:
-                return graph, recall
-        raise RuntimeError(f"NN-descent reached a recall of {recall:.3f}, not {search.min_recall}")
+            yield graph
 
     def _neighbour_pools(self, graph: DataFrame) -> DataFrame:
         """A node and its list join the pool of its lowest link, or its own. It also joins those of the unlinked."""
@@ -166,8 +176,7 @@ class _Descent:
         """The graph after comparing the members of each of the ``pools`` (pool, node)."""
         threshold, length, scratch = self._threshold, self._length, self._scratch
         pools = scratch.hold(pools)
-        tiles = F.ceil(F.count("*") / self._search.tile).alias("tiles")
-        large = scratch.hold(pools.groupBy("pool").agg(tiles).where("tiles > 2"))
+        large = scratch.hold(large_pools(pools, self._search.tile))
 
         # A large pool is cut into tiles. Each tile is compared with itself or, if all pairs count, with every other.
         own = F.pmod(F.xxhash64("pool", "node"), "tiles")
@@ -178,7 +187,7 @@ class _Descent:
             pools.join(large, "pool", "left")
             .withColumn("partner", F.explode_outer(partners))
             .select(comparison.alias("comparison"), "node")
-            .join(graph.select("node", "vector", worst.alias("worst")), "node")
+            .join(graph.select("node", "vector", "reach", worst.alias("worst")), "node")
             .repartition("comparison")
             .sortWithinPartitions("comparison", "node")
             .mapInArrow(lambda batches: _compare(batches, threshold, length), _FINDS)
@@ -208,49 +217,23 @@ class _Descent:
             )
         )
         return self._nodes.join(lists, "node", "left").selectExpr(
-            "node", "vector", "coalesce(list, array()) AS list", "coalesce(links, 0) AS links", "gained"
+            "node", "vector", "reach", "coalesce(list, array()) AS list", "coalesce(links, 0) AS links", "gained"
         )
 
 
-def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of vector, the rows that have it and their vectors in double precision."""
-    values, offsets = elements_of(vectors)
-    lengths = np.diff(offsets)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        chosen = values if len(rows) == len(lengths) else values[ranges(offsets[rows], lengths[rows])]
-        matrix = chosen.reshape(len(rows), length).astype(np.float64)
-        # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-        yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left @ right.T) / np.outer(np.sqrt(np.vecdot(left, left)), np.sqrt(np.vecdot(right, right)))
-
-
-def _hyperplane_pools(nodes: DataFrame, seedings: range, planes: int) -> DataFrame:
-    """For each seeding, every node in the pool of the nodes that lie on the same sides of all its planes."""
-
-    def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, matrix in _matrices(batch["vector"]):
-                for seeding in seedings:
-                    generator = np.random.default_rng([seeding, matrix.shape[1]])
-                    sides = matrix @ generator.standard_normal((matrix.shape[1], planes)) > 0
-                    pools = (sides @ (1 << np.arange(planes))) ^ generator.integers(2**63)
-                    yield pa.record_batch({"pool": pools, "node": batch["node"].take(rows)})
-
-    return nodes.mapInArrow(deal, "pool long, node long")
-
-
 def _compare(batches: Batches, threshold: float, length: int) -> Iterator[pa.RecordBatch]:
     """Within each comparison: every link, and those of a member's ``length`` best that beat the worst of its list."""
     for batch in with_whole_groups(batches, "comparison"):
-        for rows, matrix in _matrices(batch["vector"]):
-            comparisons, nodes, worst = (batch[name].to_numpy()[rows] for name in ("comparison", "node", "worst"))
+        for rows, matrix in matrices(batch["vector"]):
+            columns = ("comparison", "node", "reach", "worst")
+            comparisons, nodes, reach, worst = (batch[name].to_numpy()[rows] for name in columns)
             finds, size = [], 0
             for start, end in pairwise(run_offsets(comparisons).tolist()):
-                cosines = _cosines(matrix[start:end], matrix[start:end])
+                cosines = cosines_of(matrix[start:end], matrix[start:end])
+                if reach[start:end].min() < threshold:
+                    # What is within reach of a family must stay in the lists like a link, until it is settled.
+                    within_reach = cosines >= np.minimum.outer(reach[start:end], reach[start:end])
+                    np.maximum(cosines, threshold, out=cosines, where=within_reach)
                 np.fill_diagonal(cosines, -np.inf)
                 bar = worst[start:end]
                 if end - start > 2 * length:
@@ -263,11 +246,11 @@ def _compare(batches: Batches, threshold: float, length: int) -> Iterator[pa.Rec
                     finds, size = [], 0
 
 
-def _audit(graph: DataFrame, threshold: float, size: int) -> float:
+def _audit(nodes: DataFrame, threshold: float, size: int) -> float:
     """The mean share of their true links that up to ``size`` nodes have found, or 1 if they have none."""
-    audited = graph.orderBy(F.xxhash64("node")).limit(size).select("node", "vector", "links").toArrow()
-    queries = {matrix.shape[1]: (rows, matrix) for rows, matrix in _matrices(audited["vector"])}
-    shared, n_audited = graph.sparkSession.sparkContext.broadcast(queries), audited.num_rows
+    audited = nodes.orderBy(F.xxhash64("node")).limit(size).select("node", "vector", "linked").toArrow()
+    queries = {matrix.shape[1]: (rows, matrix) for rows, matrix in matrices(audited["vector"])}
+    shared, n_audited = nodes.sparkSession.sparkContext.broadcast(queries), audited.num_rows
     audited_nodes = audited["node"].to_numpy()
 
     def count_links(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -275,15 +258,16 @@ def _audit(graph: DataFrame, threshold: float, size: int) -> float:
         for batch in batches:
             for start in range(0, batch.num_rows, _AUDITED_AT_A_TIME):
                 block = batch.slice(start, _AUDITED_AT_A_TIME)
-                for rows, matrix in _matrices(block["vector"]):
+                for rows, matrix in matrices(block["vector"]):
                     if matrix.shape[1] in shared.value:
                         numbers, vectors = shared.value[matrix.shape[1]]
                         is_other = audited_nodes[numbers, None] != block["node"].to_numpy()[rows]
                         # A pair within rounding error of the threshold is not held against the search.
-                        totals[numbers] += (is_other & (_cosines(vectors, matrix) >= threshold + 1e-12)).sum(axis=1)
+                        is_link = is_other & (cosines_of(vectors, matrix) >= threshold + 1e-12)
+                        totals[numbers] += is_link @ block["copies"].to_numpy()[rows]
         yield pa.record_batch({"number": np.flatnonzero(totals), "links": totals[totals > 0]})
 
-    counted = graph.select("node", "vector").mapInArrow(count_links, "number long, links long")
-    found = audited["links"].to_pylist()
+    counted = nodes.select("node", "vector", "copies").mapInArrow(count_links, "number long, links long")
+    found = audited["linked"].to_pylist()
     shares = [min(found[number] / links, 1) for number, links in counted.groupBy("number").sum("links").collect()]
     return sum(shares) / len(shares) if shares else 1.0

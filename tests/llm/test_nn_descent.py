@@ -30,12 +30,27 @@ def test_descent_completes_a_family_far_larger_than_lists_and_tiles(spark):
     centre = rng.normal(size=32)
     family = centre + 0.05 * rng.normal(size=(150, 32))
     matrix = rng.permutation(np.vstack([family, family[[0] * 100], rng.normal(size=(200, 32))]))
-    search = Search(neighbours=4, seedings=3, tile=16, min_recall=0)
+    search = Search(neighbours=4, seedings=3, tile=16, min_recall=0, family_size=1000)
     groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=search)
     assert bag(groups.rows) == brute_force(matrix)
     assert groups.links.count() == 150 * 149 // 2
 
 
+def test_large_families_are_counted_exactly_without_listing_their_links(spark):
+    rng = np.random.default_rng(3)
+    centre, elsewhere = rng.normal(size=(2, 32))
+    tight = centre + 0.05 * rng.normal(size=(400, 32))
+    half_linked = centre + 0.45 * rng.normal(size=32) + 0.1 * rng.normal(size=(150, 32))
+    halo = centre + 0.5 * rng.normal(size=(40, 32))
+    loose = elsewhere + 0.28 * rng.normal(size=(400, 32))
+    parts = [tight, half_linked, halo, loose, tight[:30], loose[:30], halo[:5], rng.normal(size=(200, 32))]
+    matrix = rng.permutation(np.vstack(parts))
+    groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=Search(tile=16))
+    assert bag(groups.rows) == brute_force(matrix)
+    assert groups.families.count() > 800
+    assert groups.links.count() < len(true_links(matrix)) / 50
+
+
 def test_audit_measures_recall_and_drives_a_weak_search_on(spark):
     rng = np.random.default_rng(2)
     originals = rng.normal(size=(400, 48))
