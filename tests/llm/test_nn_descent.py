@@ -73,6 +73,15 @@ def test_odd_rows(spark):
     )
 
 
+def test_families_of_different_lengths_and_extreme_magnitudes(spark):
+    scales = np.logspace(-300, 300, 20)
+    vectors = [*np.outer(scales, [1, 2]), *np.outer(scales, [-1, -2]), *np.outer(scales, [1, 2, 0]), None]
+    groups = near_duplicate_vectors(embeddings(spark, enumerate(vectors, -20)), search=Search(family_size=10))
+    expected = [(vec_id, 19, vec_id // 20 * 20, vec_id % 20 == 0) for vec_id in range(-20, 40)]
+    assert bag(groups.rows) == Counter([*expected, (40, 0, 40, True)])
+    assert bag(groups.families, "family") == {(-20,): 20, (0,): 20, (20,): 20}
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).rows.count() == 0
 
