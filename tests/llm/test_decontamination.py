@@ -77,6 +77,22 @@ def test_a_hot_leak_is_found_but_boilerplate_inside_an_item_is_no_seed(spark):
     assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, 1) for doc_id in range(0, 400, 2)]
 
 
+def test_an_edited_leak_is_found_however_often_it_was_copied(spark):
+    prose = Prose(3)
+    items = {1: prose.words(60), 2: prose.words(14), 3: prose.words(40)}
+    edited = {
+        item_id: " ".join("other" if number % 4 == 3 else word for number, word in enumerate(words))
+        for item_id, words in items.items()
+    }
+    page = prose.text(80)
+    corpus = [(doc_id, f"{page} {edited[1]} {page}") for doc_id in range(100, 200)]
+    corpus += [(doc_id, f"{prose.text(30)} {edited[2]} {prose.text(30)}") for doc_id in range(200, 300)]
+    corpus += [(doc_id, f"{prose.text(30)} {prose.edited(edited[3], 1)}") for doc_id in range(300, 400)]
+    known = benchmark(spark, [(item_id, " ".join(words)) for item_id, words in items.items()])
+    matches = find_contamination(documents(spark, corpus), known)
+    assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, doc_id // 100) for doc_id, _ in corpus]
+
+
 @pytest.mark.parametrize(("corpus", "items"), [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_empty_tables(spark, corpus, items):
     assert find_contamination(documents(spark, corpus), benchmark(spark, items)).count() == 0
