@@ -39,6 +39,8 @@ _PASSAGES = "doc_id long, first_char long, text string, seeds array<long>"
 _MATCHES = "doc_id long, item long, item_id long, score long, similarity double, start long, end long"
 # The filter has this many bits per seed, and at most 2**28 in all, which are 32 MB.
 _FILTER_BITS_PER_SEED, _MAX_FILTER_EXPONENT = 4096, 28
+# The bytes of the table that says how much text to take around a seed.
+_REACH_SLOTS = 2**22
 
 
 def find_contamination(
@@ -67,7 +69,7 @@ def find_contamination(
     documents = texts_of(documents).where("doc_id IS NOT NULL")
     with Scratch(spark) as scratch, short_lived_shuffles(spark):
         items = scratch.hold(_read_items(benchmark, seed_words))
-        longest, n_seeds = items.agg(F.max(F.size("words")), F.sum(F.size("seeds"))).first()
+        n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0]
         filter_exponent = min(((n_seeds or 1) * _FILTER_BITS_PER_SEED).bit_length() - 1, _MAX_FILTER_EXPONENT)
 
         ngrams = scratch.hold(
@@ -78,8 +80,9 @@ def find_contamination(
         counts = scratch.hold(_count_uses(documents, ngrams, seed_words, filter_exponent))
         seeds = scratch.hold(_choose_seeds(ngrams.join(counts, "seed"), seed_words, min_similarity))
 
-        passages = scratch.hold(_passages(documents, _seed_filter(seeds, filter_exponent), seed_words, longest or 1))
-        pairs = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").drop("seed").distinct()
+        passages = scratch.hold(_passages(documents, seeds, seed_words, filter_exponent))
+        hits = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
+        pairs = hits.select("passage", "item").distinct()
         length = F.size("words")
         needed = F.least(length, F.greatest(F.least(length * min_similarity, F.lit(sure_words)), F.lit(min_words)))
         candidates = (
@@ -204,26 +207,46 @@ def _choose_seeds(counted: DataFrame, seed_words: int, min_similarity: float) ->
         counted.withColumn("is_rare", is_rare)
         .withColumn("has_leaked", F.isnotnull(copied_at) & (extent >= min_similarity * F.col("length")))
         .where("is_rare OR has_leaked")
-        .select("seed", "item")
+        .select("seed", "item", "length")
     )
 
 
-def _passages(documents: DataFrame, seed_filter: Broadcast, seed_words: int, longest_item: int) -> DataFrame:
-    """The text around the seeds in the documents. Seeds that are close share a passage."""
-    # Room for the longest item on either side of a seed, with one inserted word for each of its own.
-    schema, reach = arrow_schema(_PASSAGES), 2 * longest_item
+def _reach_table(seeds: DataFrame) -> Broadcast:
+    """By the low bits of a seed, the power of two that is enough words to take on either side of it, or else 0.
+
+    That is room for its longest item, with one inserted word for each of the item's own.
+    """
+    slots = seeds.groupBy(F.expr(f"seed & {_REACH_SLOTS - 1} AS slot"))
+    used = slots.agg(F.ceil(F.log2(2 * F.max("length"))).alias("exponent")).toArrow()
+    table = np.zeros(_REACH_SLOTS, np.uint8)
+    table[used["slot"].to_numpy()] = used["exponent"].to_numpy()
+    return seeds.sparkSession.sparkContext.broadcast(table)
+
+
+def _spans_around(words: Words, numbers: np.ndarray, seeds: np.ndarray, reach: int) -> Iterator[tuple]:
+    """The text, first and last character and seeds of the spans within ``reach``. Close seeds share a span."""
+    texts = words.texts[numbers]
+    for low, high in pairwise(run_offsets(texts, (numbers - words.offsets[texts]) // reach)):
+        row = texts[low]
+        first = max(numbers[low] - reach, words.offsets[row])
+        last = min(numbers[high - 1] + reach, words.offsets[row + 1] - 1)
+        origin = words.text_starts[row]
+        yield row, words.starts[first] - origin, words.ends[last] - origin, seeds[low:high]
+
+
+def _passages(documents: DataFrame, seeds: DataFrame, seed_words: int, filter_exponent: int) -> DataFrame:
+    """The text around the ``seeds`` in the documents, as much as the items of each need."""
+    schema, seed_filter, reaches = arrow_schema(_PASSAGES), _seed_filter(seeds, filter_exponent), _reach_table(seeds)
 
     def cut(batches: Batches) -> Iterator[tuple]:
         for piece, words in with_words(batches):
-            numbers, seeds = _likely_seeds(words, seed_filter.value, seed_words)
-            rows, texts = list(rows_of([piece])), words.texts[numbers]
-            for low, high in pairwise(run_offsets(texts, (numbers - words.offsets[texts]) // reach)):
-                row = texts[low]
-                first = max(numbers[low] - reach, words.offsets[row])
-                last = min(numbers[high - 1] + reach, words.offsets[row + 1] - 1)
-                start, end = words.starts[first] - words.text_starts[row], words.ends[last] - words.text_starts[row]
-                doc_id, text = rows[row]
-                yield doc_id, start, text[start:end], seeds[low:high]
+            numbers, found = _likely_seeds(words, seed_filter.value, seed_words)
+            rows, exponents = list(rows_of([piece])), reaches.value[found & (_REACH_SLOTS - 1)]
+            for exponent in np.unique(exponents[exponents > 0]).tolist():
+                alike = exponents == exponent
+                for row, start, end, its_seeds in _spans_around(words, numbers[alike], found[alike], 2**exponent):
+                    doc_id, text = rows[row]
+                    yield doc_id, start, text[start:end], its_seeds
 
     passages = documents.mapInArrow(lambda batches: batches_of(cut(batches), schema), _PASSAGES)
     return passages.withColumn("passage", F.monotonically_increasing_id())

@@ -5,8 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dwellmark.llm.alignment import align
-from dwellmark.llm.decontamination import drop_contaminated, find_contamination, flag_contaminated
+from dwellmark.llm.decontamination import _passages, drop_contaminated, find_contamination, flag_contaminated
 from dwellmark.llm.queries import contaminated_documents
+from dwellmark.llm.words import Words, folding_table
 from tests.llm.support import Prose, documents, frame, stored
 from tests.support import bag, rows
 
@@ -93,6 +94,23 @@ def test_an_edited_leak_is_found_however_often_it_was_copied(spark):
     assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, doc_id // 100) for doc_id, _ in corpus]
 
 
+def test_items_of_very_different_lengths_are_each_aligned_whole(spark):
+    prose = Prose(4)
+    items = {1: prose.text(10), 2: prose.text(100), 3: prose.text(3000)}
+    text = " ".join(f"{prose.text(500)} {item}" for item in items.values())
+    matches = find_contamination(documents(spark, [(1, text)]), benchmark(spark, items.items()))
+    assert {row.item_id: text[row.start : row.end] for row in matches.collect()} == items
+
+
+def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark):
+    prose = Prose(5)
+    [seed] = Words(pa.array(["one short item"]), folding_table()).ngrams(3)[1].view(np.int64).tolist()
+    seeds = spark.createDataFrame([(seed, 8), (seed ^ 1, 50_000)], "seed long, length int")
+    corpus = documents(spark, [(1, f"{prose.text(5000)} one short item {prose.text(5000)}")]).select("doc_id", "text")
+    [(passage,)] = rows(_passages(corpus, seeds, seed_words=3, filter_exponent=24), "text")
+    assert "one short item" in passage and len(passage.split()) <= 40
+
+
 @pytest.mark.parametrize(("corpus", "items"), [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_empty_tables(spark, corpus, items):
     assert find_contamination(documents(spark, corpus), benchmark(spark, items)).count() == 0
