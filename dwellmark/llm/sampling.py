@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 
 from dwellmark.operators.ordering import top_per_group
 
+# Thinning leaves this many more rows on average, so that chance does not cut a small sample short.
+_SPARE_ROWS = 32
+
 
 def sample_per_class(rows: DataFrame, label: str, identity: str, limit: int) -> DataFrame:
     """At most ``limit`` distinct (label, identity) rows of each non-null label, with a ``weight``.
 
     Rows are drawn by the hash of ``identity``, so the sample depends neither on their order nor on partitions.
-    The weights of a class add up to its size. Only one count per class is collected, and a large class is thinned
-    out before anything is shuffled.
+    The weights of a class add up to its size. Only two counts per class are collected, and a class with many
+    distinct rows is thinned out before anything is shuffled. One that consists of copies keeps them all, once each.
     """
     rows = rows.select(label, identity).where(F.isnotnull(label))
-    sizes = rows.groupBy(label).count().collect()
-    if not sizes:
+    classes = rows.groupBy(label).agg(F.count("*"), F.approx_count_distinct(identity)).collect()
+    if not classes:
         return rows.withColumn("weight", F.lit(1.0))
-    size = F.create_map(*(F.lit(value) for pair in sizes for value in pair))[F.col(label)]
+    labels, *counts = (F.array(*map(F.lit, column)) for column in zip(*classes))
+    size, variety = (F.map_from_arrays(labels, column)[F.col(label)] for column in counts)
     ticket = F.xxhash64(identity) / 2.0**64 + 0.5
-    drawn = top_per_group(rows.where(ticket * size <= 1.25 * limit).distinct(), [label], [ticket], limit)
+    expected = 1.25 * limit + _SPARE_ROWS
+    drawn = top_per_group(rows.where(ticket * variety <= expected).distinct(), [label], [ticket], limit)
     return drawn.select(label, identity, (size / F.count("*").over(Window.partitionBy(label))).alias("weight"))
