@@ -7,7 +7,7 @@ value therefore splits exactly into one contribution per segment.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, reported_dwell, summed
@@ -42,7 +42,8 @@ def explain_kpi_changes(
 ) -> DataFrame:
     """The unusual days of dau, ctr, avg_dwell_seconds and churn_rate_7d, with their causes.
 
-    A day is expected to look like the same weekday of the ``weeks`` before it. It is unusual if it is at least
+    A day is expected to look like the same weekday of the ``weeks`` before it. Those that stand out among them are
+    left aside, so that an incident does not echo through the following weeks. A day is unusual if it is at least
     ``threshold`` robust standard deviations off (``z_score``). For each such day, and each audience, source and
     content ``dimension``, the ``n`` segments that pushed furthest in that direction are listed with their
     ``contribution`` in the KPI's unit and their ``share_of_change``. For dau and churn, a user's day belongs to
@@ -55,7 +56,7 @@ def explain_kpi_changes(
         events = events.where(F.col("event_date") <= as_of)
     as_of = as_of or _last_regular_day(events)
     observations = _event_observations(events).unionByName(materialize(_user_day_observations(events, as_of)))
-    unusual = materialize(_score_days(observations, weeks).where(F.abs("z_score") >= threshold))
+    unusual = materialize(_score_days(observations, weeks, threshold).where(F.abs("z_score") >= threshold))
     explained = _contributions(observations, unusual, users, contents).join(unusual, ["kpi", "event_date"])
     shares = explained.withColumn("share_of_change", F.expr("try_divide(contribution, value - expected)"))
     group = ["kpi", "event_date", "dimension"]
@@ -98,7 +99,7 @@ def _user_day_observations(events: DataFrame, as_of: date | None) -> DataFrame:
     )
 
 
-def _score_days(observations: DataFrame, weeks: int) -> DataFrame:
+def _score_days(observations: DataFrame, weeks: int, threshold: float) -> DataFrame:
     """Each KPI's value per day, the earlier days that it is compared with, and how far off it is."""
     totals = observations.groupBy("kpi", "event_date").agg(*summed("amount", "base"))
     # A day without any event is the most unusual of all, so it needs a row.
@@ -107,24 +108,33 @@ def _score_days(observations: DataFrame, weeks: int) -> DataFrame:
     )
     same_weekday = Window.partitionBy("kpi", F.dayofweek("event_date")).orderBy("event_date").rowsBetween(-weeks, -1)
     # Such an outage does not say what is normal.
-    is_normal = F.expr("kpi != 'dau' OR amount > 0")
-    baseline = {
-        "baseline_days": F.collect_list(F.when(is_normal, F.col("event_date"))),
-        "baseline_amount": F.sum(F.when(is_normal, F.col("amount"))),
-        "baseline_base": F.sum(F.when(is_normal, F.col("base"))),
-    }
-    deviation = F.col("value") - F.col("expected")
-    noise = F.greatest(
-        F.median(F.abs(deviation)).over(Window.partitionBy("kpi")) * MAD_TO_SIGMA,
-        F.greatest(F.abs("expected"), F.abs("value")) * MIN_NOISE,
-    )
+    observed = F.when(F.expr("kpi != 'dau' OR amount > 0"), F.struct("event_date", "amount", "base", "value"))
+    # The median of the earlier days. Among an even number, the day itself casts the deciding vote.
+    votes = F.when(F.size("earlier") % 2 == 0, F.array_append("earlier.value", F.col("value")))
+    typical = F.get(F.sort_array(votes.otherwise(F.col("earlier.value"))), F.expr("int(size(earlier) DIV 2)"))
+    ordinary = F.filter("earlier", lambda day: F.abs(day["value"] - F.col("typical")) <= F.col("tolerance"))
+    amount, base = (F.expr(f"aggregate(baseline.{name}, 0L, (total, x) -> total + x)") for name in ("amount", "base"))
     return (
         totals.where("kpi != 'dau' AND base > 0")
         .unionByName(activity)
-        .withColumns({name: total.over(same_weekday) for name, total in baseline.items()})
-        .where(F.size("baseline_days") >= MIN_BASELINE_DAYS)
-        .withColumns({"value": F.expr("amount / base"), "expected": F.expr("baseline_amount / baseline_base")})
-        .withColumn("z_score", F.try_divide(deviation, noise))
+        .withColumn("value", F.expr("amount / base"))
+        .withColumn("earlier", F.collect_list(observed).over(same_weekday))
+        .where(F.size("earlier") >= MIN_BASELINE_DAYS)
+        .withColumn("typical", typical)
+        .withColumn("tolerance", threshold * _noise_around("typical"))
+        .withColumn("baseline", ordinary)
+        .where(F.size("baseline") > 0)
+        .withColumns({"baseline_days": F.col("baseline.event_date"), "baseline_base": base, "expected": amount / base})
+        .withColumn("z_score", F.try_divide(F.col("value") - F.col("expected"), _noise_around("expected")))
+        .drop("earlier", "typical", "tolerance", "baseline")
+    )
+
+
+def _noise_around(level: str) -> Column:
+    """A robust standard deviation of each KPI's daily values around this column."""
+    return F.greatest(
+        F.median(F.abs(F.col("value") - F.col(level))).over(Window.partitionBy("kpi")) * MAD_TO_SIGMA,
+        F.greatest(F.abs(level), F.abs("value")) * MIN_NOISE,
     )
 
 

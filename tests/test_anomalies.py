@@ -76,3 +76,17 @@ def test_no_day_is_hidden_and_those_after_regular_traffic_are_provisional(spark)
     found = explain_kpi_changes(event_log(spark, records), *dimensions)
     days = set(rows(found.where("kpi = 'dau'"), "event_date", "provisional"))
     assert days == {(day("05-30"), False), (day("06-01"), True)}
+
+
+@pytest.mark.parametrize(
+    ("busy_days", "alarms"),
+    [([14], [14]), ([30, 31], [30, 31]), (range(56, 98), range(56, 70))],
+    ids=["earliest day that is judged", "two days", "lasting rise"],
+)
+def test_an_incident_does_not_echo_and_a_lasting_change_becomes_normal(spark, busy_days, alarms):
+    moments = [at("01-05 10:00:00") + timedelta(days=offset) for offset in range(98)]
+    sizes = [60 if offset in busy_days else 20 for offset in range(len(moments))]
+    records = [event(moment, user_id=n) for moment, size in zip(moments, sizes) for n in range(size)]
+    dimensions = table(spark, "dim_users", []), table(spark, "dim_contents", [])
+    found = explain_kpi_changes(event_log(spark, records), *dimensions).where("kpi = 'dau'")
+    assert set(rows(found, "event_date", "expected")) == {(moments[offset].date(), 20) for offset in alarms}
