@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dwellmark.llm.arrays import run_offsets
 from dwellmark.llm.batches import Batches, with_whole_groups
 from dwellmark.llm.vector_families import Families, link_ends
-from dwellmark.llm.vectors import cosines_of, hyperplane_pools, large_pools, matrices
+from dwellmark.llm.vectors import cosines_of, hyperplane_pools, large_pools, matrices, seedings_needed
 from dwellmark.operators.graphs import connected_components
 from dwellmark.runtime import Scratch, materialize, short_lived_shuffles
 
@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 _SETTLED = 0.001
 # The most times that the effort is doubled after a failed audit.
 _MAX_DOUBLINGS = 6
+# Each seeding shuffles the vectors once, so this bounds the disk in use.
+_SEEDINGS_AT_A_TIME = 12
 _AUDITED_AT_A_TIME = 1024
 _FINDS = "node long, cosine double, neighbour long"
 _FINDS_AT_A_TIME = 2**16
@@ -46,7 +48,9 @@ class Search:
 
     Attributes:
         neighbours: the length of a list before it is enlarged.
-        seedings: how many times the nodes are dealt into pools by random hyperplanes.
+        seedings: how many times the nodes are dealt into pools by random hyperplanes. By default often enough for a
+            pair right at the threshold to meet with a chance of ``min_recall``. That holds at any number of nodes,
+            and also where links are too scarce for the audit to come across one.
         tile: the size of those pools, and of the parts in which larger ones are compared.
         audit_size: the bound on the nodes, drawn by hash, that are compared with all others in the audit.
         min_recall: the share of its links that an audited node must have found, on average.
@@ -54,7 +58,7 @@ class Search:
     """
 
     neighbours: int = 8
-    seedings: int = 12
+    seedings: int | None = None
     tile: int = 256
     audit_size: int = 2000
     min_recall: float = 0.95
@@ -148,19 +152,22 @@ class _Descent:
         """The graph once it has settled, and again after each doubling of the effort."""
         search = self._search
         graph = self._nodes.withColumn("list", F.array().cast("array<struct<cosine: double, neighbour: long>>"))
-        seeded = 0
+        seeded, step = 0, search.seedings or _SEEDINGS_AT_A_TIME
+        needed = seedings_needed(self._nodes.count(), search.tile, self._threshold, search.min_recall)
+        wanted = search.seedings or needed
         for doubling in range(_MAX_DOUBLINGS + 1):
             self._length = search.neighbours * (doubling + 1)
-            while seeded < search.seedings << doubling:
-                pools = hyperplane_pools(self._nodes, range(seeded, seeded + search.seedings), search.tile)
+            while seeded < wanted:
+                pools = hyperplane_pools(self._nodes, range(seeded, seeded + step), search.tile)
                 graph = self._improve(graph, pools, across_tiles=False, release=seeded > 0)
-                seeded += search.seedings
+                seeded += step
             while True:
                 graph = self._improve(graph, self._neighbour_pools(graph), across_tiles=True, release=True)
                 gained, linked = graph.selectExpr("count_if(gained)", "count_if(links > 0)").first()
                 if gained <= _SETTLED * linked:
                     break
             yield graph
+            wanted = 2 * seeded
 
     def _neighbour_pools(self, graph: DataFrame) -> DataFrame:
         """A node and its list join the pool of its lowest link, or its own. It also joins those of the unlinked."""

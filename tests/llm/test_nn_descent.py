@@ -62,6 +62,18 @@ def test_audit_measures_recall_and_drives_a_weak_search_on(spark):
     assert 0.9 <= groups.recall == pytest.approx(len(found) / len(expected))
 
 
+def test_scarce_links_that_the_audit_cannot_see_are_still_found(spark):
+    rng = np.random.default_rng(4)
+    lone = rng.normal(size=(8200, 64))
+    # Pairs just above the threshold. Tiny pools take as many hyperplanes as a far larger table would.
+    planes = np.linalg.qr(rng.normal(size=(150, 64, 2)))[0]
+    matrix = np.vstack([planes @ [1, 0], planes @ [0.901, np.sqrt(1 - 0.901**2)], lone])
+    groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=Search(1, tile=2, audit_size=1))
+    found = set(rows(groups.links, "high", "low"))
+    assert found <= {(vec_id + 150, vec_id) for vec_id in range(150)}
+    assert len(found) >= 0.93 * 150
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, float("-inf")]] * 2
     usable = [(1, [1, 0]), (2, [1, -0.0]), (2, [1, -0.0]), (3, [1e300, 1e299]), (4, [1e-300, 0]), (5, [0, 1])]
