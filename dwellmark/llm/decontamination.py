@@ -1,11 +1,11 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-1. The word n-grams of the items are counted over the whole corpus, and each item keeps its rare ones as *seeds*.
-   Those that are frequent only because one edited version of the item was copied many times are seeds too.
+1. Every word n-gram of an item is a *seed*, however many documents or items hold it. So the verdict on a document
+   does not depend on the rest of the corpus.
 2. The passages around those seeds are joined to the items on the seed.
 3. Each pair of passage and item is scored by Smith-Waterman alignment of their words.
 
-The corpus is read twice and never shuffled: a filter of bounded size stops nearly all other n-grams in the task that
+The corpus is read once and never shuffled: a filter of bounded size stops nearly all other n-grams in the task that
 reads them. The benchmark itself is only ever joined, so it may be of any size.
 """
 
@@ -15,25 +15,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.llm.alignment import MATCH, align
-from dwellmark.llm.arrays import Groups, chain_hashes, run_offsets
+from dwellmark.llm.arrays import run_offsets
 from dwellmark.llm.batches import Batches, arrow_schema, batches_of, elements_of, rows_of, texts_of, whole_text
 from dwellmark.llm.words import Words, with_words
 from dwellmark.operators.ordering import first_per_group
 from dwellmark.runtime import Scratch, materialize, short_lived_shuffles
 
-# A seed is rare if it occurs at most this many times more than twice its item's median one. Relative to the item,
-# so that the rule holds at any corpus size and an item that has leaked a million times keeps its seeds.
-RARE_COUNT = 10
-
-# An n-gram is copied, rather than common, if about this share of its uses has the same words on either side.
-_COPIED_SHARE, _CONTEXT_WORDS = 0.5, 2
-# Each context is a step of this length in a direction of its own. Whole numbers add up alike in any order.
-_STEP = 1024
-
 _ITEMS = "item long, item_id long, words array<long>, seeds array<long>"
 _PASSAGES = "doc_id long, first_char long, text string, seeds array<long>"
 _MATCHES = "doc_id long, item long, item_id long, score long, similarity double, start long, end long"
@@ -58,8 +49,8 @@ def find_contamination(
     case and punctuation.
 
     A match needs ``min_similarity``, or else the score of ``sure_words`` equal words. It also needs the score of
-    ``min_words``, so shorter items must appear unchanged. A stretch that is much more frequent than the rest of its
-    item, and too short for ``min_similarity``, is taken for boilerplate and starts no match.
+    ``min_words``, so shorter items must appear unchanged. It is looked for around every ``seed_words`` consecutive
+    words of the item. Frequent text counts like any other: take instructions that should not match out of the items.
 
     Texts that are null or shorter than ``seed_words`` match nothing, and long ones are searched whole. Rows with
     the same doc_id count as one document, and those with a null doc_id take no part. Repeated items count once, a
@@ -72,13 +63,8 @@ def find_contamination(
         n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0]
         filter_exponent = min(((n_seeds or 1) * _FILTER_BITS_PER_SEED).bit_length() - 1, _MAX_FILTER_EXPONENT)
 
-        ngrams = scratch.hold(
-            items.select("item", F.size("words").alias("length"), F.posexplode("seeds").alias("position", "seed"))
-            .groupBy("item", "length", "seed")
-            .agg(F.min("position").alias("position"))
-        )
-        counts = scratch.hold(_count_uses(documents, ngrams, seed_words, filter_exponent))
-        seeds = scratch.hold(_choose_seeds(ngrams.join(counts, "seed"), seed_words, min_similarity))
+        seed = F.explode(F.array_distinct("seeds"))
+        seeds = scratch.hold(items.select(seed.alias("seed"), "item", F.size("words").alias("length")))
 
         passages = scratch.hold(_passages(documents, seeds, seed_words, filter_exponent))
         hits = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
@@ -152,65 +138,6 @@ def _likely_seeds(words: Words, seed_filter: np.ndarray, seed_words: int) -> tup
     return numbers[passed], ngrams[passed]
 
 
-def _context_directions(words: Words, numbers: np.ndarray, seed_words: int) -> np.ndarray:
-    """For the n-grams that start at these words, an angle that depends only on them and the words around them."""
-    texts, hashes = words.texts[numbers], np.zeros(len(numbers), np.uint64)
-    first, last = words.offsets[texts], words.offsets[texts + 1] - 1
-    for shift in range(-_CONTEXT_WORDS, seed_words + _CONTEXT_WORDS):
-        hashes = chain_hashes(hashes, words.hashes[np.clip(numbers + shift, first, last)])
-    return hashes * (2 * np.pi / 2**64)
-
-
-def _count_uses(documents: DataFrame, ngrams: DataFrame, seed_words: int, filter_exponent: int) -> DataFrame:
-    """For each of the items' n-grams: its uses in documents and items together, the items alone, and is_copied.
-
-    Steps in the direction of one context add up, while those of different contexts cancel. So two sums tell whether
-    most uses are copies, and no context is shuffled.
-    """
-    seed_filter = _seed_filter(ngrams, filter_exponent)
-
-    def uses_in(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        numbers, seeds = _likely_seeds(words, seed_filter.value, seed_words)
-        return seeds.view(np.uint64), _context_directions(words, numbers, seed_words)
-
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds, angles = map(np.concatenate, zip(*(uses_in(words) for _, words in with_words([batch]))))
-            groups = Groups(seeds)
-            x, y = (groups.sum(np.rint(_STEP * part(angles)).astype(np.int64)) for part in (np.cos, np.sin))
-            yield pa.record_batch({"seed": groups.keys.view(np.int64), "uses": groups.sizes, "x": x, "y": y})
-
-    return (
-        documents.select("text")
-        .mapInArrow(count, "seed long, uses long, x long, y long")
-        .withColumn("items", F.lit(0))
-        .union(ngrams.selectExpr("seed", "1 AS uses", "0 AS x", "0 AS y", "1 AS items"))
-        .groupBy("seed")
-        .agg(
-            F.sum("uses").alias("uses"),
-            F.sum("items").alias("items"),
-            (F.hypot(F.sum("x"), F.sum("y")) >= _COPIED_SHARE * _STEP * F.sum("uses")).alias("is_copied"),
-        )
-    )
-
-
-def _choose_seeds(counted: DataFrame, seed_words: int, min_similarity: float) -> DataFrame:
-    """Each item with its rare n-grams, and with the copied ones if they reach across enough of it to be a leak.
-
-    Boilerplate is copied too, but it fills only one stretch of an item or is part of many items.
-    """
-    same_item = Window.partitionBy("item")
-    is_rare = F.col("uses") <= 2 * F.percentile("uses", 0.5).over(same_item) + RARE_COUNT
-    copied_at = F.when(F.expr(f"is_copied AND NOT is_rare AND items <= {RARE_COUNT}"), F.col("position"))
-    extent = F.max(copied_at).over(same_item) - F.min(copied_at).over(same_item) + seed_words + 2 * _CONTEXT_WORDS
-    return (
-        counted.withColumn("is_rare", is_rare)
-        .withColumn("has_leaked", F.isnotnull(copied_at) & (extent >= min_similarity * F.col("length")))
-        .where("is_rare OR has_leaked")
-        .select("seed", "item", "length")
-    )
-
-
 def _reach_table(seeds: DataFrame) -> Broadcast:
     """By the low bits of a seed, the power of two that is enough words to take on either side of it, or else 0.
 

@@ -69,13 +69,23 @@ def test_copies_and_edits_are_found_and_clean_documents_are_not(spark):
     assert bag(flag_contaminated(corpus, matches), "contaminated") == {(True,): len(texts) + 1, (False,): len(clean)}
 
 
-def test_a_hot_leak_is_found_but_boilerplate_inside_an_item_is_no_seed(spark):
+def test_hot_leaks_of_a_whole_item_and_of_a_sure_stretch_are_both_found(spark):
     prose = Prose(2)
-    leaked, boilerplate = prose.text(30), prose.text(14)
-    corpus = [(doc_id, f"{prose.text(20)} {boilerplate if doc_id % 2 else leaked}") for doc_id in range(400)]
-    items = benchmark(spark, [(1, leaked), (2, f"{boilerplate} {prose.text(40)}")])
+    leaked, stretch = prose.text(30), prose.text(14)
+    corpus = [(doc_id, f"{prose.text(20)} {stretch if doc_id % 2 else leaked}") for doc_id in range(400)]
+    items = benchmark(spark, [(1, leaked), (2, f"{stretch} {prose.text(40)}")])
     matches = find_contamination(documents(spark, corpus), items)
-    assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, 1) for doc_id in range(0, 400, 2)]
+    assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, 1 + doc_id % 2) for doc_id in range(400)]
+
+
+def test_a_part_of_an_item_is_judged_by_its_length_and_not_by_its_copies(spark):
+    prose = Prose(6)
+    items = {copies: prose.words(59) for copies in (1, 11, 12, 300)}
+    leaks = [(copies, words[10:34]) for copies, words in items.items() for _ in range(copies)]
+    parts = [part for _, part in leaks] + [items[1][40:52]] * 100
+    corpus = documents(spark, enumerate(f"{prose.text(20)} {' '.join(part)} {prose.text(20)}" for part in parts))
+    matches = find_contamination(corpus, benchmark(spark, [(key, " ".join(words)) for key, words in items.items()]))
+    assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, key) for doc_id, (key, _) in enumerate(leaks)]
 
 
 def test_an_edited_leak_is_found_however_often_it_was_copied(spark):
