@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from dwellmark.llm.arrays import offsets_of
+
 # What an equal word earns, and what a changed word and a word on one side only cost.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
@@ -18,9 +20,7 @@ class Alignment(NamedTuple):
 
 def align(item: np.ndarray, passage: np.ndarray, min_score: int = 1) -> Alignment | None:
     """The best local alignment, of equals the earliest in the passage, or None if it stays below ``min_score``."""
-    ordered = np.sort(passage)
-    shared = np.searchsorted(ordered, item, "right") > np.searchsorted(ordered, item)
-    if MATCH * np.count_nonzero(shared) < min_score:
+    if _score_bound(item, passage) < min_score or _score_bound(passage, item) < min_score:
         return None
     score, item_end, end = _best_cell(item, passage)
     if score < min_score:
@@ -29,6 +29,14 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: int = 1) -> Alignmen
     return Alignment(score, end - length, end)
 
 
+def _score_bound(known: np.ndarray, words: np.ndarray) -> int:
+    """What no alignment can exceed: the best stretch of ``words`` if all those that are ``known`` matched."""
+    ordered = np.sort(known)
+    shared = ordered.searchsorted(words, "right") > ordered.searchsorted(words)
+    totals = offsets_of(np.where(shared, MATCH, -min(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The greatest score of the table and its row and column. One row is in memory at a time."""
     row = np.zeros(len(passage) + 1, np.int64)

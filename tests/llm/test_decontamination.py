@@ -32,6 +32,7 @@ def test_alignment_equals_the_textbook_table(item, passage):
     assert (found.score if found else 0) == textbook_score(item, passage)
     if found:
         assert textbook_score(item, passage[found.start : found.end]) == found.score
+        assert align(np.array(item), np.array(passage), found.score) == found
 
 
 def test_copies_and_edits_are_found_and_clean_documents_are_not(spark):
@@ -104,6 +105,26 @@ def test_an_edited_leak_is_found_however_often_it_was_copied(spark):
     assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, doc_id // 100) for doc_id, _ in corpus]
 
 
+def test_a_leak_is_found_when_every_copy_is_edited_differently(spark):
+    prose = Prose(7)
+    words = prose.words(60)
+    # Spun copies, made up for the test.
+    spun = [[f"w{copy}x{n}" if n % 4 == 3 else word for n, word in enumerate(words)] for copy in range(200)]
+    corpus = documents(spark, enumerate(map(" ".join, spun)))
+    matches = find_contamination(corpus, benchmark(spark, [(1, " ".join(words))]))
+    score = textbook_score(words, spun[0])
+    assert sorted(rows(matches, "doc_id", "score")) == [(doc_id, score) for doc_id in range(200)]
+
+
+def test_a_frequent_passage_is_found_for_all_the_items_that_share_it(spark):
+    prose = Prose(8)
+    shared, rest = prose.text(28), prose.text(28)
+    items = [(item_id, f"{shared} {rest if item_id < 11 else prose.text(28)}") for item_id in range(15)]
+    corpus = [(doc_id, f"{prose.text(20)} {shared}") for doc_id in range(60)]
+    matches = find_contamination(documents(spark, corpus), benchmark(spark, items))
+    assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, key) for doc_id, _ in corpus for key, _ in items]
+
+
 def test_items_of_very_different_lengths_are_each_aligned_whole(spark):
     prose = Prose(4)
     items = {1: prose.text(10), 2: prose.text(100), 3: prose.text(3000)}
