@@ -35,8 +35,10 @@ log = logging.getLogger(__name__)
 _SETTLED = 0.001
 # The most times that the effort is doubled after a failed audit.
 _MAX_DOUBLINGS = 6
-# Each seeding shuffles the vectors once, so this bounds the disk in use.
+# Each seeding shuffles the vectors anew, so fewer at a time take less disk.
 _SEEDINGS_AT_A_TIME = 12
+# A vector is shuffled once for each other tile of its pool, so the large pools of a dense region get wider tiles.
+_SEEDING_TILE_FACTOR = 4
 _AUDITED_AT_A_TIME = 1024
 _FINDS = "node long, cosine double, neighbour long"
 _FINDS_AT_A_TIME = 2**16
@@ -50,8 +52,8 @@ class Search:
         neighbours: the length of a list before it is enlarged.
         seedings: how many times the nodes are dealt into pools by random hyperplanes. By default often enough for a
             pair right at the threshold to meet with a chance of ``min_recall``. That holds at any number of nodes,
-            and also where links are too scarce for the audit to come across one.
-        tile: the size of those pools, and of the parts in which larger ones are compared.
+            in dense regions, and also where links are too scarce for the audit to come across one.
+        tile: the usual size of those pools. It also sets the size of the parts in which larger ones are compared.
         audit_size: the bound on the nodes, drawn by hash, that are compared with all others in the audit.
         min_recall: the share of its links that an audited node must have found, on average.
         family_size: from how many near copies on their links are counted instead of listed.
@@ -159,10 +161,10 @@ class _Descent:
             self._length = search.neighbours * (doubling + 1)
             while seeded < wanted:
                 pools = hyperplane_pools(self._nodes, range(seeded, seeded + step), search.tile)
-                graph = self._improve(graph, pools, across_tiles=False, release=seeded > 0)
+                graph = self._improve(graph, pools, search.tile * _SEEDING_TILE_FACTOR, release=seeded > 0)
                 seeded += step
             while True:
-                graph = self._improve(graph, self._neighbour_pools(graph), across_tiles=True, release=True)
+                graph = self._improve(graph, self._neighbour_pools(graph), search.tile, release=True)
                 gained, linked = graph.selectExpr("count_if(gained)", "count_if(links > 0)").first()
                 if gained <= _SETTLED * linked:
                     break
@@ -179,15 +181,15 @@ class _Descent:
         ).select("pool", F.explode("members").alias("node"))
         return forward.union(graph.select(F.explode(others), "node")).distinct()
 
-    def _improve(self, graph: DataFrame, pools: DataFrame, across_tiles: bool, release: bool) -> DataFrame:
-        """The graph after comparing the members of each of the ``pools`` (pool, node)."""
+    def _improve(self, graph: DataFrame, pools: DataFrame, tile: int, release: bool) -> DataFrame:
+        """The graph after comparing all pairs of members in each of the ``pools`` (pool, node)."""
         threshold, length, scratch = self._threshold, self._length, self._scratch
         pools = scratch.hold(pools)
-        large = scratch.hold(large_pools(pools, self._search.tile))
+        large = scratch.hold(large_pools(pools, tile))
 
-        # A large pool is cut into tiles. Each tile is compared with itself or, if all pairs count, with every other.
+        # A large pool is cut into tiles. Every two of them are compared together, so all its members meet.
         own = F.pmod(F.xxhash64("pool", "node"), "tiles")
-        partners = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own) if across_tiles else F.array(own)
+        partners = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)
         comparison = F.xxhash64("pool", F.least(own, "partner"), F.greatest(own, "partner"))
         worst = F.when(F.size("list") >= length, F.element_at("list", -1)["cosine"]).otherwise(-2.0)
         finds = (

@@ -74,6 +74,18 @@ def test_scarce_links_that_the_audit_cannot_see_are_still_found(spark):
     assert len(found) >= 0.93 * 150
 
 
+def test_links_inside_a_dense_region_are_found(spark):
+    rng = np.random.default_rng(5)
+    # A shared first coordinate gives any two vectors a cosine near 0.8, which crowds them into few pools.
+    planes = np.linalg.qr(rng.normal(size=(1500, 127, 2)))[0]
+    own = np.vstack([planes @ [1, 0], planes[:100] @ [0.65, np.sqrt(1 - 0.65**2)]])
+    matrix = np.hstack([np.full((len(own), 1), 2), own])
+    groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=Search(1, tile=8, audit_size=1))
+    found, expected = set(rows(groups.links, "high", "low")), true_links(matrix)
+    assert len(expected) == 100 and found <= expected
+    assert len(found) >= 95
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, float("-inf")]] * 2
     usable = [(1, [1, 0]), (2, [1, -0.0]), (2, [1, -0.0]), (3, [1e300, 1e299]), (4, [1e-300, 0]), (5, [0, 1])]
