@@ -1,10 +1,13 @@
 """A wrapper: the tree that the pages of one host have in common, and what each of its nodes held in them."""
 
 import json
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, fields
-from itertools import groupby, product
+from functools import lru_cache
+from itertools import groupby
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
 from dwellmark.llm.dom import Block, Element
@@ -14,8 +17,10 @@ MAX_VARIETY = 8
 
 # So many equal siblings without a class are a list. Fewer are more likely different parts of the layout.
 _BARE_LIST_LENGTH = 8
-# Longer lists of children are aligned in stretches of this length, since matching takes quadratic time.
-_ALIGNED_AT_A_TIME = 128
+# The matchings of two children that an alignment keeps at hand. Others are worked out again when needed.
+_MATCHINGS_IN_MEMORY = 2**14
+# One more pair of nodes outweighs any number of pairs that share text.
+_PAIR_WEIGHT = 2**32
 
 Pairs = list[tuple["Node", "Node"]]
 
@@ -136,30 +141,63 @@ def match_trees(left: Node, right: Node) -> Pairs:
 
 def _match_children(left: Node, right: Node) -> tuple[Pairs, Pairs]:
     """The matched children, and all matched descendants."""
-    matchings = []
-    for start in range(0, min(len(left.children), len(right.children)), _ALIGNED_AT_A_TIME):
-        stretch = slice(start, start + _ALIGNED_AT_A_TIME)
-        matchings += _heaviest_alignment(left.children[stretch], right.children[stretch])
+    if not (left.children and right.children):
+        return [], []
+    # A child whose label the other side lacks matches nothing. On a large host that is most of a wrapper's children.
+    labels = {child.label for child in left.children} & {child.label for child in right.children}
+    lefts, rights = ([child for child in node.children if child.label in labels] for node in (left, right))
+    if len(lefts) == len(rights) == len(labels) and all(a.label == b.label for a, b in zip(lefts, rights)):
+        matchings = list(map(match_trees, lefts, rights))
+    else:
+        matchings = list(_heaviest_alignment(lefts, rights))
     return [pairs[0] for pairs in matchings], [pair for pairs in matchings for pair in pairs]
 
 
 def _heaviest_alignment(lefts: list[Node], rights: list[Node]) -> Iterator[Pairs]:
     """Of the alignments with the most pairs, the one in which the most nodes share text, and then the earliest."""
-    matchings = [[match_trees(left, right) for right in rights] for left in lefts]
-    weights = [[_weight(pairs) for pairs in row] for row in matchings]
-    best = [[0] * (len(rights) + 1) for _ in range(len(lefts) + 1)]
-    for i, j in product(reversed(range(len(lefts))), reversed(range(len(rights)))):
-        best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + weights[i][j])
-    i = j = 0
-    while i < len(lefts) and j < len(rights):
-        if matchings[i][j] and best[i][j] == best[i + 1][j + 1] + weights[i][j]:
-            yield matchings[i][j]
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
+    if len(lefts) == len(rights) and all(shape_of(a) == shape_of(b) for a, b in zip(lefts, rights)):
+        yield from map(match_trees, lefts, rights)
+        return
+    matching = lru_cache(_MATCHINGS_IN_MEMORY)(lambda i, j: match_trees(lefts[i], rights[j]))
+    # One row of the table is in memory at a time. Of the others, two bits a cell tell which steps are best.
+    best, steps = np.zeros(len(rights) + 1, np.int64), []
+    for weights in _weights_from_last(lefts, rights, matching):
+        paired = best[1:] + weights
+        row = np.maximum.accumulate(np.maximum(paired, best[:-1])[::-1])[::-1]
+        steps.append(np.packbits([(weights > 0) & (row == paired), row == best[:-1]], axis=1))
+        best[:-1] = row
+    j = 0
+    for i, packed in enumerate(reversed(steps)):
+        if j == len(rights):
+            break
+        is_paired, is_skipped = np.unpackbits(packed, axis=1)
+        j += int((is_paired | is_skipped)[j:].argmax())
+        if is_paired[j]:
+            yield matching(i, j)
             j += 1
 
 
-def _weight(pairs: Pairs) -> int:
-    return sum(2**32 + (not left.constant.keys().isdisjoint(right.constant)) for left, right in pairs) if pairs else 0
+def _weights_from_last(
+    lefts: list[Node], rights: list[Node], matching: Callable[[int, int], Pairs]
+) -> Iterator[np.ndarray]:
+    """For each of ``lefts``, from the last, the weight of its ``matching`` with each of ``rights``.
+
+    Unless two trees share text, that depends only on their shapes, of which even a long list has few.
+    """
+    shapes, holders, by_shape = {}, defaultdict(set), {}
+    first_alike = [shapes.setdefault(shape_of(right), j) for j, right in enumerate(rights)]
+    for j, right in enumerate(rights):
+        for block in _constant_blocks(right):
+            holders[block].add(j)
+    for i in reversed(range(len(lefts))):
+        if (shape := shape_of(lefts[i])) not in by_shape:
+            sizes = {j: len(matching(i, j)) for j in shapes.values() if rights[j].label == lefts[i].label}
+            by_shape[shape] = np.array([sizes.get(j, 0) for j in first_alike], np.min_scalar_type(max(sizes.values())))
+        weights = by_shape[shape].astype(np.int64) * _PAIR_WEIGHT
+        for j in set().union(*(holders.get(block, ()) for block in _constant_blocks(lefts[i]))):
+            weights[j] += sum(not a.constant.keys().isdisjoint(b.constant) for a, b in matching(i, j))
+        yield weights
+
+
+def _constant_blocks(tree: Node) -> Iterator[str]:
+    return (block for node in tree.walk() for block in node.constant)

@@ -102,6 +102,49 @@ def test_a_host_whose_pages_all_differ_has_a_bounded_wrapper_and_loses_no_text(s
     assert bag(extract_main_text(given, wrappers), "page_id", "text") == Counter(articles.items())
 
 
+def test_template_after_page_specific_nodes_is_removed_on_a_large_host(spark):
+    prose = Prose(4)
+    articles = {number: (prose.text(5), prose.text(30)) for number in range(1000)}
+    layout = '<article><h2 class="own{}x">{}</h2><p>{}</p><p class="legal">Same on every page</p></article>'
+    given = [(number, "http://a.example", layout.format(number, *own)) for number, own in articles.items()]
+    result = bag(extract_main_text(pages(spark, given)), "page_id", "text")
+    wrong = result - Counter((number, " ".join(own)) for number, own in articles.items())
+    assert (wrong.total(), result.total()) == (0, len(articles))
+
+
+def test_long_lists_of_children_are_aligned_whole():
+    parts = [f'<h2 class="q">title {number}</h2><p class="a">text {number}</p>' for number in range(1500)]
+    whole, end = (wrapper_of(parse_html("".join(some)))[0] for some in (parts, parts[400:]))
+    pairs = match_trees(end, whole)
+    assert len(pairs) == len(list(end.walk()))
+    assert all(mine.constant == theirs.constant for mine, theirs in pairs)
+
+
+def test_tree_matching_is_as_heavy_as_the_textbook_table():
+    rng = random.Random(2)
+
+    def tree(label, depth):
+        children = [tree(rng.choice("abc"), depth - 1) for _ in range(rng.randrange(6) if depth else 0)]
+        return Node(label, constant={rng.choice("uvwxyz"): 1}, children=children)
+
+    def weight(left, right):
+        return 1000 + (left.constant == right.constant)
+
+    def textbook(left, right):
+        if left.label != right.label:
+            return 0
+        row = [0] * (len(right.children) + 1)
+        for mine in left.children:
+            above, row = row, [0]
+            for j, theirs in enumerate(right.children):
+                row.append(max(row[j], above[j + 1], above[j] + textbook(mine, theirs)))
+        return weight(left, right) + row[-1]
+
+    for _ in range(500):
+        left, right = tree("a", 3), tree("a", 3)
+        assert sum(weight(*pair) for pair in match_trees(left, right)) == textbook(left, right)
+
+
 def test_odd_rows(spark):
     copy = "<div><a href=/>Home</a></div><div><p>The same story</p><p>on every page</p></div>"
     long = Prose(1).words(20_000)
