@@ -6,6 +6,7 @@ Where an operator's output is as large as the corpus, its query returns a digest
 """
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,13 @@ from dwellmark.llm.language_model import score_documents
 from dwellmark.llm.line_dedup import shared_line_report
 from dwellmark.llm.nn_descent import near_duplicate_vectors
 from dwellmark.llm.packing import pack_documents, pieces_of
+from dwellmark.llm.prefix_trie import PrefixTrie
 from dwellmark.llm.repeats import RepeatIndex
 from dwellmark.llm.simhash import simhash_groups
+from dwellmark.llm.substrings import remove_repeated_substrings
 from dwellmark.llm.toxicity import SeverityModel, fit_severity, grade_documents
+from dwellmark.llm.vector_codes import encode_vectors, fit_codebooks
+from dwellmark.runtime import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -132,6 +137,39 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's four-byte code and error, the error of its whole label, and a digest of the codebooks."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = fit_codebooks(embeddings)
+    codes = materialize(encode_vectors(embeddings, codebooks))
+    by_label = materialize(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.expr("label <=> of_label")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the sequences of 50 words that a smaller doc_id holds too."""
+    cleaned = remove_repeated_substrings(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the ``PrefixTrie``, with a token to the code point and a digest of the members that end there."""
+    trie = PrefixTrie(turns, conversations)
+    return trie.nodes.join(trie.ending_digests(), "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_chars AS saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row is held out, by a hash of its doc_id that any tool can reproduce. Rows without an id are."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(True))
