@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from dwellmark import schemas
 from dwellmark.functions.times import utc_now
 from dwellmark.jobs import flat_load, marts, migration, reports, sketches, star_load
+from dwellmark.jobs.housekeeping import rewrite_scattered
 from dwellmark.jobs.nightly import run_nightly
 from dwellmark.operators.cleaning import MissingColumns
 from dwellmark.operators.quality import ConstraintViolation
@@ -42,6 +43,7 @@ TRACKERS = {
 STREAMED_TABLES = (
     *(flat.EVENTS, flat.REJECTED_REQUESTS, flat.USER_DAYS, flat.VIEWERS, flat.MART_COUNTS, flat.MART, star.FACTS),
     *(content.MART, content.HOURLY_CTR, journeys.VISITS, journeys.IMPRESSIONS, journeys.ATTRIBUTED_CLICKS),
+    audience.DAU,
 )
 # Faults in the input or the request, which need no stack trace.
 EXPECTED_ERRORS = (
@@ -98,10 +100,8 @@ def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files and revisions that streams leave. Run it while they pause."""
-    with Warehouse(spark, args.warehouse).change() as change:
-        for table in STREAMED_TABLES:
-            change.compact(table, args.max_folders)
+    """Rewrite what streams have scattered over many small folders. Run it while they pause."""
+    rewrite_scattered(Warehouse(spark, args.warehouse), STREAMED_TABLES, args.max_folders)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,14 +113,14 @@ def ingest_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the posted requests that land in a folder and append them to a flat warehouse."""
     requests = file_stream(spark, args.landing_dir, schemas.INPUT_TABLES["live_requests"], args.format)
     refreshes = [REFRESHES[name] for name in args.refresh]
-    warehouse = _stream_target(spark, args)
+    warehouse = Warehouse(spark, args.warehouse)
     ingest.ingest_requests(requests, warehouse, refreshes, args.default_referrer, args.interval).awaitTermination()
 
 
 def ingest_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the raw events that land in a folder and append them to a star warehouse."""
     raw_events = file_stream(spark, args.landing_dir, schemas.INPUT_TABLES["raw_events"], args.format)
-    ingest.load_star_events(raw_events, _stream_target(spark, args), args.interval).awaitTermination()
+    ingest.load_star_events(raw_events, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
 def track(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,14 +129,15 @@ def track(spark: SparkSession, args: argparse.Namespace) -> None:
     if options and args.metric != "dau":
         raise SystemExit("Only dau takes --lateness-days")
     events = file_stream(spark, args.landing_dir, schemas.FACT_USER_EVENTS, args.format)
-    TRACKERS[args.metric](events, _stream_target(spark, args), interval=args.interval, **options).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    TRACKERS[args.metric](events, warehouse, interval=args.interval, **options).awaitTermination()
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first rows of a warehouse table or published report."""
     tables = Warehouse(spark, args.warehouse).snapshot()
-    if args.table not in tables.listings:
-        raise SystemExit(f"{args.warehouse} has no table {args.table}. It has: {', '.join(sorted(tables.listings))}")
+    if args.table not in (names := sorted(tables.table_names())):
+        raise SystemExit(f"{args.warehouse} has no table {args.table}. It has: {', '.join(names)}")
     tables.read(args.table).show(args.rows)
 
 
@@ -180,7 +181,6 @@ def build_parser() -> argparse.ArgumentParser:
         options = add(command, "landing_dir", "warehouse")
         options.add_argument("--format", choices=["parquet", "json"], default="parquet")
         options.add_argument("--interval", help='keep running, with a batch every such interval, e.g. "1 minute"')
-        options.add_argument("--keep-versions", type=int, help="remove this run's files once superseded for so long")
         return options
 
     add_writer(load_star, "raw_dir", "warehouse")
@@ -230,7 +230,3 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _report_load(report: Sequence[star_load.StageCounts]) -> int:
     print(json.dumps([asdict(counts) for counts in report]))
     return int(any(counts.status != star_load.Status.WRITTEN for counts in report))
-
-
-def _stream_target(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.keep_versions)

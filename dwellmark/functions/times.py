@@ -26,6 +26,16 @@ def time_slot(moment: Column, width: timedelta) -> Column:
     return F.floor(seconds / width.total_seconds())
 
 
+def to_micros(moment: Column) -> Column:
+    """A time as the microseconds since the year 1, for code that cannot represent every time."""
+    return ((moment - time_literal(datetime.min)).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
+def from_micros(micros: Column) -> Column:
+    """The reverse of ``to_micros``."""
+    return time_literal(datetime.min) + F.lit(timedelta.resolution) * micros
+
+
 def calendar_day(moment: Column) -> Column:
     """The day of a computed time, held within the years 1 to 9999 that events can have and Python can represent."""
     first, last = (F.lit(day.isoformat()).cast("date") for day in (date.min, date.max))

@@ -1,7 +1,7 @@
 """Building and refreshing the stored daily tables.
 
-A mart row's metrics are replaced, it keeps its created_at, and no row is deleted. The incremental refreshes remember
-their place in the event log, so repeating one is harmless and a skipped one is caught up by the next.
+A mart row's metrics are replaced, it keeps its created_at, and no row is deleted. The incremental refreshes keep a
+high-water mark in the event log, so repeating one is harmless and a skipped one is caught up by the next.
 """
 
 from datetime import date, datetime
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, summed
 from dwellmark.functions.times import time_literal, utc_now
+from dwellmark.jobs.progress import take_new_rows
 from dwellmark.operators.dimensions import with_event_type
 from dwellmark.operators.marts import ADDITIVE, content_daily, content_daily_star, count_with_viewers, with_rates
-from dwellmark.operators.merging import unseen_rows
+from dwellmark.operators.merging import unseen_rows, upsert_rows
 from dwellmark.vocabulary import VIEWER_TYPES
 from dwellmark.warehouse import Change, Table, Warehouse, flat, star
 
@@ -30,7 +31,7 @@ def build_flat_mart(
 
 
 def refresh_flat_mart(change: Change, at: datetime | None = None) -> None:
-    """Bring ``flat.MART`` up to date with the log, writing only the rows that new events belong to.
+    """Bring ``flat.MART`` up to date with the log, appending only the rows that new events belong to.
 
     An empty mart is built outright. The first refresh after that reads the log once more, to start
     ``flat.MART_COUNTS`` and ``flat.VIEWERS``. From then on only new events are read.
@@ -40,18 +41,22 @@ def refresh_flat_mart(change: Change, at: datetime | None = None) -> None:
         change.append(flat.MART, content_daily(change.read(flat.EVENTS)).withColumn("created_at", created_at))
         return
     is_first = change.is_empty(flat.MART_COUNTS)
-    events = change.take_new_rows(flat.EVENTS, flat.MART_COUNTS).dropna(subset=["content_id"])
+    events = take_new_rows(change, flat.EVENTS, flat.MART.name).dropna(subset=["content_id"])
     events = events.withColumnRenamed("event_date", "stat_date")
     days, key = flat.MART.days_of(events), list(flat.MART.key)
     if not days:
         return
     first_views = _add_unseen(change, flat.VIEWERS, events.where(is_type(*VIEWER_TYPES)), days)
     added = change.hold(count_with_viewers(events, first_views))
-    stored = change.read(flat.MART_COUNTS, days).join(added, key, "left_semi")
-    totals = change.hold(stored.unionByName(added).groupBy(key).agg(*summed(*ADDITIVE, "unique_viewers")))
-    change.revise(flat.MART_COUNTS, totals)
-    store = change.upsert if is_first else change.revise
-    store(flat.MART, with_rates(totals).withColumn("created_at", created_at), keep=["created_at"])
+    counted = change.read(flat.MART_COUNTS, days, matching=added.select(key))
+    totals = change.hold(counted.unionByName(added).groupBy(key).agg(*summed(*ADDITIVE, "unique_viewers")))
+    change.append(flat.MART_COUNTS, totals)
+    rows = with_rates(totals).withColumn("created_at", created_at).to(flat.MART.schema)
+    if is_first:
+        change.upsert(flat.MART, rows, keep=["created_at"])
+    else:
+        stored = change.read(flat.MART, days, matching=added.select(key))
+        change.append(flat.MART, upsert_rows(stored, rows, key, keep=["created_at"]))
 
 
 def refresh_dau(change: Change) -> None:
@@ -59,7 +64,7 @@ def refresh_dau(change: Change) -> None:
 
     ``flat.USER_DAYS`` remembers who has been counted, so the log is not read again and repeats add nothing.
     """
-    events = change.take_new_rows(flat.EVENTS, flat.DAU)
+    events = take_new_rows(change, flat.EVENTS, flat.DAU.name)
     if days := flat.USER_DAYS.days_of(events):
         added = _add_unseen(change, flat.USER_DAYS, events, days).selectExpr("event_date", "1L AS dau")
         change.rewrite(flat.DAU, change.read(flat.DAU).union(added).groupBy("event_date").agg(*summed("dau")))
@@ -68,7 +73,7 @@ def refresh_dau(change: Change) -> None:
 def catch_up_star_mart(warehouse: Warehouse, at: datetime) -> None:
     """Recompute the days of ``star.MART`` that have received facts since the last call; the first time, all."""
     with warehouse.change() as change:
-        if days := star.FACTS.days_of(change.take_new_rows(star.FACTS, star.MART)):
+        if days := star.FACTS.days_of(take_new_rows(change, star.FACTS, star.MART.name)):
             _upsert_star_mart(change, change.read(star.FACTS, days), at, days)
 
 

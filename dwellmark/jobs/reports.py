@@ -49,8 +49,8 @@ class WarehouseView:
     def __init__(self, warehouse: Warehouse, as_of: date | None = None):
         self.as_of = as_of or utc_now().date()
         self._tables = warehouse.snapshot()
-        self.is_star = star.FACTS.name in self._tables.listings
-        if not self.is_star and flat.EVENTS.name not in self._tables.listings:
+        self.is_star = star.FACTS.name in self._tables.table_names()
+        if not self.is_star and flat.EVENTS.name not in self._tables.table_names():
             raise FileNotFoundError(f"{warehouse.path} is no warehouse with an event log")
         layout, self._log = (star, star.FACTS) if self.is_star else (flat, flat.EVENTS)
         self.log, self.users, self.contents = map(self._tables.read, (self._log, layout.USERS, layout.CONTENTS))

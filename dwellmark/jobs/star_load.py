@@ -104,12 +104,13 @@ def with_surrogate_keys(tables: Snapshot, events: DataFrame) -> DataFrame:
     return resolve_keys(events, *map(tables.read, (star.USERS, star.CONTENTS, star.EVENT_TYPES)))
 
 
-def insert_facts(change: Change, events: DataFrame) -> int:
+def insert_facts(change: Change, events: DataFrame, stored_ids: DataFrame | None = None) -> int:
     """Append the keyed events whose id is new, with their load_ts as created_at. Returns how many.
 
-    Ids are looked up in all months, because a resent event can carry another date. The stored row wins.
+    Ids are looked up in all months, because a resent event can carry another date. The stored row wins. A caller
+    who knows which of the ids may be stored passes them as ``stored_ids``, and spares the scan.
     """
-    new = unseen_rows(events, change.read(star.FACTS), star.FACTS.key)
+    new = unseen_rows(events, change.read(star.FACTS) if stored_ids is None else stored_ids, star.FACTS.key)
     return change.append(star.FACTS, new.withColumnRenamed("load_ts", "created_at")).rows
 
 

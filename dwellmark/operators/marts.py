@@ -49,14 +49,14 @@ def content_daily(events: DataFrame) -> DataFrame:
     return with_rates(counted).select("stat_date", "content_id", *FLAT_METRICS)
 
 
-def count_with_viewers(events: DataFrame, first_views: DataFrame) -> DataFrame:
-    """The ``counters`` per stat_date and content_id, with one of the ``unique_viewers`` for each first view."""
+def count_with_viewers(events: DataFrame, first_views: DataFrame, *more: Column) -> DataFrame:
+    """Per stat_date and content_id: the ``counters``, a unique viewer for each first view, and ``more`` aggregates."""
     key = ("stat_date", "content_id")
     return (
-        events.select(*key, "event_type", "dwell_seconds")
+        events.drop("user_id")
         .unionByName(first_views.select(*key, "user_id"), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(*counters(FUNNEL.exposure), F.count("user_id").alias("unique_viewers"))
+        .agg(*counters(FUNNEL.exposure), F.count("user_id").alias("unique_viewers"), *more)
     )
 
 

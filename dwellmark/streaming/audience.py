@@ -11,10 +11,10 @@ from dwellmark.functions.times import WEEK
 from dwellmark.schemas import DATE, LONG, schema
 from dwellmark.streaming.distinct import thin_repeats
 from dwellmark.streaming.sink import keep_current, start_stream
-from dwellmark.warehouse import Change, Table, Warehouse, flat
+from dwellmark.warehouse import Change, Table, Warehouse, flat, newest_per
 
 # Apart from the loaders' table, whose figures the stream's own totals would overwrite.
-DAU = replace(flat.DAU, name="streamed_daily_active_users")
+DAU = replace(flat.DAU, name="streamed_daily_active_users", qualify=newest_per("event_date"))
 RETENTION = Table(
     "user_retention",
     schema(event_date=DATE, new_users=LONG, returning_users=LONG, revisited_users_7d=LONG),

@@ -14,7 +14,7 @@ from dwellmark.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from dwellmark.streaming.distinct import thin_repeats
 from dwellmark.streaming.sink import keep_current, start_stream
 from dwellmark.vocabulary import FUNNEL, VIEWER_TYPES
-from dwellmark.warehouse import Change, Grain, Table, Warehouse, flat
+from dwellmark.warehouse import Change, Grain, Table, Warehouse, flat, newest_per
 
 # Apart from the loaders' mart, whose figures the stream's own totals would overwrite.
 MART = replace(flat.MART, name="streamed_content_daily")
@@ -24,6 +24,7 @@ HOURLY_CTR = Table(
     key=("hour_start", "referrer"),
     time="hour_start",
     grain=Grain.DAY,
+    qualify=newest_per("hour_start", "referrer"),
 )
 TRENDING = Table(
     "trending_contents",
@@ -36,13 +37,13 @@ def track_daily_mart(events: DataFrame, warehouse: Warehouse, interval: str | No
     """Keep ``MART`` current without ever rereading events.
 
     A stream cannot count distinct values, so a user's first view of a content on a day is turned into a marker
-    row, and the markers are counted beside the events.
+    row, and the markers are counted beside the events. The state also remembers when each row was created.
     """
     events = events.dropna(subset=["content_id"]).withColumnRenamed("event_date", "stat_date")
     views = events.where(is_type(*VIEWER_TYPES)).select(*flat.VIEWERS.key)
-    counted = count_with_viewers(events, thin_repeats(views).dropDuplicates())
-    rows = with_rates(counted).withColumn("created_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
-    return keep_current(rows, warehouse, MART, interval, keep=["created_at"])
+    stamped = events.withColumn("seen_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
+    counted = count_with_viewers(stamped, thin_repeats(views).dropDuplicates(), F.min("seen_at").alias("created_at"))
+    return keep_current(with_rates(counted), warehouse, MART, interval)
 
 
 def track_hourly_ctr(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

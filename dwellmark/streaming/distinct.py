@@ -1,4 +1,6 @@
-"""De-duplicating a stream in which one row may be repeated a great many times."""
+"""Shrinking a stream ahead of a stateful step, in case one key is repeated a great many times."""
+
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,9 +12,17 @@ def thin_repeats(stream: DataFrame) -> DataFrame:
     On a stream, unlike on a table, ``dropDuplicates`` shuffles every row as it is, so all events of one runaway
     client would meet in a single task.
     """
+    return combine_locally(stream, stream.columns)
+
+
+def combine_locally(stream: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Per ``keys`` within each few thousand rows, the min, max or sum of the named columns, without a shuffle."""
+    rows = stream.select(*keys, *aggregates)
+    names = rows.columns
 
-    def distinct_rows(batches):
+    def combine(batches):
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            combined = pa.table(batch).group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
+            yield from combined.rename_columns(names).to_batches()
 
-    return stream.mapInArrow(distinct_rows, stream.schema)
+    return rows.mapInArrow(combine, rows.schema.toNullable())

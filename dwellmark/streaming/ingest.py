@@ -13,6 +13,7 @@ from dwellmark.operators.ordering import first_per_group
 from dwellmark.operators.requests import DEFAULT_REFERRER, check_requests
 from dwellmark.runtime import spread
 from dwellmark.streaming.sink import start_stream
+from dwellmark.streaming.stored_ids import StoredIds
 from dwellmark.warehouse import Change, Warehouse, flat, star
 
 LIVE_SOURCE = "live_requests"
@@ -53,19 +54,25 @@ def ingest_requests(
 def load_star_events(raw_events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Clean a stream of raw events and append each event id to the star facts once.
 
-    Of the valid rows with a known user and content, the first per id wins. The fact table itself remembers the
-    ids, so copies are recognised however far apart they are, and the stream keeps no state.
+    Of the valid rows with a known user and content, the first per id wins. Spark's state remembers the stored ids, so
+    a copy is recognised in any month, and only the very first start reads all facts.
     """
+    events, stored_ids = valid_events(raw_events), StoredIds(warehouse, EXTRACT_SOURCE)
 
     def store(change: Change, batch: DataFrame) -> None:
-        known = batch.join(change.read(star.USERS), "user_id", "left_semi").join(
-            change.read(star.CONTENTS), "content_id", "left_semi"
+        rows = change.hold(batch)
+        stored = stored_ids.complete(change, rows.where("event_sk IS NOT NULL"))
+        known = (
+            rows.where("event_sk IS NULL")
+            .join(change.read(star.USERS), "user_id", "left_semi")
+            .join(change.read(star.CONTENTS), "content_id", "left_semi")
         )
-        events = change.hold(first_per_group(known, ["event_id"], ["load_ts", "line_no"]))
-        register_event_types(change, events, utc_now())
-        insert_facts(change, with_surrogate_keys(change, _traced(events, EXTRACT_SOURCE, "line_no")))
+        first = change.hold(first_per_group(known, ["event_id"], ["load_ts", "line_no"]))
+        register_event_types(change, first, utc_now())
+        insert_facts(change, with_surrogate_keys(change, _traced(first, EXTRACT_SOURCE, "line_no")), stored)
 
-    return start_stream(valid_events(raw_events), warehouse, EXTRACT_SOURCE, store, interval)
+    with_lookups = events.unionByName(stored_ids.look_up(events), allowMissingColumns=True)
+    return start_stream(with_lookups, warehouse, EXTRACT_SOURCE, store, interval)
 
 
 def _traced(events: DataFrame, source: str, row: str) -> DataFrame:

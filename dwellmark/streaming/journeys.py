@@ -1,31 +1,37 @@
 """Visits and click attribution that follow a stream of flat events.
 
 Spark's session windows and outer stream joins need a watermark, and cannot take back a row that they have
-emitted. Here no event is too late, so the state lies in tables stored by day, and a batch revises the rows that
-it affects.
+emitted. Here no event is too late: each batch appends the rows that it changes, and these supersede older ones.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dwellmark.functions.measures import is_type
-from dwellmark.functions.times import calendar_day
+from dwellmark.functions.times import calendar_day, from_micros, time_slot, to_micros
 from dwellmark.operators.attribution import ATTRIBUTION_WINDOW, attribute_clicks, clicks_of, impressions_of
-from dwellmark.operators.merging import join_on_key, splittable, union_all
-from dwellmark.operators.sessions import JOURNEY, VISIT_GAP, merge_visits, visit_fragments
-from dwellmark.schemas import LONG, TEXT, TIME, schema
-from dwellmark.streaming.sink import start_stream
-from dwellmark.warehouse import Change, Grain, Table, Warehouse
-
+from dwellmark.operators.merging import join_on_key, union_all
+from dwellmark.operators.sessions import JOURNEY, VISIT_GAP
+from dwellmark.schemas import BINARY, LONG, TEXT, TIME, schema
+from dwellmark.streaming.distinct import combine_locally
+from dwellmark.streaming.sink import keep_current, start_stream
+from dwellmark.warehouse import Change, Grain, Table, Warehouse, newest_per
+
+# Visits only ever grow, so a superseded one is one that lies within another.
 VISITS = Table(
     "visits",
     schema(user_id=LONG, started_at=TIME, ended_at=TIME, events=LONG, clicks=LONG),
     key=("user_id", "started_at"),
-    time="ended_at",
-    grain=Grain.DAY,
+    qualify="""(ended_at <= max(ended_at) OVER (
+        PARTITION BY user_id ORDER BY started_at, batch_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )) IS NOT TRUE""",
 )
 
 _JOURNEY = schema(user_id=LONG, session_id=TEXT, content_id=LONG)
@@ -37,6 +43,7 @@ ATTRIBUTED_CLICKS = Table(
     key=("click_id",),
     time="click_ts",
     grain=Grain.DAY,
+    qualify=newest_per("click_id"),
 )
 
 
@@ -45,41 +52,46 @@ def track_visits(
 ) -> StreamingQuery:
     """Keep each user's visits in ``VISITS``: runs of events with no pause longer than ``gap``.
 
-    A late event may extend a visit or join two, whose rows are then replaced.
+    Spark's state holds each user's visits, which the calendar bounds. A batch reads those of its own users, and
+    writes the ones that it starts, extends or joins.
     """
-
-    def revise(change: Change, batch: DataFrame) -> None:
-        fragments = change.hold(visit_fragments(batch, gap))
-        reach = fragments.groupBy("user_id").agg(
-            (F.min("started_at") - gap).alias("earliest"), (F.max("ended_at") + gap).alias("latest")
-        )
-        # Visits are stored under the day they end, so none that ended before the batch's reach is read.
-        first_day = reach.agg(F.min(calendar_day(F.col("earliest")))).first()[0]
-        if first_day is None:
-            return
-        recent = change.read(VISITS, since=first_day)
-        within_reach = recent.join(splittable(reach, "user_id"), "user_id")
-        affected = change.hold(within_reach.where("ended_at >= earliest AND started_at <= latest").to(VISITS.schema))
-        change.revise(VISITS, merge_visits(fragments.unionByName(affected), gap), deleted=affected)
-
-    return start_stream(events.select("user_id", "event_ts", "event_type"), warehouse, VISITS.name, revise, interval)
+    moment = to_micros(F.col("event_ts"))
+    singles = events.withColumns(
+        {
+            "slot": time_slot(F.col("event_ts"), gap),
+            "started_at": moment,
+            "ended_at": moment,
+            "events": F.lit(1).cast("long"),
+            "clicks": is_type("click").eqNullSafe(True).cast("long"),
+        }
+    )
+    # A slot is one gap wide, so its events belong to one visit.
+    aggregates = {"started_at": "min", "ended_at": "max", "events": "sum", "clicks": "sum"}
+    fragments = combine_locally(singles, ["user_id", "slot"], **aggregates).drop("slot")
+    changed = _changed_visits(fragments, gap // timedelta.resolution)
+    times = {name: from_micros(F.col(name)) for name in ("started_at", "ended_at")}
+    return keep_current(changed.withColumns(times), warehouse, VISITS, interval)
 
 
 def track_attribution(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep every click in ``ATTRIBUTED_CLICKS`` with the impression that led to it, whichever arrived first."""
+    """Keep every click in ``ATTRIBUTED_CLICKS`` with the impression that led to it, whichever arrived first.
+
+    A late impression may claim any number of clicks, more than a row of streaming state could hold. So a batch joins
+    the stored impressions and clicks of its own days instead.
+    """
 
-    def revise(change: Change, batch: DataFrame) -> None:
+    def attribute(change: Change, batch: DataFrame) -> None:
         arrived = change.hold(batch)
         change.append(IMPRESSIONS, impressions_of(arrived))
-        journeys = change.hold(arrived.select(JOURNEY).distinct())
+        journeys = change.hold(arrived.select(JOURNEY).dropna().distinct())
 
         def earlier(table: Table, *shifts: timedelta) -> DataFrame:
             """The stored rows of the batch's journeys, on the days of its events' times shifted by these."""
             if change.base.is_empty(table):
                 return change.base.read(table)
-            days = F.array(*(calendar_day(F.col("event_ts") + shift) for shift in shifts))
-            stored = change.base.read(table, table.days_of(arrived.select(F.explode(days).alias(table.time))))
-            return stored.join(journeys, JOURNEY, "left_semi")
+            shifted = F.array(*(calendar_day(F.col("event_ts") + shift) for shift in shifts))
+            days = table.days_of(arrived.select(F.explode(shifted).alias(table.time)))
+            return change.base.read(table, days, matching=journeys)
 
         # An impression can claim clicks until the attribution window is over, which may be on the next day.
         stored = change.hold(earlier(ATTRIBUTED_CLICKS, timedelta(0), ATTRIBUTION_WINDOW))
@@ -92,9 +104,35 @@ def track_attribution(events: DataFrame, warehouse: Warehouse, interval: str | N
             ]
         )
         clicks = attribute_clicks(clicks_of(arrived).unionByName(stored.drop(*_IMPRESSION.names)), impressions)
-        change.revise(ATTRIBUTED_CLICKS, join_on_key(clicks, stored, ["click_id", "impression_id"], "left_anti"))
+        change.append(ATTRIBUTED_CLICKS, join_on_key(clicks, stored, ["click_id", "impression_id"], "left_anti"))
 
     relevant = events.where(is_type("impression", "click")).select(
         *JOURNEY, "event_id", "event_ts", "event_type", "referrer"
     )
-    return start_stream(relevant, warehouse, ATTRIBUTED_CLICKS.name, revise, interval)
+    return start_stream(relevant, warehouse, ATTRIBUTED_CLICKS.name, attribute, interval)
+
+
+def _changed_visits(fragments: DataFrame, gap: int) -> DataFrame:
+    """Merge a stream of parts of ``VISITS`` into each user's state. Times and the gap are in microseconds."""
+    names = fragments.columns
+
+    def merge(parts: np.ndarray) -> np.ndarray:
+        """Rows of start, end and counters, joined where they overlap or lie at most the gap apart."""
+        parts = parts[np.argsort(parts[:, 0])]
+        heads = np.flatnonzero(np.r_[True, parts[1:, 0] > np.maximum.accumulate(parts[:-1, 1]) + gap])
+        visits = np.add.reduceat(parts, heads)
+        visits[:, 0], visits[:, 1] = parts[heads, 0], np.maximum.reduceat(parts[:, 1], heads)
+        return visits
+
+    def update(user: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(names) - 1)
+        # A last counter says how many parts of a visit are new.
+        visits = np.pad(known, ((0, 0), (0, 1)))
+        for frame in frames:
+            visits = merge(np.vstack([visits, np.pad(frame.to_numpy()[:, 1:], ((0, 0), (0, 1)), constant_values=1)]))
+        state.update((visits[:, :-1].tobytes(),))
+        yield pd.DataFrame(np.insert(visits[visits[:, -1] > 0, :-1], 0, *user, axis=1), columns=names)
+
+    return fragments.groupBy("user_id").applyInPandasWithState(
+        update, fragments.schema, schema(visits=BINARY), "update", GroupStateTimeout.NoTimeout
+    )

@@ -7,7 +7,7 @@ Every job takes an ``interval``. With one, such as ``"1 minute"``, the stream ke
 off what has arrived and ends. Either way the next start carries on from the checkpoint in the warehouse.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -46,18 +46,14 @@ def start_stream(
     )
 
 
-def keep_current(
-    results: DataFrame, warehouse: Warehouse, table: Table, interval: str | None = None, keep: Sequence[str] = ()
-) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregation into ``table``.
+def keep_current(results: DataFrame, warehouse: Warehouse, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Append the rows that each batch of a stateful stream changes to ``table``, where they supersede older ones.
 
-    Of a table that is stored by period, only those rows are written. They are the stream's own totals, so no other
-    job may fill the table.
+    Nothing stored is read or rewritten. The rows are the stream's own totals, so no other job may fill the table.
     """
 
-    def upsert(change: Change, batch: DataFrame) -> None:
-        rows = change.hold(batch)
-        if not rows.isEmpty():
-            (change.revise if table.grain else change.upsert)(table, rows, keep)
+    def append(change: Change, batch: DataFrame) -> None:
+        # Held rows belong to the warehouse's session, which unlike a stateful stream's can size the files adaptively.
+        change.append(table, change.hold(batch) if table.grain else batch)
 
-    return start_stream(results, warehouse, table.name, upsert, interval)
+    return start_stream(results, warehouse, table.name, append, interval)

@@ -1,6 +1,6 @@
 """Parquet tables that change all at once or not at all."""
 
 from dwellmark.warehouse.store import Change, ConcurrentChange, Snapshot, Warehouse
-from dwellmark.warehouse.table import Grain, Table
+from dwellmark.warehouse.table import Grain, Table, newest_per
 
-__all__ = ["Change", "ConcurrentChange", "Grain", "Snapshot", "Table", "Warehouse"]
+__all__ = ["Change", "ConcurrentChange", "Grain", "Snapshot", "Table", "Warehouse", "newest_per"]

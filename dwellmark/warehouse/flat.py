@@ -3,7 +3,7 @@
 from dwellmark import schemas
 from dwellmark.operators.marts import ADDITIVE
 from dwellmark.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
-from dwellmark.warehouse.table import Grain, Table
+from dwellmark.warehouse.table import Grain, Table, newest_per
 
 USERS = Table("dim_users", schema(schemas.USERS, created_at=TIME), key=("user_id",))
 CONTENTS = Table("dim_contents", schema(schemas.CONTENTS, created_at=TIME), key=("content_id",))
@@ -35,6 +35,7 @@ MART = Table(
     key=("stat_date", "content_id"),
     time="stat_date",
     grain=Grain.DAY,
+    qualify=newest_per("stat_date", "content_id"),
 )
 SLIM_MART = Table(
     "mart_content_daily_slim",
@@ -59,6 +60,7 @@ MART_COUNTS = Table(
     key=MART.key,
     time="stat_date",
     grain=Grain.DAY,
+    qualify=MART.qualify,
 )
 VIEWERS = Table(
     "content_daily_viewers",

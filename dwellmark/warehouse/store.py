@@ -1,133 +1,141 @@
-"""A folder of tables with one list of what is current.
+"""A folder of Parquet tables, with a commit marker for every change.
 
-Spark cannot replace or extend a Parquet folder atomically. So every write goes to a folder of its own, and
-takes effect when a numbered manifest that names this folder appears. Readers follow the newest manifest. A job
-that stops earlier leaves only folders that nobody reads, and nothing is ever overwritten.
+Spark cannot replace or extend a Parquet folder atomically. So each write goes to a new folder, and counts once a
+small numbered marker names it. A job that stops earlier leaves only folders that nobody reads.
 """
 
 import json
-import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from dwellmark.operators.merging import join_on_key, upsert_rows
-from dwellmark.operators.ordering import first_per_group
+from dwellmark.operators.merging import join_on_key, union_all, upsert_rows
 from dwellmark.runtime import Scratch
-from dwellmark.schemas import LONG, schema
 from dwellmark.sources.files import Folder
-from dwellmark.warehouse.table import Grain, Table, Written
-
-# The most revisions that readers of a period have to apply.
-MAX_REVISIONS = 60
+from dwellmark.warehouse.table import ALL_TIME, Table, Written
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed the same table first. Nothing was stored, and the job can be run again."""
+    """A table had two writers at once. The later one stored nothing, and can be run again."""
 
 
 @dataclass(frozen=True)
-class Listing:
-    """A table's entry in the manifest.
+class Write:
+    """What a marker says about one write.
 
     Attributes:
-        folders: for each period, the folders that hold its rows, relative to the warehouse.
-        adopted: a Parquet table outside the warehouse whose rows belong to the table as well.
-        last_key: the greatest serial key so far, if it is known.
-        revisions: for each period, the folders of rows that replace or delete those with the same ``identity``.
-        last_revision: the number of the newest of them.
+        folders: the folder of each period that got rows, relative to the warehouse.
+        replaces: the periods whose earlier folders no longer count. ``ALL_TIME`` stands for all of them.
+        adopted: a Parquet table outside the warehouse that the table starts from.
+        last_key: the table's greatest serial key so far, if it is known.
     """
 
+    table: str
     schema: dict
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    qualify: str | None
+    folders: dict[str, str] = field(default_factory=dict)
+    replaces: Sequence[str] = ()
     adopted: str | None = None
     last_key: int | None = 0
-    revisions: dict[str, list[str]] = field(default_factory=dict)
-    identity: list[str] = field(default_factory=list)
-    last_revision: int = 0
-
-    def without(self, periods: Collection[str]) -> "Listing":
-        """The same entry, less all rows of some periods."""
-        folders, revisions = (
-            {period: names for period, names in part.items() if period not in periods}
-            for part in (self.folders, self.revisions)
-        )
-        return replace(self, folders=folders, revisions=revisions)
 
 
 class Snapshot:
-    """All tables of a warehouse at one moment. Later changes do not affect what it reads."""
+    """All tables of a warehouse after ``version`` changes. Later ones do not affect what it reads.
+
+    ``batches`` has the number of each stream's last stored batch.
+    """
 
-    def __init__(self, warehouse: "Warehouse", version: int, listings: dict[str, Listing], batches: dict[str, int]):
+    def __init__(self, warehouse: "Warehouse", version: int, writes: Iterable[Write], batches: dict[str, int]):
         self.spark = warehouse.spark
         self.version = version
-        self.listings = dict(listings)
+        self.writes = list(writes)
         self.batches = dict(batches)
-        self._root = warehouse.path
+        self._folder = warehouse.folder
+
+    def table_names(self) -> set[str]:
+        """The tables that exist."""
+        return {write.table for write in self.writes}
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no files."""
-        listing = self._listing(table)
-        return not (listing.folders or listing.revisions or listing.adopted)
-
-    def read(self, table: Table | str, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
-        """A table's rows: all, those of some ``days`` or those ``since`` a day. Other periods are not opened."""
+        return not self.folders(table)
+
+    def folders(self, table: Table) -> list[tuple[str, str]]:
+        """The period and path of each folder that holds rows of the table."""
+        return list(self._folders_of(self._newest_first(table.name)))
+
+    def read(
+        self,
+        table: Table | str,
+        days: Collection[date] | None = None,
+        since: date | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """A table's rows: all, those of some ``days`` or those ``since`` a day. Other periods are not opened.
+
+        ``matching`` keeps only the rows that agree with one of its own in all its columns.
+        """
         if isinstance(table, str):
-            table = Table(table, StructType.fromJson(self.listings[table].schema))
-        listing = self._listing(table)
-        periods, wanted = {*listing.folders, *listing.revisions}, F.lit(True)
+            newest = next(self._newest_first(table))
+            table = Table(table, StructType.fromJson(newest.schema), qualify=newest.qualify)
+        folders, wanted = self.folders(table), F.lit(True)
         if days is not None:
-            periods &= {table.grain.period_of(day) for day in days}
+            periods = {ALL_TIME, *map(table.grain.period_of, days)}
+            folders = [(period, path) for period, path in folders if period in periods]
             wanted &= table.on_days(days)
         if since is not None:
-            periods = {period for period in periods if period >= table.grain.period_of(since)}
+            first = table.grain.period_of(since)
+            folders = [(period, path) for period, path in folders if period == ALL_TIME or period >= first]
             wanted &= table.day() >= F.expr(f"DATE '{since}'")
-        rows = self._read_periods(table, periods)
-        if listing.adopted:
-            rows = rows.unionByName(self.spark.read.schema(table.schema).parquet(listing.adopted))
-        return rows.where(wanted)
+        rows = self._scan(table, folders).where(wanted)
+        if matching is not None:
+            rows = join_on_key(rows, matching, matching.columns, "left_semi")
+        if not table.qualify:
+            return rows
+        has_updates = len(folders) > len(dict(folders))
+        return (table.current(rows) if has_updates else rows).drop("batch_id")
+
+    def rows_above(self, table: Table, key: int) -> DataFrame:
+        """The rows whose serial key is greater than ``key``. Older folders are not opened."""
+        recent = takewhile(lambda write: write.last_key is None or write.last_key > key, self._newest_first(table.name))
+        return self._scan(table, self._folders_of(recent)).where(F.col(table.serial) > key)
 
     def added_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows that were written to a table after an earlier snapshot."""
-        before, after = (set().union(*state._listing(table).folders.values()) for state in (earlier, self))
-        return self._read_folders(table, sorted(after - before))
-
-    def _read_periods(self, table: Table, periods: Collection[str]) -> DataFrame:
-        listing = self._listing(table)
-        stored, revised = (
-            [folder for period in sorted(periods) for folder in part.get(period, ())]
-            for part in (listing.folders, listing.revisions)
-        )
-        rows = self._read_folders(table, stored)
-        if not revised:
-            return rows
-        revisions = self._read_folders(_revisions_of(table), revised)
-        newest = first_per_group(revisions, listing.identity, [F.desc("_revision"), "_deleted"]).where("NOT _deleted")
-        return join_on_key(rows, revisions, listing.identity, "left_anti").union(newest.select(rows.columns))
+        later = (write for write in reversed(self.writes[len(earlier.writes) :]) if write.table == table.name)
+        return self._scan(table, self._folders_of(later))
 
-    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            # The limit tells the optimizer that it can remove the table from joins and unions.
-            return self.spark.range(0).to(table.schema.toNullable()).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self._root}/{folder}" for folder in folders))
+    def _scan(self, table: Table, folders: Iterable[tuple[str, str]]) -> DataFrame:
+        # Adopted data may have partition folders of its own, which Spark cannot discover beside ours.
+        paths = {path for _, path in folders}
+        adopted = paths & {write.adopted for write in self.writes}
+        return union_all(table.scan(self.spark, part) for part in [sorted(paths - adopted), *zip(adopted)])
 
-    def _listing(self, table: Table) -> Listing:
-        return self.listings.get(table.name) or Listing(table.schema.jsonValue())
+    def _newest_first(self, name: str) -> Iterator[Write]:
+        return (write for write in reversed(self.writes) if write.table == name)
+
+    def _folders_of(self, newest_first: Iterable[Write]) -> Iterator[tuple[str, str]]:
+        replaced = set()
+        for write in takewhile(lambda _: ALL_TIME not in replaced, newest_first):
+            if write.adopted:
+                yield ALL_TIME, write.adopted
+            for period in sorted(write.folders.keys() - replaced):
+                yield period, self._folder.child(write.folders[period])
+            replaced.update(write.replaces)
 
 
 class Change(Snapshot):
     """Writes that will take effect together. Reading from a change includes its own writes."""
 
     def __init__(self, warehouse: "Warehouse", base: Snapshot, scratch: Scratch):
-        super().__init__(warehouse, base.version, base.listings, base.batches)
+        super().__init__(warehouse, base.version, base.writes, base.batches)
         self.base = base
-        self.new_folders: list[str] = []
-        self._folder = warehouse.folder
         self._scratch = scratch
 
     def hold(self, rows: DataFrame) -> DataFrame:
@@ -137,27 +145,27 @@ class Change(Snapshot):
     def create(self, *tables: Table) -> None:
         """Add those of the tables that do not exist yet, without rows."""
         for table in tables:
-            self.listings[table.name] = self._listing(table)
+            if table.name not in self.table_names():
+                self._record(table)
 
     def adopt(self, table: Table, path: str) -> None:
         """Start an empty table from existing Parquet data, which is neither copied nor ever changed."""
-        if not self.is_empty(table):
-            raise ValueError(f"{table.name} has rows already")
-        location = Folder(self.spark, path).path
-        self.listings[table.name] = replace(self._listing(table), adopted=location, last_key=None)
+        if not self.is_empty(table) or table.qualify:
+            raise ValueError(f"{table.name} has rows already, or is updated by appending")
+        self._record(table, adopted=Folder(self.spark, path).path, last_key=None)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows."""
-        return self._write(table, rows, self._listing(table))
+        return self._write(table, rows, ())
 
     def rewrite(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> Written:
-        """Put ``rows`` in place of the whole table, or of some of its days."""
-        listing = self._listing(table)
+        """Put ``rows`` in place of the whole table, or of some ``days`` that make up whole periods."""
         if days is None:
-            return self._write(table, rows, replace(listing, folders={}, revisions={}, adopted=None))
-        if table.grain is not Grain.DAY or listing.adopted:
-            raise ValueError(f"{table.name} is not stored by day")
-        return self._write(table, rows, listing.without({table.grain.period_of(day) for day in days}))
+            return self._write(table, rows, [ALL_TIME])
+        periods = sorted(set(map(table.grain.period_of, days)))
+        if ALL_TIME in dict(self.folders(table)) or set(days) != set().union(*map(table.grain.days_in, periods)):
+            raise ValueError(f"These days of {table.name} do not have folders of their own")
+        return self._write(table, rows, periods)
 
     def upsert(
         self, table: Table, rows: DataFrame, keep: Sequence[str] = (), days: Collection[date] | None = None
@@ -170,108 +178,52 @@ class Change(Snapshot):
             rows = upsert_rows(self.read(table, days), rows.to(table.schema), table.key, keep)
         return self.rewrite(table, rows, days)
 
-    def revise(
-        self, table: Table, rows: DataFrame, keep: Sequence[str] = (), deleted: DataFrame | None = None
-    ) -> None:
-        """``upsert`` for a few rows, which also takes out the ``deleted`` ones. Only these rows are written.
-
-        Readers apply such revisions until ``compact`` folds them in, or until a period has ``MAX_REVISIONS``. A row
-        whose time column changes must be deleted in its old form.
-        """
-        listing = self._listing(table)
-        if listing.adopted:
-            raise ValueError(f"{table.name} is adopted and cannot be revised")
-        if self.is_empty(table):
-            self.append(table, rows)
-            return
-        identity = [name for name in table.schema.names if name in (*table.key, table.time)]
-        rows = rows.to(table.schema)
-        if keep:
-            stored = self.read(table, table.days_of(rows) if table.grain else None)
-            rows = upsert_rows(join_on_key(stored, rows, identity, "left_semi"), rows, identity, keep)
-        rows = rows.withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            rows = rows.union(deleted.to(table.schema).withColumn("_deleted", F.lit(True)))
-        number = listing.last_revision + 1
-        numbered = rows.withColumn("_revision", F.lit(number))
-        revisions, _ = self._add_folder(_revisions_of(table), numbered, listing.revisions)
-        self.listings[table.name] = replace(listing, revisions=revisions, identity=identity, last_revision=number)
-        self._gather(table, [period for period, folders in revisions.items() if len(folders) >= MAX_REVISIONS])
-
-    def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Fold in all revisions, and gather each period that has more than ``max_folders`` folders into one."""
-        listing = self._listing(table)
-        scattered = (period for period, folders in listing.folders.items() if len(folders) > max_folders)
-        self._gather(table, {*scattered, *listing.revisions})
-
-    def take_new_rows(self, log: Table, reader: Table) -> DataFrame:
-        """The rows of an append-only ``log`` that ``reader`` has not taken yet, whichever job appended them.
-
-        The reader's place in the log's serial keys is stored with this change.
-        """
-        mark = f"{reader.name} in {log.name}"
-        taken = self.batches.get(mark)
-        self.batches[mark] = self._last_key(log)
-        if taken is None:
-            return self.read(log)
-        is_current = taken == self.base._listing(log).last_key
-        return (self.added_since(self.base, log) if is_current else self.read(log)).where(F.col(log.serial) > taken)
+    def last_key(self, table: Table) -> int:
+        """The greatest serial key that the table has had, or 0."""
+        known = next((write.last_key for write in self._newest_first(table.name)), 0)
+        if known is None and table.serial:
+            known = max(self.read(table).agg(F.max(table.serial)).first()[0] or 0, 0)
+            self._record(table, last_key=known)
+        return known or 0
 
     def changed_tables(self) -> set[str]:
         """The names of the tables that this change affects."""
-        return {name for name, listing in self.listings.items() if listing != self.base.listings.get(name)}
-
-    def _gather(self, table: Table, periods: Collection[str]) -> None:
-        if periods:
-            self._write(table, self._read_periods(table, periods), self._listing(table).without(periods))
-
-    def _write(self, table: Table, rows: DataFrame, kept: Listing) -> Written:
-        last_key = self._last_key(table)
-        folders, written = self._add_folder(table, rows, kept.folders, last_key)
-        self.listings[table.name] = replace(kept, folders=folders, last_key=max(last_key, written.last_key))
+        return {write.table for write in self.writes[len(self.base.writes) :]}
+
+    def _write(self, table: Table, rows: DataFrame, replaces: Sequence[str]) -> Written:
+        last_key, batch_id = self.last_key(table), sum(1 for _ in self._newest_first(table.name))
+        name = self._folder.reserve(f"{table.name}/{batch_id:06d}-")
+        written = table.write(rows, self._folder.child(name), last_key, batch_id)
+        folders = {period: name + part for period, part in written.subfolders().items()}
+        if folders or replaces or not batch_id:
+            self._record(table, folders=folders, replaces=replaces, last_key=max(last_key, written.last_key))
         return written
 
-    def _add_folder(
-        self, table: Table, rows: DataFrame, folders: dict[str, list[str]], last_key: int = 0
-    ) -> tuple[dict[str, list[str]], Written]:
-        name = self._folder.reserve(f"{table.name}/")
-        written = table.write(rows, self._folder.child(name), last_key)
-        self.new_folders.append(name)
-        added = {period: [*folders.get(period, []), name + part] for period, part in written.subfolders().items()}
-        return folders | added, written
-
-    def _last_key(self, table: Table) -> int:
-        known = self._listing(table).last_key
-        if known is None and table.serial:
-            known = self.read(table).agg(F.max(table.serial)).first()[0]
-        return max(known or 0, 0)
+    def _record(self, table: Table, **facts) -> None:
+        self.writes.append(Write(table.name, table.schema.jsonValue(), table.qualify, **facts))
 
 
 class Warehouse:
-    """The tables under ``path``. Each table should have one writer at a time; readers need no care.
+    """The tables under ``path``. Each table should have one writer at a time; readers need no care."""
 
-    With ``keep_versions``, a folder that this very object wrote is removed once that many versions have gone by
-    without it, which keeps a long-running stream from piling up superseded files. Nothing else is ever removed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
-        self._keep_versions = keep_versions
-        self._known_version = 1
-        # For each folder written through this object, the last version that may need it.
-        self._last_needed: dict[str, float] = {}
+        self._markers = Folder(spark, f"{self.path}/_commits")
+        self._known = Snapshot(self, 0, [], {})
 
     def snapshot(self) -> Snapshot:
         """The current state."""
-        version = self._newest_version()
-        if not version:
-            return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
-        listings = {table: Listing(**listing) for table, listing in manifest["tables"].items()}
-        return Snapshot(self, manifest["version"], listings, manifest["batches"])
+        known = self._known
+        state = Snapshot(self, known.version, known.writes, known.batches)
+        while self._markers.has(name := _marker_after(state)):
+            marker = json.loads(self._markers.read_text(name))
+            state.version += 1
+            state.writes += (Write(**write) for write in marker["writes"])
+            state.batches |= marker["batches"]
+        self._known = state
+        return state
 
     def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
         """``Snapshot.read`` on the current state."""
@@ -286,58 +238,19 @@ class Warehouse:
             self.commit(change)
 
     def commit(self, change: Change) -> None:
-        """Publish a change on top of whatever other jobs did to other tables meanwhile."""
-        listings = {name: change.listings[name] for name in change.changed_tables()}
-        batches = dict(change.batches.items() - change.base.batches.items())
-        pending = bool(listings or batches)
-        while pending:
-            latest = self.snapshot()
-            contested = [name for name in listings if latest.listings.get(name) != change.base.listings.get(name)]
-            if contested:
-                raise ConcurrentChange(f"Another job changed {', '.join(sorted(contested))} in {self.path}")
-            pending = not self._publish(latest, listings, batches)
-        if self._keep_versions is not None:
-            self._expire(change.new_folders)
-
-    def _newest_version(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
-        version = self._known_version
-        if not self._manifests.has(_manifest_name(version)):
-            # The warehouse is new, or its oldest manifests have been cleared away.
-            version = int((self._manifests.last_match("*.json") or "0").removesuffix(".json"))
-        step = 1
-        while step:
-            if self._manifests.has(_manifest_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known_version = max(version, 1)
-        return version
-
-    def _expire(self, new_folders: Sequence[str]) -> None:
-        current = self.snapshot()
-        parts = (part for listing in current.listings.values() for part in (listing.folders, listing.revisions))
-        in_use = {"/".join(name.split("/")[:2]) for part in parts for names in part.values() for name in names}
-        for name in [*self._last_needed, *new_folders]:
-            since = min(self._last_needed.pop(name, math.inf), current.version - 1)
-            if name in in_use or since > current.version - self._keep_versions:
-                self._last_needed[name] = math.inf if name in in_use else since
-            else:
-                self.folder.remove(name)
-
-    def _publish(self, latest: Snapshot, listings: dict[str, Listing], batches: dict[str, int]) -> bool:
-        version = latest.version + 1
-        manifest = {
-            "version": version,
-            "tables": {name: asdict(listing) for name, listing in (latest.listings | listings).items()},
-            "batches": latest.batches | batches,
+        """Write a change's marker, under the next free number."""
+        known = len(change.base.writes)
+        marker = {
+            "writes": [asdict(write) for write in change.writes[known:]],
+            "batches": dict(change.batches.items() - change.base.batches.items()),
         }
-        return self._manifests.publish_text(_manifest_name(version), json.dumps(manifest))
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+        while any(marker.values()):
+            latest = self.snapshot()
+            if shared := change.changed_tables() & {write.table for write in latest.writes[known:]}:
+                raise ConcurrentChange(f"Another job changed {', '.join(sorted(shared))} in {self.path}")
+            if self._markers.publish_text(_marker_after(latest), json.dumps(marker)):
+                return
 
 
-def _revisions_of(table: Table) -> Table:
-    return replace(table, schema=schema(table.schema, _revision=LONG, _deleted=BooleanType()))
+def _marker_after(state: Snapshot) -> str:
+    return f"{state.version + 1:012d}.json"

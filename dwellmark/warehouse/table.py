@@ -1,8 +1,9 @@
 """How one table is declared and laid out in files."""
 
-from collections.abc import Collection
+from calendar import monthrange
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from enum import StrEnum
 from functools import cached_property
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwellmark.schemas import LONG, schema
 from dwellmark.sources.files import Folder
 
 # The period under which a table without a grain lists its folders.
@@ -26,11 +28,22 @@ class Grain(StrEnum):
         """The name of the period that holds ``day``, which is its first date."""
         return (day.replace(day=1) if self is Grain.MONTH else day).isoformat()
 
+    def days_in(self, period: str) -> list[date]:
+        """The days of a period."""
+        first = date.fromisoformat(period)
+        length = monthrange(first.year, first.month)[1] if self is Grain.MONTH else 1
+        return [first + timedelta(days=offset) for offset in range(length)]
+
     def period_column(self, day: Column) -> Column:
         """The first date of the period that holds ``day``."""
         return F.trunc(day, "month") if self is Grain.MONTH else day
 
 
+def newest_per(*key: str) -> str:
+    """The ``qualify`` of a table in which an appended row supersedes the earlier ones with its key."""
+    return f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_id DESC) = 1"
+
+
 @dataclass(frozen=True)
 class Table:
     """A warehouse table.
@@ -40,6 +53,8 @@ class Table:
         serial: a column that is filled with a new, unique number wherever a written row leaves it null.
         time: the date or time column that places a row in a period and orders the files.
         grain: the length of those periods.
+        qualify: for a table that is updated by appending, the SQL window condition that picks its current rows.
+            Its files have a further column, batch_id, that numbers the writes.
     """
 
     name: str
@@ -48,6 +63,7 @@ class Table:
     serial: str | None = None
     time: str | None = None
     grain: Grain | None = None
+    qualify: str | None = None
 
     def day(self) -> Column:
         """The day that a row belongs to."""
@@ -66,9 +82,23 @@ class Table:
         listed = ", ".join(f"DATE '{day}'" for day in days)
         return F.expr(f"{span} AND date({self.time}) IN ({listed})")
 
-    def write(self, rows: DataFrame, path: str, last_key: int) -> "Written":
+    def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Every row in these folders."""
+        stored = schema(self.schema, batch_id=LONG) if self.qualify else self.schema
+        if not paths:
+            # The limit tells the optimizer that it can remove the table from joins and unions.
+            return spark.range(0).to(stored.toNullable()).limit(0)
+        return spark.read.schema(stored).parquet(*paths)
+
+    def current(self, scanned: DataFrame) -> DataFrame:
+        """The rows that ``qualify``."""
+        return scanned.withColumn("_qualifies", F.expr(self.qualify)).where("_qualifies").drop("_qualifies")
+
+    def write(self, rows: DataFrame, path: str, last_key: int, batch_id: int) -> "Written":
         """Write ``rows`` to a new folder. Columns that they lack are null; new serial keys exceed ``last_key``."""
         rows = rows.to(self.schema)
+        if self.qualify:
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast(LONG))
         partitioning = [self.grain.value] if self.grain else []
         if self.grain:
             # Rebalancing merges small days into one task and splits large ones among many. A month's files thus

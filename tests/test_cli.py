@@ -104,6 +104,6 @@ def test_single_kpis_of_a_loaded_warehouse_end_today(spark, run, raw_dir, wareho
 
 def test_tracking_daily_users_with_bounded_state(run, warehouse, tmp_path):
     events = landing(tmp_path / "events", {"user_id": 1, "event_date": "2026-03-02"})
-    options = ("--metric", "dau", "--format", "json", "--lateness-days", 3, "--keep-versions", 2)
+    options = ("--metric", "dau", "--format", "json", "--lateness-days", 3)
     run("track", events, warehouse.path, *options)
     assert rows(warehouse.read(DAU)) == [(day("03-02"), 1)]

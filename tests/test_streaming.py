@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dwellmark.jobs import marts
+from dwellmark.jobs.housekeeping import rewrite_scattered
 from dwellmark.jobs.star_load import create_star
 from dwellmark.plans import streams
 from dwellmark.schemas import INPUT_TABLES
@@ -19,7 +21,7 @@ from dwellmark.streaming import audience, content, ingest, journeys
 from dwellmark.streaming.distinct import thin_repeats
 from dwellmark.streaming.replay import replay_in_order
 from dwellmark.streaming.sink import start_stream
-from dwellmark.warehouse import Snapshot, flat, star
+from dwellmark.warehouse import Table, flat, star
 from tests.support import (
     LOAD_1,
     CrashingWarehouse,
@@ -63,6 +65,24 @@ def arrive(spark, tmp_path):
     return land
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The folders that plans have opened, by table."""
+    folders, scan = defaultdict(set), Table.scan
+
+    def recording_scan(stored, spark, paths):
+        folders[stored.name].update(paths)
+        return scan(stored, spark, paths)
+
+    monkeypatch.setattr(Table, "scan", recording_scan)
+    return folders
+
+
+def rows_in(folders):
+    files = (file for folder in folders for file in Path(urlparse(folder).path).rglob("part-*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def add_dimensions(warehouse, layout):
     with warehouse.change() as change:
         change.append(layout.USERS, table(warehouse.spark, "dim_users", [{"user_id": 1}, {"user_id": 2}]))
@@ -214,10 +234,6 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, arrive):
         query.stop()
 
 
-def rows_on_disk(warehouse):
-    return sum(pq.read_metadata(file).num_rows for file in Path(urlparse(warehouse.path).path).rglob("part-*.parquet"))
-
-
 @pytest.mark.parametrize("name", ["stream_visits", "stream_click_attribution"])
 def test_events_at_the_ends_of_the_calendar_pass(warehouse, arrive, name):
     job, result = TRACKERS[name]
@@ -235,13 +251,12 @@ def test_a_batch_writes_its_own_rows_however_full_the_day_is(warehouse, arrive,
     late = [event("03-02 09:50:00", "impression", user_id=number, content_id=number) for number in range(995, 1005)]
     records = with_ids(history + late)
     job(arrive(records[:1000]), warehouse).awaitTermination()
-    before = rows_on_disk(warehouse)
+    before = rows_in([warehouse.path])
     job(arrive(records[1000:]), warehouse).awaitTermination()
-    assert rows_on_disk(warehouse) - before <= 2 * len(late)
+    assert rows_in([warehouse.path]) - before <= 2 * len(late)
     assert_matches_sql(warehouse.read(result.name), database(fact_user_events=records), name)
-    with warehouse.change() as change:
-        change.compact(result)
-    assert not warehouse.snapshot().listings[result.name].revisions
+    rewrite_scattered(warehouse, [result])
+    assert len(warehouse.snapshot().folders(result)) == 1
     assert_matches_sql(warehouse.read(result), database(fact_user_events=records), name)
 
 
@@ -256,7 +271,7 @@ def test_trackers_leave_loaded_figures_alone(spark, warehouse, arrive):
     assert rows(warehouse.read(flat.MART), "clicks") == rows(warehouse.read(flat.DAU), "dau") == [(3,)]
 
 
-def test_a_skipped_refresh_is_caught_up_and_a_punctual_one_does_not_read_the_log(warehouse, arrive, monkeypatch):
+def test_a_skipped_refresh_is_caught_up_and_a_punctual_one_does_not_read_the_log(warehouse, arrive, opened):
     def ingest_one(request, refreshes=(marts.refresh_flat_mart, marts.refresh_dau)):
         ingest.ingest_requests(arrive([request], "live_requests"), warehouse, refreshes).awaitTermination()
 
@@ -264,13 +279,73 @@ def test_a_skipped_refresh_is_caught_up_and_a_punctual_one_does_not_read_the_log
     ingest_one(posted(1, "2026-03-01"))
     ingest_one(posted(2, "2026-03-01"))
     ingest_one(posted(3, "2026-03-02"), refreshes=())
-    with warehouse.change() as change:
-        change.compact(flat.EVENTS)
+    rewrite_scattered(warehouse, [flat.EVENTS])
     ingest_one(posted(4, "2026-03-01"))
 
-    tables_read, read = [], Snapshot.read
-    monkeypatch.setattr(Snapshot, "read", lambda state, *args: tables_read.append(args[0]) or read(state, *args))
+    opened.clear()
     ingest_one(posted(5, "2026-03-01", user_id=2))
-    assert flat.EVENTS not in tables_read
+    assert rows_in(opened[flat.EVENTS.name]) == 1
     assert dict(rows(warehouse.read(flat.DAU))) == {day("03-01"): 2, day("03-02"): 1}
     assert sorted(rows(warehouse.read(flat.MART), "clicks", "unique_viewers")) == [(1, 1), (4, 2)]
+
+
+def test_an_old_event_reads_no_stored_visit_and_touches_only_its_own_user(warehouse, arrive, opened):
+    history = [event(f"03-{date:02d} 10:00:00", user_id=user_id) for user_id in range(100) for date in range(1, 11)]
+    journeys.track_visits(arrive(history), warehouse).awaitTermination()
+    query = journeys.track_visits(arrive([event("03-01 09:30:00", user_id=7)]), warehouse)
+    query.awaitTermination()
+    assert not opened
+    assert [(state.numRowsTotal, state.numRowsUpdated) for state in query.lastProgress.stateOperators] == [(100, 1)]
+    assert bag(warehouse.read(journeys.VISITS), "events") == {(1,): 999, (2,): 1}
+
+
+def fact_id(number):
+    return str(uuid.UUID(int=number))
+
+
+def store_facts(warehouse, numbers):
+    """Facts of January, stored by another job than the stream."""
+    facts = [event("01-05 10:00:00", event_id=fact_id(number)) for number in numbers]
+    with warehouse.change() as change:
+        change.append(star.FACTS, table(warehouse.spark, "fact_events", facts))
+
+
+def extracts(*numbers):
+    return numbered([raw_event(fact_id(number)) for number in numbers]), "raw_events"
+
+
+def test_after_its_first_start_a_star_stream_refuses_old_ids_without_reading_old_facts(warehouse, arrive, opened):
+    add_dimensions(warehouse, star)
+    store_facts(warehouse, range(1000))
+    ingest.load_star_events(arrive(*extracts(1, 1000)), warehouse).awaitTermination()
+    opened.clear()
+    ingest.load_star_events(arrive(*extracts(2, 1000, 1001)), warehouse).awaitTermination()
+    assert rows_in(opened[star.FACTS.name]) == 1
+    assert bag(warehouse.read(star.FACTS), "event_id") == {(fact_id(number),): 1 for number in range(1002)}
+
+
+@pytest.mark.parametrize("crash_after_commit", [False, True])
+def test_a_star_stream_sees_what_others_store_while_it_is_down_or_running(warehouse, arrive, crash_after_commit):
+    add_dimensions(warehouse, star)
+    store_facts(warehouse, [0])
+    stream = arrive(*extracts(0, 1, 2))
+    with pytest.raises(StreamingQueryException):
+        ingest.load_star_events(stream, CrashingWarehouse(warehouse, star.FACTS, crash_after_commit)).awaitTermination()
+    store_facts(warehouse, [3] if crash_after_commit else [2, 3])
+    query = ingest.load_star_events(stream, warehouse, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        store_facts(warehouse, [4])
+        arrive(*extracts(*range(6)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(warehouse.read(star.FACTS), "event_id") == {(fact_id(number),): 1 for number in range(6)}
+
+
+def test_a_streamed_mart_row_keeps_its_creation_time(warehouse, arrive):
+    content.track_daily_mart(arrive([event("03-02 10:00:00")]), warehouse).awaitTermination()
+    [(created_at,)] = rows(warehouse.read(content.MART), "created_at")
+    content.track_daily_mart(arrive([event("03-02 11:00:00"), event("03-03 11:00:00")]), warehouse).awaitTermination()
+    new, updated = sorted(rows(warehouse.read(content.MART), "clicks", "created_at"))
+    assert updated == (2, created_at) and new[1] > created_at

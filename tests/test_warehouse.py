@@ -1,16 +1,18 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark import TaskContext
 
 from dwellmark.functions.times import days_between
+from dwellmark.jobs.housekeeping import rewrite_scattered
 from dwellmark.operators.graphs import connected_components
 from dwellmark.runtime import Scratch, shared_root
 from dwellmark.schemas import DATE, LONG, TEXT, schema
-from dwellmark.sources.files import Folder
-from dwellmark.warehouse import ConcurrentChange, Grain, Table, Warehouse, flat, star, store
+from dwellmark.warehouse import ConcurrentChange, Grain, Table, Warehouse, flat, newest_per, star
 from tests.support import Crash, bag, day, event, rows, table
 
 NOTES = Table(
@@ -138,8 +140,7 @@ def test_compaction_keeps_the_rows_and_merges_only_scattered_months(warehouse):
     append_events(warehouse, "02-01 10:00:00", "03-01 10:00:00")
     append_events(warehouse, "03-02 10:00:00")
     before = warehouse.read(flat.EVENTS)
-    with warehouse.change() as change:
-        change.compact(flat.EVENTS)
+    rewrite_scattered(warehouse, [flat.EVENTS])
     after = warehouse.read(flat.EVENTS)
     assert bag(after) == bag(before)
     assert len(after.inputFiles()) == 2
@@ -167,39 +168,45 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
 
 
-def test_revisions_apply_in_order_and_are_folded_in_when_they_pile_up(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_REVISIONS", 3)
+def test_the_newest_row_per_key_counts_also_for_other_readers_of_the_files(spark, warehouse):
+    updated = replace(NOTES, qualify=newest_per(*NOTES.key))
     with warehouse.change() as change:
-        change.revise(NOTES, notes(spark, ("03-01", None, 1), ("03-01", "a", 2), ("03-02", "b", 3)))
-    for words, waiting in ((10, 1), (20, 2), (30, 0)):
+        change.append(updated, notes(spark, ("03-01", None, 1), ("03-01", "a", 2), ("03-02", "b", 3)))
+    for words in (30, 20):
         with warehouse.change() as change:
-            gone = notes(spark, ("03-01", "a", 0))
-            change.revise(NOTES, notes(spark, ("03-01", None, words)), keep=["first_words"], deleted=gone)
-        assert set(rows(warehouse.read(NOTES), "author", "words", "first_words")) == {(None, words, 1), ("b", 3, 3)}
-        assert sum(map(len, warehouse.snapshot().listings["notes"].revisions.values())) == waiting
+            change.append(updated, notes(spark, ("03-01", None, words)))
+        assert set(rows(warehouse.read("notes"), "author", "words")) == {(None, words), ("a", 2), ("b", 3)}
+
+    tables, nameless = warehouse.snapshot(), notes(spark, ("03-01", None, 0)).select("author")
+    assert rows(tables.read(updated, [day("03-01")], matching=nameless), "words") == [(20,)]
+    files = [f"{urlparse(path).path}/*.parquet" for _, path in tables.folders(updated)]
+    elsewhere = duckdb.sql(f"SELECT words FROM read_parquet({files}) QUALIFY {updated.qualify} ORDER BY words")
+    assert elsewhere.fetchall() == [(2,), (3,), (20,)]
 
 
-def test_the_newest_version_is_found_without_listing_the_manifests(spark, warehouse, monkeypatch):
-    for batch in range(37):
+def test_a_marker_names_only_its_own_writes(spark, warehouse, tmp_path):
+    for words in range(3):
         with warehouse.change() as change:
-            change.batches["stream"] = batch
-    monkeypatch.delattr(Folder, "last_match")
-    assert Warehouse(spark, warehouse.path).snapshot().version == 37
-
-
-def test_expiry_removes_only_superseded_folders_of_its_own_run(spark, warehouse, tmp_path):
-    def rewrite(target, words):
-        with target.change() as change:
-            change.rewrite(NOTES, notes(spark, ("03-01", "a", words)))
-        return target.snapshot()
-
-    earlier_run = rewrite(warehouse, 0)
-    expiring = Warehouse(spark, warehouse.path, keep_versions=2)
-    states = [rewrite(expiring, words) for words in range(1, 6)]
-    assert len(list((tmp_path / "warehouse" / "notes").iterdir())) == 3
-    assert [rows(state.read(NOTES), "words") for state in (earlier_run, *states[-2:])] == [[(0,)], [(4,)], [(5,)]]
+            change.append(NOTES, notes(spark, ("03-01", "a", words)))
+            change.batches["stream"] = words
+    assert len({marker.stat().st_size for marker in tmp_path.glob("warehouse/_commits/*.json")}) == 1
+    reopened = Warehouse(spark, warehouse.path).snapshot()
+    assert (reopened.version, reopened.batches, reopened.read(NOTES).count()) == (3, {"stream": 2}, 3)
+
+
+def test_rows_above_a_key_open_only_the_newer_folders(warehouse):
+    append_events(warehouse, "02-01 10:00:00")
+    append_events(warehouse, "03-01 10:00:00", "03-02 10:00:00")
+    newer = warehouse.snapshot().rows_above(flat.EVENTS, 2)
+    assert (rows(newer, "event_date"), folders_of(newer)) == ([(day("03-02"),)], {"month=2026-03-01"})
+
+
+def test_part_of_a_month_cannot_be_rewritten_and_foreign_folders_cannot_be_removed(warehouse):
+    append_events(warehouse, "03-01 10:00:00", "03-02 10:00:00")
+    with pytest.raises(ValueError, match="folders of their own"), warehouse.change() as change:
+        change.rewrite(flat.EVENTS, change.read(flat.EVENTS, [day("03-01")]), [day("03-01")])
     with pytest.raises(KeyError):
-        expiring.folder.remove("notes")
+        warehouse.folder.remove(flat.EVENTS.name)
 
 
 def test_a_loop_keeps_only_its_last_state(spark, tmp_path, monkeypatch):
