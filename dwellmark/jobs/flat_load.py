@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from dwellmark import schemas
 from dwellmark.functions.times import time_literal
 from dwellmark.jobs.marts import refresh_dau, refresh_flat_mart
 from dwellmark.operators.constraints import CONTENTS_FILLED, USERS_FILLED
-from dwellmark.operators.event_files import check_records, file_verdicts, read_records, strict_types
+from dwellmark.operators.event_files import check_records, file_verdicts, read_records, strict_types, type_records
+from dwellmark.operators.merging import splittable
 from dwellmark.operators.quality import Unique, enforce
-from dwellmark.runtime import in_parallel
+from dwellmark.runtime import Scratch, side_by_side
 from dwellmark.sources.csv_files import find_raw_files, read_extract, read_lines
 from dwellmark.warehouse import Change, Table, Warehouse, flat
 
@@ -38,59 +40,86 @@ def append_event_files(change: Change, lines: DataFrame, load_ts: datetime) -> t
     The other files add no event and are listed in ``refused_event_files`` with their faults. Returns the numbers
     of appended events and of refused files.
     """
-    checked = change.hold(check_records(read_records(lines), change.read(flat.USERS), change.read(flat.CONTENTS)))
-    refused = change.hold(file_verdicts(checked).where("NOT accepted"))
-    events = checked.join(refused, "file_id", "left_anti").withColumns(
-        {"source": F.col("file_id").cast("string"), "source_row": F.col("line_no")}
-    )
-    appended = change.append(flat.EVENTS, events).rows
-    refusals = change.append(flat.REFUSED_FILES, refused.withColumn("load_ts", time_literal(load_ts))).rows
-    if refusals:
-        examples = [row.file_id for row in refused.take(LOGGED_REFUSALS)]
-        log.warning("Refused %d event files, such as %s. All are in %s", refusals, examples, flat.REFUSED_FILES.name)
-    return appended, refusals
+    records = read_records(lines)
+    refused = _refused_files(change, records, change.read(flat.USERS), change.read(flat.CONTENTS))
+    return _append_events(change, records, refused), _list_refusals(change, refused, load_ts)
 
 
 def load_flat(warehouse: Warehouse, raw_dir: str, load_ts: datetime) -> FlatLoadCounts:
-    """``load_tables`` for the CSV files of a raw folder.
+    """``load_tables`` for the CSV files of a raw folder. Events are read once, and written as lines and as facts.
 
     Raises before anything is written: ``MalformedCsv`` if the users or contents are not well-formed CSV, and
     ``ConstraintViolation`` if one of them holds an unreadable value.
     """
     spark = warehouse.spark
     files = find_raw_files(spark, raw_dir)
-    readers = (
-        lambda: strict_types(read_extract(spark, files.users, load_ts), schemas.USERS, flat.USERS.name),
-        lambda: strict_types(read_extract(spark, files.contents, load_ts), schemas.CONTENTS, flat.CONTENTS.name),
-        lambda: read_lines(spark, files.events),
-    )
-    return load_tables(warehouse, *in_parallel(spark, lambda read: read(), readers), load_ts)
+    with Scratch(spark) as scratch:
+        read = partial(read_extract, spark, load_ts=load_ts, scratch=scratch)
+        tables = side_by_side(
+            spark,
+            lambda: strict_types(read(files.users), schemas.USERS, flat.USERS.name),
+            lambda: strict_types(read(files.contents), schemas.CONTENTS, flat.CONTENTS.name),
+            lambda: read_records(read_lines(spark, files.events, scratch)),
+        )
+        return load_tables(warehouse, *tables, load_ts)
 
 
 def load_tables(
-    warehouse: Warehouse, users: DataFrame, contents: DataFrame, event_lines: DataFrame, load_ts: datetime
+    warehouse: Warehouse, users: DataFrame, contents: DataFrame, records: DataFrame, load_ts: datetime
 ) -> FlatLoadCounts:
-    """Append typed users and contents and the lines of event files, and bring the daily tables up to date.
+    """Append typed users and contents and the ``read_records`` of event files, and update the daily tables.
 
     Raises ``ConstraintViolation``, before anything is written, if a user or content is incomplete, listed twice
     or stored already. That also keeps the same input from being loaded twice.
     """
-    dimensions = {flat.USERS.name: (users, USERS_FILLED), flat.CONTENTS.name: (contents, CONTENTS_FILLED)}
     with warehouse.change() as change:
         change.create(*flat.TABLES)
-
-        def check(table: Table) -> None:
-            rows, filled = dimensions[table.name]
-            enforce(rows.to(table.schema).union(change.read(table)), [*filled, Unique(*table.key)], table.name)
-
-        def append(table: Table) -> int:
-            return change.append(table, dimensions[table.name][0].withColumn("created_at", time_literal(load_ts))).rows
-
-        in_parallel(warehouse.spark, check, (flat.USERS, flat.CONTENTS))
-        sizes = in_parallel(warehouse.spark, append, (flat.USERS, flat.CONTENTS))
-        counts = FlatLoadCounts(*sizes, *append_event_files(change, event_lines, load_ts))
+        all_users = users.to(flat.USERS.schema).union(change.read(flat.USERS))
+        all_contents = contents.to(flat.CONTENTS.schema).union(change.read(flat.CONTENTS))
+        *_, refused = side_by_side(
+            change.spark,
+            partial(enforce, all_users, [*USERS_FILLED, Unique(*flat.USERS.key)], flat.USERS.name),
+            partial(enforce, all_contents, [*CONTENTS_FILLED, Unique(*flat.CONTENTS.key)], flat.CONTENTS.name),
+            partial(_refused_files, change, records, *map(_distinct_keys, (all_users, all_contents))),
+        )
+
+        def append(table: Table, rows: DataFrame) -> int:
+            return change.append(table, rows.withColumn("created_at", time_literal(load_ts))).rows
+
+        sizes = side_by_side(
+            change.spark,
+            partial(append, flat.USERS, users),
+            partial(append, flat.CONTENTS, contents),
+            partial(_append_events, change, records, refused),
+            partial(_list_refusals, change, refused, load_ts),
+        )
         refresh_flat_mart(change, load_ts)
         if not change.is_empty(flat.USER_DAYS):
             refresh_dau(change)
+    counts = FlatLoadCounts(*sizes)
     log.info("Load of %s: %s", load_ts, counts)
     return counts
+
+
+def _distinct_keys(dimension: DataFrame) -> DataFrame:
+    """The keys of a dimension that is not yet known to be free of repeats, which would multiply the events."""
+    key = dimension.columns[0]
+    return splittable(dimension.select(key).distinct(), key)
+
+
+def _refused_files(change: Change, records: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
+    return change.hold(file_verdicts(check_records(records, users, contents)).where("NOT accepted"))
+
+
+def _append_events(change: Change, records: DataFrame, refused: DataFrame) -> int:
+    events = type_records(records.join(refused, "file_id", "left_anti"))
+    traced = events.withColumns({"source": F.col("file_id").cast("string"), "source_row": F.col("line_no")})
+    return change.append(flat.EVENTS, traced).rows
+
+
+def _list_refusals(change: Change, refused: DataFrame, load_ts: datetime) -> int:
+    refusals = change.append(flat.REFUSED_FILES, refused.withColumn("load_ts", time_literal(load_ts))).rows
+    if refusals:
+        examples = [row.file_id for row in refused.take(LOGGED_REFUSALS)]
+        log.warning("Refused %d event files, such as %s. All are in %s", refusals, examples, flat.REFUSED_FILES.name)
+    return refusals

@@ -1,17 +1,22 @@
 """Loading extracts into a star warehouse.
 
-A load makes four writes: users, contents, event types and facts. Each takes effect whole or not at all, and has
-no further effect when repeated. A load that stopped anywhere is therefore finished by running it again.
+A load writes users, contents and event types, and then the facts. Both steps take effect whole or not at all, and
+have no further effect when repeated. A load that stopped anywhere is therefore finished by running it again.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
+from itertools import takewhile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from dwellmark.functions.times import time_literal
 from dwellmark.operators import constraints
@@ -19,13 +24,16 @@ from dwellmark.operators.cleaning import clean_contents, clean_events, clean_use
 from dwellmark.operators.dimensions import needed_event_types, resolve_keys, standard_event_types
 from dwellmark.operators.merging import unseen_rows
 from dwellmark.operators.quality import ConstraintViolation, Inspection, Rule, inspect
-from dwellmark.runtime import Scratch, in_parallel
+from dwellmark.runtime import Scratch, in_parallel, prepared_ahead, side_by_side
 from dwellmark.schemas import LONG, TEXT, TIME, schema
-from dwellmark.sources.csv_files import Extracts, read_extracts
+from dwellmark.sources.csv_files import Extracts, find_raw_files, read_extract
 from dwellmark.warehouse import Change, Snapshot, Table, Warehouse, star
 
 log = logging.getLogger(__name__)
 
+# The tables that the three extracts are meant for.
+_LOADED = (star.USERS, star.CONTENTS, star.FACTS)
+
 
 class Status(StrEnum):
     """What became of a table's write. Writes after a refused one are skipped."""
@@ -116,21 +124,28 @@ def insert_facts(change: Change, events: DataFrame, stored_ids: DataFrame | None
 
 def load_star(warehouse: Warehouse, raw_dir: str, load_ts: datetime) -> list[StageCounts]:
     """Load the CSV files of a raw folder, creating the star tables first if there are none."""
-    extracts = read_extracts(warehouse.spark, raw_dir, load_ts)
-    if warehouse.snapshot().is_empty(star.EVENT_TYPES):
-        create_star(warehouse, load_ts)
-    return load_extracts(warehouse, extracts, load_ts)
+    with Scratch(warehouse.spark) as scratch:
+        return _store_files(warehouse, _stage_files(scratch, raw_dir, load_ts), load_ts)
 
 
 def load_backlog(warehouse: Warehouse, raw_dirs: Mapping[datetime, str]) -> DataFrame:
-    """Load several raw folders, given by load time, oldest first. Returns their ``StageCounts`` with load_ts."""
-    report = [
-        {**asdict(counts), "load_ts": load_ts.isoformat(), "status": counts.status.value}
-        for load_ts in sorted(raw_dirs)
-        for counts in load_star(warehouse, raw_dirs[load_ts], load_ts)
-    ]
+    """Load several raw folders, given by load time, oldest first. Returns their ``StageCounts`` with load_ts.
+
+    While one load is written, the next is already being read and cleaned.
+    """
+
+    def stage(scratch: Scratch, load_ts: datetime) -> list[_Staged]:
+        return _stage_files(scratch, raw_dirs[load_ts], load_ts)
+
+    with closing(prepared_ahead(warehouse.spark, stage, sorted(raw_dirs))) as loads:
+        report = [
+            {**asdict(counts), "load_ts": load_ts.isoformat(), "status": counts.status.value}
+            for load_ts, staged in loads
+            for counts in _store_files(warehouse, staged, load_ts)
+        ]
     columns = {field.name: LONG if field.type is int else TEXT for field in fields(StageCounts)}
-    frame = warehouse.spark.createDataFrame(report, schema(load_ts=TEXT, **columns))
+    declared = schema(load_ts=TEXT, **columns)
+    frame = warehouse.spark.createDataFrame(pa.Table.from_pylist(report, to_arrow_schema(declared)), declared)
     return frame.withColumn("load_ts", F.col("load_ts").cast(TIME))
 
 
@@ -141,26 +156,9 @@ def load_extracts(
 
     A write that is offered any row against its rules stores nothing and ends the load. Earlier writes stay.
     """
-    steps = (
-        (star.USERS, extracts.users, clean_users, rules.users),
-        (star.CONTENTS, extracts.contents, clean_contents, rules.contents),
-        (star.FACTS, extracts.events, clean_events, rules.event_types),
-    )
-    before = warehouse.snapshot()
     with Scratch(warehouse.spark) as scratch:
-        users, contents, events = in_parallel(warehouse.spark, lambda step: _stage(scratch, before, *step), steps)
-        try:
-            _write_dimension(warehouse, users, upsert_users, load_ts)
-            _write_dimension(warehouse, contents, upsert_contents, load_ts)
-            _write_event_types(warehouse, events, load_ts)
-            _write_facts(warehouse, events, rules.facts)
-        except ConstraintViolation as refusal:
-            log.warning("The load of %s ends early. %s", load_ts, refusal)
-
-    report = [users.counts, contents.counts, events.counts]
-    for counts in report:
-        log.info("Load of %s: %s", load_ts, " ".join(f"{name}={value}" for name, value in asdict(counts).items()))
-    return report
+        staged = in_parallel(warehouse.spark, lambda step: _stage(scratch, rules, *step), zip(_LOADED, extracts))
+        return _store(warehouse, staged, load_ts, rules)
 
 
 @dataclass(frozen=True)
@@ -172,34 +170,58 @@ class _Staged:
     counts: StageCounts
 
 
-def _stage(
-    scratch: Scratch,
-    stored: Snapshot,
-    table: Table,
-    raw: DataFrame,
-    clean: Callable[[DataFrame], DataFrame],
-    rules: Sequence[Rule],
-) -> _Staged:
-    tasks = (lambda: scratch.hold(clean(raw)), raw.count, stored.read(table).count)
-    rows, raw_rows, stored_rows = in_parallel(stored.spark, lambda task: task(), tasks)
-    inspection = inspect(rows, rules)
-    counts = StageCounts(table.name, raw_rows=raw_rows, cleaned_rows=inspection.rows, stored_rows=stored_rows)
-    return _Staged(rows, inspection, counts)
-
-
-def _write_dimension(
-    warehouse: Warehouse, staged: _Staged, upsert: Callable[[Change, DataFrame, datetime], int], load_ts: datetime
-) -> None:
-    staged.counts.offer(staged.inspection)
-    with warehouse.change() as change:
-        size = upsert(change, staged.rows, load_ts)
-    staged.counts.confirm(size - staged.counts.stored_rows)
+def _stage_files(scratch: Scratch, raw_dir: str, load_ts: datetime) -> list[_Staged]:
+    def stage(table: Table, path: str) -> _Staged:
+        with Scratch(scratch.spark) as lines:
+            return _stage(scratch, LENGTH_RULES, table, read_extract(scratch.spark, path, load_ts, lines))
 
+    return in_parallel(scratch.spark, lambda step: stage(*step), zip(_LOADED, find_raw_files(scratch.spark, raw_dir)))
 
-def _write_event_types(warehouse: Warehouse, events: _Staged, load_ts: datetime) -> None:
-    events.inspection.require_clean(star.EVENT_TYPES.name)
+
+def _stage(scratch: Scratch, rules: Rules, table: Table, raw: DataFrame) -> _Staged:
+    clean, first_rules = {
+        star.USERS.name: (clean_users, rules.users),
+        star.CONTENTS.name: (clean_contents, rules.contents),
+        star.FACTS.name: (clean_events, rules.event_types),
+    }[table.name]
+    rows, raw_rows = side_by_side(scratch.spark, lambda: scratch.hold(clean(raw)), raw.count)
+    inspection = inspect(rows, first_rules)
+    return _Staged(rows, inspection, StageCounts(table.name, raw_rows=raw_rows, cleaned_rows=inspection.rows))
+
+
+def _store_files(warehouse: Warehouse, staged: Sequence[_Staged], load_ts: datetime) -> list[StageCounts]:
+    if warehouse.snapshot().is_empty(star.EVENT_TYPES):
+        create_star(warehouse, load_ts)
+    return _store(warehouse, staged, load_ts, LENGTH_RULES)
+
+
+def _store(warehouse: Warehouse, staged: Sequence[_Staged], load_ts: datetime, rules: Rules) -> list[StageCounts]:
+    users, contents, events = staged
+    try:
+        _write_dimensions(warehouse, users, contents, events, load_ts)
+        _write_facts(warehouse, events, rules.facts)
+    except ConstraintViolation as refusal:
+        log.warning("The load of %s ends early. %s", load_ts, refusal)
+    report = [extract.counts for extract in staged]
+    for counts in report:
+        log.info("Load of %s: %s", load_ts, " ".join(f"{name}={value}" for name, value in asdict(counts).items()))
+    return report
+
+
+def _write_dimensions(warehouse: Warehouse, users: _Staged, contents: _Staged, events: _Staged, at: datetime) -> None:
+    """Write the dimensions side by side, as far as the first that is refused, and then raise that refusal."""
+    writes = ((users, upsert_users), (contents, upsert_contents), (events, register_event_types))
+    accepted = takewhile(lambda write: not write[0].inspection.violations, writes)
     with warehouse.change() as change:
-        register_event_types(change, events.rows, load_ts)
+        counting = [change.base.read(table).count for table in _LOADED]
+        writing = [partial(write, change, extract.rows, at) for extract, write in accepted]
+        sizes = iter(side_by_side(change.spark, *counting, *writing))
+    for extract in (users, contents, events):
+        extract.counts.stored_rows = next(sizes)
+    for extract in (users, contents):
+        extract.counts.offer(extract.inspection)
+        extract.counts.confirm(next(sizes) - extract.counts.stored_rows)
+    events.inspection.require_clean(star.EVENT_TYPES.name)
 
 
 def _write_facts(warehouse: Warehouse, events: _Staged, rules: Sequence[Rule]) -> None:

@@ -20,6 +20,8 @@ from dwellmark.schemas import EVENT_FIELDS, TEXT
 REQUIRED_FIELDS = ("event_ts", "user_id", "session_id", "event_type")
 FAULTS = ("malformed", "incomplete", "mistyped", "orphan")
 
+_CONVERTED = [field for field in EVENT_FIELDS if field.dataType != TEXT]
+
 
 def strict_types(raw: DataFrame, schema: StructType, table: str) -> DataFrame:
     """An extract with the types of ``schema``. Raises ``ConstraintViolation`` rather than drop or default a value."""
@@ -55,20 +57,19 @@ def read_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_records(records: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
-    """The rows of ``read_records`` as flat events, each with its ``fault``: the first of ``FAULTS``, or null.
+def type_records(records: DataFrame) -> DataFrame:
+    """The rows of ``read_records`` as flat events. What cannot be read is null.
 
     Absent dwell becomes 0, and metadata becomes ``{}`` if the file has no such column.
     """
-    converted = [field for field in EVENT_FIELDS if field.dataType != TEXT]
-    typed = records.withColumns(
-        {
-            "incomplete": reduce(or_, map(F.isnull, REQUIRED_FIELDS)),
-            **{f"{field.name}_given": F.isnotnull(field.name) for field in converted},
-            **{field.name: parse_as(F.col(field.name), field.dataType) for field in converted},
-        }
-    )
-    unreadable = [F.expr(f"{field.name}_given AND {field.name} IS NULL") for field in converted]
+    return _with_defaults(_parsed(records))
+
+
+def check_records(records: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
+    """``type_records``, each row with its ``fault``: the first of ``FAULTS``, or null."""
+    given = {f"{field.name}_given": F.isnotnull(field.name) for field in _CONVERTED}
+    typed = _parsed(records.withColumns({"incomplete": reduce(or_, map(F.isnull, REQUIRED_FIELDS)), **given}))
+    unreadable = [F.expr(f"{field.name}_given AND {field.name} IS NULL") for field in _CONVERTED]
     broken_json = F.isnotnull("metadata") & ~is_json(F.col("metadata"))
     fault = (
         F.when(F.col("malformed"), "malformed")
@@ -76,14 +77,7 @@ def check_records(records: DataFrame, users: DataFrame, contents: DataFrame) ->
         .when(reduce(or_, unreadable) | broken_json, "mistyped")
         .when(F.expr("NOT known_user OR (content_id IS NOT NULL AND NOT known_content)"), "orphan")
     )
-    checked = flag_known(typed, users, contents).withColumns(
-        {
-            "fault": fault,
-            "event_date": F.col("event_ts").cast("date"),
-            "dwell_seconds": F.coalesce("dwell_seconds", F.lit(0)),
-            "metadata": F.when(F.col("has_metadata"), F.col("metadata")).otherwise(EMPTY_OBJECT),
-        }
-    )
+    checked = _with_defaults(flag_known(typed, users, contents).withColumn("fault", fault))
     return checked.select("file_id", "line_no", "event_date", *EVENT_FIELDS.names, "fault")
 
 
@@ -102,6 +96,20 @@ def validate_files(lines: DataFrame, users: DataFrame, contents: DataFrame) -> D
     return file_verdicts(checked.unionByName(lines.select("file_id").distinct(), allowMissingColumns=True))
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    return records.withColumns({field.name: parse_as(F.col(field.name), field.dataType) for field in _CONVERTED})
+
+
+def _with_defaults(typed: DataFrame) -> DataFrame:
+    return typed.withColumns(
+        {
+            "event_date": F.col("event_ts").cast("date"),
+            "dwell_seconds": F.coalesce("dwell_seconds", F.lit(0)),
+            "metadata": F.when(F.col("has_metadata"), F.col("metadata")).otherwise(EMPTY_OBJECT),
+        }
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: the header's line, its number of columns and the index of each event field, or -1."""
     first = lines.groupBy("file_id").agg(

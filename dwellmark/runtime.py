@@ -3,7 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from itertools import chain, pairwise
 from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,7 +36,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._folder = TemporaryFolder(spark, shared_root(spark))
         self._held: dict[DataFrame, str] = {}
 
@@ -57,7 +58,7 @@ class Scratch:
         """
         name = self._folder.reserve()
         rows.write.parquet(self._folder.child(name), compression=compression)
-        held = self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
+        held = self.spark.read.schema(rows.schema).parquet(self._folder.child(name))
         self._held[held] = name
         return held
 
@@ -91,6 +92,31 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
         return [job.result() for job in running]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """``in_parallel`` for actions of different kinds."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
+def prepared_ahead(
+    spark: SparkSession, prepare: Callable[[Scratch, Item], Result], items: Iterable[Item]
+) -> Iterator[tuple[Item, Result]]:
+    """Each item with what ``prepare`` made of it, while the next is being prepared.
+
+    An item's ``Scratch`` lasts until the next is asked for. A failure is raised when it is that item's turn.
+    """
+    with ExitStack() as cleanup:
+        scratches = cleanup.enter_context(ExitStack())
+        pool = cleanup.enter_context(ThreadPoolExecutor(2))
+
+        def start(item: Item) -> tuple:
+            scratch = scratches.enter_context(Scratch(spark))
+            return item, scratch, pool.submit(inheritable_thread_target(spark)(prepare), scratch, item)
+
+        for (item, scratch, job), _ in pairwise(chain(map(start, items), [None])):
+            with scratch:
+                yield item, job.result()
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Inside the block, Spark frees a job's shuffle files when the job ends instead of at some later collection.

@@ -3,20 +3,27 @@
 Each of the three is a UTF-8 CSV file with a header, or a folder of such files.
 """
 
+import csv
+import io
 from datetime import datetime
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dwellmark.functions.csv_text import EXTRACT_FIELD, ends_in_quotes, is_record, split_fields, unquote
+from dwellmark.functions.csv_text import EXTRACT_FIELD, ends_in_quotes, is_record, is_whole, split_fields, unquote
 from dwellmark.functions.times import time_literal
-from dwellmark.runtime import Scratch, in_parallel, materialize, spread
-from dwellmark.sources.files import Folder
+from dwellmark.runtime import Scratch, spread
+from dwellmark.sources.files import Folder, first_bytes
 
 _ACCEPTED_NAMES = (("users.csv",), ("contents.csv", "content.csv"), ("events.csv",))
 # So much text without the end of a record follows a quote that was never closed.
 _MAX_RECORD_BYTES = 2**24
+_HEADER_BYTES = 2**12
+_PLACE = ("file", "block", "row")
+_BLANKS = bytes(range(0x21)).decode()
 
 
 class MalformedCsv(ValueError):
@@ -51,37 +58,38 @@ def find_raw_files(spark: SparkSession, raw_dir: str) -> RawFiles:
     return RawFiles(*paths)
 
 
-def read_extract(spark: SparkSession, path: str, load_ts: datetime) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, load_ts: datetime, scratch: Scratch | None = None) -> DataFrame:
     """The columns that the header names, as text, with ``load_ts`` and a ``line_no`` that sorts in file order.
 
-    The files of a folder count in name order and must share one header. Large files are read in blocks side by
-    side, also where quoted fields hold line breaks. Blank lines are skipped.
+    The files of a folder count in name order and must share one header. Blank lines are skipped, and of columns with
+    the same name the first is taken.
+
+    Each file is read once, in blocks side by side, also where quoted fields hold line breaks. That pass splits and
+    checks the lines and stores them in ``scratch``, which must last as long as the result is used.
 
     Raises ``MalformedCsv`` if any record has broken quoting, or more or fewer fields than the header.
     """
-    fields = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    line = F.col("value")
-    if spark.read.text(path).where(~(is_record(line, len(fields.columns)) | _is_blank(line))).isEmpty():
-        line_no = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-        extract = fields.withColumn("line_no", line_no)
+    scratch = scratch or Scratch(spark)
+    names, line_end = _first_header(spark, path)
+    lines = scratch.hold(_split_lines(spark.read.text(path, lineSep=line_end), names))
+    if _are_records(lines):
+        records = lines.where("fields IS NOT NULL AND NOT is_header").withColumn("line_no", F.struct(*_PLACE))
     else:
-        extract = _read_across_lines(spark, path, fields.columns)
-    return extract.withColumn("load_ts", time_literal(load_ts))
-
-
-def read_extracts(spark: SparkSession, raw_dir: str, load_ts: datetime) -> Extracts:
-    """``read_extract`` for the three inputs of a raw folder."""
-    paths = find_raw_files(spark, raw_dir)
-    return Extracts(*in_parallel(spark, lambda path: read_extract(spark, path, load_ts), paths))
+        records = _read_across_lines(lines, len(names), scratch)
+        scratch.release(lines)
+    fields = {name: F.col("fields")[names.index(name)] for name in names}
+    values = [F.when(~field.isin("", '""'), unquote(field)).alias(name) for name, field in fields.items()]
+    return records.select(*values, "line_no", time_literal(load_ts).alias("load_ts"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, scratch: Scratch | None = None) -> DataFrame:
     """Every line of the files under ``path``: file_id (the file's path), line_no (from 1) and line_text.
 
     Large files are read in blocks side by side, and the blocks' line counts then give the numbers. The lines are
-    stored in between, because a second scan could cut other blocks if the cluster has changed size.
+    stored in ``scratch``, because a second scan could cut other blocks if the cluster has changed size.
     """
-    lines = materialize(
+    scratch = scratch or Scratch(spark)
+    lines = scratch.hold(
         spark.read.text(str(path), recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -90,7 +98,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    blocks = materialize(
+    blocks = scratch.hold(
         lines.groupBy("file_id", "block")
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         .select("file_id", "block", (lines_so_far - F.col("last_row")).alias("shift"))
@@ -102,23 +110,71 @@ def _is_blank(text: Column) -> Column:
     return text.rlike(r"\A[\x00-\x20]*+\z")
 
 
-def _read_across_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """``read_extract`` for files in which some line is not a whole record."""
-    with Scratch(spark) as scratch:
-        text = F.col("text")
-        fields = F.transform(split_fields(text, EXTRACT_FIELD), unquote)
-        joined = _join_lines(scratch.hold(_count_records_in_blocks(spark, path)))
-        records = materialize(joined.withColumn("fields", F.when(is_record(text, len(columns)), fields)).drop("text"))
-    header = "if(record = 1, struct(fields AS header, file), NULL)"
-    broken, one, other = records.selectExpr(
-        "min(if(fields IS NULL, struct(file, line), NULL))", f"min({header})", f"max({header})"
-    ).first()
+def _first_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names of the first file that has any, and the character that ends its lines."""
+    for file in sorted(spark.read.text(path).inputFiles()):
+        size, is_cut = _HEADER_BYTES, True
+        while is_cut:
+            start = first_bytes(spark, file, size)
+            text = io.StringIO(start.decode("utf-8-sig", "replace"), newline="")
+            try:
+                names = next((row for row in csv.reader(text) if ",".join(row).strip(_BLANKS)), None)
+            except csv.Error as error:
+                raise MalformedCsv(f"{file}: broken quoting in the header") from error
+            header = text.getvalue()[: text.tell()]
+            is_cut, size = len(start) == size and not text.read(), 2 * size
+        if names:
+            return names, "\r" if header.endswith("\r") else "\n"
+    return [], "\n"
+
+
+def _split_lines(text: DataFrame, names: list[str]) -> DataFrame:
+    """Each line's ``_PLACE``, its still quoted ``fields`` if it looks like a whole record, and the ``rest`` of it."""
+    value, line, fields = F.col("value"), F.col("line"), F.col("fields")
+    is_split = (F.size(fields) == len(names)) & is_whole(fields, line) & ~_is_blank(line)
+    spellings = [fields[index].isin(name, '"' + name.replace('"', '""') + '"') for index, name in enumerate(names)]
+    return (
+        text.selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS row",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+            "value",
+        )
+        .withColumn("fields", split_fields(line, EXTRACT_FIELD))
+        .select(
+            *_PLACE,
+            F.when(is_split, fields).alias("fields"),
+            F.when(is_split, F.substr(value, F.length(line) + 1)).otherwise(value).alias("rest"),
+            reduce(and_, spellings, is_split).alias("is_header"),
+        )
+    )
+
+
+def _are_records(lines: DataFrame) -> bool:
+    """Whether each line is a whole record, and only the first of each file reads like the header."""
+    is_plain = """
+        count(fields) = count(*) AND count_if(is_header) = 1
+        AND min(if(block = 0, row, NULL)) = min(if(block = 0 AND is_header, row, NULL))
+    """
+    filled = lines.where(F.isnotnull("fields") | ~_is_blank(F.col("rest")))
+    return filled.groupBy("file").agg(F.expr(is_plain).alias("is_plain")).where("is_plain IS NOT TRUE").isEmpty()
+
+
+def _read_across_lines(lines: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """The fields and line_no of each record, for files in which some line is not a whole one."""
+    text = F.col("text")
+    counted = scratch.hold(_count_records_in_blocks(lines))
+    fields = F.when(is_record(text, width), split_fields(text, EXTRACT_FIELD))
+    records = scratch.replace(counted, _join_lines(counted).withColumn("fields", fields).drop("text"))
+    header = F.when(F.col("record") == 1, F.struct(F.transform("fields", unquote).alias("header"), "file"))
+    first_broken = F.expr("min(if(fields IS NULL, struct(file, line), NULL))")
+    broken, one, other = records.select(first_broken, F.min(header), F.max(header)).first()
     if broken:
-        raise MalformedCsv(f"{broken.file}, line {broken.line}: broken quoting, or not {len(columns)} fields")
+        raise MalformedCsv(f"{broken.file}, line {broken.line}: broken quoting, or not {width} fields")
     if one.header != other.header:
         raise MalformedCsv(f"{other.file}: the header does not conform to that of {one.file}")
-    values = [F.nullif(F.col("fields")[index], F.lit("")).alias(name) for index, name in enumerate(columns)]
-    return spread(records.where("record > 1")).select(*values, F.struct("file", "record").alias("line_no"))
+    return spread(records.where("record > 1")).withColumn("line_no", F.struct("file", "record"))
 
 
 def _with_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -134,13 +190,11 @@ def _with_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
     return parts.withColumn("flipped", flipped).withColumns(states)
 
 
-def _count_records_in_blocks(spark: SparkSession, path: str) -> DataFrame:
+def _count_records_in_blocks(split: DataFrame) -> DataFrame:
     """Each line with the records begun so far in its block, for a block that starts outside or inside quotes."""
     in_order = Window.partitionBy("file", "block").orderBy("row")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
+    lines = split.withColumn("value", F.concat(F.concat_ws(",", "fields"), "rest")).select(
+        *_PLACE,
         "value",
         _is_blank(F.col("value")).alias("is_blank"),
         *(ends_in_quotes(F.col("value"), bool(start)).alias(f"open_{start}") for start in (0, 1)),

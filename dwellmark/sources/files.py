@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -80,6 +81,16 @@ class Folder:
         return self._path_type(self.child(name))
 
 
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The start of a file that ``DataFrame.inputFiles`` names, decompressed as Spark's readers would."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(count))
+
+
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent`` that lasts until ``discard`` or the application's end."""
 

@@ -1,12 +1,14 @@
 """Reading extracts block by block. All files are made up, and some are corrupted on purpose."""
 
 import csv
+import gzip
 import random
 
 import pytest
 
 from dwellmark.jobs.flat_load import load_flat
 from dwellmark.jobs.star_load import load_star
+from dwellmark.runtime import Scratch
 from dwellmark.sources import csv_files
 from dwellmark.sources.csv_files import MalformedCsv, read_extract
 from tests.support import LOAD_1, raw_event, rows, settings, write_csv
@@ -58,6 +60,35 @@ def test_cut_and_overfull_lines_are_refused_by_file_and_line(spark, tmp_path, fi
         read(spark, tmp_path / "bad.csv")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_line_ends_compression_and_awkward_headers(spark, tmp_path, line_end):
+    header = f'id,"{"long " * 3000}",id'
+    (tmp_path / "a empty.csv").write_text(" \n")
+    (tmp_path / "b 100%.csv.gz").write_bytes(gzip.compress(line_end.join(["", header, "1,x,2", header]).encode()))
+    assert read(spark, tmp_path) == [("1", "x"), ("id", "long " * 3000)]
+
+
+@pytest.mark.parametrize("load", [load_star, load_flat])
+def test_each_file_is_read_once(warehouse, tmp_path, monkeypatch, load):
+    raw, hold = tmp_path / "raw", Scratch.hold
+    described = {"content_title": "two\nlines", "content_category": "news", "content_type": "video"}
+    write_csv(raw / "users.csv", [{"user_id": 1, "signup_at": "2026-01-01"}])
+    write_csv(raw / "contents.csv", [{"content_id": 10, "publish_at": "2026-01-01", **described}])
+    write_csv(raw / "events.csv", [raw_event()])
+
+    def hold_and_blank_out(scratch, frame, *options):
+        held = hold(scratch, frame, *options)
+        for name in (file.rpartition("/")[2] for file in frame.inputFiles() if file.endswith(".csv")):
+            (raw / name).write_text("")
+        return held
+
+    monkeypatch.setattr(Scratch, "hold", hold_and_blank_out)
+    load(warehouse, str(raw), LOAD_1)
+    assert not any(file.read_text() for file in raw.iterdir())
+    assert rows(warehouse.read("dim_contents"), "content_title") == [("two\nlines",)]
+    assert warehouse.read("fact_events" if load is load_star else "fact_user_events").count() == 1
+
+
 def test_a_runaway_quote_is_refused_without_being_assembled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_MAX_RECORD_BYTES", 100)
     (tmp_path / "bad.csv").write_text("\n".join(["id,title", '1,"open', *["2,x"] * 1000, '3,a 7"']))

@@ -37,6 +37,14 @@ def test_the_next_night_catches_the_mart_up_and_earlier_reports_stay(spark, ware
     ]
 
 
+def test_a_faulty_folder_stops_a_backlog_only_after_the_loads_before_it(warehouse, tmp_path):
+    folders = {LOAD_1: raw_folder(tmp_path / "1", "news", raw_event("a")), LOAD_2: str(tmp_path / "absent")}
+    folders[LOAD_3] = raw_folder(tmp_path / "3", "news", raw_event("c"))
+    with pytest.raises(FileNotFoundError):
+        load_backlog(warehouse, folders)
+    assert rows(warehouse.read(star.FACTS), "created_at") == [(LOAD_1,)]
+
+
 def test_a_backlog_is_loaded_oldest_first_and_can_be_reported_on(warehouse, tmp_path):
     folders = {
         LOAD_2: raw_folder(tmp_path / "2", "sport", raw_event("a"), raw_event("b", event_type="click")),
