@@ -69,7 +69,7 @@ Kpis = dict[str, Callable[[WarehouseView], DataFrame]]
 
 _AUDIENCE_KPIS: Kpis = {
     "dau": lambda view: audience.dau(view.log),
-    "dau_latest": lambda view: audience.dau_latest(view.log),
+    "dau_latest": lambda view: audience.dau_latest(view.log, expected_end=view.as_of),
     "new_vs_returning": lambda view: audience.new_vs_returning(view.log),
     "cohort_d1_retention": lambda view: audience.cohort_d1_retention(view.log, view.users),
     "revisit_7d": lambda view: audience.revisit_rate(view.log),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import MEAN_PLACES, RATE_PLACES, count_of, dwell_sums, mean_dwell, ratio, summed
-from dwellmark.functions.times import MONTH, WEEK
+from dwellmark.functions.times import MONTH, WEEK, utc_now
 from dwellmark.operators.calendar import fill_calendar, spread_forward
 from dwellmark.operators.ordering import with_ntile
 from dwellmark.vocabulary import FUNNEL, UNKNOWN
@@ -67,11 +67,20 @@ def latest_days(daily: DataFrame, n: int = 30) -> DataFrame:
     return daily.orderBy(F.desc("event_date")).limit(n)
 
 
-def dau_latest(events: DataFrame, n: int = 30) -> DataFrame:
-    """``dau`` for the ``n`` most recent days with events, newest first. Of older events only the date is read."""
-    days = latest_days(events.select("event_date").distinct(), n).selectExpr("string(event_date)").collect()
-    first_day = F.lit(days[-1].event_date if days else None).cast("date")
-    return latest_days(dau(events.where(F.col("event_date") >= first_day)), n)
+def dau_latest(events: DataFrame, n: int = 30, expected_end: date | None = None) -> DataFrame:
+    """``dau`` for the ``n`` most recent days with events, newest first.
+
+    These days are looked for backwards from where the log is expected to end, by default today, in spans that grow
+    fourfold. So older history is not read. ``expected_end`` affects only the effort; later events count as well.
+    """
+    day, end = F.col("event_date"), (expected_end or utc_now().date()).toordinal()
+    span, missing, unsearched = n + WEEK, n, F.lit(True)
+    while missing > 0 and span < end:
+        first = F.expr(f"DATE '{date.fromordinal(end - span)}'")
+        missing -= events.where(unsearched & (day >= first)).agg(F.size(F.collect_set(day))).first()[0]
+        span, unsearched = 4 * span, day < first
+    recent = events if missing > 0 else events.where(~unsearched)
+    return latest_days(recent.groupBy(day).agg(F.count_distinct("user_id").alias("dau")), n)
 
 
 def new_vs_returning(events: DataFrame) -> DataFrame:

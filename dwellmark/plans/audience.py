@@ -16,7 +16,7 @@ def dau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dau_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active users on the 30 most recent days that have events."""
-    return audience.dau_latest(flat_events(spark, data_dir))
+    return audience.dau_latest(flat_events(spark, data_dir), expected_end=AS_OF)
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:

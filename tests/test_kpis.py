@@ -3,9 +3,12 @@
 Session s3 crosses midnight. User 2 returns after exactly seven days and user 3 after eight; user 4 has no events.
 """
 
+from datetime import date
+
 import pytest
 
 from dwellmark.operators import audience, content, marts, traffic
+from dwellmark.operators.restatements import kpi_restatements
 from tests.support import at, day, event, event_log, rows, table
 
 EVENTS = [
@@ -132,3 +135,30 @@ def test_rolling_users_fall_to_zero_in_a_long_gap(spark):
     series = [tuple(values) for _, *values in rows(audience.rolling_active_users(events))]
     active = [(1, 1, 1, 1.0)]
     assert series == active + [(0, 1, 1, 0.0)] * 6 + [(0, 0, 1, 0.0)] * 23 + [(0, 0, 0, None)] * 10 + active
+
+
+@pytest.mark.parametrize("expected_end", [date.min, day("03-05"), day("03-19"), date(2031, 1, 1)])
+@pytest.mark.parametrize("n", [3, 30])
+def test_the_latest_days_are_found_wherever_the_log_is_expected_to_end(events, n, expected_end):
+    assert rows(audience.dau_latest(events, n, expected_end)) == list(zip(DAYS, [2, 2, 1, 1]))[::-1][:n]
+
+
+def test_the_search_for_the_latest_days_leaves_old_history_unread(spark, events, tmp_path):
+    events.write.partitionBy("event_date").parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    # Corrupted on purpose, so that reading the oldest day would fail.
+    for file in (tmp_path / "log" / "event_date=2026-03-02").glob("*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    assert rows(audience.dau_latest(log, 1, day("03-11"))) == [(day("03-11"), 1)]
+
+
+def test_late_facts_restate_a_day_and_count_its_users_once(spark):
+    loaded = [("view", 1, "03-01"), ("view", 1, "03-03"), ("click", 2, "03-03"), ("view", 2, "03-12")]
+    facts = [event("03-02 10:00:00", user_id=user, referrer=kind, created_at=at(known)) for kind, user, known in loaded]
+    facts.append(event("03-03 10:00:00", referrer="click", created_at=at("03-03")))
+    assert rows(kpi_restatements(table(spark, "fact_events", facts).withColumnRenamed("referrer", "event_type"))) == [
+        (day("03-02"), day("03-01"), -1, 1, 1, 1, 1, 0, 0, 0.25),
+        (day("03-02"), day("03-03"), 1, 2, 3, 2, 2, 1, 0.5, 0.75),
+        (day("03-02"), day("03-12"), 10, 1, 4, 2, 3, 1, 0.3333, 1),
+        (day("03-03"), day("03-03"), 0, 1, 1, 1, 0, 1, None, 1),
+    ]
