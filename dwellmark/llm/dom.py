@@ -8,6 +8,7 @@ from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Elements of the HTML standard, by what they mean for the layout.
 _LAYOUT = frozenset(
@@ -30,18 +31,19 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words in a class, id or role, with which authors mark what is not the article.
+# Tags, and names in a class, id or role, with which authors mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav object select svg template video".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup "
     "promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
 )
-# Class names that start like this describe the page, not the element: has-sidebar, category-ads.
-_DESCRIPTIVE_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
-
-# Elements nested deeper than this pass their text to an ancestor.
-_MAX_DEPTH = 64
+# Words that say only where such a part is or what form it has, as in comments-area or site-footer.
+_PLACE_WORDS = frozenset(
+    "area bar block body bottom box buttons container content entry global header icons inner item left links list "
+    "main outer page panel post posts primary right secondary section side site slot top unit widget wrap "
+    "wrapper".split()
+)
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -51,7 +53,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"[-_]\d++$")
 
 
@@ -62,7 +64,7 @@ class Block(NamedTuple):
     link_chars: int
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Element:
     """A layout element, labelled with its tag and first class, or a run of ``blocks``, labelled ``TEXT``."""
 
@@ -144,7 +146,7 @@ class _TreeBuilder:
         elif not self._open_tags[tag]:
             return
         receiver = self._open[-1][1]
-        if (tag in _LAYOUT or is_furniture or (is_block and name)) and len(self._open) < _MAX_DEPTH:
+        if tag in _LAYOUT or is_furniture or (is_block and name):
             receiver.children.append(Element(f"{tag}.{name}" if name else tag, is_furniture))
             receiver = receiver.children[-1]
         self._open.append((tag, receiver))
@@ -167,12 +169,20 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes:
         return "", tag in _FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    phrases = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    classes, ids, roles = (values.get(key, "").split() for key in ("class", "id", "role"))
+    # An id may be made from any heading, as market-share is. So only a whole id counts, and none on a heading.
+    whole_names = roles if tag in HEADINGS else ids + roles
     is_furniture = (
         tag in _FURNITURE_TAGS
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
-        or any(not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _DESCRIPTIVE_WORDS for words in phrases)
+        or any(name.lower() in _FURNITURE_WORDS for name in whole_names)
+        or any(map(_names_furniture, classes))
     )
-    return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_furniture
+    return _SERIAL_NUMBER.sub("", next(iter(classes + ids + roles), "")), is_furniture
+
+
+def _names_furniture(class_name: str) -> bool:
+    """Whether the whole name means furniture, as cookie-notice does and comments-open or has-sidebar do not."""
+    words = {word.lower() for word in _NAME_WORD.findall(class_name)} - _PLACE_WORDS
+    return bool(words) and words <= _FURNITURE_WORDS

@@ -1,13 +1,11 @@
 """The main text of web pages, by wrapper induction.
 
-The trees of all pages of a host are aligned by simple tree matching and merged into one wrapper. Text that is the
-same on every page is the site's template; nodes whose text varies are slots. Adverts and reader comments vary too,
-so the content is the region of slots with the most running text, judged over the whole host. A page with one line
-of article and a long discussion is thus read like its neighbours.
+The trees of all pages of a host are aligned by simple tree matching and merged into one wrapper, by which ``reading``
+then judges each page. A page with one line of article and a long discussion is thus read like its neighbours.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,61 +14,42 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dwellmark.llm.batches import Batches, arrow_schema, batches_of, in_pieces, rows_of, whole_text
-from dwellmark.llm.dom import TEXT, parse_html
-from dwellmark.llm.wrappers import MAX_VARIETY, Node, block_hash, match_trees, shape_of, wrapper_of
-from dwellmark.runtime import materialize
+from dwellmark.llm.dom import parse_html
+from dwellmark.llm.reading import main_text
+from dwellmark.llm.wrappers import Node, wrapper_of
+from dwellmark.runtime import Scratch, materialize
 
 EXTRACTED = "page_id long, url string, text string"
-
-# Text counts as template once it has stayed the same beside so many different articles.
-MIN_ARTICLES = 3
-# Bounds the wrapper of a host whose pages all differ. Template is by definition among its most frequent nodes.
-MAX_WRAPPER_NODES = 2000
+MAX_BROADCAST_BYTES = 2**24
 
 _PARTIAL_WRAPPERS = "host string, shape long, wrapper string"
+# The least and greatest hash of the pages that were added up tell whether they differ.
+_SHAPES = f"{_PARTIAL_WRAPPERS}, labels array<string>, least long, greatest long"
 # A host's page shapes are merged in this many parts before the parts are.
 _HOST_PARTS = 256
 _TREES_IN_MEMORY = 128
-
-# Tags that hold running text rather than a region of the page.
-_RUNNING_TEXT = frozenset((TEXT, *"blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()))
-_LANDMARKS = frozenset(("article", "h1", "main"))
-# How much more text counts beside a landmark, and how much less if it never varies.
-_LANDMARK_WEIGHT, _CONSTANT_WEIGHT = 4, 0.05
-# The most characters of a name or date under a comment or teaser.
-_BYLINE_CHARS = 40
-# A node that shows each of its few texts on so many pages rotates notices.
-_PAGES_PER_NOTICE = 10
+_SLICE_PAGES = 2048
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, wrappers: DataFrame | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, url and the ``text`` of its article.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in page order by one
-    space. ``wrappers`` may come from an earlier crawl; by default they are induced from these pages.
+    space. ``wrappers`` may come from an earlier crawl; by default they are induced from these pages. They are
+    broadcast if they are measured to be small. Otherwise a host's pages are cut into slices that each get a copy.
 
-    A null or empty html gives an empty text, and pages of any length are read whole. A page whose url is null or
-    names no known host is judged on its own, and so are copies: they prove nothing to be template. Repeated rows
-    each get a result, a null page_id stays null, and other columns are ignored.
+    A null or empty html gives an empty text, and pages of any length and depth are read whole. Of regions with equal
+    amounts of text the first is the article. A page whose url is null or names no known host is judged on its own,
+    and so are copies: they prove nothing to be template. Repeated rows each get a result, a null page_id stays null,
+    other columns are ignored, and an empty table gives an empty result.
     """
-    # Stored, so that Spark broadcasts them if it finds them small, and otherwise can split a hot host.
-    wrappers = materialize((induce_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
-    schema = arrow_schema(EXTRACTED)
-
-    def extract(batches: Batches) -> Iterator[tuple]:
-        parsed = {}
-        for page_id, url, html, wrapper in rows_of(in_pieces(batches, "html")):
-            if wrapper not in parsed:
-                parsed = parsed if len(parsed) < _TREES_IN_MEMORY else {}
-                parsed[wrapper] = wrapper and Node.from_json(wrapper)
-            yield page_id, url, main_text(html, parsed[wrapper])
-
-    return (
-        pages.select(F.col("page_id").cast("long"), _url().alias("url"), whole_text("html"), _host())
-        .join(wrappers, "host", "left")
-        .select("page_id", "url", "html", "wrapper")
-        .mapInArrow(lambda batches: batches_of(extract(batches), schema), EXTRACTED)
-    )
+    wrappers = induce_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
+    pages = pages.select(F.col("page_id").cast("long"), _url().alias("url"), whole_text("html"), _host())
+    if (wrappers.agg(F.expr("sum(octet_length(host) + octet_length(wrapper))")).first()[0] or 0) <= max_broadcast_bytes:
+        return _read_in_place(pages, wrappers)
+    return _read_in_slices(pages, wrappers)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -78,52 +57,32 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     Tasks add up the pages that have the same shape, so no HTML is shuffled. Shapes are then merged in a fixed
     order, which makes the result independent of how the pages were partitioned.
+
+    A class or id that only one page and its copies have can match nothing else, and is left out. So a wrapper grows
+    with the variety of a host's layouts, but not with its pages.
     """
     schema = arrow_schema(_PARTIAL_WRAPPERS)
 
-    def add_up_shapes(batches: Batches) -> Iterator[tuple]:
-        seen: dict[tuple[str, int], Node] = {}
-        for host, html in rows_of(in_pieces(batches, "html")):
-            wrapper, _ = wrapper_of(parse_html(html))
-            key = host, xxh64_intdigest(shape_of(wrapper).encode()) >> 1
-            seen[key] = _add_same_shape(seen.pop(key), wrapper) if key in seen else wrapper
-            if len(seen) > _TREES_IN_MEMORY:
-                stalest = next(iter(seen))
-                yield *stalest, seen.pop(stalest).to_json()
-        yield from ((*key, wrapper.to_json()) for key, wrapper in seen.items())
-
     def merge_shapes(batches: Batches) -> Iterator[tuple]:
         for (host, part), rows in groupby(rows_of(in_pieces(batches, "wrapper")), itemgetter(0, 1)):
-            shapes = (map(Node.from_json, map(itemgetter(3), same)) for _, same in groupby(rows, itemgetter(2)))
-            yield host, part, reduce(_merge_shape, (reduce(_add_same_shape, same) for same in shapes)).to_json()
-
-    wrappers = (
-        pages.select(_host(), whole_text("html"))
-        .where("host IS NOT NULL")
-        .mapInArrow(lambda batches: batches_of(add_up_shapes(batches), schema), _PARTIAL_WRAPPERS)
-    )
-    for parts in (_HOST_PARTS, 1):
-        wrappers = (
-            wrappers.select("host", (F.col("shape") % parts).alias("part"), "shape", "wrapper")
-            .repartition("host", "part")
-            .sortWithinPartitions("host", "part", "shape")
-            .mapInArrow(lambda batches: batches_of(merge_shapes(batches), schema), _PARTIAL_WRAPPERS)
-        )
-    return wrappers.select("host", "wrapper")
-
-
-def main_text(html: str, wrapper: Node | None) -> str:
-    """The article of one page, given the wrapper of its host if there is one."""
-    page = parse_html(html)
-    root, places = wrapper_of(page)
-    content = _Reading(root, wrapper).content()
-    return " ".join(
-        block.text
-        for element in page.walk()
-        if (template := content.get(places[id(element)])) is not None
-        for block in element.blocks
-        if not template or block_hash(block) not in template
-    )
+            shapes = (
+                reduce(_add_same_shape, (Node.from_json(tree).without(set(own or ())) for *_, tree, own in same))
+                for _, same in groupby(rows, itemgetter(2))
+            )
+            yield host, part, reduce(Node.merge, shapes).to_json()
+
+    with Scratch(pages.sparkSession) as scratch:
+        wrappers = scratch.hold(_add_up_shapes(pages))
+        wrappers = wrappers.join(scratch.hold(_page_specific_labels(wrappers)), ["host", "shape"], "left")
+        for parts in (_HOST_PARTS, 1):
+            wrappers = (
+                wrappers.select("host", (F.col("shape") % parts).alias("part"), "shape", "wrapper", "own_labels")
+                .repartition("host", "part")
+                .sortWithinPartitions("host", "part", "shape")
+                .mapInArrow(lambda batches: batches_of(merge_shapes(batches), schema), _PARTIAL_WRAPPERS)
+                .withColumn("own_labels", F.lit(None).cast("array<string>"))
+            )
+        return materialize(wrappers.select("host", "wrapper"))
 
 
 def _url() -> Column:
@@ -135,8 +94,27 @@ def _host() -> Column:
     return F.nullif(F.lower(name), F.lit("")).alias("host")
 
 
-def _merge_shape(total: Node, more: Node) -> Node:
-    return total.merge(more).prune(MAX_WRAPPER_NODES)
+def _add_up_shapes(pages: DataFrame) -> DataFrame:
+    """Rows of ``_SHAPES``, each for some pages of one host and shape."""
+    schema = arrow_schema(_SHAPES)
+
+    def as_row(key: tuple[str, int], total: Node, *extremes: int) -> tuple:
+        return *key, total.to_json(), sorted({node.label for node in total.walk()}), *extremes
+
+    def add_up(batches: Batches) -> Iterator[tuple]:
+        seen: dict[tuple[str, int], tuple[Node, int, int]] = {}
+        for host, html in rows_of(in_pieces(batches, "html")):
+            wrapper, _ = wrapper_of(parse_html(html))
+            key, digest = (host, wrapper.shape), xxh64_intdigest(html.encode()) >> 1
+            total, least, greatest = seen.pop(key, (None, digest, digest))
+            seen[key] = _add_same_shape(total, wrapper) if total else wrapper, min(least, digest), max(greatest, digest)
+            if len(seen) > _TREES_IN_MEMORY:
+                stalest = next(iter(seen))
+                yield as_row(stalest, *seen.pop(stalest))
+        yield from (as_row(key, *added) for key, added in seen.items())
+
+    hosted = pages.select(_host(), whole_text("html")).where("host IS NOT NULL")
+    return hosted.mapInArrow(lambda batches: batches_of(add_up(batches), schema), _SHAPES)
 
 
 def _add_same_shape(total: Node, more: Node) -> Node:
@@ -145,108 +123,50 @@ def _add_same_shape(total: Node, more: Node) -> Node:
     return total
 
 
-class _Reading:
-    """The nodes of one page, judged by what the nodes that they match held over the whole host."""
-
-    def __init__(self, root: Node, wrapper: Node | None):
-        self._root = root
-        self._host_wide = {node: node for node in root.walk()} | dict(match_trees(root, wrapper) if wrapper else ())
-        self._eligible = set(filter(self._may_be_content, root.walk()))
-
-    def content(self) -> dict[Node, dict[str, int]]:
-        """The text nodes of the article, each with those of its blocks that are template."""
-        region = self._main_region()
-        slots = list(self._slots(region))
-        if not any(node.tag == "h1" for node in region.walk()):
-            titles = (node for node in self._candidates(self._root) if node.tag == "h1" and self._varies(node))
-            slots += [slot for title in titles for slot in self._slots(title)]
-        if not slots:
-            return {}
-        articles = max(len(self._host_wide[slot].texts) for slot in slots)
-        article_pages = self._host_wide[max(slots, key=self._mass)].pages
-        content = {}
-        for slot in slots:
-            seen = self._host_wide[slot]
-            # Pages that lack this article's own slot must hold other articles.
-            is_proven = min(max(articles, seen.pages // article_pages), seen.pages) >= MIN_ARTICLES
-            rotates = len(seen.texts) < articles == MAX_VARIETY and seen.pages >= _PAGES_PER_NOTICE * len(seen.texts)
-            if not rotates:
-                content[slot] = seen.constant if is_proven else {}
-        return content
-
-    def _main_region(self) -> Node:
-        """Follow the heaviest branch down, until it is the article or would part from the title or other text."""
-        region = self._root
-        while region.tag != "article":
-            children = [child for child in region.children if child in self._eligible]
-            branches = [child for child in children if child.tag not in _RUNNING_TEXT]
-            if not branches:
-                break
-            branch = max(branches, key=self._weight)
-            others = [child for child in children if child is not branch]
-            beside = sum(self._mass(child) for child in others if child.tag in _RUNNING_TEXT)
-            is_one_of_several = branch.tag == "section" or ("." in branch.label and self._is_repeated(branch))
-            title_is_beside = region is not self._root and any(map(self._has_landmark, others))
-            if not self._has_landmark(branch) and (
-                title_is_beside
-                or 2 * beside > self._mass(branch)
-                or (is_one_of_several and any(child.label == branch.label for child in others))
-            ):
-                break
-            region = branch
-        return region
-
-    def _candidates(self, node: Node) -> Iterator[Node]:
-        """The node and those within it that may be content."""
-        pending = [node]
-        while pending:
-            yield (inner := pending.pop())
-            pending += (child for child in inner.children if child in self._eligible)
-
-    def _slots(self, node: Node) -> Iterator[Node]:
-        return (inner for inner in self._candidates(node) if inner.label == TEXT)
-
-    def _may_be_content(self, node: Node) -> bool:
-        if node.label == TEXT:
-            return True
-        inner = list(node.walk())
-        if node.is_furniture:
-            # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-            has_title = any(part.tag in ("h1", "main") for part in inner)
-            return has_title and 2 * self._varying_chars(inner) > self._varying_chars(self._root.walk())
-        seen = [self._host_wide[part] for part in inner]
-        is_menu = sum(part.link_chars for part in seen) > 2 * sum(part.chars for part in seen)
-        return any(part.tag in _LANDMARKS for part in inner) or not (is_menu or self._is_signed_record(node))
-
-    def _is_repeated(self, node: Node) -> bool:
-        return self._host_wide[node].uses > self._host_wide[node].pages
-
-    def _is_signed_record(self, node: Node) -> bool:
-        """Whether it is one of a list of comments or teasers: texts that each have a short field of their own."""
-        if node.tag not in ("div", "li") or len(node.children) < 2 or not self._is_repeated(node):
-            return False
-        parts = [child for child in node.children if not child.tag.startswith("h") and child.tag != "figure"]
-        fields = [self._host_wide[inner] for part in parts for inner in part.walk() if inner.label == TEXT]
-        return any(seen.chars <= _BYLINE_CHARS * seen.uses for seen in fields)
-
-    def _varies(self, node: Node) -> bool:
-        """Whether some of its text is not known to be the same on every page."""
-        return any(seen.pages == 1 or len(seen.texts) > 1 for seen in map(self._host_wide.get, self._slots(node)))
-
-    def _has_landmark(self, node: Node) -> bool:
-        return any(
-            inner.tag in _LANDMARKS and (inner.tag != "h1" or self._varies(inner)) for inner in self._candidates(node)
-        )
-
-    def _varying_chars(self, nodes: Iterable[Node]) -> float:
-        """The characters outside links that they hold on an average page, of which constant ones hardly count."""
-        return sum(
-            seen.chars / seen.pages - (1 - _CONSTANT_WEIGHT) * sum(seen.constant.values())
-            for seen in map(self._host_wide.get, nodes)
-        )
-
-    def _mass(self, node: Node) -> float:
-        return self._varying_chars(self._slots(node))
-
-    def _weight(self, node: Node) -> float:
-        return self._mass(node) * (_LANDMARK_WEIGHT if self._has_landmark(node) else 1)
+def _page_specific_labels(shapes: DataFrame) -> DataFrame:
+    """Per host and shape, the ``own_labels`` that no two different pages of the host have."""
+    return (
+        shapes.select("host", "shape", F.explode("labels").alias("label"), "least", "greatest")
+        .groupBy("host", "label")
+        .agg(F.min("shape").alias("shape"), (F.min("least") == F.max("greatest")).alias("is_own"))
+        .where("is_own")
+        .groupBy("host", "shape")
+        .agg(F.collect_list("label").alias("own_labels"))
+    )
+
+
+def _read_in_place(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Broadcast all wrappers, whose size the caller has checked. The pages are not shuffled."""
+    schema, by_host = arrow_schema(EXTRACTED), pages.sparkSession.sparkContext.broadcast(dict(wrappers.collect()))
+
+    def extract(batches: Batches) -> Iterator[tuple]:
+        parsed = lru_cache(_TREES_IN_MEMORY)(lambda host: Node.from_json(by_host.value[host]))
+        for page_id, url, html, host in rows_of(in_pieces(batches, "html")):
+            yield page_id, url, main_text(html, parsed(host) if host in by_host.value else None)
+
+    return pages.mapInArrow(lambda batches: batches_of(extract(batches), schema), EXTRACTED)
+
+
+def _read_in_slices(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Sort each slice of a host's pages behind one copy of its wrapper."""
+    schema = arrow_schema(EXTRACTED)
+
+    def extract(batches: Batches) -> Iterator[tuple]:
+        wrapped_host = parsed = None
+        for page_id, url, html, host, wrapper in rows_of(in_pieces(batches, "html")):
+            if wrapper:
+                wrapped_host, parsed = host, Node.from_json(wrapper)
+            else:
+                yield page_id, url, main_text(html, parsed if host == wrapped_host else None)
+
+    counts = materialize(pages.groupBy("host").agg(F.ceil(F.count("*") / _SLICE_PAGES).alias("slices")))
+    salt = F.xxhash64("page_id", "url")
+    sliced = pages.join(counts, "host", "left").withColumn("slice", F.coalesce(F.pmod(salt, "slices"), salt))
+    copies = wrappers.join(counts, "host").selectExpr("*", "explode(sequence(0L, slices - 1)) AS slice", "'' AS html")
+    return (
+        sliced.unionByName(copies, allowMissingColumns=True)
+        .repartition("host", "slice")
+        .sortWithinPartitions("host", F.isnull("wrapper"))
+        .select(*pages.columns, "wrapper")
+        .mapInArrow(lambda batches: batches_of(extract(batches), schema), EXTRACTED)
+    )

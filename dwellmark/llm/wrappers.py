@@ -1,19 +1,22 @@
-"""A wrapper: the tree that the pages of one host have in common, and what each of its nodes held in them."""
+"""A wrapper: the tree that the pages of one host have in common, and what each of its nodes held in them.
+
+Nothing here uses Python's call stack to descend, so trees may be of any depth.
+"""
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field, fields
-from functools import lru_cache
+from collections.abc import Collection, Generator, Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh64_intdigest
 
 from dwellmark.llm.dom import Block, Element
 
-# A node's different texts are counted up to this many.
-MAX_VARIETY = 8
+# So many of a node's different texts, drawn by hash, tell how often its texts recur.
+SAMPLED_TEXTS = 8
 
 # So many equal siblings without a class are a list. Fewer are more likely different parts of the layout.
 _BARE_LIST_LENGTH = 8
@@ -21,11 +24,10 @@ _BARE_LIST_LENGTH = 8
 _MATCHINGS_IN_MEMORY = 2**14
 # One more pair of nodes outweighs any number of pairs that share text.
 _PAIR_WEIGHT = 2**32
-
-Pairs = list[tuple["Node", "Node"]]
+_STORED = ("label", "is_furniture", "pages", "uses", "chars", "link_chars", "constant", "texts")
 
 
-@dataclass(slots=True, eq=False)
+@dataclass(slots=True, eq=False, repr=False)
 class Node:
     """A place in a host's layout.
 
@@ -33,7 +35,8 @@ class Node:
         pages: the pages that have it. uses: how often they do, which is more for the items of a list.
         chars, link_chars: the text in it, outside and inside links, over all uses.
         constant: the blocks that it held on every page, by hash, each with its characters outside links.
-        texts: the least ``MAX_VARIETY`` hashes of what it held on a page.
+        texts: the least ``SAMPLED_TEXTS`` hashes of what it held on a page, each with its number of pages.
+        shape: a hash of the labels of its tree.
     """
 
     label: str
@@ -43,8 +46,12 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     constant: dict[str, int] = field(default_factory=dict)
-    texts: list[str] = field(default_factory=list)
+    texts: dict[str, int] = field(default_factory=dict)
     children: list["Node"] = field(default_factory=list)
+    shape: int = field(init=False)
+
+    def __post_init__(self):
+        self.reshape()
 
     @property
     def tag(self) -> str:
@@ -58,6 +65,10 @@ class Node:
             yield (node := pending.pop())
             pending += reversed(node.children)
 
+    def reshape(self) -> None:
+        """Compute ``shape`` from that of the children."""
+        self.shape = _shape(self, [child.shape for child in self.children])
+
     def add_counts(self, other: "Node") -> None:
         """Take in what the same place held on other pages. The order of such calls does not matter."""
         self.is_furniture &= other.is_furniture
@@ -67,37 +78,42 @@ class Node:
             self.chars += other.chars
             self.link_chars += other.link_chars
             self.constant = dict(self.constant.items() & other.constant.items())
-            self.texts = sorted({*self.texts, *other.texts})[:MAX_VARIETY]
+            sampled = sorted({*self.texts, *other.texts})[:SAMPLED_TEXTS]
+            self.texts = {text: self.texts.get(text, 0) + other.texts.get(text, 0) for text in sampled}
 
     def merge(self, other: "Node") -> "Node":
         """Take in another tree: add up the nodes that match, and insert the others where they stood."""
-        self.add_counts(other)
-        partners = dict(_match_children(self, other)[0])
-        merged, theirs = [], iter(other.children)
-        for child in self.children:
-            if child in partners:
-                merged += iter(theirs.__next__, partners[child])
-                child.merge(partners[child])
-            merged.append(child)
-        self.children = [*merged, *theirs]
+        for mine, theirs, _, inner in reversed(list(_run(_match(self, other)).walk())):
+            mine.add_counts(theirs)
+            partners = {matching.left: matching.right for matching in inner}
+            merged, others = [], iter(theirs.children)
+            for child in mine.children:
+                if child in partners:
+                    merged += iter(others.__next__, partners[child])
+                merged.append(child)
+            mine.children = [*merged, *others]
+            mine.reshape()
         return self
 
-    def prune(self, max_nodes: int) -> "Node":
-        """Forget the nodes that the fewest pages have. A page that has one is then judged by its own text there."""
-        kept = set(sorted(self.walk(), key=lambda node: -node.pages)[:max_nodes])
-        for node in kept:
-            node.children = [child for child in node.children if child in kept]
+    def without(self, labels: Collection[str]) -> "Node":
+        """Take out the inner nodes with these labels, and all within them."""
+        for node in reversed(list(self.walk())):
+            node.children = [child for child in node.children if child.label not in labels]
+            node.reshape()
         return self
 
     def to_json(self) -> str:
-        """The tree as text."""
-        names = [part.name for part in fields(self)]
-        return json.dumps(self, default=lambda node: {name: getattr(node, name) for name in names}, sort_keys=True)
+        """The tree as text: its nodes in page order, each with its number of children."""
+        nodes = [[*(getattr(node, name) for name in _STORED), len(node.children)] for node in self.walk()]
+        return json.dumps(nodes, sort_keys=True, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Node":
         """The reverse of ``to_json``."""
-        return json.loads(text, object_hook=lambda members: cls(**members) if "label" in members else members)
+        built = []
+        for *stored, n_children in reversed(json.loads(text)):
+            built.append(cls(*stored, [built.pop() for _ in range(n_children)]))
+        return built.pop()
 
 
 def block_hash(block: Block) -> str:
@@ -105,99 +121,146 @@ def block_hash(block: Block) -> str:
     return f"{xxh64_intdigest(block.text.encode()):x}"
 
 
-def shape_of(tree: Element | Node) -> str:
-    """The labels of a tree, nested."""
-    return f"{tree.label}{'!' * tree.is_furniture}( {' '.join(map(shape_of, tree.children))} )"
-
-
 def wrapper_of(page: Element) -> tuple[Node, dict[int, Node]]:
     """The wrapper of a single page, in which a list is one node, and the node of each element, by its ``id``."""
-    places = {}
-
-    def summarise(elements: list[Element]) -> Node:
-        first = elements[0]
-        node = Node(first.label, first.is_furniture, uses=len(elements))
+    shapes, places = {}, {}
+    for element in reversed(list(page.walk())):
+        shapes[id(element)] = _shape(element, [shapes[id(child)] for child in element.children])
+    summaries = [(_summarise([page]), [page])]
+    for node, elements in summaries:
         places.update((id(element), node) for element in elements)
-        if blocks := [block for element in elements for block in element.blocks]:
-            node.link_chars = sum(block.link_chars for block in blocks)
-            node.chars = sum(len(block.text) for block in blocks) - node.link_chars
-            node.constant = {block_hash(block): len(block.text) - block.link_chars for block in blocks}
-            node.texts = [block_hash(Block(" ".join(node.constant), 0))]
         columns = zip(*(element.children for element in elements))
-        for _, alike in groupby(columns, lambda column: shape_of(column[0])):
+        for _, alike in groupby(columns, lambda column: shapes[id(column[0])]):
             alike = list(alike)
             if "." in alike[0][0].label or len(alike) >= _BARE_LIST_LENGTH:
                 alike = [[element for column in alike for element in column]]
-            node.children += map(summarise, alike)
-        return node
-
-    return summarise([page]), places
+            node.children += map(_summarise, alike)
+            summaries += zip(node.children[-len(alike) :], alike)
+    for node, _ in reversed(summaries):
+        node.reshape()
+    return summaries[0][0], places
 
 
-def match_trees(left: Node, right: Node) -> Pairs:
+def match_trees(left: Node, right: Node) -> list[tuple[Node, Node]]:
     """Simple tree matching (Yang, 1991): the most pairs of nodes that keep labels, parents and sibling order."""
-    return [(left, right), *_match_children(left, right)[1]] if left.label == right.label else []
+    return [matching[:2] for matching in _run(_match(left, right)).walk()] if left.label == right.label else []
+
+
+def _shape(tree: Element | Node, inner: list[int]) -> int:
+    return xxh64_intdigest(f"{tree.label} {tree.is_furniture} {inner}".encode()) >> 1
+
 
+def _summarise(elements: Collection[Element]) -> Node:
+    first, *_ = elements
+    node = Node(first.label, first.is_furniture, uses=len(elements))
+    if blocks := [block for element in elements for block in element.blocks]:
+        node.link_chars = sum(block.link_chars for block in blocks)
+        node.chars = sum(len(block.text) for block in blocks) - node.link_chars
+        node.constant = {block_hash(block): len(block.text) - block.link_chars for block in blocks}
+        node.texts = {block_hash(Block(" ".join(node.constant), 0)): 1}
+    return node
 
-def _match_children(left: Node, right: Node) -> tuple[Pairs, Pairs]:
-    """The matched children, and all matched descendants."""
-    if not (left.children and right.children):
-        return [], []
+
+class _Matching(NamedTuple):
+    """Two nodes that match, the matchings of their children, and what all of them weigh together."""
+
+    left: Node
+    right: Node
+    weight: int
+    inner: list["_Matching"]
+
+    def walk(self) -> Iterator["_Matching"]:
+        pending = [self]
+        while pending:
+            yield (matching := pending.pop())
+            pending += reversed(matching.inner)
+
+
+def _run(call: Generator) -> _Matching:
+    """The result of a generator that yields its recursive calls and is sent their results."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as returned:
+            calls.pop()
+            result = returned.value
+    return result
+
+
+def _match(left: Node, right: Node) -> Generator:
+    """For ``_run``: the heaviest matching of two trees whose roots have the same label."""
     # A child whose label the other side lacks matches nothing. On a large host that is most of a wrapper's children.
     labels = {child.label for child in left.children} & {child.label for child in right.children}
     lefts, rights = ([child for child in node.children if child.label in labels] for node in (left, right))
-    if len(lefts) == len(rights) == len(labels) and all(a.label == b.label for a, b in zip(lefts, rights)):
-        matchings = list(map(match_trees, lefts, rights))
+    alike = "label" if len(lefts) == len(labels) else "shape"
+    inner = []
+    if [getattr(child, alike) for child in lefts] == [getattr(child, alike) for child in rights]:
+        for pair in zip(lefts, rights):
+            inner.append((yield _match(*pair)))
     else:
-        matchings = list(_heaviest_alignment(lefts, rights))
-    return [pairs[0] for pairs in matchings], [pair for pairs in matchings for pair in pairs]
+        inner = yield from _heaviest_alignment(lefts, rights)
+    shares_text = not left.constant.keys().isdisjoint(right.constant)
+    return _Matching(left, right, _PAIR_WEIGHT + shares_text + sum(matching.weight for matching in inner), inner)
 
 
-def _heaviest_alignment(lefts: list[Node], rights: list[Node]) -> Iterator[Pairs]:
+def _heaviest_alignment(lefts: list[Node], rights: list[Node]) -> Generator:
     """Of the alignments with the most pairs, the one in which the most nodes share text, and then the earliest."""
-    if len(lefts) == len(rights) and all(shape_of(a) == shape_of(b) for a, b in zip(lefts, rights)):
-        yield from map(match_trees, lefts, rights)
-        return
-    matching = lru_cache(_MATCHINGS_IN_MEMORY)(lambda i, j: match_trees(lefts[i], rights[j]))
+    pairings = _Pairings(rights)
     # One row of the table is in memory at a time. Of the others, two bits a cell tell which steps are best.
     best, steps = np.zeros(len(rights) + 1, np.int64), []
-    for weights in _weights_from_last(lefts, rights, matching):
+    for left in reversed(lefts):
+        weights = yield from pairings.weights(left)
         paired = best[1:] + weights
         row = np.maximum.accumulate(np.maximum(paired, best[:-1])[::-1])[::-1]
         steps.append(np.packbits([(weights > 0) & (row == paired), row == best[:-1]], axis=1))
         best[:-1] = row
-    j = 0
-    for i, packed in enumerate(reversed(steps)):
+    j, chosen = 0, []
+    for left, packed in zip(lefts, reversed(steps)):
         if j == len(rights):
             break
         is_paired, is_skipped = np.unpackbits(packed, axis=1)
         j += int((is_paired | is_skipped)[j:].argmax())
         if is_paired[j]:
-            yield matching(i, j)
+            chosen.append((yield from pairings.matching(left, j)))
             j += 1
+    return chosen
 
 
-def _weights_from_last(
-    lefts: list[Node], rights: list[Node], matching: Callable[[int, int], Pairs]
-) -> Iterator[np.ndarray]:
-    """For each of ``lefts``, from the last, the weight of its ``matching`` with each of ``rights``.
+class _Pairings:
+    """The matchings of some trees with each of ``rights``.
 
-    Unless two trees share text, that depends only on their shapes, of which even a long list has few.
+    Unless two trees share text, the weight depends only on their shapes, of which even a long list has few.
     """
-    shapes, holders, by_shape = {}, defaultdict(set), {}
-    first_alike = [shapes.setdefault(shape_of(right), j) for j, right in enumerate(rights)]
-    for j, right in enumerate(rights):
-        for block in _constant_blocks(right):
-            holders[block].add(j)
-    for i in reversed(range(len(lefts))):
-        if (shape := shape_of(lefts[i])) not in by_shape:
-            sizes = {j: len(matching(i, j)) for j in shapes.values() if rights[j].label == lefts[i].label}
-            by_shape[shape] = np.array([sizes.get(j, 0) for j in first_alike], np.min_scalar_type(max(sizes.values())))
-        weights = by_shape[shape].astype(np.int64) * _PAIR_WEIGHT
-        for j in set().union(*(holders.get(block, ()) for block in _constant_blocks(lefts[i]))):
-            weights[j] += sum(not a.constant.keys().isdisjoint(b.constant) for a, b in matching(i, j))
-        yield weights
-
-
-def _constant_blocks(tree: Node) -> Iterator[str]:
+
+    def __init__(self, rights: list[Node]):
+        self._rights = rights
+        self._shapes, self._holders, self._sizes, self._known = {}, defaultdict(set), {}, {}
+        self._first_alike = [self._shapes.setdefault(right.shape, j) for j, right in enumerate(rights)]
+        for j, right in enumerate(rights):
+            for block in _constant_blocks(right):
+                self._holders[right.label, block].add(j)
+
+    def matching(self, left: Node, j: int) -> Generator:
+        if (left, j) not in self._known:
+            if len(self._known) == _MATCHINGS_IN_MEMORY:
+                self._known.clear()
+            self._known[left, j] = yield _match(left, self._rights[j])
+        return self._known[left, j]
+
+    def weights(self, left: Node) -> Generator:
+        if left.shape not in self._sizes:
+            sizes = np.zeros(len(self._rights), np.int64)
+            for j in self._shapes.values():
+                if self._rights[j].label == left.label:
+                    sizes[j] = (yield from self.matching(left, j)).weight // _PAIR_WEIGHT
+            self._sizes[left.shape] = sizes[self._first_alike].astype(np.min_scalar_type(sizes.max()))
+        weights = self._sizes[left.shape].astype(np.int64) * _PAIR_WEIGHT
+        for j in set().union(*(self._holders.get((left.label, block), ()) for block in _constant_blocks(left))):
+            weights[j] = (yield from self.matching(left, j)).weight
+        return weights
+
+
+def _constant_blocks(tree: Node) -> Iterable[str]:
     return (block for node in tree.walk() for block in node.constant)

@@ -5,15 +5,17 @@ import random
 import re
 import time
 from collections import Counter
+from functools import reduce
 
 import pyarrow as pa
 import pytest
 
 from dwellmark.llm import html_extraction
 from dwellmark.llm.dom import parse_html
-from dwellmark.llm.html_extraction import extract_main_text, induce_wrappers, main_text
+from dwellmark.llm.html_extraction import extract_main_text, induce_wrappers
 from dwellmark.llm.queries import page_texts
-from dwellmark.llm.wrappers import Node, match_trees, shape_of, wrapper_of
+from dwellmark.llm.reading import main_text
+from dwellmark.llm.wrappers import Node, match_trees, wrapper_of
 from tests.llm.support import Prose, frame, stored
 from tests.support import bag, settings
 
@@ -75,14 +77,79 @@ def crawl():
     return [(page_id, *page) for page_id, page in enumerate(page for name in LAYOUTS for page in site(name))]
 
 
-def test_articles_of_every_layout_come_out_exactly_without_a_broadcast(spark, crawl):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, html_extraction.MAX_BROADCAST_BYTES])
+def test_articles_of_every_layout_come_out_exactly(spark, crawl, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(html_extraction, "_SLICE_PAGES", 9)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = bag(extract_main_text(pages(spark, crawl)))
+        result = bag(extract_main_text(pages(spark, crawl), max_broadcast_bytes=max_broadcast_bytes))
     wrong = result - Counter((page_id, url, article) for page_id, url, _, article in crawl)
     assert [url for _, url, _ in wrong] == []
     assert result.total() == len(crawl)
 
 
+def read_site(htmls):
+    """The articles under a wrapper into which every node of every page was merged, one page after the other."""
+    wrapper = reduce(Node.merge, (wrapper_of(parse_html(page))[0] for page in htmls))
+    wrapper = Node.from_json(wrapper.to_json())
+    return [main_text(page, wrapper) for page in htmls]
+
+
+def test_distributed_induction_equals_merging_whole_pages_in_turn(spark):
+    htmls = [page.replace("<p>", f'<p id="own{n}x">', 1) for n, (_, page, _) in enumerate(site("classes", 60))]
+    result = extract_main_text(pages(spark, [(n, "http://a.example", page) for n, page in enumerate(htmls)]))
+    assert bag(result, "page_id", "text") == Counter(enumerate(read_site(htmls)))
+
+
+@pytest.mark.parametrize("size", [19, 20, 1000])
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_articles_do_not_depend_on_the_size_of_the_host(name, size):
+    _, htmls, articles = zip(*site(name, size))
+    assert read_site(htmls) == list(articles)
+
+
+@pytest.mark.parametrize("depth", [70, 3000])
+@pytest.mark.parametrize("name", ["marked", "classes"])
+def test_articles_do_not_depend_on_the_depth_of_the_page(name, depth):
+    _, htmls, articles = zip(*site(name, 10))
+    assert read_site(["<div>" * depth + page for page in htmls]) == list(articles)
+
+
+# Whatever stands in square brackets belongs to the article.
+PITFALLS = {
+    "class that mentions comments": '<article class="post comments-open"><h2>[{title}]</h2><p>[{text}]</article>',
+    "article named like furniture": '<article class="sponsored"><h2>[{title}]</h2><p>[{text}]</article>',
+    "ids made from headings": """<article><h1>[{title}]</h1><section id="social-security"><p>[{text}]</section>
+        <h2 id="market-share">[{label}]</h2><p>[{more}]<h2 id="advertising">[{other}]</h2></article>""",
+    "sections with ids": """<div><h2>[{title}]</h2><section id="social-security"><p>[{text}]</section>
+        <section id="share-prices"><p>[{more}]</section></div>""",
+    "field with two values": """<article><h1>[{title}]</h1><p>[{text}]</p>
+        <div class="verdict">[Recommended: {verdict}]</div><p class="note">[{verdict}]</p></article>""",
+    "numbered steps": '<div class="story"><h2>[{title}]</h2><p>[{other}]</p>{numbered}</div>',
+    "labelled steps": '<div class="story"><h1>[{title}]</h1><p>[{text}]</p>{labelled}</div>',
+    "steps on some pages": "<article><h1>[{title}]</h1><p>[{text}]</p>{sometimes}</article>",
+    "huge menu": '<div>{menu}</div><article><h1>[{title}]</h1><p>[{text}]<p class="legal">Same on every page</article>',
+}
+
+
+@pytest.mark.parametrize("name", PITFALLS)
+def test_articles_that_look_like_furniture_are_kept_whole(name):
+    prose, htmls = Prose(name), []
+    step = '<div class="step"><div class="n">[{}]</div><p>[{}]</p></div>'
+    menu = "".join(f'<div class="entry{n}x"><a href="/">{prose.text(2)}</a></div>' for n in range(1100))
+    for number in range(20 if name == "huge menu" else 1000):
+        steps = [prose.text(30) for _ in range(prose.randint(1, 5))]
+        labelled = "".join(step.format(prose.text(2), text) for text in steps)
+        parts = {
+            **{key: prose.text(n) for key, n in {"title": 5, "text": 60, "more": 50, "label": 3, "other": 4}.items()},
+            "verdict": ["Yes", "No"][number % 2],
+            "numbered": "".join(step.format(f"Step {n}", text) for n, text in enumerate(steps, 1)),
+            "sometimes": labelled * (number % 2),
+        }
+        htmls.append(f"<nav>Home</nav>{PITFALLS[name].format(**parts, labelled=labelled, menu=menu)}<p>Legal notice")
+    for size in (19, 20, len(htmls)):
+        assert read_site(htmls[:size]) == [" ".join(re.findall(r"\[.*?]", page)) for page in htmls[:size]]
+
+
 def test_unmarked_templates_cannot_be_told_from_one_page():
     assert all(main_text(page, None) != article for name in ("classes", "flat") for _, page, article in site(name))
 
@@ -91,14 +158,13 @@ def test_wrappers_do_not_depend_on_partitions(spark, crawl):
     assert bag(induce_wrappers(pages(spark, crawl, 1))) == bag(induce_wrappers(pages(spark, crawl[::-1], 5)))
 
 
-def test_a_host_whose_pages_all_differ_has_a_bounded_wrapper_and_loses_no_text(spark, monkeypatch):
-    monkeypatch.setattr(html_extraction, "MAX_WRAPPER_NODES", 20)
+def test_a_host_whose_pages_all_differ_has_a_bounded_wrapper_and_loses_no_text(spark):
     prose = Prose(3)
     articles = {number: prose.text(30) for number in range(100)}
     layout = '<div><p>Same on every page</p><p class="own{}x">{}</p></div>'
     given = pages(spark, [(number, "http://a.example", layout.format(number, own)) for number, own in articles.items()])
     wrappers = induce_wrappers(given)
-    assert len(list(Node.from_json(wrappers.first().wrapper).walk())) == 20
+    assert [node.label for node in Node.from_json(wrappers.first().wrapper).walk()] == ["body", "div", "#text"]
     assert bag(extract_main_text(given, wrappers), "page_id", "text") == Counter(articles.items())
 
 
@@ -145,7 +211,8 @@ def test_tree_matching_is_as_heavy_as_the_textbook_table():
         assert sum(weight(*pair) for pair in match_trees(left, right)) == textbook(left, right)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, html_extraction.MAX_BROADCAST_BYTES])
+def test_odd_rows(spark, max_broadcast_bytes):
     copy = "<div><a href=/>Home</a></div><div><p>The same story</p><p>on every page</p></div>"
     long = Prose(1).words(20_000)
     cases = [
@@ -156,9 +223,9 @@ def test_odd_rows(spark):
         ((4, "http://long.example", "".join(f"<p>{word}" for word in long)), " ".join(long)),
         *[((5, "http://copies.example/", copy), "The same story on every page")] * 30,
     ]
-    result = extract_main_text(pages(spark, [page for page, _ in cases]))
+    result = extract_main_text(pages(spark, [page for page, _ in cases]), None, max_broadcast_bytes)
     assert bag(result) == Counter((*page[:2], text) for page, text in cases)
-    assert extract_main_text(pages(spark, [])).count() == 0
+    assert extract_main_text(pages(spark, []), None, max_broadcast_bytes).count() == 0
 
 
 @pytest.mark.parametrize(
@@ -171,8 +238,10 @@ def test_odd_rows(spark):
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a b c d"),
         ("<p>cut off <a href='x", "cut off"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<div>" * 5000 + "<nav>menu</nav><p>deep<div class=ad>buy</div>", "deep"),
+        ("<div>first of equals</div><div>other of equals</div>", "first of equals"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_markup_of_a_single_page(page, text):
     assert main_text(page, None) == text
@@ -192,9 +261,9 @@ def test_tree_matching_keeps_order_and_merging_keeps_both_trees():
     left, _ = wrapper_of(parse_html("<nav>a</nav><div>b</div><div><h1>c</h1>d</div><footer>e</footer>"))
     right, _ = wrapper_of(parse_html("<footer>e</footer><div><h1>x</h1>y</div><aside>z</aside>"))
     assert [mine.label for mine, _ in match_trees(left, right)] == ["body", "div", "h1", "#text", "#text"]
-    shapes = {*map(shape_of, left.children), *map(shape_of, right.children)}
+    shapes = {child.shape for child in left.children + right.children}
     merged = left.merge(right)
-    assert set(map(shape_of, merged.children)) == shapes
+    assert {child.shape for child in merged.children} == shapes
     assert [child.pages for child in merged.children] == [1, 1, 1, 2, 1, 1]
 
 
