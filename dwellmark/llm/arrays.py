@@ -23,6 +23,15 @@ def chain_hashes(earlier: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mix(earlier * np.uint64(_GOLDEN) + following)
 
 
+def sequence_hashes(items: list[np.ndarray]) -> np.ndarray:
+    """The hashes of short sequences, given those of their first items, of their second items and so on."""
+    hashes = items[0].copy()
+    for following in items[1:]:
+        hashes *= np.uint64(_GOLDEN)
+        hashes += following
+    return mix(hashes)
+
+
 class SpanHashes:
     """64-bit hashes of any spans of an array of bytes or code points, each in constant time."""
 

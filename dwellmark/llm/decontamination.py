@@ -1,15 +1,15 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-1. Every word n-gram of an item is a *seed*, however many documents or items hold it. So the verdict on a document
-   does not depend on the rest of the corpus.
-2. The passages around those seeds are joined to the items on the seed.
+1. The *seeds* of an item are those of its word n-grams, with and without gaps, that few other items hold. Rarity is
+   judged among the items alone, so the verdict on a document does not depend on the rest of the corpus.
+2. The passages around those seeds are joined to the items on the seed. A common phrase thus pairs nothing up.
 3. Each pair of passage and item is scored by Smith-Waterman alignment of their words.
 
 The corpus is read once and never shuffled: a filter of bounded size stops nearly all other n-grams in the task that
 reads them. The benchmark itself is only ever joined, so it may be of any size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,14 +22,23 @@ from dwellmark.llm.alignment import MATCH, align
 from dwellmark.llm.arrays import run_offsets
 from dwellmark.llm.batches import Batches, arrow_schema, batches_of, elements_of, rows_of, texts_of, whole_text
 from dwellmark.llm.words import Words, with_words
+from dwellmark.operators.merging import splittable
 from dwellmark.operators.ordering import first_per_group
 from dwellmark.runtime import Scratch, materialize, short_lived_shuffles
 
-_ITEMS = "item long, item_id long, words array<long>, seeds array<long>"
+# Four words in a row, as two pairs, or as every other word. Each pattern also meets the others, so seeds survive
+# where every second or third word was changed, left out or put in.
+_SPACED_PATTERNS = ((0, 1, 2, 3), (0, 1, 3, 4), (0, 2, 4, 6))
+# A single shared seed is mostly chance. An item with at least this many must meet a passage in two.
+_SEEDS_FOR_TWO_HITS = 16
+
+Patterns = Sequence[Sequence[int]]
+
+_ITEMS = "item_id long, words array<long>, ngrams array<array<long>>"
 _PASSAGES = "doc_id long, first_char long, text string, seeds array<long>"
-_MATCHES = "doc_id long, item long, item_id long, score long, similarity double, start long, end long"
+_MATCHES = "doc_id long, item long, score long, similarity double, start long, end long"
 # The filter has this many bits per seed, and at most 2**28 in all, which are 32 MB.
-_FILTER_BITS_PER_SEED, _MAX_FILTER_EXPONENT = 4096, 28
+_FILTER_BITS_PER_SEED, _MAX_FILTER_EXPONENT = 1024, 28
 # The bytes of the table that says how much text to take around a seed.
 _REACH_SLOTS = 2**22
 
@@ -41,6 +50,7 @@ def find_contamination(
     min_similarity: float = 0.5,
     min_words: int = 8,
     sure_words: int = 13,
+    max_holders: int = 8,
 ) -> DataFrame:
     """The best match of each item of ``benchmark`` (item_id, text) in each of the ``documents`` (doc_id, text).
 
@@ -49,39 +59,43 @@ def find_contamination(
     case and punctuation.
 
     A match needs ``min_similarity``, or else the score of ``sure_words`` equal words. It also needs the score of
-    ``min_words``, so shorter items must appear unchanged. It is looked for around every ``seed_words`` consecutive
-    words of the item. Frequent text counts like any other: take instructions that should not match out of the items.
+    ``min_words``, so shorter items must appear unchanged.
+
+    An n-gram is common if more than ``max_holders`` different items hold it. Common runs of ``min_words`` are
+    *boilerplate*, like an instruction, and the rule above applies to the item's other words. The item also matches
+    with the score of its boilerplate plus ``min_similarity`` of the rest. Boilerplate alone matches only if it has
+    twice ``sure_words`` and ``min_similarity``, as a passage does about which many questions are asked.
 
     Texts that are null or shorter than ``seed_words`` match nothing, and long ones are searched whole. Rows with
-    the same doc_id count as one document, and those with a null doc_id take no part. Repeated items count once, a
-    null item_id stays null, and other columns are ignored.
+    the same doc_id count as one document, and those with a null doc_id take no part. Repeated items count once, items
+    with the same words each get the match, and a null item_id stays null. Other columns are ignored, and if either
+    table is empty so is the result.
     """
     spark = documents.sparkSession
     documents = texts_of(documents).where("doc_id IS NOT NULL")
+    patterns = [range(min_words), range(sure_words), range(seed_words), *_SPACED_PATTERNS]
     with Scratch(spark) as scratch, short_lived_shuffles(spark):
-        items = scratch.hold(_read_items(benchmark, seed_words))
-        n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0]
-        filter_exponent = min(((n_seeds or 1) * _FILTER_BITS_PER_SEED).bit_length() - 1, _MAX_FILTER_EXPONENT)
-
-        seed = F.explode(F.array_distinct("seeds"))
-        seeds = scratch.hold(items.select(seed.alias("seed"), "item", F.size("words").alias("length")))
-
-        passages = scratch.hold(_passages(documents, seeds, seed_words, filter_exponent))
-        hits = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-        pairs = hits.select("passage", "item").distinct()
-        length = F.size("words")
-        needed = F.least(length, F.greatest(F.least(length * min_similarity, F.lit(sure_words)), F.lit(min_words)))
-        candidates = (
-            pairs.join(passages.drop("seeds"), "passage")
-            .join(items.drop("seeds"), "item")
-            .withColumn("min_score", F.ceil(needed * MATCH))
+        named = scratch.hold(_read_items(benchmark, patterns).where(F.size("words") >= seed_words))
+        distinct = named.drop("item_id").dropDuplicates(["item"])
+        ngrams = _judge_ngrams(distinct, max_holders, scratch)
+        items = scratch.hold(_with_bars(distinct, ngrams, min_similarity, min_words, sure_words))
+        seeds = scratch.hold(
+            ngrams.join(items.selectExpr("item", "size(words) AS length", "boilerplate_matches"), "item")
+            .where("NOT is_common OR boilerplate_matches AND pattern = 1")
+            .select("seed", "item", "length")
+            .distinct()
         )
+        passages = scratch.hold(_passages(documents, seeds, patterns))
+        candidates = _pair_up(passages, seeds).join(passages.drop("seeds"), "passage").join(items, "item")
         best = first_per_group(_align_all(candidates), ["doc_id", "item"], [F.desc("score"), "start", "end"])
-        return materialize(best.drop("item"))
+        return materialize(best.join(named, "item").select("doc_id", "item_id", *best.columns[2:]))
 
 
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per row of ``documents``: doc_id, contaminated, n_items and the best of its ``matches``, if it has any."""
+    """Per row of ``documents``: doc_id, contaminated, n_items and the best of its ``matches``, if it has any.
+
+    Of equally good matches, that with the greatest item_id is given.
+    """
     best = F.max_by(F.struct("item_id", "similarity", "start", "end"), F.struct("similarity", "score", "item_id"))
     found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), best.alias("best"))
     return (
@@ -104,38 +118,81 @@ def drop_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
     return documents.join(matches, documents["doc_id"] == matches["doc_id"], "left_anti")
 
 
-def _read_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct item under a key ``item``, with the hashes of its words and of its n-grams."""
+def _read_items(benchmark: DataFrame, patterns: Patterns) -> DataFrame:
+    """Each distinct row with the hashes of its words, those of its n-grams by pattern, and ``item``, one of all."""
     schema = arrow_schema(_ITEMS)
 
     def describe(batches: Batches) -> Iterator[tuple]:
         for piece, words in with_words(batches):
-            numbers, ngrams = words.ngrams(seed_words)
-            item_words = np.split(words.hashes.view(np.int64), words.offsets[1:-1])
-            item_ngrams = np.split(ngrams.view(np.int64), np.searchsorted(numbers, words.offsets[1:-1]))
-            keys = piece["item"].to_pylist(), piece["item_id"].to_pylist()
-            yield from zip(*keys, item_words, item_ngrams)
+            ends = words.offsets[1:-1]
+            by_pattern = map(words.ngrams, patterns)
+            ngrams = [np.split(hashes.view(np.int64), numbers.searchsorted(ends)) for numbers, hashes in by_pattern]
+            yield from zip(piece["item_id"].to_pylist(), np.split(words.hashes.view(np.int64), ends), zip(*ngrams))
+
+    rows = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    described = rows.mapInArrow(lambda batches: batches_of(describe(batches), schema), _ITEMS)
+    return described.withColumn("item", F.xxhash64("words"))
+
+
+def _judge_ngrams(items: DataFrame, max_holders: int, scratch: Scratch) -> DataFrame:
+    """Every n-gram of the items: item, pattern, start, its hash as ``seed``, and whether it ``is_common``."""
+    by_pattern = items.select("item", F.posexplode("ngrams").alias("pattern", "seeds"))
+    ngrams = scratch.hold(by_pattern.select("item", "pattern", F.posexplode("seeds").alias("start", "seed")))
+    judged = ngrams.groupBy("seed").agg((F.count_distinct("item") > max_holders).alias("is_common"))
+    return ngrams.join(scratch.hold(judged.where("is_common")), "seed", "left").fillna(False, "is_common")
+
+
+def _with_bars(items: DataFrame, ngrams: DataFrame, similarity: float, min_words: int, sure_words: int) -> DataFrame:
+    """Each item's words and ``own_words``, which are not boilerplate, with the score that either must reach."""
+    runs = ngrams.where("is_common AND pattern = 0").groupBy("item")
+    covered = F.flatten(F.collect_list(F.sequence("start", F.col("start") + min_words - 1)))
+    own = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), F.coalesce("boilerplate", F.array()))
+
+    length, n_own = F.size("words"), F.size("own_words")
+    own_bar = F.least(length, F.greatest(F.least(n_own * similarity, F.lit(sure_words)), F.lit(min_words)))
+    whole_bar = F.greatest(length * similarity, F.least(length - n_own * (1 - similarity), F.lit(2 * sure_words)))
+    return (
+        items.join(runs.agg(covered.alias("boilerplate")), "item", "left")
+        .select("item", "words", F.transform(own, lambda number: F.col("words")[number]).alias("own_words"))
+        .withColumns(
+            {
+                "min_own_score": F.ceil(own_bar * MATCH),
+                "min_score": F.ceil(F.when(n_own == length, own_bar).otherwise(whole_bar) * MATCH),
+                "boilerplate_matches": length - n_own >= whole_bar,
+            }
+        )
+    )
+
 
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    keyed = items.withColumn("item", F.xxhash64("item_id", "text"))
-    return keyed.mapInArrow(lambda batches: batches_of(describe(batches), schema), _ITEMS)
+def _pair_up(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The passage and item of each pair that shares enough seeds to be worth aligning."""
+    hits = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
+    sizes = splittable(seeds.groupBy("item").agg(F.count("*").alias("n_seeds")), "item")
+    counted = hits.groupBy("passage", "item").agg(F.count("*").alias("hits")).join(sizes, "item")
+    return counted.where(f"hits > 1 OR n_seeds < {_SEEDS_FOR_TWO_HITS}").select("passage", "item")
 
 
-def _seed_filter(seeds: DataFrame, exponent: int) -> Broadcast:
-    """2 ** ``exponent`` bits, of which those numbered by the low bits of a seed are set."""
-    bit = f"(seed & {2**exponent - 1})"
+def _seed_filter(seeds: DataFrame) -> Broadcast:
+    """A bounded number of bits, of which those numbered by the upper half of a seed are set."""
+    exponent = min((max(seeds.count(), 1) * _FILTER_BITS_PER_SEED).bit_length() - 1, _MAX_FILTER_EXPONENT)
+    bit = f"((seed >> 32) & {2**exponent - 1})"
     used = seeds.groupBy(F.expr(f"{bit} DIV 64 AS word")).agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS bits"))
     used, words = used.toArrow(), np.zeros(2**exponent // 64, np.int64)
     words[used["word"].to_numpy()] = used["bits"].to_numpy()
     return seeds.sparkSession.sparkContext.broadcast(words)
 
 
-def _likely_seeds(words: Words, seed_filter: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that pass the filter: the numbers of their first words, and their hashes."""
-    numbers, ngrams = words.ngrams(seed_words)
-    ngrams = ngrams.view(np.int64)
-    passed = np.flatnonzero(seed_filter[(ngrams >> 6) & (len(seed_filter) - 1)] >> (ngrams & 63) & 1)
-    return numbers[passed], ngrams[passed]
+def _likely_seeds(words: Words, seed_filter: np.ndarray, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that pass the filter: the numbers of their first words, ascending, and their hashes."""
+    found = []
+    for numbers, ngrams in map(words.ngrams, patterns):
+        ngrams = ngrams.view(np.int64)
+        bits = ngrams >> 32
+        passed = np.flatnonzero(seed_filter[(bits >> 6) & (len(seed_filter) - 1)] >> (bits & 63) & 1)
+        found.append((numbers[passed], ngrams[passed]))
+    numbers, ngrams = map(np.concatenate, zip(*found))
+    order = np.argsort(numbers, kind="stable")
+    return numbers[order], ngrams[order]
 
 
 def _reach_table(seeds: DataFrame) -> Broadcast:
@@ -161,13 +218,13 @@ def _spans_around(words: Words, numbers: np.ndarray, seeds: np.ndarray, reach: i
         yield row, words.starts[first] - origin, words.ends[last] - origin, seeds[low:high]
 
 
-def _passages(documents: DataFrame, seeds: DataFrame, seed_words: int, filter_exponent: int) -> DataFrame:
+def _passages(documents: DataFrame, seeds: DataFrame, patterns: Patterns) -> DataFrame:
     """The text around the ``seeds`` in the documents, as much as the items of each need."""
-    schema, seed_filter, reaches = arrow_schema(_PASSAGES), _seed_filter(seeds, filter_exponent), _reach_table(seeds)
+    schema, seed_filter, reaches = arrow_schema(_PASSAGES), _seed_filter(seeds), _reach_table(seeds)
 
     def cut(batches: Batches) -> Iterator[tuple]:
         for piece, words in with_words(batches):
-            numbers, found = _likely_seeds(words, seed_filter.value, seed_words)
+            numbers, found = _likely_seeds(words, seed_filter.value, patterns)
             rows, exponents = list(rows_of([piece])), reaches.value[found & (_REACH_SLOTS - 1)]
             for exponent in np.unique(exponents[exponents > 0]).tolist():
                 alike = exponents == exponent
@@ -184,11 +241,15 @@ def _align_all(candidates: DataFrame) -> DataFrame:
 
     def score(batches: Batches) -> Iterator[tuple]:
         for piece, words in with_words(batches):
-            hashes, (item_words, item_offsets) = words.hashes.view(np.int64), elements_of(piece["words"])
-            heads = rows_of([piece.select(["doc_id", "item", "item_id", "first_char", "min_score"])])
-            for row, (*keys, first_char, min_score) in enumerate(heads):
-                item, first = item_words[item_offsets[row] : item_offsets[row + 1]], words.offsets[row]
-                if found := align(item, hashes[first : words.offsets[row + 1]], min_score):
+            passages = np.split(words.hashes.view(np.int64), words.offsets[1:-1])
+            lists = map(elements_of, (piece["words"], piece["own_words"]))
+            items, own_parts = (np.split(hashes, offsets[1:-1]) for hashes, offsets in lists)
+            heads = rows_of([piece.select(["doc_id", "item", "first_char", "min_score", "min_own_score"])])
+            for row, (*keys, first_char, min_score, min_own_score) in enumerate(heads):
+                item, passage, first = items[row], passages[row], words.offsets[row]
+                if len(own_parts[row]) < len(item) and align(own_parts[row], passage, min_own_score):
+                    min_score = 1
+                if found := align(item, passage, min_score):
                     shift = first_char - words.text_starts[row]
                     span = words.starts[first + found.start] + shift, words.ends[first + found.end - 1] + shift
                     yield *keys, found.score, found.score / (MATCH * len(item)), *span

@@ -2,12 +2,12 @@
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from dwellmark.llm.arrays import SpanHashes, chain_hashes, offsets_of, owners_of
+from dwellmark.llm.arrays import SpanHashes, offsets_of, owners_of, sequence_hashes
 from dwellmark.llm.batches import Batches, in_pieces
 
 # The code points from kana to the common Chinese characters, which are written without spaces.
@@ -65,12 +65,14 @@ class Words:
         # Inverted, so that a prefix differs from the whole word of the same spelling.
         return words, ~self._spans.of(starts, starts + length)
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words that start ``n`` words within their text, and the hashes of those sequences."""
-        hashes = self.hashes
-        for step in range(1, n):
-            hashes = chain_hashes(hashes[:-1], self.hashes[step:])
-        words = np.flatnonzero(self.texts[: len(hashes)] == self.texts[n - 1 :])
+    def ngrams(self, pattern: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The words from which a pattern of ascending offsets stays within their text, and the hash of what it picks.
+
+        The hash does not depend on the gaps of the pattern.
+        """
+        count = max(len(self.hashes) - pattern[-1], 0)
+        hashes = sequence_hashes([self.hashes[offset : offset + count] for offset in pattern])
+        words = np.flatnonzero(self.texts[:count] == self.texts[pattern[-1] :])
         return words, hashes[words]
 
 

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dwellmark.llm import decontamination
 from dwellmark.llm.alignment import align
 from dwellmark.llm.decontamination import _passages, drop_contaminated, find_contamination, flag_contaminated
 from dwellmark.llm.queries import contaminated_documents
@@ -125,6 +126,52 @@ def test_a_frequent_passage_is_found_for_all_the_items_that_share_it(spark):
     assert sorted(rows(matches, "doc_id", "item_id")) == [(doc_id, key) for doc_id, _ in corpus for key, _ in items]
 
 
+def test_a_phrase_in_all_items_and_documents_pairs_nothing_up(spark, monkeypatch):
+    counted, align_all = [], decontamination._align_all
+    monkeypatch.setattr(decontamination, "_align_all", lambda pairs: counted.append(pairs.count()) or align_all(pairs))
+    prose = Prose(9, vocabulary=30_000)
+    items, texts = ([f"{prose.text(9)} which of the following {prose.text(9)}" for _ in range(2000)] for _ in "ab")
+    matches = find_contamination(documents(spark, enumerate([*texts, items[7]])), benchmark(spark, enumerate(items)))
+    assert rows(matches, "doc_id", "item_id") == [(2000, 7)]
+    assert counted[0] < 2000
+
+
+def test_a_shared_instruction_alone_flags_nothing_but_a_shared_reading_passage_does(spark):
+    prose = Prose(10)
+    instruction, passage = prose.text(16), prose.text(60)
+    questions = [prose.text([2, 10, 40][number % 3]) for number in range(100)]
+    items = [f"{instruction} {question}" for question in questions] + [f"{passage} {prose.text(8)}" for _ in range(20)]
+    leaks = [items[0], prose.edited(items[1], 2), questions[2], passage]
+    texts = [f"{prose.text(30)} {quoted} {prose.text(30)}" for quoted in leaks + [instruction] * 50]
+    corpus = documents(spark, enumerate(texts))
+    matches = find_contamination(corpus, benchmark(spark, enumerate(items)))
+    assert sorted(rows(matches, "doc_id", "item_id")) == [(0, 0), (1, 1), (2, 2), *((3, n) for n in range(100, 120))]
+    assert rows(flag_contaminated(corpus, matches).where("doc_id = 3"), "n_items", "item_id") == [(20, 119)]
+
+
+def test_recall_on_edited_copies_against_aligning_every_document_with_every_item(spark):
+    prose = Prose(11)
+    edits = {"keep": lambda word: [word], "drop": lambda word: [], "change": lambda word: prose.words(1)}
+    edits["insert"] = lambda word: [word, *prose.words(1)]
+    items, texts = [prose.words(prose.randint(14, 60)) for _ in range(10)], []
+    for item in items:
+        plans = [["keep"] * gap + [edit] for edit in list(edits)[1:] for gap in (1, 2, 3)] + [["insert"]]
+        plans += [prose.choices(list(edits), [kept, 1, 1, 1], k=60) for kept in (2, 3, 5, 9) for _ in range(3)]
+        for plan in plans:
+            edited = [new for number, word in enumerate(item) for new in edits[plan[number % len(plan)]](word)]
+            texts.append(prose.words(40) + edited + prose.words(40))
+    expected = {
+        (doc_id, item_id, found.score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (found := align(np.array(item), np.array(text), max(min(len(item), 26), 16)))
+    }
+    given = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    matches = set(rows(find_contamination(*given), "doc_id", "item_id", "score"))
+    assert matches <= expected and len(expected) > 150
+    assert len(matches) >= 0.97 * len(expected)
+
+
 def test_items_of_very_different_lengths_are_each_aligned_whole(spark):
     prose = Prose(4)
     items = {1: prose.text(10), 2: prose.text(100), 3: prose.text(3000)}
@@ -135,10 +182,10 @@ def test_items_of_very_different_lengths_are_each_aligned_whole(spark):
 
 def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark):
     prose = Prose(5)
-    [seed] = Words(pa.array(["one short item"]), folding_table()).ngrams(3)[1].view(np.int64).tolist()
+    [seed] = Words(pa.array(["one short item"]), folding_table()).ngrams(range(3))[1].view(np.int64).tolist()
     seeds = spark.createDataFrame([(seed, 8), (seed ^ 1, 50_000)], "seed long, length int")
     corpus = documents(spark, [(1, f"{prose.text(5000)} one short item {prose.text(5000)}")]).select("doc_id", "text")
-    [(passage,)] = rows(_passages(corpus, seeds, seed_words=3, filter_exponent=24), "text")
+    [(passage,)] = rows(_passages(corpus, seeds, [range(3)]), "text")
     assert "one short item" in passage and len(passage.split()) <= 40
 
 
