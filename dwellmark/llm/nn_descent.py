@@ -2,7 +2,7 @@
 
 Every distinct vector is a node with a list of the most similar nodes found so far.
 
-1. The lists start from small *pools* of nodes that random hyperplanes put on the same sides.
+1. The lists start from small *pools*, the leaves of random projection trees.
 2. A neighbour of a neighbour is likely a neighbour. So each node's neighbours, in both directions, form a pool whose
    members are compared with each other, and better finds enter their lists. This repeats until links stop appearing.
 3. A list that is saturated with links doubles in length, so no link is ever pushed out.
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import run_offsets
 from dwellmark.llm.batches import Batches, with_whole_groups
+from dwellmark.llm.projection_trees import median_pools
 from dwellmark.llm.vector_families import Families, link_ends
-from dwellmark.llm.vectors import cosines_of, hyperplane_pools, large_pools, matrices, seedings_needed
+from dwellmark.llm.vectors import cosines_of, large_pools, matrices
 from dwellmark.operators.graphs import connected_components
 from dwellmark.runtime import Scratch, materialize, short_lived_shuffles
 
@@ -37,9 +38,10 @@ _SETTLED = 0.001
 _MAX_DOUBLINGS = 6
 # Each seeding shuffles the vectors anew, so fewer at a time take less disk.
 _SEEDINGS_AT_A_TIME = 12
-# A vector is shuffled once for each other tile of its pool, so the large pools of a dense region get wider tiles.
-_SEEDING_TILE_FACTOR = 4
-_AUDITED_AT_A_TIME = 1024
+# No number of random seedings makes a meeting certain.
+_ALMOST_SURE = 0.999
+# The audit broadcasts about this many vectors at once, and compares them with so many others at a time.
+_AUDIT_BLOCK, _AUDITED_AT_A_TIME = 2**13, 256
 _FINDS = "node long, cosine double, neighbour long"
 _FINDS_AT_A_TIME = 2**16
 
@@ -50,11 +52,11 @@ class Search:
 
     Attributes:
         neighbours: the length of a list before it is enlarged.
-        seedings: how many times the nodes are dealt into pools by random hyperplanes. By default often enough for a
-            pair right at the threshold to meet with a chance of ``min_recall``. That holds at any number of nodes,
-            in dense regions, and also where links are too scarce for the audit to come across one.
-        tile: the usual size of those pools. It also sets the size of the parts in which larger ones are compared.
-        audit_size: the bound on the nodes, drawn by hash, that are compared with all others in the audit.
+        seedings: how many times the nodes are dealt into pools. By default until a pair right at the threshold has
+            met with a mean chance of ``min_recall``. That takes longer in dense regions, and holds also where links
+            are too scarce for the audit to come across one.
+        tile: half the greatest size of those pools, and the size of the parts in which larger ones are compared.
+        audit_every: the vectors whose vec_id is a multiple of this are compared with all others in the audit.
         min_recall: the share of its links that an audited node must have found, on average.
         family_size: from how many near copies on their links are counted instead of listed.
     """
@@ -62,7 +64,7 @@ class Search:
     neighbours: int = 8
     seedings: int | None = None
     tile: int = 256
-    audit_size: int = 2000
+    audit_every: int = 100
     min_recall: float = 0.95
     family_size: int = 64
 
@@ -77,13 +79,15 @@ class VectorGroups:
         links: high, low and cosine of every link between distinct vectors or large families, each named by its
             smallest vec_id. A link with a family has a null cosine.
         families: vec_id and family of each distinct vector that is in a large family.
-        recall: what the last audit measured.
+        recall: what the last audit measured, or None if no audited vector has a link with a different one.
+        seeded_share: the share of the search's links that seeding found before any descent, or None without links.
     """
 
     rows: DataFrame
     links: DataFrame
     families: DataFrame
-    recall: float
+    recall: float | None
+    seeded_share: float | None
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, search: Search = Search()) -> VectorGroups:
@@ -92,7 +96,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, search
     Equal vectors are always linked, without being paired up. A vector that is null, empty or zero, or holds a null
     or non-finite number, links with nothing, nor do vectors of different lengths link. Rows with the same vec_id
     count as one, with the least of their vectors. Rows with a null vec_id take no part and have a null
-    component_id. Other columns are ignored.
+    component_id. Other columns are ignored, and an empty table gives empty results.
 
     Raises ``RuntimeError`` if even many times the effort of ``search`` does not reach its recall.
     """
@@ -107,15 +111,19 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, search
             .groupBy("vec_id")
             .agg(F.min("embedding").alias("vector"))
         )
-        nodes = scratch.hold(vectors.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        families = Families(nodes, threshold, search.family_size, search.tile, scratch)
-        for graph in _Descent(families.contracted, threshold, search, scratch).graphs():
+        is_audited = F.bool_or(F.col("vec_id") % search.audit_every == 0).alias("is_audited")
+        nodes = scratch.hold(
+            vectors.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), is_audited)
+        )
+        families = Families(nodes.drop("is_audited"), threshold, search.family_size, search.tile, scratch)
+        descent = _Descent(families.contracted, threshold, search, scratch)
+        for graph in descent.graphs():
             found = graph.select("node", F.inline("list")).groupBy(*link_ends("node", "neighbour"))
             links, tallies = families.settle(scratch.hold(found.agg(F.max("cosine").alias("cosine"))))
             counted = scratch.hold(nodes.join(tallies, "node", "left").fillna(0, "linked"))
-            recall = _audit(counted, threshold, search.audit_size)
-            log.info("NN-descent has an audited recall of %.4f", recall)
-            if recall >= search.min_recall:
+            recall = _audit(counted, threshold)
+            log.info("NN-descent: audited recall %s, share of links from seeding %s", recall, descent.seeded_share)
+            if recall is None or recall >= search.min_recall:
                 break
         else:
             raise RuntimeError(f"NN-descent reached a recall of {recall:.3f}, not {search.min_recall}")
@@ -129,7 +137,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, search
             .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
         )
         rows = materialize(rows.withColumn("kept", F.expr("vec_id <=> component_id")))
-        return VectorGroups(rows, links, membership, recall)
+        return VectorGroups(rows, links, membership, recall, descent.seeded_share)
 
 
 def _node_verdicts(counted: DataFrame, membership: DataFrame, components: DataFrame) -> DataFrame:
@@ -149,28 +157,44 @@ class _Descent:
         self._nodes = nodes
         self._threshold, self._search, self._scratch = threshold, search, scratch
         self._length = search.neighbours
+        self.seeded_share: float | None = None
 
     def graphs(self) -> Iterator[DataFrame]:
         """The graph once it has settled, and again after each doubling of the effort."""
-        search = self._search
+        search, scratch = self._search, self._scratch
         graph = self._nodes.withColumn("list", F.array().cast("array<struct<cosine: double, neighbour: long>>"))
         seeded, step = 0, search.seedings or _SEEDINGS_AT_A_TIME
-        needed = seedings_needed(self._nodes.count(), search.tile, self._threshold, search.min_recall)
-        wanted = search.seedings or needed
+        wanted, chances, seeded_links = step, None, None
         for doubling in range(_MAX_DOUBLINGS + 1):
             self._length = search.neighbours * (doubling + 1)
             while seeded < wanted:
-                pools = hyperplane_pools(self._nodes, range(seeded, seeded + step), search.tile)
-                graph = self._improve(graph, pools, search.tile * _SEEDING_TILE_FACTOR, release=seeded > 0)
+                trees = range(seeded, seeded + step)
+                pools = median_pools(self._nodes, trees, 2 * search.tile, self._threshold, scratch)
+                if not (search.seedings or doubling):
+                    chances = self._combine_chances(chances, pools)
+                    if (chances.agg(F.avg("chance")).first()[0] or 1) < min(search.min_recall, _ALMOST_SURE):
+                        wanted += step
+                graph = self._improve(graph, pools, release=seeded > 0)
                 seeded += step
+            if not doubling:
+                seeded_links = graph.agg(F.sum("links")).first()[0]
             while True:
-                graph = self._improve(graph, self._neighbour_pools(graph), search.tile, release=True)
-                gained, linked = graph.selectExpr("count_if(gained)", "count_if(links > 0)").first()
-                if gained <= _SETTLED * linked:
+                graph = self._improve(graph, scratch.hold(self._neighbour_pools(graph)), release=True)
+                gains, linked, links = graph.selectExpr("count_if(gained)", "count_if(links > 0)", "sum(links)").first()
+                if gains <= _SETTLED * linked:
                     break
+            self.seeded_share = seeded_links / links if links else None
             yield graph
             wanted = 2 * seeded
 
+    def _combine_chances(self, earlier: DataFrame | None, pools: DataFrame) -> DataFrame:
+        """Each node's chance of having met a vector right at the threshold, in these pools or in ``earlier`` ones."""
+        chances = pools.select("node", "chance")
+        combined = (1 - F.product(1 - F.col("chance"))).alias("chance")
+        if earlier is None:
+            return self._scratch.hold(chances.groupBy("node").agg(combined))
+        return self._scratch.replace(earlier, chances.union(earlier).groupBy("node").agg(combined))
+
     def _neighbour_pools(self, graph: DataFrame) -> DataFrame:
         """A node and its list join the pool of its lowest link, or its own. It also joins those of the unlinked."""
         links = F.filter("list", lambda entry: entry["cosine"] >= self._threshold)["neighbour"]
@@ -181,10 +205,9 @@ class _Descent:
         ).select("pool", F.explode("members").alias("node"))
         return forward.union(graph.select(F.explode(others), "node")).distinct()
 
-    def _improve(self, graph: DataFrame, pools: DataFrame, tile: int, release: bool) -> DataFrame:
-        """The graph after comparing all pairs of members in each of the ``pools`` (pool, node)."""
-        threshold, length, scratch = self._threshold, self._length, self._scratch
-        pools = scratch.hold(pools)
+    def _improve(self, graph: DataFrame, pools: DataFrame, release: bool) -> DataFrame:
+        """The graph after comparing all pairs of members in each of the held ``pools`` (pool, node)."""
+        threshold, length, tile, scratch = self._threshold, self._length, self._search.tile, self._scratch
         large = scratch.hold(large_pools(pools, tile))
 
         # A large pool is cut into tiles. Every two of them are compared together, so all its members meet.
@@ -255,9 +278,18 @@ def _compare(batches: Batches, threshold: float, length: int) -> Iterator[pa.Rec
                     finds, size = [], 0
 
 
-def _audit(nodes: DataFrame, threshold: float, size: int) -> float:
-    """The mean share of their true links that up to ``size`` nodes have found, or 1 if they have none."""
-    audited = nodes.orderBy(F.xxhash64("node")).limit(size).select("node", "vector", "linked").toArrow()
+def _audit(nodes: DataFrame, threshold: float) -> float | None:
+    """The mean share of their true links that the audited nodes have found, or None if they have none."""
+    audited = nodes.where("is_audited").select("node", "vector", "linked")
+    blocks, total, measured = -(-audited.count() // _AUDIT_BLOCK), 0.0, 0
+    for block in range(blocks):
+        shares = _found_shares(nodes, audited.where(F.pmod(F.xxhash64("node"), blocks) == block).toArrow(), threshold)
+        total, measured = total + sum(shares), measured + len(shares)
+    return total / measured if measured else None
+
+
+def _found_shares(nodes: DataFrame, audited: pa.Table, threshold: float) -> list[float]:
+    """For each of a block of ``audited`` nodes that has links, the share that it has found, by brute force."""
     queries = {matrix.shape[1]: (rows, matrix) for rows, matrix in matrices(audited["vector"])}
     shared, n_audited = nodes.sparkSession.sparkContext.broadcast(queries), audited.num_rows
     audited_nodes = audited["node"].to_numpy()
@@ -278,5 +310,4 @@ def _audit(nodes: DataFrame, threshold: float, size: int) -> float:
 
     counted = nodes.select("node", "vector", "copies").mapInArrow(count_links, "number long, links long")
     found = audited["linked"].to_pylist()
-    shares = [min(found[number] / links, 1) for number, links in counted.groupBy("number").sum("links").collect()]
-    return sum(shares) / len(shares) if shares else 1.0
+    return [min(found[number] / links, 1) for number, links in counted.groupBy("number").sum("links").collect()]

@@ -132,9 +132,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's links at a cosine of 0.9 and its group, with the recall that the search measured."""
+    """Every vector's links at a cosine of 0.9 and its group, with the recall that the audit measured, if any."""
     groups = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall).cast("double"))
 
 
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from dwellmark.llm.arrays import ranges
 from dwellmark.llm.batches import Batches, elements_of
 
-# No number of random seedings makes a meeting certain.
-_ALMOST_SURE = 0.999
-
 
 def matrices(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, the rows that have it and their vectors in double precision."""
@@ -72,12 +69,6 @@ def hyperplane_pools(nodes: DataFrame, seedings: range, size: int) -> DataFrame:
     return nodes.select("node", "vector").mapInArrow(deal, "pool long, node long")
 
 
-def seedings_needed(n_nodes: int, size: int, cosine: float, chance: float) -> int:
-    """After how many seedings of ``hyperplane_pools`` two vectors of that ``cosine`` have met with that ``chance``."""
-    together = (1 - math.acos(max(cosine, 0)) / math.pi) ** _planes(n_nodes, size)
-    return 1 if together == 1 else int(math.log1p(-min(chance, _ALMOST_SURE)) / math.log1p(-together)) + 1
-
-
 def large_pools(pools: DataFrame, size: int) -> DataFrame:
     """The ``pools`` with more than twice ``size`` members, and into how many tiles of that size to cut each."""
     return pools.groupBy("pool").agg(F.ceil(F.count("*") / size).alias("tiles")).where("tiles > 2")

@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dwellmark.llm import nn_descent, projection_trees
 from dwellmark.llm.nn_descent import Search, near_duplicate_vectors
 from dwellmark.llm.queries import near_duplicate_embeddings
+from dwellmark.runtime import Scratch
 from tests.llm.support import frame, lowest_reachable, stored
 from tests.support import bag, rows
 
@@ -34,6 +36,7 @@ def test_descent_completes_a_family_far_larger_than_lists_and_tiles(spark):
     groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=search)
     assert bag(groups.rows) == brute_force(matrix)
     assert groups.links.count() == 150 * 149 // 2
+    assert groups.seeded_share < 0.6
 
 
 def test_large_families_are_counted_exactly_without_listing_their_links(spark):
@@ -51,11 +54,12 @@ def test_large_families_are_counted_exactly_without_listing_their_links(spark):
     assert groups.links.count() < len(true_links(matrix)) / 50
 
 
-def test_audit_measures_recall_and_drives_a_weak_search_on(spark):
+def test_audit_measures_recall_and_drives_a_weak_search_on(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_AUDIT_BLOCK", 500)
     rng = np.random.default_rng(2)
     originals = rng.normal(size=(400, 48))
     matrix = np.vstack([originals, originals + 0.42 * rng.normal(size=originals.shape)])
-    search = Search(neighbours=2, seedings=2, tile=16, min_recall=0.9)
+    search = Search(neighbours=2, seedings=2, tile=16, min_recall=0.9, audit_every=1)
     groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=search)
     found, expected = set(rows(groups.links, "high", "low")), true_links(matrix)
     assert found <= expected
@@ -68,7 +72,7 @@ def test_scarce_links_that_the_audit_cannot_see_are_still_found(spark):
     # Pairs just above the threshold. Tiny pools take as many hyperplanes as a far larger table would.
     planes = np.linalg.qr(rng.normal(size=(150, 64, 2)))[0]
     matrix = np.vstack([planes @ [1, 0], planes @ [0.901, np.sqrt(1 - 0.901**2)], lone])
-    groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=Search(1, tile=2, audit_size=1))
+    groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=Search(1, tile=2, audit_every=9999))
     found = set(rows(groups.links, "high", "low"))
     assert found <= {(vec_id + 150, vec_id) for vec_id in range(150)}
     assert len(found) >= 0.93 * 150
@@ -80,12 +84,27 @@ def test_links_inside_a_dense_region_are_found(spark):
     planes = np.linalg.qr(rng.normal(size=(1500, 127, 2)))[0]
     own = np.vstack([planes @ [1, 0], planes[:100] @ [0.65, np.sqrt(1 - 0.65**2)]])
     matrix = np.hstack([np.full((len(own), 1), 2), own])
-    groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=Search(1, tile=8, audit_size=1))
+    groups = near_duplicate_vectors(embeddings(spark, enumerate(matrix)), search=Search(1, tile=8, audit_every=9999))
     found, expected = set(rows(groups.links, "high", "low")), true_links(matrix)
     assert len(expected) == 100 and found <= expected
     assert len(found) >= 95
 
 
+@pytest.mark.parametrize("size", [2000, 20_000])
+def test_pools_stay_small_on_vectors_with_a_common_direction_and_know_their_chances(spark, monkeypatch, size):
+    monkeypatch.setattr(projection_trees, "MAX_TASK_MEMBERS", 6000)
+    planes = np.linalg.qr(np.random.default_rng(6).normal(size=(size // 2, 63, 2)))[0]
+    # Any two vectors have a cosine near 0.7, and each has one partner at 0.9.
+    own = np.vstack([planes @ [1, 0], planes @ [2 / 3, np.sqrt(5) / 3]])
+    nodes = embeddings(spark, enumerate(np.hstack([np.full((size, 1), np.sqrt(7 / 3)), own])))
+    with Scratch(spark) as scratch:
+        nodes = nodes.selectExpr("vec_id AS node", "embedding AS vector")
+        pools = projection_trees.median_pools(nodes, range(12), 64, 0.9, scratch).toArrow().to_pandas()
+    assert pools.groupby("pool").size().between(30, 64).all() and len(pools) == 12 * size
+    met = pools.assign(pair=pools.node % (size // 2)).duplicated(["pool", "pair"], keep=False).mean()
+    assert 0.7 * met <= pools.chance.mean() <= 1.1 * met
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")], [1, float("-inf")]] * 2
     usable = [(1, [1, 0]), (2, [1, -0.0]), (2, [1, -0.0]), (3, [1e300, 1e299]), (4, [1e-300, 0]), (5, [0, 1])]
@@ -112,4 +131,16 @@ def test_empty_table(spark):
 
 def test_query_equals_brute_force(spark, tiny_data):
     matrix = np.array([vector for _, vector in sorted(stored(tiny_data, "embeddings", "vec_id", "embedding"))])
-    assert bag(near_duplicate_embeddings(spark, tiny_data).drop("audited_recall")) == brute_force(matrix)
+    result = near_duplicate_embeddings(spark, tiny_data)
+    assert bag(result.drop("audited_recall")) == brute_force(matrix)
+    assert set(rows(result, "audited_recall")) == {(None,)}
+
+
+def test_query_finds_planted_chains_and_measures_its_recall(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    steps = rng.normal(size=(400, 3, 64)) * np.array([1, 0.4, 0.4])[:, None]
+    matrix = rng.permutation(steps.cumsum(axis=1).reshape(-1, 64))
+    embeddings(spark, enumerate(matrix)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    result = near_duplicate_embeddings(spark, str(tmp_path))
+    assert bag(result.drop("audited_recall")) == brute_force(matrix)
+    assert set(rows(result, "audited_recall")) == {(1,)}
