@@ -5,7 +5,11 @@ documents are stored once in compressed *blocks*, and the range of hashes is cut
 shard one packed message with its distinct hashes of that range, the shard answers every hash in place, and the
 answers rejoin their block. Positions never travel, and the most frequent key costs one entry per block.
 
-A task holds one block or one shard at a time, and needs about fifty times ``block_bytes`` of memory.
+Blocks and shards both grow in number with the corpus. So beyond ``MAX_FAN_OUT`` shards the messages pass through
+*relays*, each of which gathers those of some blocks for a range of shards and cuts them into narrower ranges. The
+answers return the same way. The number of messages then grows like the corpus, not like its square.
+
+A task holds one block, relay or shard at a time, and needs about fifty times ``block_bytes`` of memory.
 """
 
 import math
@@ -16,14 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.llm.arrays import offsets_of, run_offsets
+from dwellmark.llm.arrays import mix, run_offsets
 from dwellmark.llm.batches import Batches, binary_column, bytes_of, in_pieces
 from dwellmark.runtime import Scratch
 
-# Suits executors with 1 GB per core. Larger blocks keep messages long on a corpus of terabytes.
+# Suits executors with 1 GB per core.
 BLOCK_BYTES = 2**22
+# The most messages that a block, relay or shard sends. Three hops reach 16 million shards.
+MAX_FAN_OUT = 256
 
 _BLOCK_BYTES_PER_SHARD_KEY = 4
+_ENVELOPE = "to long, sender long, entries long"
+_ANSWERED = f"{_ENVELOPE}, answers binary, _block binary, tallies array<long>"
 
 
 def store_blocks(texts: DataFrame, scratch: Scratch, block_bytes: int) -> DataFrame:
@@ -71,45 +79,54 @@ def ask_shards(
     ask: Callable[[pa.Table], tuple[np.ndarray, dict[str, np.ndarray]]],
     answer: Callable[..., tuple[np.ndarray, list[int]]],
 ) -> DataFrame:
-    """Send every block's hashes to their shards. Returns rows of block, shard, answers and tallies.
+    """Send every block's hashes to their shards. Returns rows of block, sender, answers and tallies.
 
     Args:
         fields: the names and NumPy types of what is sent for each hash.
         ask: gives for a block's rows their distinct hashes, ascending, and the fields for each.
         answer: gives for the fields that all blocks sent to one shard an answer to each entry, and any totals of
-            the shard. These are the ``tallies`` of one of its rows.
+            the shard. The ``tallies`` of all rows add up to those of all shards.
     """
+    widths = _range_widths(shards)
+    # Relayed entries carry their own addresses.
+    kinds = {**fields, **({"_shard": np.int32, "_block": np.int64} if len(widths) > 1 else {})}
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, payload in zip(batch["block"], batch["payload"]):
+            for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
                 hashes, values = ask(_from_payload(payload))
-                shard = (((hashes >> 32) * np.uint64(shards)) >> 32).view(np.int64)
-                offsets = run_offsets(shard)
-                heads = {"block": pa.repeat(block, len(offsets) - 1), "shard": shard[offsets[:-1]]}
-                bodies = {name: binary_column(values[name].astype(kind), offsets) for name, kind in fields.items()}
-                yield pa.record_batch({**heads, "entries": np.diff(offsets), **bodies})
-
-    def reply(messages: pa.Table) -> pa.Table:
-        answers, tallies = answer(**{name: bytes_of(messages[name])[0].view(kind) for name, kind in fields.items()})
-        return (
-            messages.select(["block", "shard"])
-            .append_column("answers", binary_column(answers, offsets_of(messages["entries"].to_numpy())))
-            .append_column("tallies", pa.array([tallies] + [None] * (messages.num_rows - 1), pa.list_(pa.int64())))
-        )
-
-    message = ", ".join(["block long, shard long, entries long", *(f"{name} binary" for name in fields)])
-    return (
-        blocks.select("block", "payload")
-        .mapInArrow(send, message)
-        .groupBy("shard")
-        .applyInArrow(reply, "block long, shard long, answers binary, tallies array<long>")
-    )
+                values |= {"_shard": ((hashes >> 32) * np.uint64(shards)) >> 32, "_block": np.full(len(hashes), block)}
+                entries = {name: values[name].astype(kind) for name, kind in kinds.items()}
+                yield _post(block, _station(values["_shard"], values["_block"], widths[0]), entries)
+
+    def relay(width: int) -> Callable[[pa.Table], pa.Table]:
+        def pass_on(mail: pa.Table) -> pa.Table:
+            entries = _open(mail, kinds)
+            stations = _station(entries["_shard"], entries["_block"], width)
+            return pa.table(_post(mail["to"][0].as_py(), stations, entries))
+
+        return pass_on
+
+    def reply(mail: pa.Table) -> pa.Table:
+        mail = mail.sort_by("sender")
+        entries = _open(mail, kinds)
+        answers, tallies = answer(**{name: entries[name] for name in fields})
+        askers = entries.get("_block", np.repeat(mail["sender"].to_numpy(), mail["entries"].to_numpy()))
+        return _send_back(mail, askers, answers, [None, *widths][-2], tallies)
+
+    asked = ", ".join([_ENVELOPE, *(f"{name} binary" for name in kinds)])
+    mail = blocks.select("block", "payload").mapInArrow(send, asked)
+    for width in widths[1:]:
+        mail = mail.groupBy("to").applyInArrow(relay(width), asked)
+    mail = mail.groupBy("to").applyInArrow(reply, _ANSWERED)
+    for width in reversed([None, *widths][:-2]):
+        mail = mail.groupBy("to").applyInArrow(_relay_back(width), _ANSWERED)
+    return mail.select(F.col("to").alias("block"), "sender", "answers", "tallies")
 
 
 def answers_in(replies: pa.Table, kind: type) -> np.ndarray:
     """One block's answers from ``ask_shards``, in the order in which it asked."""
-    return bytes_of(replies.sort_by("shard")["answers"])[0].view(kind)
+    return bytes_of(replies.sort_by("sender")["answers"])[0].view(kind)
 
 
 def deliver(
@@ -126,3 +143,56 @@ def deliver(
 
 def _from_payload(payload: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(payload.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def _range_widths(shards: int) -> list[int]:
+    """For each hop, how many shards share a range. The last hop reaches single shards."""
+    hops = 1
+    while MAX_FAN_OUT**hops < shards:
+        hops += 1
+    fan_out = min(math.ceil(shards ** (1 / hops)), MAX_FAN_OUT)
+    return [fan_out**level for level in reversed(range(hops))]
+
+
+def _station(shards: np.ndarray | np.integer, blocks: np.ndarray, width: int) -> np.ndarray:
+    """Where entries go next. A range of shards has as many relays as shards, and each block keeps to one of them."""
+    if width == 1:
+        return shards.astype(np.int64)
+    return shards.astype(np.int64) // width * width + (mix(blocks.view(np.uint64)) % width).view(np.int64)
+
+
+def _post(sender: int, addresses: np.ndarray, entries: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One message for each address, with its entries in their present order."""
+    if np.any(addresses[1:] < addresses[:-1]):
+        order = np.argsort(addresses, kind="stable")
+        addresses, entries = addresses[order], {name: values[order] for name, values in entries.items()}
+    offsets = run_offsets(addresses)
+    heads = {"to": addresses[offsets[:-1]], "sender": np.full(len(offsets) - 1, sender), "entries": np.diff(offsets)}
+    return pa.record_batch(heads | {name: binary_column(values, offsets) for name, values in entries.items()})
+
+
+def _open(mail: pa.Table, kinds: dict[str, type]) -> dict[str, np.ndarray]:
+    return {name: bytes_of(mail[name])[0].view(kind) for name, kind in kinds.items()}
+
+
+def _send_back(mail: pa.Table, blocks: np.ndarray, answers: np.ndarray, width: int | None, tallies: list) -> pa.Table:
+    """Post the ``answers`` to the relays of that ``width`` through which they were asked, or else to their blocks."""
+    here = mail["to"][0].as_py()
+    if width:
+        posted = _post(here, _station(np.int64(here), blocks, width), {"answers": answers, "_block": blocks})
+    else:
+        posted = _post(here, blocks, {"answers": answers})
+        posted = posted.append_column("_block", pa.nulls(posted.num_rows, pa.binary()))
+    totals = pa.array([tallies or None] + [None] * (posted.num_rows - 1), pa.list_(pa.int64()))
+    return pa.table(posted.append_column("tallies", totals))
+
+
+def _relay_back(width: int | None) -> Callable[[pa.Table], pa.Table]:
+    def pass_back(mail: pa.Table) -> pa.Table:
+        # Senders are numbered like their shards, so this restores the order in which each block asked.
+        mail = mail.sort_by("sender")
+        blocks, answers = bytes_of(mail["_block"])[0].view(np.int64), bytes_of(mail["answers"])[0]
+        tallies = list(map(sum, zip(*mail["tallies"].drop_null().to_pylist())))
+        return _send_back(mail, blocks, answers.view(f"V{len(answers) // len(blocks)}"), width, tallies)
+
+    return pass_back

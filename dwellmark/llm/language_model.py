@@ -55,8 +55,9 @@ def score_documents(
     - deleted_score, the same without the document's own counts. Use this one to compare or filter documents that
       were learned from. For the others it equals score.
 
-    A null or empty text is the end token alone. Repeated rows count again and are each scored. A null doc_id stays
-    null, and a null ``is_training`` is false. Without training text every score is 0. Other columns are ignored.
+    A null or empty text is the end token alone, and a text of any length is scored whole. Repeated rows count again
+    and are each scored. A null doc_id stays null, and a null ``is_training`` is false. Without training text every
+    score is 0. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
