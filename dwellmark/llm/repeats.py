@@ -10,6 +10,7 @@ are scanned once more, each as a single entry. No task ever holds the occurrence
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
@@ -31,39 +32,43 @@ _INTERVALS = """
 """
 # The positions of the suffix array that meet their intervals in one call.
 _CELL = 2**14
+# More suffixes than a text can have.
+_UNCUT = 2**31
 
 
 class RepeatIndex:
     """The strings of at least ``min_length`` UTF-8 bytes that occur more than once in ``documents`` (doc_id, text).
 
-    Occurrences are compared byte by byte, may overlap, and never cross the end of a document. Null texts are
-    empty, rows with a null doc_id take no part, and other columns are ignored.
+    Occurrences are compared byte by byte, may overlap, and never cross the end of a document. Null texts are empty
+    and texts of any length are searched whole. Rows with a null doc_id take no part, other columns are ignored, and
+    an empty table gives empty results.
 
-    A family of m near copies holds about m * m maximal repeats for each of its members. To keep the work linear,
-    a repeat within which ``reach`` others begin is cut there and goes on as a further group.
-
-    Attributes:
-        groups: one row per repeat: length, n_occurrences, first_doc_id (the smallest that holds it), its interval
-            first_position to last_position, and left_maximal, which is false for the later parts of a cut one.
+    A family of m near copies holds about m * m maximal repeats for each of its members. Removal needs only the bytes
+    that they cover. To stay linear it takes a repeat within which ``reach`` others begin in overlapping parts, which
+    changes no result.
     """
 
     def __init__(self, documents: DataFrame, min_length: int = 50, reach: int = 8, block_bytes: int = BLOCK_BYTES):
         if min_length < 2 or reach < 1:
             raise ValueError("min_length must be at least 2 and reach at least 1")
         self._spark = documents.sparkSession
-        with short_lived_shuffles(self._spark):
-            self._blocks = store_blocks(texts_of(documents), Scratch(self._spark), block_bytes)
-            self._suffixes = build_suffix_array(self._blocks, min_length, reach, block_bytes)
-            self.groups = _maximal_repeats(self._suffixes, min_length)
+        self._min_length, self._reach, self._block_bytes = min_length, reach, block_bytes
+        self._blocks = store_blocks(texts_of(documents), Scratch(self._spark), block_bytes)
+
+    @property
+    def groups(self) -> DataFrame:
+        """Every maximal repeat, whole: length, n_occurrences, first_doc_id and its interval of the suffix array."""
+        return self._whole[1]
 
     def occurrences(self) -> DataFrame:
         """Each of the ``groups`` with the doc_id and the start, in bytes, of every one of its occurrences."""
+        suffixes, groups = self._whole
         in_cell = f"greatest(first_position, cell * {_CELL}), least(last_position, (cell + 1) * {_CELL} - 1)"
         return (
-            self._groups_by_cell()
+            _by_cell(groups)
             .withColumn("position", F.explode(F.expr(f"sequence({in_cell})")))
-            .join(self._suffixes, "position")
-            .select(*self.groups.columns, "doc_id", "start")
+            .join(suffixes, "position")
+            .select(*groups.columns, "doc_id", "start")
         )
 
     def remove_later_copies(self) -> DataFrame:
@@ -72,10 +77,11 @@ class RepeatIndex:
         Every occurrence of a repeat is removed, except those in the smallest doc_id that holds it. So rows with the
         same doc_id take nothing from each other. A run may begin or end inside a character.
         """
-        suffixes = self._suffixes.selectExpr(
+        suffixes, groups = self._build(self._reach)
+        suffixes = suffixes.selectExpr(
             f"position DIV {_CELL} AS own_cell", "position", "doc_id", "block", "row", "start"
         )
-        groups = self._groups_by_cell().drop("n_occurrences", "left_maximal")
+        groups = _by_cell(groups).drop("n_occurrences", "left_maximal")
         with short_lived_shuffles(self._spark):
             copies = materialize(
                 suffixes.groupBy("own_cell")
@@ -89,9 +95,20 @@ class RepeatIndex:
 
         return deliver(self._blocks, copies, clean, CLEANED)
 
-    def _groups_by_cell(self) -> DataFrame:
-        cells = F.expr(f"sequence(first_position DIV {_CELL}, last_position DIV {_CELL})")
-        return self.groups.withColumn("cell", F.explode(cells))
+    @cached_property
+    def _whole(self) -> tuple[DataFrame, DataFrame]:
+        return self._build(_UNCUT)
+
+    def _build(self, reach: int) -> tuple[DataFrame, DataFrame]:
+        """The suffix array and its repeats."""
+        with short_lived_shuffles(self._spark):
+            suffixes = build_suffix_array(self._blocks, self._min_length, reach, self._block_bytes)
+            return suffixes, _maximal_repeats(suffixes, self._min_length)
+
+
+def _by_cell(groups: DataFrame) -> DataFrame:
+    cells = F.expr(f"sequence(first_position DIV {_CELL}, last_position DIV {_CELL})")
+    return groups.withColumn("cell", F.explode(cells))
 
 
 class Interval(NamedTuple):

@@ -74,7 +74,7 @@ def test_groups_are_exactly_the_maximal_repeats_with_all_occurrences(spark):
 
     groups = defaultdict(set)
     with settings(spark, MANY_PARTS):
-        index = RepeatIndex(documents(spark, records), min_length=6, reach=1000)
+        index = RepeatIndex(documents(spark, records), min_length=6)
         for row in index.occurrences().collect():
             assert row.left_maximal
             groups[row.length, row.n_occurrences, row.first_doc_id, row.first_position].add((row.doc_id, row.start))
