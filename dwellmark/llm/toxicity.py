@@ -40,7 +40,7 @@ class SeverityModel:
 
 
 def fit_severity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 8000, max_features: int = 2000, penalty: float = 0.1
+    documents: DataFrame, labels: DataFrame, max_examples: int = 8000, penalty: float = 0.1
 ) -> SeverityModel:
     """Learn from the ``documents`` (doc_id, text) that ``labels`` (doc_id, grade) grade. Grade 0 is harmless.
 
@@ -49,8 +49,7 @@ def fit_severity(
 
     Args:
         max_examples: the bound on the labelled rows of each grade that are learned from. They are weighted back to
-            the grades' true shares.
-        max_features: the bound on the features, of which those most related to the grade are chosen.
+            the grades' true shares. Every feature of theirs that is related to the grade is used.
         penalty: the strength of the L2 regularisation.
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("grade").cast("int")).dropna()
@@ -60,7 +59,7 @@ def fit_severity(
         examples = scratch.hold(
             texts_of(documents).join(drawn, "doc_id").groupBy("text", "grade").agg(F.max("weight").alias("weight"))
         )
-        features = _telling_features(examples, max_features)
+        features = _telling_features(examples)
         rows = _feature_rows(examples, features).toArrow().sort_by("ticket")
     if not rows.num_rows:
         return SeverityModel(features, np.empty(0), np.empty(0), np.zeros(1))
@@ -77,7 +76,7 @@ def grade_documents(documents: DataFrame, model: SeverityModel, max_severity: fl
     grade the median, on a tie the lower. A document is toxic if expected_severity exceeds ``max_severity``.
 
     Whole texts are read and nothing is shuffled. A text that is null or has no word surely has the lowest grade.
-    Repeated rows and null ids each get a result, and other columns are ignored.
+    Repeated rows and null ids each get a result, other columns are ignored, and an empty table stays empty.
     """
     graded = documents.select("doc_id", _severity(model).alias("severity")).select("doc_id", "severity.*")
     return graded.withColumn("toxic", F.col("expected_severity") > max_severity)
@@ -127,8 +126,8 @@ def _feature_uses(words: Words, index: HashIndex) -> tuple[np.ndarray, np.ndarra
     return texts, features, 100 / (np.diff(words.offsets)[texts] + PRIOR_WORDS)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the features whose presence says most about the grade, by Pearson's chi-squared statistic."""
+def _telling_features(examples: DataFrame) -> np.ndarray:
+    """The hashes of the features whose presence is related to the grade, by Pearson's chi-squared statistic."""
     sizes = dict(examples.groupBy("grade").count().collect())
     if len(sizes) < 2:
         return np.empty(0, np.uint64)
@@ -156,10 +155,8 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         .groupBy("feature")
         .agg(total.alias("texts"), evidence.alias("evidence"))
         .where((F.col("texts") > 1) & (F.col("evidence") >= _MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(limit)
     )
-    return np.sort(np.array([row.feature for row in chosen.collect()], np.int64).view(np.uint64))
+    return np.sort(chosen.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _feature_rows(examples: DataFrame, chosen: np.ndarray) -> DataFrame:

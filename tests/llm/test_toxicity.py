@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -52,6 +54,29 @@ def test_held_out_texts_get_their_grade_from_unseen_word_forms(spark, model):
         assert row.toxic == (truth[row.doc_id] > 0)
 
 
+def test_all_telling_features_are_used_and_the_fit_equals_a_dense_one(spark):
+    prose = Prose(2, vocabulary=2500)
+    grades = np.array([0, 1] * 100)
+    texts = [prose.choices(prose.vocabulary[1000 * grade :][:1500], k=300) for grade in grades]
+    stems = [Counter((word[:n], n) for word in text for n in (*range(3, len(word) + 1), None)) for text in texts]
+    holders = [Counter(stem for counts in stems[grade::2] for stem in counts) for grade in (0, 1)]
+    telling = [stem for stem, n in (holders[0] + holders[1]).items() if (n - 2 * holders[0][stem]) ** 2 >= 9 * n]
+    matrix = np.array([[counts[stem] * 100 / (300 + 100) for stem in telling] for counts in stems])
+
+    # Newton's method on the kernel of the features, in which a large constant stands for the free threshold.
+    kernel, scores = matrix @ matrix.T / 30 + 1e6, np.zeros(len(texts))
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-scores))
+        curvature = np.eye(len(texts)) + kernel * (chances * (1 - chances))
+        scores -= np.linalg.solve(curvature, scores - kernel @ (grades - chances))
+
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    model = fit_severity(corpus, labels(spark, enumerate(grades)), penalty=30)
+    assert len(model.features) == len(telling) > 2000
+    graded = sorted(rows(grade_documents(corpus, model), "doc_id", "expected_severity"))
+    assert [severity for _, severity in graded] == pytest.approx(chances, abs=1e-3)
+
+
 def test_odd_rows(spark, model):
     clean = [(1, None), (2, ""), (3, "?!"), (4, text_of(0)), (None, text_of(0))]
     given = documents(spark, [*clean, *clean, (5, text_of(4, 50_000)), (None, text_of(2))])
