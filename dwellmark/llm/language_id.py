@@ -102,7 +102,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     from 0 to 1. lang is the same unless the text is ``rejected`` as too distant; then it is ``und``.
 
     Whole texts are read, and nothing else. A text that is null or has no letter, and any text under a model that
-    learned no language, is rejected with nearest ``und`` and score 0. Repeated rows and null ids each get a result.
+    learned no language, is rejected with nearest ``und`` and score 0. Repeated rows and null ids each get a result,
+    and an empty table gives an empty one.
     """
     shared, schema = documents.sparkSession.sparkContext.broadcast(vars(model)), arrow_schema(PREDICTIONS)
 

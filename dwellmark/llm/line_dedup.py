@@ -22,7 +22,7 @@ def drop_shared_lines(documents: DataFrame, min_length: int = 20, min_documents:
     """``documents`` (doc_id, text and any other columns) with the lines that ``keep_bitmaps`` drops taken out.
 
     The other lines stay as they are, joined by \\n. Every row stays, in the worst case with an empty text, and a
-    null text stays null.
+    null text stays null. Texts and lines of any length are read whole, and an empty table stays empty.
     """
     joined = _with_kept_lines(documents, keep_bitmaps(documents, min_length, min_documents))
     text = F.coalesce(F.array_join("kept_lines", "\n"), "document.text")

@@ -23,6 +23,7 @@ from dwellmark.llm.arrays import Groups, HashIndex, mix, ranges
 from dwellmark.llm.batches import Batches, in_pieces, texts_of
 from dwellmark.operators.graphs import connected_components
 from dwellmark.operators.merging import union_all
+from dwellmark.operators.ordering import first_per_group
 from dwellmark.runtime import Scratch, materialize, short_lived_shuffles
 
 BITS = 64
@@ -46,7 +47,7 @@ def simhash_groups(
 
     A text that is null or has no words has fingerprint 0, which is linked like any other. Rows with the same
     doc_id each get a result. Rows with a null doc_id take no part and have a null component_id. Other columns are
-    ignored.
+    ignored, texts of any length are read whole, and an empty table gives an empty result.
     """
     spark = documents.sparkSession
     with Scratch(spark) as scratch, short_lived_shuffles(spark):
@@ -73,7 +74,8 @@ def simhash_groups(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The rows of ``documents``, with all their columns, that are the first of their ``simhash_groups``.
 
-    Of rows that repeat both a doc_id and its text, one stays. Rows with a null doc_id all stay.
+    Of rows that repeat both a doc_id and its text, the one that sorts first as JSON stays. Rows with a null doc_id
+    all stay.
     """
     verdicts = materialize(
         simhash_groups(documents, shingle_words, max_distance)
@@ -86,7 +88,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     kept, repeated = documents.join(verdicts, is_named, "left_anti"), verdicts.where("is_first")
     if repeated.isEmpty():
         return kept
-    return kept.union(documents.join(repeated, is_named, "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeats = documents.join(repeated, is_named, "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
+    return kept.union(first_per_group(repeats, ["doc_id", "text"], [F.to_json("row")]).select("row.*"))
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,31 @@ def test_odd_rows_and_unknown_languages(spark, model):
             assert row.lang == ("und" if row.doc_id == 4 else "bb")
 
 
+def test_scores_equal_tf_idf_over_unhashed_ngrams_and_a_tie_goes_to_the_first_language(spark):
+    def ngrams(text):
+        return Counter(f" {text} "[start : start + n] for n in (1, 2, 3) for start in range(len(text) + 3 - n))
+
+    def unit(weights):
+        return Counter({ngram: weight / math.hypot(*weights.values()) for ngram, weight in weights.items()})
+
+    def vector(text):
+        idf = {ngram: 1 + math.log((1 + len(known)) / (1 + holders[ngram])) for ngram in ngrams(text)}
+        return unit({ngram: (1 + math.log(count)) * idf[ngram] for ngram, count in ngrams(text).items()})
+
+    writers = {"aa": Prose(5, 20, "abc"), "bb": Prose(6, 20, "bcd")}
+    known = [(lang, prose.text(9)) for lang, prose in writers.items() for _ in range(10)]
+    known += [("zz", text) for lang, text in known if lang == "bb"]
+    holders = Counter(ngram for _, text in known for ngram in ngrams(text))
+    centroids = {name: unit(sum((vector(text) for lang, text in known if lang == name), Counter())) for name in writers}
+
+    texts = [prose.text(4) for prose in writers.values() for _ in range(10)]
+    model = fit_languages(examples(spark, known), centroids=1)
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        own = vector(texts[row.doc_id])
+        score, nearest = max((sum(own[ngram] * mean[ngram] for ngram in own), lang) for lang, mean in centroids.items())
+        assert (row.nearest, row.score) == (nearest, pytest.approx(score, abs=1e-5))
+
+
 def test_model_does_not_depend_on_partitions(spark, labelled, model):
     assert np.array_equal(fit_languages(examples(spark, labelled[::-1], 1), centroids=2).centroids, model.centroids)
 

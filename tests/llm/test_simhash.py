@@ -77,3 +77,9 @@ def test_query_equals_brute_force(spark, tiny_data):
     prints = {doc_id: fingerprint(text) for doc_id, text in stored(tiny_data, "documents", "doc_id", "text")}
     expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in components(prints).items()]
     assert bag(near_duplicate_documents(spark, tiny_data)) == Counter(expected)
+
+
+def test_the_same_row_stays_among_repeats_that_differ_in_other_columns(spark):
+    schema = {"doc_id": pa.int64(), "text": pa.string(), "row": pa.string()}
+    given = frame(spark, [(1, "one text", source) for source in "bac"], schema, partitions=1)
+    assert rows(simhash.drop_near_duplicates(given), *schema) == [(1, "one text", "a")]
