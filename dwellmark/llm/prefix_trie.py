@@ -151,14 +151,15 @@ def _nodes(steps: DataFrame, scratch: Scratch, max_task_nodes: int) -> DataFrame
             F.count("*").alias("n_convs"),
             F.expr("count_if(remaining = 0) AS n_ends"),
             F.expr("sum(remaining + 1) AS weight"),
+            F.lit(_ROOT).alias("root"),
         )
     )
     own = {"n_leaves": F.expr("bigint(n_ends = n_convs)"), "saved_chars": F.expr("(n_convs - 1) * n_chars")}
-    forest = nodes.withColumns({**own, "root": F.lit(_ROOT), "path": F.col("conv_id")})
+    forest = nodes.withColumns({**own, "path": F.col("conv_id")})
     paths = steps.selectExpr("conv_id AS path", "node", "parent")
     children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     return (
-        nodes.drop("weight")
+        nodes.drop("weight", "root")
         .join(nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id"), "parent", "left")
         .join(children, "node", "left")
         .fillna(0, "n_children")
