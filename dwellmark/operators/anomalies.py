@@ -16,7 +16,7 @@ from dwellmark.operators.audience import USER_ATTRIBUTES
 from dwellmark.operators.calendar import fill_calendar
 from dwellmark.operators.ordering import first_per_group, top_per_group
 from dwellmark.runtime import materialize
-from dwellmark.vocabulary import FUNNEL, UNKNOWN
+from dwellmark.vocabulary import FUNNEL
 
 EVENT_DIMENSIONS = ("referrer", "device_type", "content_id")
 CONTENT_ATTRIBUTES = ("content_category", "content_type")
@@ -28,6 +28,7 @@ MIN_NOISE = 0.01
 # The share of the median day's events from which a day counts as having regular traffic.
 REGULAR_TRAFFIC = 0.25
 
+_PARTS = ("contribution", "usual_share")
 _CONTEXT = ("event_date", "user_id", *EVENT_DIMENSIONS)
 
 
@@ -46,8 +47,8 @@ def explain_kpi_changes(
     left aside, so that an incident does not echo through the following weeks. A day is unusual if it is at least
     ``threshold`` robust standard deviations off (``z_score``). For each such day, and each audience, source and
     content ``dimension``, the ``n`` segments that pushed furthest in that direction are listed with their
-    ``contribution`` in the KPI's unit and their ``share_of_change``. For dau and churn, a user's day belongs to
-    the source and content of its first event.
+    ``contribution`` in the KPI's unit, their ``share_of_change`` and their ``usual_share`` of the traffic. Null is a
+    segment of its own. For dau and churn, a user's day belongs to the source and content of its first event.
 
     Every event counts, unless ``as_of`` asks for the state on an earlier day. Findings after the last day with
     regular traffic are ``provisional``, and churn is judged only where its follow-up was over by that day.
@@ -64,12 +65,25 @@ def explain_kpi_changes(
     largest_first = [F.round("share_of_change", 9).desc(), "segment"]
     return (
         top_per_group(shares.where("share_of_change > 0"), group, largest_first, n)
-        .select(*group, "place", "segment", "value", "expected", "z_score", "contribution", "share_of_change")
+        .select(*group, "place", "segment", "value", "expected", "z_score", *_PARTS, "share_of_change")
         .withColumn("provisional", F.col("event_date") > as_of)
         .orderBy(*group, "place")
     )
 
 
+def strongest_causes(findings: DataFrame) -> DataFrame:
+    """For each day and metric of ``explain_kpi_changes``, the best segment of each dimension, strongest first.
+
+    A cause is as strong as its share of the change exceeds its usual share, so a segment is not blamed for its size.
+    """
+    finding = ["event_date", "metric"]
+    strongest = [F.expr("round(share_of_change - usual_share, 9)").desc(), "dimension", "segment"]
+    best = first_per_group(findings.withColumnRenamed("kpi", "metric"), [*finding, "dimension"], strongest)
+    place = F.row_number().over(Window.partitionBy(finding).orderBy(strongest)).cast("long")
+    ranked = best.select(*finding, place.alias("place"), "dimension", "segment", "value", "expected")
+    return ranked.orderBy(*finding, "place")
+
+
 def _last_regular_day(events: DataFrame) -> date | None:
     """The last day that has more than the few events which fast device clocks date ahead."""
     usual = F.median("count").over(Window.partitionBy())
@@ -146,18 +160,20 @@ def _contributions(observations: DataFrame, unusual: DataFrame, users: DataFrame
     )
 
     def regroup(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
-        pairs = ", ".join(f"'{name}', coalesce(string({name}), '{UNKNOWN}')" for name in dimensions)
+        pairs = ", ".join(f"'{name}', string({name})" for name in dimensions)
         return (
             rows.selectExpr("*", f"stack({len(dimensions)}, {pairs}) AS (dimension, segment)")
             .groupBy("kpi", F.col("explained_date").alias("event_date"), "dimension", "segment")
-            .agg(*summed("contribution"))
+            .agg(*summed(*_PARTS))
         )
 
-    weighted = observations.join(weights, ["kpi", "event_date"]).withColumn(
-        "contribution", F.expr("weight * (amount - expected * base)")
+    weighted = observations.join(weights, ["kpi", "event_date"]).selectExpr(
+        "*",
+        "weight * (amount - expected * base) AS contribution",
+        "greatest(-weight, 0) * if(kpi = 'dau', amount / expected, base) AS usual_share",
     )
     by_user, by_content = (
-        weighted.groupBy("kpi", "explained_date", key).agg(*summed("contribution")) for key in ("user_id", "content_id")
+        weighted.groupBy("kpi", "explained_date", key).agg(*summed(*_PARTS)) for key in ("user_id", "content_id")
     )
     return (
         regroup(weighted, EVENT_DIMENSIONS)

@@ -65,7 +65,10 @@ def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_kpi_changes(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Unusual days in activity, click-through rate, dwell and churn, with the segments behind them."""
     tables = Tables(spark, data_dir)
-    return anomalies.explain_kpi_changes(tables["fact_user_events"], tables["dim_users"], tables["dim_contents"], as_of)
+    events = tables["fact_user_events"].union(tables["incident_events"])
+    # Mean dwell has a long tail, and strays by three or four standard deviations on ordinary days.
+    findings = anomalies.explain_kpi_changes(events, tables["dim_users"], tables["dim_contents"], as_of, threshold=5)
+    return anomalies.strongest_causes(findings)
 
 
 def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,7 @@ INPUT_TABLES = {
     "dim_contents": DIM_CONTENTS,
     "dim_event_types": DIM_EVENT_TYPES,
     "fact_user_events": FACT_USER_EVENTS,
+    "incident_events": FACT_USER_EVENTS,
     "fact_events": FACT_EVENTS,
     "raw_users": _extract(*USERS.names),
     "raw_contents": _extract(*CONTENTS.names),

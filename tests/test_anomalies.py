@@ -3,10 +3,13 @@
 import random
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 
-from dwellmark.operators.anomalies import explain_kpi_changes
-from tests.support import at, day, event, event_log, rows, table
+from dwellmark.operators.anomalies import explain_kpi_changes, strongest_causes
+from dwellmark.plans.catalog import QUERIES
+from tests.conftest import sample_tables
+from tests.support import at, database, day, event, event_log, rows, table
 
 AS_OF = day("03-15")
 OUTAGE, CAMPAIGN, BROKEN_LINKS, STUCK_PLAYER = day("03-10"), day("03-04"), day("03-12"), day("03-13")
@@ -42,7 +45,7 @@ def findings(spark):
     [
         ("dau", CAMPAIGN, 1, "acquisition_channel", "banner"),
         ("churn_rate_7d", CAMPAIGN, 1, "acquisition_channel", "banner"),
-        ("dau", OUTAGE, -1, "acquisition_channel", "unknown"),
+        ("dau", OUTAGE, -1, "acquisition_channel", None),
         ("ctr", BROKEN_LINKS, -1, "referrer", "push"),
         ("avg_dwell_seconds", STUCK_PLAYER, 1, "content_id", "1"),
         ("avg_dwell_seconds", STUCK_PLAYER, 1, "content_type", "video"),
@@ -50,11 +53,18 @@ def findings(spark):
 )
 def test_incident_is_traced_to_its_cause(findings, kpi, date, direction, dimension, segment):
     cause = findings.set_index(["kpi", "event_date", "dimension", "place"]).loc[kpi, date, dimension, 1]
-    assert cause.segment == segment
+    assert cause.segment == segment if segment else cause.isna().segment
     assert cause.z_score * direction >= 3
     assert cause.share_of_change > 0.8
 
 
+def test_a_specific_cause_ranks_above_segments_that_hold_everything(spark, findings):
+    causes = strongest_causes(spark.createDataFrame(pa.Table.from_pandas(findings))).where("place = 1")
+    first = {(date, metric): cause for date, metric, *cause in rows(causes.drop("place", "value", "expected"))}
+    assert first[CAMPAIGN, "dau"] == ["acquisition_channel", "banner"]
+    assert first[BROKEN_LINKS, "ctr"] == ["referrer", "push"]
+
+
 def test_weekends_and_noise_raise_few_alarms(findings):
     assert len(set(findings.event_date) - {OUTAGE, CAMPAIGN, BROKEN_LINKS, STUCK_PLAYER}) <= 2
 
@@ -90,3 +100,31 @@ def test_an_incident_does_not_echo_and_a_lasting_change_becomes_normal(spark, bu
     dimensions = table(spark, "dim_users", []), table(spark, "dim_contents", [])
     found = explain_kpi_changes(event_log(spark, records), *dimensions).where("kpi = 'dau'")
     assert set(rows(found, "event_date", "expected")) == {(moments[offset].date(), 20) for offset in alarms}
+
+
+def test_query_names_the_incidents_of_the_sample_and_few_other_days(spark):
+    data_dir = sample_tables("sf0.1")
+    connection = database(data_dir)
+    connection.execute("""
+        CREATE VIEW log AS FROM (FROM fact_user_events UNION ALL FROM incident_events)
+        JOIN dim_users USING (user_id) LEFT JOIN dim_contents USING (content_id) WHERE event_date <= '2026-03-24'
+    """)
+
+    def top(column, measure, n=1):
+        ranked = connection.execute(f"SELECT {column} FROM log GROUP BY 1 ORDER BY {measure} DESC NULLS LAST LIMIT {n}")
+        return [value for (value,) in ranked.fetchall()]
+
+    [busiest] = top("event_date", "count(DISTINCT user_id)")
+    [longest] = top("event_date", "avg(nullif(dwell_seconds, 0)) FILTER (event_type = 'view_end')")
+    gain = " - ".join(f"count(DISTINCT user_id) FILTER (event_date = DATE '{busiest}' - {lag})" for lag in (0, 1))
+    dwell = f"sum(dwell_seconds) FILTER (event_date = '{longest}' AND event_type = 'view_end')"
+    incidents = [(busiest, "dau", dimension, gain) for dimension in ("acquisition_channel", "referrer", "content_id")]
+    incidents += [(busiest, "churn_rate_7d", "acquisition_channel", gain)]
+    incidents += [(longest, "avg_dwell_seconds", dimension, dwell) for dimension in ("device_type", "content_type")]
+    for date in top("event_date", "-count_if(event_type = 'click') / count_if(event_type = 'impression')", 2):
+        incidents.append((date, "ctr", "referrer", f"count_if(event_date = '{date}' AND event_type = 'impression')"))
+
+    causes = QUERIES["explain_kpi_changes"](spark, data_dir).where("place <= 6 AND event_date <= '2026-03-24'")
+    found = set(rows(causes, "event_date", "metric", "dimension", "segment"))
+    assert {(*finding, name, str(*top(name, measure))) for *finding, name, measure in incidents} - found == set()
+    assert len({date for date, *_ in found}) <= 12
