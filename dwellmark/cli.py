@@ -5,7 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,8 @@ from dwellmark.functions.times import utc_now
 from dwellmark.jobs import flat_load, marts, migration, reports, sketches, star_load
 from dwellmark.jobs.housekeeping import rewrite_scattered
 from dwellmark.jobs.nightly import run_nightly
+from dwellmark.jobs.quarantine import quarantine_crawlers
+from dwellmark.operators.automation import BURST_CONTENTS, BURST_SPAN
 from dwellmark.operators.cleaning import MissingColumns
 from dwellmark.operators.quality import ConstraintViolation
 from dwellmark.operators.requests import DEFAULT_REFERRER
@@ -99,6 +101,12 @@ def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({"inserted_rows": inserted}))
 
 
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the events of crawler sessions out of a flat warehouse's log, and correct its daily tables."""
+    span = timedelta(seconds=args.seconds)
+    print(json.dumps(asdict(quarantine_crawlers(Warehouse(spark, args.warehouse), args.at, span, args.contents))))
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite what streams have scattered over many small folders. Run it while they pause."""
     rewrite_scattered(Warehouse(spark, args.warehouse), STREAMED_TABLES, args.max_folders)
@@ -192,6 +200,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(store_sketches, "warehouse").add_argument("--days", type=date.fromisoformat, nargs="+")
     add(compact, "warehouse").add_argument("--max-folders", type=int, default=32, help="leave tidier periods alone")
 
+    options = add_writer(quarantine, "warehouse")
+    options.add_argument("--contents", type=int, default=BURST_CONTENTS, help="a crawler opens at least so many")
+    options.add_argument("--seconds", type=float, default=BURST_SPAN.total_seconds(), help="within this time")
+
     options = add(report, "warehouse", "output")
     options.add_argument("--suite", choices=SUITES, required=True)
     options.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date())

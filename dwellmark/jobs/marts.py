@@ -1,6 +1,6 @@
 """Building and refreshing the stored daily tables.
 
-A mart row's metrics are replaced, it keeps its created_at, and no row is deleted. The incremental refreshes keep a
+A refresh replaces a mart row's metrics, keeps its created_at and deletes no row. The incremental ones keep a
 high-water mark in the event log, so repeating one is harmless and a skipped one is caught up by the next.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.measures import is_type, summed
 from dwellmark.functions.times import time_literal, utc_now
-from dwellmark.jobs.progress import take_new_rows
+from dwellmark.jobs.progress import clear_mark, take_new_rows
 from dwellmark.operators.dimensions import with_event_type
 from dwellmark.operators.marts import ADDITIVE, content_daily, content_daily_star, count_with_viewers, with_rates
 from dwellmark.operators.merging import unseen_rows, upsert_rows
@@ -70,6 +70,22 @@ def refresh_dau(change: Change) -> None:
         change.rewrite(flat.DAU, change.read(flat.DAU).union(added).groupBy("event_date").agg(*summed("dau")))
 
 
+def rebuild_flat_tables(change: Change, at: datetime) -> None:
+    """Recompute whichever marts and daily users are stored after events have left the log, and drop stale rows."""
+    for mart in (flat.MART, flat.SLIM_MART):
+        if not change.is_empty(mart):
+            rows = change.hold(content_daily(change.read(flat.EVENTS)).withColumn("created_at", time_literal(at)))
+            stored = change.read(mart, matching=rows.select(*mart.key))
+            change.rewrite(mart, upsert_rows(stored, rows.to(mart.schema), mart.key, keep=["created_at"]))
+    has_dau = not change.is_empty(flat.DAU)
+    for table in (flat.MART_COUNTS, flat.VIEWERS, flat.USER_DAYS, flat.DAU):
+        change.clear(table)
+    for refreshed in (flat.MART, flat.DAU):
+        clear_mark(change, refreshed.name)
+    if has_dau:
+        refresh_dau(change)
+
+
 def catch_up_star_mart(warehouse: Warehouse, at: datetime) -> None:
     """Recompute the days of ``star.MART`` that have received facts since the last call; the first time, all."""
     with warehouse.change() as change:

@@ -20,6 +20,11 @@ def write_mark(change: Change, job: str, key: int) -> None:
     change.rewrite(_marks(job), change.spark.range(0, 1, 1, 1).select(F.lit(key).alias("last_key")))
 
 
+def clear_mark(change: Change, job: str) -> None:
+    """Make the job start from the beginning."""
+    change.clear(_marks(job))
+
+
 def take_new_rows(change: Change, log: Table, job: str) -> DataFrame:
     """The rows of ``log`` above the job's mark, whichever job appended them, and move the mark past them."""
     taken, last_key = read_mark(change, job), change.last_key(log)

@@ -1,10 +1,13 @@
-"""Reading, cleaning and checking raw input, without storing it."""
+"""Reading, cleaning and checking raw input."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellmark.functions.times import utc_now
+from dwellmark.jobs.quarantine import SCREENED_SESSIONS, quarantine_crawlers
 from dwellmark.operators import cleaning, constraints, event_files
-from dwellmark.plans.workspace import flat_events, raw_extracts
+from dwellmark.plans.workspace import flat_events, private_warehouse, raw_extracts
 from dwellmark.sources.tables import Tables
+from dwellmark.warehouse import flat
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +69,12 @@ def validate_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event CSV file, its faults and whether the strict flat load takes it."""
     tables = Tables(spark, data_dir)
     return event_files.validate_files(tables["event_csv_lines"], tables["dim_users"], tables["dim_contents"])
+
+
+def quarantine_automated_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session with its fastest burst of contents, after the events of crawlers have been set aside."""
+    warehouse = private_warehouse(spark, data_dir, flat.EVENTS)
+    with warehouse.change() as change:
+        change.append(flat.EVENTS, Tables(spark, data_dir)["incident_events"])
+    quarantine_crawlers(warehouse, utc_now())
+    return warehouse.read(SCREENED_SESSIONS)

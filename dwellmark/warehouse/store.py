@@ -167,6 +167,11 @@ class Change(Snapshot):
             raise ValueError(f"These days of {table.name} do not have folders of their own")
         return self._write(table, rows, periods)
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        if not self.is_empty(table):
+            self._record(table, replaces=[ALL_TIME], last_key=self.last_key(table))
+
     def upsert(
         self, table: Table, rows: DataFrame, keep: Sequence[str] = (), days: Collection[date] | None = None
     ) -> Written:
