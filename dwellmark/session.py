@@ -18,7 +18,6 @@ SETTINGS = {
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,7 +25,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("dwellmark").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
-        # Stream state is not coalesced, and the default of 200 partitions is slow on one machine.
-        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    on_one_machine = {
+        # Stream state is not coalesced, and the default of 200 partitions is slow.
+        "spark.sql.shuffle.partitions": context.defaultParallelism,
+        # A job to list a table's folders takes longer than listing them.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 4096,
+    }
+    for key, value in on_one_machine.items():
+        if context.master.startswith("local") and not context.getConf().contains(key):
+            spark.conf.set(key, value)
     return spark

@@ -5,6 +5,7 @@ small numbered marker names it. A job that stops earlier leaves only folders tha
 """
 
 import json
+import sys
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -37,7 +38,7 @@ class Write:
     """
 
     table: str
-    schema: dict
+    schema: str
     qualify: str | None
     folders: dict[str, str] = field(default_factory=dict)
     replaces: Sequence[str] = ()
@@ -83,7 +84,7 @@ class Snapshot:
         """
         if isinstance(table, str):
             newest = next(self._newest_first(table))
-            table = Table(table, StructType.fromJson(newest.schema), qualify=newest.qualify)
+            table = Table(table, StructType.fromJson(json.loads(newest.schema)), qualify=newest.qualify)
         folders, wanted = self.folders(table), F.lit(True)
         if days is not None:
             periods = {ALL_TIME, *map(table.grain.period_of, days)}
@@ -205,7 +206,7 @@ class Change(Snapshot):
         return written
 
     def _record(self, table: Table, **facts) -> None:
-        self.writes.append(Write(table.name, table.schema.jsonValue(), table.qualify, **facts))
+        self.writes.append(Write(table.name, table.schema.json(), table.qualify, **facts))
 
 
 class Warehouse:
@@ -225,7 +226,7 @@ class Warehouse:
         while self._markers.has(name := _marker_after(state)):
             marker = json.loads(self._markers.read_text(name))
             state.version += 1
-            state.writes += (Write(**write) for write in marker["writes"])
+            state.writes += (Write(**write | {"schema": sys.intern(write["schema"])}) for write in marker["writes"])
             state.batches |= marker["batches"]
         self._known = state
         return state
