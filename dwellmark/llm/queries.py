@@ -1,7 +1,7 @@
 """The operators as ready-made queries, with production parameters.
 
-Each takes a session and a folder that holds the tables it needs as ``NAME.parquet``: documents (doc_id, text, lang),
-labels (doc_id, toxic), benchmark (item_id, text), pages (page_id, url, html) or embeddings (vec_id, embedding).
+Most take a session and a folder that holds the tables they need as ``NAME.parquet``: documents (doc_id, text, lang),
+labels (doc_id, toxic), benchmark (item_id, text), pages (page_id, url, html) or embeddings (vec_id, embedding, label).
 Where an operator's output is as large as the corpus, its query returns a digest of it.
 """
 
