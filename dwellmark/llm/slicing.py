@@ -42,27 +42,28 @@ class SlicedCodebook:
         An empty cube grows by a third. Otherwise it grows to the distance of its best candidate, beyond which no
         entry can be as near.
         """
-        indexes = np.full(len(points), -1)
-        distances = np.full(len(points), np.iinfo(np.int64).max)
+        indexes, distances = np.empty((2, len(points)), np.int64)
         pending, radii = np.arange(len(points)), np.full(len(points), self._initial_radius)
-        measured = np.zeros((len(points), self._prefix_masks.shape[2]), np.uint64)
         while len(pending):
             masks = self.candidates(points[pending], radii)
-            self._measure(points, pending, masks & ~measured, indexes, distances)
-            best = np.sqrt(distances[pending]).astype(np.int64)
-            needed = np.where(indexes[pending] < 0, radii + radii // 3, best) + 1
-            is_open = needed > radii
-            pending, radii, measured = pending[is_open], needed[is_open], masks[is_open]
+            has_any, needed = masks.any(axis=1), radii + radii // 3 + 1
+            rows = pending[has_any]
+            indexes[rows], distances[rows] = self._best_candidates(points[rows], masks[has_any])
+            needed[has_any] = np.sqrt(distances[rows]).astype(np.int64) + 1
+            pending, radii = pending[needed > radii], needed[needed > radii]
         return indexes, distances
 
-    def _measure(
-        self, points: np.ndarray, rows: np.ndarray, masks: np.ndarray, indexes: np.ndarray, distances: np.ndarray
-    ) -> None:
-        """Improve the ``indexes`` and ``distances`` of some rows by the entries in their masks."""
+    def _best_candidates(self, points: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest of the entries in each point's mask, and the squared distance to it."""
         norms = np.square(points).sum(axis=1)
-        is_candidate = np.unpackbits(np.ascontiguousarray(masks.view(np.uint8).T), axis=0, bitorder="little")
-        for index, (entry, norm, chosen) in enumerate(zip(self._entries, self._norms, is_candidate.view(bool))):
-            near = rows[chosen]
-            distance = norms[near] - 2 * (points.take(near, axis=0) @ entry) + norm
-            is_better = distance - (index < indexes[near]) < distances[near]
-            indexes[near[is_better]], distances[near[is_better]] = index, distance[is_better]
+        # Products of floats are faster, and exact as long as every sum fits their mantissa.
+        bound = 3 * max(norms.max(initial=0), self._norms.max())
+        kind = np.float32 if bound < 2**23 else np.float64 if bound < 2**52 else np.int64
+        points, doubled = points.astype(kind), -2 * self._entries.astype(kind)
+        is_candidate = np.unpackbits(np.ascontiguousarray(masks.view(np.uint8).T), axis=0, bitorder="little").view(bool)
+        excess = np.full((len(doubled), len(points)), bound + 1, kind)
+        for index in np.flatnonzero(is_candidate.any(axis=1)):
+            near = np.flatnonzero(is_candidate[index])
+            excess[index][near] = points.take(near, axis=0) @ doubled[index] + kind(self._norms[index])
+        least = excess.min(axis=0)
+        return (excess == least).argmax(axis=0), norms + least.astype(np.int64)

@@ -53,10 +53,10 @@ def fit_codebooks(
     """
     if not (1 <= entries <= MAX_ENTRIES and parts >= 1):
         raise ValueError(f"entries must be from 1 to {MAX_ENTRIES}, and parts at least 1")
-    vectors = _in_fixed_point(embeddings.select("vec_id", "embedding"), scale)
+    vectors = _usable(embeddings.select("vec_id", "embedding"))
     longest = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
     first = vectors.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).toArrow()
-    codebooks = Codebooks(_cut(first["embedding"], parts, -(-longest // parts)), scale)
+    codebooks = Codebooks(_cut(first["embedding"], parts, -(-longest // parts), scale), scale)
     for _ in range(rounds if first.num_rows else 0):
         codebooks = _move_to_means(vectors.select("embedding"), codebooks)
     return codebooks
@@ -71,11 +71,11 @@ def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
     The job fails with a ``ValueError`` on a vector that is longer than the codebooks' or so large that its error
     might not fit 64 bits.
     """
-    vectors = _in_fixed_point(embeddings.drop("code", "error"), codebooks.scale)
+    vectors = _usable(embeddings.drop("code", "error"))
     schema = StructType([*vectors.drop("embedding").schema]).add("code", "binary").add("error", "long")
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows, _, indexes, distances in _assigned(batches, codebooks.entries):
+        for rows, _, indexes, distances in _assigned(batches, codebooks):
             codes = binary_column(indexes.T.astype(np.uint8).ravel(), np.arange(rows.num_rows + 1) * len(indexes))
             coded = rows.drop_columns("embedding").append_column("code", codes)
             yield coded.append_column("error", pa.array(distances.sum(axis=0)))
@@ -83,16 +83,15 @@ def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
     return vectors.mapInArrow(encode, schema)
 
 
-def _in_fixed_point(embeddings: DataFrame, scale: int) -> DataFrame:
-    components = F.col("embedding").cast("array<double>")
-    # In Spark NaN is greater than infinity, and a null component makes the condition null.
-    is_finite = F.forall(components, lambda x: F.abs(x) < float("inf"))
-    return embeddings.where(is_finite).withColumn("embedding", F.transform(components, lambda x: F.floor(x * scale)))
+def _usable(embeddings: DataFrame) -> DataFrame:
+    # The overlap is null if the vector or one of its components is.
+    return embeddings.where("NOT arrays_overlap(embedding, array(double('nan'), double('inf'), double('-inf')))")
 
 
-def _cut(vectors: pa.Array | pa.ChunkedArray, parts: int, width: int) -> np.ndarray:
-    """The padded vectors by part, row and position within the part."""
+def _cut(vectors: pa.Array | pa.ChunkedArray, parts: int, width: int, scale: int) -> np.ndarray:
+    """The scaled and padded vectors by part, row and position within the part."""
     components, offsets = elements_of(vectors)
+    components = np.floor(components.astype(np.float64) * scale)
     lengths, limit = np.diff(offsets), int((2**60 / (parts * width)) ** 0.5)
     if lengths.max(initial=0) > parts * width:
         raise ValueError(f"A vector has {lengths.max()} components, but the codebooks cover {parts * width}")
@@ -103,17 +102,17 @@ def _cut(vectors: pa.Array | pa.ChunkedArray, parts: int, width: int) -> np.ndar
     return np.ascontiguousarray(padded.reshape(len(vectors), parts, width).swapaxes(0, 1))
 
 
-def _assigned(batches: Batches, entries: np.ndarray) -> Iterator[tuple]:
+def _assigned(batches: Batches, codebooks: Codebooks) -> Iterator[tuple]:
     """Some rows at a time with their parts, and by part and row the nearest entry and the squared distance to it."""
-    parts, size, width = entries.shape
-    codebooks = [SlicedCodebook(codebook) for codebook in entries if size]
+    parts, size, width = codebooks.entries.shape
+    sliced = [SlicedCodebook(entries) for entries in codebooks.entries if size]
     for batch in batches:
         if batch.num_rows and not size:
             raise ValueError("The codebooks were fitted without any vector")
         for start in range(0, batch.num_rows, _VECTORS_AT_A_TIME):
             rows = batch.slice(start, _VECTORS_AT_A_TIME)
-            points = _cut(rows["embedding"], parts, width)
-            yield rows, points, *np.stack(list(map(SlicedCodebook.nearest, codebooks, points)), axis=1)
+            points = _cut(rows["embedding"], parts, width, codebooks.scale)
+            yield rows, points, *np.stack(list(map(SlicedCodebook.nearest, sliced, points)), axis=1)
 
 
 def _move_to_means(vectors: DataFrame, codebooks: Codebooks) -> Codebooks:
@@ -122,7 +121,7 @@ def _move_to_means(vectors: DataFrame, codebooks: Codebooks) -> Codebooks:
 
     def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         totals, members = np.zeros_like(entries), np.zeros(entries.shape[:2], np.int64)
-        for _, points, indexes, _ in _assigned(batches, entries):
+        for _, points, indexes, _ in _assigned(batches, codebooks):
             chosen = np.arange(len(entries))[:, None], indexes
             np.add.at(totals, chosen, points)
             np.add.at(members, chosen, 1)
