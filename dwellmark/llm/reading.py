@@ -2,7 +2,8 @@
 
 Text that is the same on every page is template, and nodes whose text varies are slots. Adverts and reader comments
 vary too, so the article is the region of slots with the most running text. Markup that names an element as
-furniture is evidence against it, which the wrapper overrules where that element holds the title and most text.
+furniture is evidence against it, which the wrapper overrules where that element holds the title and most of the
+varying text, or nearly all of it.
 """
 
 import math
@@ -46,6 +47,7 @@ class _Reading:
     def __init__(self, root: Node, wrapper: Node | None):
         self._root, self._nodes = root, list(root.walk())
         self._seen = {node: node for node in self._nodes} | dict(match_trees(root, wrapper) if wrapper else ())
+        self._copies = self._copies_among(self._nodes)
         landmarks = self._within(lambda node: node.tag in _LANDMARKS)
         self._excluded = self._furniture() | {node for node in self._menus() if not landmarks[node]}
         self._signed = {node for node in self._signed_records() if not landmarks[node]}
@@ -70,18 +72,17 @@ class _Reading:
             return {}
         articles = max(len(self._seen[slot].texts) for slot in slots)
         article_pages = self._seen[max(slots, key=self._mass.get)].pages
-        # Where a host has many copies of each page, even its articles recur that often.
-        body = max(slots, key=lambda slot: (self._seen[slot] is not slot, self._mass[slot]))
-        copies = max(self._seen[body].texts.values())
+        copies = self._copies_among(slots)
         in_records = self._below({node for node in self._nodes if self._is_repeated(node) and self._varies[node]})
         content = {}
         for slot in slots:
             seen = self._seen[slot]
             # Pages that lack this article's own slot must hold other articles.
             is_proven = min(max(articles, seen.pages // article_pages), seen.pages) >= MIN_ARTICLES
+            is_proven &= seen.pages > copies
             if slot in in_records and _is_numbering(seen) and seen.chars < _SENTENCE_CHARS * seen.uses:
                 content[slot] = {}
-            elif not (is_proven and _rotates_notices(seen, copies)):
+            elif not (is_proven and _is_notice(slot, seen, copies)):
                 content[slot] = seen.constant if is_proven else {}
         return content
 
@@ -123,13 +124,21 @@ class _Reading:
 
     def _furniture(self) -> set[Node]:
         """The marked nodes. Some sites wrap the whole page in a form, or in an element named after its sidebar."""
+        marked = {node for node in self._nodes if node.is_furniture}
         chars = self._within(self._varying_chars)
-        heavy = {node for node in self._nodes if 2 * chars[node] > chars[self._root]}
-        titles = {node for node in self._nodes if node.tag in ("h1", "main")} or {
-            node for node in heavy if node.tag == "article" and not self._is_repeated(node)
-        }
-        has_title = self._within(titles.__contains__)
-        return {node for node in self._nodes if node.is_furniture and not (node in heavy and has_title[node])}
+        heavy = [node for node in marked if 2 * chars[node] > chars[self._root]]
+        if not heavy:
+            return marked
+        titles = self._within(lambda node: node.tag in ("h1", "main"))
+        varies, unmarked = self._within(self._is_varying_slot), self._within(self._varying_chars, marked)
+        is_untitled = not any(node.tag == "h1" and varies[node] for node in self._nodes)
+
+        def holds_article(node: Node) -> bool:
+            is_all = self._seen[node].pages >= MIN_ARTICLES and unmarked[self._root] < _DOUBTFUL_WEIGHT * chars[node]
+            is_article = node.tag == "article" and not self._is_repeated(node)
+            return bool(titles[node] or (is_untitled and varies[node] and (is_all or is_article)))
+
+        return marked.difference(filter(holds_article, heavy))
 
     def _menus(self) -> Iterator[Node]:
         """The elements whose text is mostly links."""
@@ -174,17 +183,25 @@ class _Reading:
                 yield node
             pending += (child for child in reversed(node.children) if child not in self._excluded)
 
+    def _copies_among(self, nodes: list[Node]) -> int:
+        """On how many pages an article may stand, judging by the largest of these that varies over the host."""
+        varying = [seen for seen in map(self._seen.get, nodes) if len(seen.texts) > 1]
+        body = max(varying, key=lambda seen: seen.chars / seen.pages - sum(seen.constant.values()), default=None)
+        # The second greatest count, as a single much-copied article says nothing about the others.
+        return sorted(body.texts.values())[-2] if body else 1
+
     def _is_repeated(self, node: Node) -> bool:
         return self._seen[node].uses > self._seen[node].pages
 
     def _is_varying_slot(self, node: Node) -> bool:
         """Whether it is text that is not known to be the same on every page."""
-        return node.label == TEXT and (self._seen[node].pages == 1 or len(self._seen[node].texts) > 1)
+        return node.label == TEXT and (self._seen[node].pages <= self._copies or len(self._seen[node].texts) > 1)
 
     def _varying_chars(self, node: Node) -> float:
         """The characters outside links that it holds on an average page, of which constant ones hardly count."""
         seen = self._seen[node]
-        return seen.chars / seen.pages - (1 - _DOUBTFUL_WEIGHT) * sum(seen.constant.values())
+        constant = sum(seen.constant.values()) if seen.pages > self._copies else 0
+        return seen.chars / seen.pages - (1 - _DOUBTFUL_WEIGHT) * constant
 
     def _weight(self, node: Node) -> float:
         return self._mass[node] * (_LANDMARK_WEIGHT if self._has_landmark[node] else 1)
@@ -195,6 +212,8 @@ def _is_numbering(field: Node) -> bool:
     return bool(field.constant) and max(len(field.constant), len(field.texts)) > 1
 
 
-def _rotates_notices(slot: Node, copies: int) -> bool:
-    """Whether it holds whole sentences, of which a typical one recurs beside several different articles."""
-    return slot.chars >= _SENTENCE_CHARS * slot.uses and median_low(slot.texts.values()) >= MIN_ARTICLES * copies
+def _is_notice(slot: Node, seen: Node, copies: int) -> bool:
+    """Whether it holds whole sentences that typically recur beside several articles, as this page's may too."""
+    [text] = slot.texts
+    pages = min(median_low(seen.texts.values()), seen.texts.get(text, math.inf))
+    return seen.chars >= _SENTENCE_CHARS * seen.uses and pages >= MIN_ARTICLES * copies

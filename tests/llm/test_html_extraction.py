@@ -118,6 +118,7 @@ def test_articles_do_not_depend_on_the_depth_of_the_page(name, depth):
 PITFALLS = {
     "class that mentions comments": '<article class="post comments-open"><h2>[{title}]</h2><p>[{text}]</article>',
     "article named like furniture": '<article class="sponsored"><h2>[{title}]</h2><p>[{text}]</article>',
+    "category as a class": '<h1>Site</h1><div class="post social"><h2>[{title}]</h2><p>[{text}]</div>',
     "ids made from headings": """<article><h1>[{title}]</h1><section id="social-security"><p>[{text}]</section>
         <h2 id="market-share">[{label}]</h2><p>[{more}]<h2 id="advertising">[{other}]</h2></article>""",
     "sections with ids": """<div><h2>[{title}]</h2><section id="social-security"><p>[{text}]</section>
@@ -150,6 +151,18 @@ def test_articles_that_look_like_furniture_are_kept_whole(name):
         assert read_site(htmls[:size]) == [" ".join(re.findall(r"\[.*?]", page)) for page in htmls[:size]]
 
 
+def test_articles_that_were_all_crawled_several_times_are_no_notices():
+    _, htmls, articles = zip(*site("sections", 30))
+    htmls = [page.replace("<h1>", f'<h1 id="own{number}x">') for number, page in enumerate(htmls)]
+    assert read_site(htmls * 4) == list(articles) * 4
+
+
+def test_a_much_copied_article_is_no_notice():
+    _, htmls, articles = zip(*site("sections", 30))
+    for hot in range(30):
+        assert read_site([*htmls, *[htmls[hot]] * 15]) == [*articles, *[articles[hot]] * 15]
+
+
 def test_unmarked_templates_cannot_be_told_from_one_page():
     assert all(main_text(page, None) != article for name in ("classes", "flat") for _, page, article in site(name))
 
