@@ -216,4 +216,5 @@ def _is_notice(slot: Node, seen: Node, copies: int) -> bool:
     """Whether it holds whole sentences that typically recur beside several articles, as this page's may too."""
     [text] = slot.texts
     pages = min(median_low(seen.texts.values()), seen.texts.get(text, math.inf))
-    return seen.chars >= _SENTENCE_CHARS * seen.uses and pages >= MIN_ARTICLES * copies
+    varying_chars = seen.chars - seen.pages * sum(seen.constant.values())
+    return varying_chars >= _SENTENCE_CHARS * seen.uses and pages >= MIN_ARTICLES * copies
