@@ -104,9 +104,7 @@ def prepared_ahead(
 
     An item's ``Scratch`` lasts until the next is asked for. A failure is raised when it is that item's turn.
     """
-    with ExitStack() as cleanup:
-        scratches = cleanup.enter_context(ExitStack())
-        pool = cleanup.enter_context(ThreadPoolExecutor(2))
+    with ExitStack() as scratches, ThreadPoolExecutor(2) as pool:
 
         def start(item: Item) -> tuple:
             scratch = scratches.enter_context(Scratch(spark))
