@@ -4,7 +4,7 @@ A state stands for the substrings that end at the same places. Each also knows t
 hold its substrings, so one automaton can answer "which of this occurs in a text before mine?" for every owner.
 """
 
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,10 +35,11 @@ class SuffixAutomaton(NamedTuple):
         builder, spans = _Builder(), list(pairwise(offsets.tolist()))
         for text in np.argsort(owners, kind="stable").tolist():
             builder.add(symbols[slice(*spans[text])].tolist(), int(owners[text]))
-        keys = [state << _SYMBOL_BITS | symbol for state, moves in enumerate(builder.moves) for symbol in moves]
+        sources = np.repeat(np.arange(len(builder.moves)), np.fromiter(map(len, builder.moves), np.int64))
+        keys = sources << _SYMBOL_BITS | np.fromiter(chain.from_iterable(builder.moves), np.int64)
         # A last edge that nothing matches keeps every search inside the array.
-        edges = np.array([*keys, np.iinfo(np.int64).max])
-        targets = np.array([*(target for moves in builder.moves for target in moves.values()), 0], np.int32)
+        edges = np.append(keys, np.iinfo(np.int64).max)
+        targets = np.fromiter(chain(chain.from_iterable(map(dict.values, builder.moves)), [0]), np.int32)
         order = np.argsort(edges, kind="stable")
         lengths, links = np.array(builder.lengths, np.int32), np.array(builder.links, np.int32).clip(0)
         return cls(lengths, links, np.array(builder.owners, np.int64), edges[order], targets[order])
