@@ -13,7 +13,6 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +85,8 @@ def find_contamination(
             .distinct()
         )
         passages = scratch.hold(_passages(documents, seeds, patterns))
-        candidates = _pair_up(passages, seeds).join(passages.drop("seeds"), "passage").join(items, "item")
+        pairs = scratch.hold(_pair_up(passages, seeds))
+        candidates = pairs.join(passages.drop("seeds"), "passage").join(items, "item")
         best = first_per_group(_align_all(candidates), ["doc_id", "item"], [F.desc("score"), "start", "end"])
         return materialize(best.join(named, "item").select("doc_id", "item_id", *best.columns[2:]))
 
