@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from dwellmark import schemas
 from dwellmark.functions.times import utc_now
-from dwellmark.jobs import flat_load, marts, migration, reports, sketches, star_load
+from dwellmark.jobs import erasure, flat_load, marts, migration, reports, sketches, star_load
 from dwellmark.jobs.housekeeping import rewrite_scattered
 from dwellmark.jobs.nightly import run_nightly
 from dwellmark.jobs.quarantine import quarantine_crawlers
@@ -49,6 +49,7 @@ STREAMED_TABLES = (
 )
 # Faults in the input or the request, which need no stack trace.
 EXPECTED_ERRORS = (
+    FileExistsError,
     FileNotFoundError,
     MalformedCsv,
     MissingColumns,
@@ -107,6 +108,12 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(quarantine_crawlers(Warehouse(spark, args.warehouse), args.at, span, args.contents))))
 
 
+def erase_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a warehouse's successor without the users in a Parquet table of user_id. Then dispose of the old one."""
+    source, successor = Warehouse(spark, args.warehouse), Warehouse(spark, args.successor)
+    print(json.dumps(erasure.erase_users(source, spark.read.parquet(args.user_ids), successor, args.at)))
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite what streams have scattered over many small folders. Run it while they pause."""
     rewrite_scattered(Warehouse(spark, args.warehouse), STREAMED_TABLES, args.max_folders)
@@ -197,6 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_writer(build_mart, "warehouse").add_argument("--slim", action="store_true")
     add_writer(refresh_star_mart, "warehouse").add_argument("--loaded-since", type=datetime.fromisoformat)
     add_writer(migrate, "flat_warehouse", "warehouse")
+    add_writer(erase_users, "warehouse", "user_ids", "successor")
     add(store_sketches, "warehouse").add_argument("--days", type=date.fromisoformat, nargs="+")
     add(compact, "warehouse").add_argument("--max-folders", type=int, default=32, help="leave tidier periods alone")
 

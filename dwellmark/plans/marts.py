@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.functions.times import utc_now
-from dwellmark.jobs import marts
+from dwellmark.jobs import erasure, marts
 from dwellmark.operators.marts import category_weekly
 from dwellmark.plans.workspace import events_and_contents, private_warehouse
-from dwellmark.warehouse import flat, star
+from dwellmark.runtime import side_by_side
+from dwellmark.sources.tables import Tables
+from dwellmark.warehouse import Warehouse, flat, star
 
 
 def build_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,35 @@ def refresh_star_mart(
     return warehouse.read(star.MART)
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily marts of both warehouses after all closed accounts and their events have been erased."""
+    closed = Tables(spark, data_dir)["dim_users"].where("NOT is_active")
+
+    def erased(source: Warehouse) -> Warehouse:
+        successor = private_warehouse(spark, data_dir)
+        erasure.erase_users(source, closed, successor, utc_now())
+        return successor
+
+    def labelled(mart: DataFrame, layout: str, content: str, users: str) -> DataFrame:
+        return mart.selectExpr(
+            *(f"'{layout}' AS warehouse", "stat_date", f"{content} AS content_key", "impressions", "clicks"),
+            *(f"{users} AS users", "likes", "comments", "shares", "avg_dwell_seconds", "ctr", "engagement_rate"),
+        )
+
+    def flat_mart() -> DataFrame:
+        source = private_warehouse(spark, data_dir, flat.USERS, flat.CONTENTS, flat.EVENTS)
+        marts.build_flat_mart(source, utc_now())
+        return labelled(erased(source).read(flat.MART), "flat", "content_id", "unique_viewers")
+
+    def star_mart() -> DataFrame:
+        source = private_warehouse(spark, data_dir, *star.DIMENSIONS, star.FACTS)
+        marts.refresh_star_mart(source, utc_now())
+        return labelled(erased(source).read(star.MART), "star", "content_sk", "unique_users")
+
+    flat_rows, star_rows = side_by_side(spark, flat_mart, star_mart)
+    return flat_rows.union(star_rows)
+
+
 def category_weekly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart's metrics per week and category, with true distinct viewers and pooled rates."""
     return category_weekly(*events_and_contents(spark, data_dir))

@@ -112,6 +112,16 @@ class Snapshot:
         later = (write for write in reversed(self.writes[len(earlier.writes) :]) if write.table == table.name)
         return self._scan(table, self._folders_of(later))
 
+    def last_key(self, table: Table) -> int:
+        """The greatest serial key that the table has had, or 0."""
+        known = self._noted_key(table)
+        if known is None and table.serial:
+            known = max(self.read(table).agg(F.max(table.serial)).first()[0] or 0, 0)
+        return known or 0
+
+    def _noted_key(self, table: Table) -> int | None:
+        return next((write.last_key for write in self._newest_first(table.name)), 0)
+
     def _scan(self, table: Table, folders: Iterable[tuple[str, str]]) -> DataFrame:
         # Adopted data may have partition folders of its own, which Spark cannot discover beside ours.
         paths = {path for _, path in folders}
@@ -143,11 +153,11 @@ class Change(Snapshot):
         """Compute ``rows`` once and keep them until the change ends."""
         return self._scratch.hold(rows)
 
-    def create(self, *tables: Table) -> None:
-        """Add those of the tables that do not exist yet, without rows."""
+    def create(self, *tables: Table, last_key: int = 0) -> None:
+        """Add those of the tables that do not exist yet, without rows. New serial keys will exceed ``last_key``."""
         for table in tables:
             if table.name not in self.table_names():
-                self._record(table)
+                self._record(table, last_key=last_key)
 
     def adopt(self, table: Table, path: str) -> None:
         """Start an empty table from existing Parquet data, which is neither copied nor ever changed."""
@@ -185,12 +195,11 @@ class Change(Snapshot):
         return self.rewrite(table, rows, days)
 
     def last_key(self, table: Table) -> int:
-        """The greatest serial key that the table has had, or 0."""
-        known = next((write.last_key for write in self._newest_first(table.name)), 0)
-        if known is None and table.serial:
-            known = max(self.read(table).agg(F.max(table.serial)).first()[0] or 0, 0)
-            self._record(table, last_key=known)
-        return known or 0
+        """``Snapshot.last_key``. If adopted data had to be scanned for it, the marker will note it."""
+        key = super().last_key(table)
+        if table.serial and self._noted_key(table) is None:
+            self._record(table, last_key=key)
+        return key
 
     def changed_tables(self) -> set[str]:
         """The names of the tables that this change affects."""
