@@ -12,7 +12,15 @@ from dwellmark import schemas
 from dwellmark.functions.times import time_literal
 from dwellmark.jobs.marts import refresh_dau, refresh_flat_mart
 from dwellmark.operators.constraints import CONTENTS_FILLED, USERS_FILLED
-from dwellmark.operators.event_files import check_records, file_verdicts, read_records, strict_types, type_records
+from dwellmark.operators.event_files import (
+    bind_fields,
+    check_records,
+    file_verdicts,
+    read_records,
+    split_lines,
+    strict_types,
+    type_records,
+)
 from dwellmark.operators.merging import splittable
 from dwellmark.operators.quality import Unique, enforce
 from dwellmark.runtime import Scratch, side_by_side
@@ -46,7 +54,7 @@ def append_event_files(change: Change, lines: DataFrame, load_ts: datetime) -> t
 
 
 def load_flat(warehouse: Warehouse, raw_dir: str, load_ts: datetime) -> FlatLoadCounts:
-    """``load_tables`` for the CSV files of a raw folder. Events are read once, and written as lines and as facts.
+    """``load_tables`` for the CSV files of a raw folder. Events are read and split once, and written twice.
 
     Raises before anything is written: ``MalformedCsv`` if the users or contents are not well-formed CSV, and
     ``ConstraintViolation`` if one of them holds an unreadable value.
@@ -57,9 +65,9 @@ def load_flat(warehouse: Warehouse, raw_dir: str, load_ts: datetime) -> FlatLoad
         read = partial(read_extract, spark, load_ts=load_ts, scratch=scratch)
         tables = side_by_side(
             spark,
-            lambda: strict_types(read(files.users), schemas.USERS, flat.USERS.name),
-            lambda: strict_types(read(files.contents), schemas.CONTENTS, flat.CONTENTS.name),
-            lambda: read_records(read_lines(spark, files.events, scratch)),
+            lambda: strict_types(read(files.users), schemas.USERS, flat.USERS.name, scratch),
+            lambda: strict_types(read(files.contents), schemas.CONTENTS, flat.CONTENTS.name, scratch),
+            lambda: _read_event_files(files.events, scratch),
         )
         return load_tables(warehouse, *tables, load_ts)
 
@@ -101,6 +109,11 @@ def load_tables(
     return counts
 
 
+def _read_event_files(path: str, scratch: Scratch) -> DataFrame:
+    lines = read_lines(scratch.spark, path, scratch, split_lines)
+    return bind_fields(lines, lines.where("line_no = 1"))
+
+
 def _distinct_keys(dimension: DataFrame) -> DataFrame:
     """The keys of a dimension that is not yet known to be free of repeats, which would multiply the events."""
     key = dimension.columns[0]

@@ -13,8 +13,8 @@ from dwellmark.functions.parsing import parse_as, unless_missing
 from dwellmark.operators.cleaning import with_absent_as_null
 from dwellmark.operators.constraints import missing_as_null
 from dwellmark.operators.dimensions import flag_known
-from dwellmark.operators.quality import enforce, readable_as
-from dwellmark.runtime import materialize, spread
+from dwellmark.operators.quality import Check, enforce
+from dwellmark.runtime import Scratch, materialize, spread
 from dwellmark.schemas import EVENT_FIELDS, TEXT
 
 REQUIRED_FIELDS = ("event_ts", "user_id", "session_id", "event_type")
@@ -23,11 +23,19 @@ FAULTS = ("malformed", "incomplete", "mistyped", "orphan")
 _CONVERTED = [field for field in EVENT_FIELDS if field.dataType != TEXT]
 
 
-def strict_types(raw: DataFrame, schema: StructType, table: str) -> DataFrame:
-    """An extract with the types of ``schema``. Raises ``ConstraintViolation`` rather than drop or default a value."""
+def strict_types(raw: DataFrame, schema: StructType, table: str, scratch: Scratch | None = None) -> DataFrame:
+    """An extract with the types of ``schema``. Raises ``ConstraintViolation`` rather than drop or default a value.
+
+    The text is parsed once, into ``scratch``, which must last as long as the result is used.
+    """
+    scratch = scratch or Scratch(raw.sparkSession)
     text = missing_as_null(with_absent_as_null(raw, schema.names).select(schema.names))
-    enforce(text, readable_as(schema), table)
-    return text.withColumns({field.name: parse_as(F.col(field.name), field.dataType) for field in schema})
+    parsed = {field.name: parse_as(F.col(field.name), field.dataType) for field in schema if field.dataType != TEXT}
+    given = {f"{name}_given": F.isnotnull(name) for name in parsed}
+    typed = scratch.hold(text.withColumns(given).withColumns(parsed))
+    rules = [Check(name, "type", lambda value, n=name: F.col(f"{n}_given") & value.isNull()) for name in parsed]
+    enforce(typed, rules, table)
+    return typed.drop(*given)
 
 
 def read_records(lines: DataFrame) -> DataFrame:
@@ -37,13 +45,29 @@ def read_records(lines: DataFrame) -> DataFrame:
     A line with broken quoting or more fields than its header is ``malformed``, and all its fields are null.
     ``has_metadata`` tells whether the file has that column.
     """
-    line, fields = F.col("line_text"), F.col("fields")
+    headers = lines.groupBy("file_id").agg(
+        F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text")
+    )
+    return bind_fields(split_lines(spread(lines)), split_lines(headers))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its still quoted ``fields`` in place of line_text, and whether it is_empty and is_whole.
+
+    This is the costly half of ``read_records``. It needs no header, so it can be done as the files are scanned.
+    """
+    line = F.col("line_text")
+    split = lines.withColumn("fields", split_fields(line))
+    return split.withColumns({"is_empty": line == "", "is_whole": is_whole(F.col("fields"), line)}).drop("line_text")
+
+
+def bind_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows of ``read_records``, from the ``split_lines`` of all lines and of each file's first."""
     split = (
-        spread(lines.where(line != ""))
-        .join(materialize(_headers(lines)), "file_id")
+        lines.where("NOT is_empty")
+        .join(materialize(_column_indexes(headers)), "file_id")
         .where("line_no > header_line")
-        .withColumn("fields", split_fields(line))
-        .withColumn("malformed", ~is_whole(fields, line) | (F.size(fields) > F.col("width")))
+        .withColumn("malformed", F.expr("NOT is_whole OR size(fields) > width"))
     )
     quoted = split.withColumns(
         {name: F.expr(f"if(malformed, NULL, get(fields, {name}_index))") for name in EVENT_FIELDS.names}
@@ -110,14 +134,11 @@ def _with_defaults(typed: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _column_indexes(headers: DataFrame) -> DataFrame:
     """Per file: the header's line, its number of columns and the index of each event field, or -1."""
-    first = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header")
-    )
-    return first.withColumn("names", F.transform(split_fields(F.col("header")), unquote)).selectExpr(
+    return headers.withColumn("names", F.transform("fields", unquote)).selectExpr(
         "file_id",
-        "header_line",
+        "line_no AS header_line",
         "size(names) AS width",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_index" for name in EVENT_FIELDS.names),
     )

@@ -5,6 +5,7 @@ Each of the three is a UTF-8 CSV file with a header, or a folder of such files.
 
 import csv
 import io
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -82,28 +83,34 @@ def read_extract(spark: SparkSession, path: str, load_ts: datetime, scratch: Scr
     return records.select(*values, "line_no", time_literal(load_ts).alias("load_ts"))
 
 
-def read_lines(spark: SparkSession, path: str, scratch: Scratch | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    scratch: Scratch | None = None,
+    convert: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     """Every line of the files under ``path``: file_id (the file's path), line_no (from 1) and line_text.
 
     Large files are read in blocks side by side, and the blocks' line counts then give the numbers. The lines are
-    stored in ``scratch``, because a second scan could cut other blocks if the cluster has changed size.
+    stored in ``scratch``, because a second scan could cut other blocks if the cluster has changed size. Before
+    that, ``convert`` may put other columns in place of line_text. It must keep every row.
     """
     scratch = scratch or Scratch(spark)
-    lines = scratch.hold(
-        spark.read.text(str(path), recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line_text"),
-        )
+    scanned = spark.read.text(str(path), recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS row",
+        "value AS line_text",
     )
+    lines = scratch.hold(convert(scanned))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     blocks = scratch.hold(
         lines.groupBy("file_id", "block")
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         .select("file_id", "block", (lines_so_far - F.col("last_row")).alias("shift"))
     )
-    return lines.join(blocks, ["file_id", "block"]).selectExpr("file_id", "row + shift AS line_no", "line_text")
+    content = [name for name in lines.columns if name not in ("file_id", "block", "row")]
+    return lines.join(blocks, ["file_id", "block"]).selectExpr("file_id", "row + shift AS line_no", *content)
 
 
 def _is_blank(text: Column) -> Column:

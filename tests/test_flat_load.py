@@ -6,7 +6,19 @@ from dwellmark.jobs.flat_load import FlatLoadCounts, load_flat
 from dwellmark.jobs.marts import refresh_dau
 from dwellmark.operators.quality import ConstraintViolation
 from dwellmark.warehouse import flat
-from tests.support import LOAD_1, LOAD_2, Crash, CrashingWarehouse, day, event, event_log, raw_event, rows, write_csv
+from tests.support import (
+    LOAD_1,
+    LOAD_2,
+    Crash,
+    CrashingWarehouse,
+    day,
+    event,
+    event_log,
+    raw_event,
+    rows,
+    settings,
+    write_csv,
+)
 
 USER = {"user_id": 1, "signup_at": "2026-01-01"}
 CONTENT = {
@@ -43,6 +55,17 @@ def test_faulty_files_are_named_and_later_loads_update_the_mart(warehouse, tmp_p
     ]
 
 
+def test_records_keep_their_header_and_line_number_across_blocks(spark, warehouse, tmp_path):
+    raw_dir = raw_folder(tmp_path / "raw", other=[raw_event(dwell_seconds=2)])
+    lines = ["" if line % 7 == 0 else f'{line},"a,""b""",click,1,2026-03-02' for line in range(2, 200)]
+    header = 'dwell_seconds,"session_id",event_type,user_id,event_ts'
+    (tmp_path / "raw" / "events.csv" / "long.csv").write_text("\n".join([header, *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert load_flat(warehouse, raw_dir, LOAD_1).refused_files == 0
+    expected = [(2, 2, "s"), *((line, line, 'a,"b"') for line in range(2, 200) if line % 7)]
+    assert sorted(rows(warehouse.read(flat.EVENTS), "source_row", "dwell_seconds", "session_id")) == sorted(expected)
+
+
 def test_a_load_keeps_the_daily_users_of_live_ingestion_current(spark, warehouse, tmp_path):
     with warehouse.change() as change:
         live = event_log(spark, [event("03-02 09:00:00", user_id=7)])
