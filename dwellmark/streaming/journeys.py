@@ -36,7 +36,7 @@ VISITS = Table(
 
 _JOURNEY = schema(user_id=LONG, session_id=TEXT, content_id=LONG)
 _IMPRESSION = schema(impression_id=LONG, impression_ts=TIME, referrer=TEXT)
-IMPRESSIONS = Table("seen_impressions", schema(_JOURNEY, _IMPRESSION), time="impression_ts", grain=Grain.MONTH)
+IMPRESSIONS = Table("seen_impressions", schema(_JOURNEY, _IMPRESSION), time="impression_ts", grain=Grain.DAY)
 ATTRIBUTED_CLICKS = Table(
     "attributed_clicks",
     schema(_JOURNEY, schema(click_id=LONG, click_ts=TIME), _IMPRESSION),

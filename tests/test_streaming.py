@@ -140,6 +140,17 @@ def test_a_late_impression_claims_a_click_of_the_next_month(warehouse, arrive):
         assert rows(warehouse.read(journeys.ATTRIBUTED_CLICKS), "click_id", "impression_id") == [(1, impression_id)]
 
 
+def test_attribution_opens_only_the_days_of_its_batch(warehouse, arrive, opened):
+    history = [event(f"03-{number:02d} 10:00:00", kind) for number in range(1, 21) for kind in ("impression", "click")]
+    records = with_ids([*history, event("03-05 10:10:00")])
+    journeys.track_attribution(arrive(records[:-1]), warehouse).awaitTermination()
+    opened.clear()
+    journeys.track_attribution(arrive(records[-1:]), warehouse).awaitTermination()
+    assert rows_in(opened[journeys.IMPRESSIONS.name]) == rows_in(opened[journeys.ATTRIBUTED_CLICKS.name]) == 1
+    clicks = warehouse.read(journeys.ATTRIBUTED_CLICKS)
+    assert_matches_sql(clicks, database(fact_user_events=records), "stream_click_attribution")
+
+
 def test_closed_days_keep_their_count_and_lose_their_state(warehouse, arrive):
     def run(*visits):
         stream = arrive([event(f"{date} 12:00:00", user_id=user_id) for date, user_id in visits])
