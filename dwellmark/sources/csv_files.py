@@ -169,19 +169,26 @@ def _are_records(lines: DataFrame) -> bool:
 
 
 def _read_across_lines(lines: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """The fields and line_no of each record, for files in which some line is not a whole one."""
-    text = F.col("text")
+    """The fields and line_no of each record, for files in which some line is not a whole one.
+
+    All lines are shuffled once, to learn which of them start inside quotes. Those that are a record by themselves
+    keep their fields. Only the others are gathered and split again.
+    """
     counted = scratch.hold(_count_records_in_blocks(lines))
-    fields = F.when(is_record(text, width), split_fields(text, EXTRACT_FIELD))
-    records = scratch.replace(counted, _join_lines(counted).withColumn("fields", fields).drop("text"))
+    blocks = scratch.hold(_block_starts(counted))
+    joined = scratch.hold(_join_lines(_number_lines(counted, blocks).where("NOT is_alone"), width))
+
+    def records_of(scan: DataFrame) -> DataFrame:
+        return _number_lines(scan, blocks).where("is_alone").select(joined.columns).union(joined)
+
     header = F.when(F.col("record") == 1, F.struct(F.transform("fields", unquote).alias("header"), "file"))
     first_broken = F.expr("min(if(fields IS NULL, struct(file, line), NULL))")
-    broken, one, other = records.select(first_broken, F.min(header), F.max(header)).first()
+    broken, one, other = records_of(counted).select(first_broken, F.min(header), F.max(header)).first()
     if broken:
         raise MalformedCsv(f"{broken.file}, line {broken.line}: broken quoting, or not {width} fields")
     if one.header != other.header:
         raise MalformedCsv(f"{other.file}: the header does not conform to that of {one.file}")
-    return spread(records.where("record > 1")).withColumn("line_no", F.struct("file", "record"))
+    return records_of(spread(counted)).where("record > 1").withColumn("line_no", F.struct("file", "record"))
 
 
 def _with_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -197,31 +204,39 @@ def _with_quote_state(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
     return parts.withColumn("flipped", flipped).withColumns(states)
 
 
+def _line_text() -> Column:
+    """A row of ``_split_lines`` as it stood in its file."""
+    return F.concat(F.concat_ws(",", "fields"), "rest")
+
+
 def _count_records_in_blocks(split: DataFrame) -> DataFrame:
     """Each line with the records begun so far in its block, for a block that starts outside or inside quotes."""
-    in_order = Window.partitionBy("file", "block").orderBy("row")
-    lines = split.withColumn("value", F.concat(F.concat_ws(",", "fields"), "rest")).select(
+    in_order, text = Window.partitionBy("file", "block").orderBy("row"), F.col("text")
+    lines = split.withColumn("text", _line_text()).select(
         *_PLACE,
-        "value",
-        _is_blank(F.col("value")).alias("is_blank"),
-        *(ends_in_quotes(F.col("value"), bool(start)).alias(f"open_{start}") for start in (0, 1)),
+        "fields",
+        "rest",
+        F.octet_length(text).alias("bytes"),
+        (F.isnull("fields") & _is_blank(text)).alias("is_blank"),
+        (F.isnull("fields") & ends_in_quotes(text, starts_in_quotes=False)).alias("open_0"),
+        ends_in_quotes(text, starts_in_quotes=True).alias("open_1"),
     )
     begins = [~(F.col(f"inside_{start}") | F.col("is_blank")) for start in (0, 1)]
     begun = {f"records_{start}": F.count_if(begins[start]).over(in_order) for start in (0, 1)}
     return _with_quote_state(lines, in_order).withColumns({**begun, "line": F.row_number().over(in_order)})
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Each record of each file with its number, first line and text, which is null if it runs on too long."""
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: whether it starts inside quotes, the records and lines before it, and whether it runs on too long."""
     in_order = Window.partitionBy("file").orderBy("block")
     summaries = lines.groupBy("file", "block").agg(
         F.count("*").alias("lines"),
-        F.sum(F.octet_length("value")).alias("bytes"),
+        F.sum("bytes").alias("bytes"),
         *(F.expr(f"max(records_{start}) AS records_{start}") for start in (0, 1)),
         *(F.expr(f"max_by(if(inside_{start}, open_1, open_0), row) AS open_{start}") for start in (0, 1)),
     )
     records = F.expr("if(inside_0, records_1, records_0)")
-    blocks = _with_quote_state(summaries, in_order).select(
+    return _with_quote_state(summaries, in_order).select(
         "file",
         "block",
         F.col("inside_0").alias("starts_inside"),
@@ -229,12 +244,33 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
         ((records == 0) & (F.col("bytes") > _MAX_RECORD_BYTES)).alias("runs_on"),
     )
-    parts = F.sort_array(F.collect_list(F.when(~F.col("runs_on"), F.struct("line", "value"))))
-    text = F.regexp_replace(F.array_join(parts["value"], "\n"), r"\r\z", "")
+
+
+def _number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines that belong to a record, with its number and their own in the file, and whether they are all of it."""
+    is_inside = "if(starts_inside, inside_1, inside_0)"
     return (
         lines.join(blocks, ["file", "block"])
-        .where("NOT is_blank OR if(starts_inside, inside_1, inside_0)")
-        .withColumn("line", F.expr("lines_before + line"))
-        .groupBy("file", F.expr("records_before + if(starts_inside, records_1, records_0) AS record"))
-        .agg(F.min("line").alias("line"), F.when(~F.bool_or("runs_on"), text).alias("text"))
+        .where(f"NOT is_blank OR {is_inside}")
+        .selectExpr(
+            "file",
+            "records_before + if(starts_inside, records_1, records_0) AS record",
+            "lines_before + line AS line",
+            f"fields IS NOT NULL AND NOT {is_inside} AS is_alone",
+            "fields",
+            "rest",
+            "runs_on",
+        )
+    )
+
+
+def _join_lines(numbered: DataFrame, width: int) -> DataFrame:
+    """Each record of these lines with its first line and its fields, which are null if it is broken or runs on."""
+    parts = F.sort_array(F.collect_list(F.when(~F.col("runs_on"), F.struct("line", _line_text().alias("text")))))
+    whole, text = F.regexp_replace(F.array_join(parts["text"], "\n"), r"\r\z", ""), F.col("text")
+    return (
+        numbered.groupBy("file", "record")
+        .agg(F.min("line").alias("line"), F.when(~F.bool_or("runs_on"), whole).alias("text"))
+        .withColumn("fields", F.when(is_record(text, width), split_fields(text, EXTRACT_FIELD)))
+        .drop("text")
     )

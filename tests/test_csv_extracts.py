@@ -89,6 +89,24 @@ def test_each_file_is_read_once(warehouse, tmp_path, monkeypatch, load):
     assert warehouse.read("fact_events" if load is load_star else "fact_user_events").count() == 1
 
 
+def test_a_line_break_in_one_record_leaves_the_others_as_they_were_split(spark, tmp_path, monkeypatch):
+    # The inner lines of the title look like a record and like the header.
+    records = [(str(number), "title") for number in range(1000)]
+    records.insert(500, ("x", "one\n7,seven\n\nid,title\nend"))
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "title"), *records])
+    stored, hold = [], Scratch.hold
+
+    def hold_and_count(scratch, frame, *options):
+        held = hold(scratch, frame, *options)
+        stored.append(held.count())
+        return held
+
+    monkeypatch.setattr(Scratch, "hold", hold_and_count)
+    assert read(spark, tmp_path / "a.csv") == records
+    assert sum(stored) < 2.1 * len(records)
+
+
 def test_a_runaway_quote_is_refused_without_being_assembled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_MAX_RECORD_BYTES", 100)
     (tmp_path / "bad.csv").write_text("\n".join(["id,title", '1,"open', *["2,x"] * 1000, '3,a 7"']))
