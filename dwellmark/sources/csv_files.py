@@ -78,8 +78,9 @@ def read_extract(spark: SparkSession, path: str, load_ts: datetime, scratch: Scr
     else:
         records = _read_across_lines(lines, len(names), scratch)
         scratch.release(lines)
-    fields = {name: F.col("fields")[names.index(name)] for name in names}
-    values = [F.when(~field.isin("", '""'), unquote(field)).alias(name) for name, field in fields.items()]
+    fields = {name: F.get("fields", names.index(name)) for name in names}
+    # This halves the code that a CASE would generate. The JVM does not compile methods of over 8,000 bytes.
+    values = [F.nullif(unquote(field), F.lit("")).alias(name) for name, field in fields.items()]
     return records.select(*values, "line_no", time_literal(load_ts).alias("load_ts"))
 
 
@@ -183,7 +184,8 @@ def _read_across_lines(lines: DataFrame, width: int, scratch: Scratch) -> DataFr
 
     header = F.when(F.col("record") == 1, F.struct(F.transform("fields", unquote).alias("header"), "file"))
     first_broken = F.expr("min(if(fields IS NULL, struct(file, line), NULL))")
-    broken, one, other = records_of(counted).select(first_broken, F.min(header), F.max(header)).first()
+    to_check = records_of(counted).where("record = 1 OR fields IS NULL")
+    broken, one, other = to_check.select(first_broken, F.min(header), F.max(header)).first()
     if broken:
         raise MalformedCsv(f"{broken.file}, line {broken.line}: broken quoting, or not {width} fields")
     if one.header != other.header:
