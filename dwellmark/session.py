@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which cleaning generates. Beyond this size Spark splits the code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that accept any lateness keep more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
