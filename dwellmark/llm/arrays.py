@@ -9,6 +9,9 @@ _SPLITMIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 # Polynomial hashes modulo 2**64 have known collisions among long strings.
 _LONGEST_POLYNOMIAL = 128
+# Longer words are few, and are hashed one by one.
+_LONGEST_CHAINED = 64
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,6 +35,22 @@ def sequence_hashes(items: list[np.ndarray]) -> np.ndarray:
     return mix(hashes)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of mostly short spans of bytes. Reading eight bytes at a time, most words take a single step."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    lengths = ends - starts
+    hashes = mix(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_CHAINED, 8):
+        left = lengths[longer] - done
+        following = eights[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[longer] = chain_hashes(hashes[longer], following)
+        longer = longer[left > 8]
+    for index in longer:
+        hashes[index] = xxh64_intdigest(data[starts[index] : ends[index]].tobytes())
+    return hashes
+
+
 class SpanHashes:
     """64-bit hashes of any spans of an array of bytes or code points, each in constant time."""
 

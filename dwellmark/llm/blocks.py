@@ -7,7 +7,8 @@ answers rejoin their block. Positions never travel, and the most frequent key co
 
 Blocks and shards both grow in number with the corpus. So beyond ``MAX_FAN_OUT`` shards the messages pass through
 *relays*, each of which gathers those of some blocks for a range of shards and cuts them into narrower ranges. The
-answers return the same way. The number of messages then grows like the corpus, not like its square.
+answers return the same way. The number of messages then grows like the corpus, not like its square. What one block
+has for one shard stays together as a *run* with a single address.
 
 A task holds one block, relay or shard at a time, and needs about fifty times ``block_bytes`` of memory.
 """
@@ -20,18 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.llm.arrays import mix, run_offsets
+from dwellmark.llm.arrays import mix, offsets_of, ranges, run_offsets
 from dwellmark.llm.batches import Batches, binary_column, bytes_of, in_pieces
 from dwellmark.runtime import Scratch
 
 # Suits executors with 1 GB per core.
 BLOCK_BYTES = 2**22
-# The most messages that a block, relay or shard sends. Three hops reach 16 million shards.
-MAX_FAN_OUT = 256
+# The most messages that a block, relay or shard sends. A relay shuffles every entry once more, which does not pay
+# while a block's messages still hold a hundred entries each. Two hops reach 16 million shards.
+MAX_FAN_OUT = 4096
 
 _BLOCK_BYTES_PER_SHARD_KEY = 4
-_ENVELOPE = "to long, sender long, entries long"
-_ANSWERED = f"{_ENVELOPE}, answers binary, _block binary, tallies array<long>"
+_RUN = np.dtype([("block", np.int64), ("shard", np.int32), ("size", np.int32)])
+_ENVELOPE = "to long, sender long, _runs binary"
+_ANSWERED = f"{_ENVELOPE}, answers binary, tallies array<long>"
 
 
 def store_blocks(texts: DataFrame, scratch: Scratch, block_bytes: int) -> DataFrame:
@@ -88,33 +91,31 @@ def ask_shards(
             the shard. The ``tallies`` of all rows add up to those of all shards.
     """
     widths = _range_widths(shards)
-    # Relayed entries carry their own addresses.
-    kinds = {**fields, **({"_shard": np.int32, "_block": np.int64} if len(widths) > 1 else {})}
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
                 hashes, values = ask(_from_payload(payload))
-                values |= {"_shard": ((hashes >> 32) * np.uint64(shards)) >> 32, "_block": np.full(len(hashes), block)}
-                entries = {name: values[name].astype(kind) for name, kind in kinds.items()}
-                yield _post(block, _station(values["_shard"], values["_block"], widths[0]), entries)
+                homes = ((hashes >> 32) * np.uint64(shards)) >> 32
+                offsets = run_offsets(homes)
+                runs = np.empty(len(offsets) - 1, _RUN)
+                runs["block"], runs["shard"], runs["size"] = block, homes[offsets[:-1]], np.diff(offsets)
+                entries = {name: values[name].astype(kind, copy=False) for name, kind in fields.items()}
+                yield _post(block, _station(runs, widths[0]), runs, entries)
 
     def relay(width: int) -> Callable[[pa.Table], pa.Table]:
         def pass_on(mail: pa.Table) -> pa.Table:
-            entries = _open(mail, kinds)
-            stations = _station(entries["_shard"], entries["_block"], width)
-            return pa.table(_post(mail["to"][0].as_py(), stations, entries))
+            runs, entries = _open(mail, fields)
+            return pa.table(_post(mail["to"][0].as_py(), _station(runs, width), runs, entries))
 
         return pass_on
 
     def reply(mail: pa.Table) -> pa.Table:
-        mail = mail.sort_by("sender")
-        entries = _open(mail, kinds)
-        answers, tallies = answer(**{name: entries[name] for name in fields})
-        askers = entries.get("_block", np.repeat(mail["sender"].to_numpy(), mail["entries"].to_numpy()))
-        return _send_back(mail, askers, answers, [None, *widths][-2], tallies)
+        runs, entries = _open(mail.sort_by("sender"), fields)
+        answers, tallies = answer(**entries)
+        return _send_back(mail, runs, answers, [None, *widths][-2], tallies)
 
-    asked = ", ".join([_ENVELOPE, *(f"{name} binary" for name in kinds)])
+    asked = ", ".join([_ENVELOPE, *(f"{name} binary" for name in fields)])
     mail = blocks.select("block", "payload").mapInArrow(send, asked)
     for width in widths[1:]:
         mail = mail.groupBy("to").applyInArrow(relay(width), asked)
@@ -154,35 +155,35 @@ def _range_widths(shards: int) -> list[int]:
     return [fan_out**level for level in reversed(range(hops))]
 
 
-def _station(shards: np.ndarray | np.integer, blocks: np.ndarray, width: int) -> np.ndarray:
-    """Where entries go next. A range of shards has as many relays as shards, and each block keeps to one of them."""
-    if width == 1:
-        return shards.astype(np.int64)
-    return shards.astype(np.int64) // width * width + (mix(blocks.view(np.uint64)) % width).view(np.int64)
+def _station(runs: np.ndarray, width: int) -> np.ndarray:
+    """Where runs go next. A range of shards has as many relays as shards, and each block keeps to one of them."""
+    return runs["shard"].astype(np.int64) // width * width + (mix(runs["block"].view(np.uint64)) % width).view(np.int64)
 
 
-def _post(sender: int, addresses: np.ndarray, entries: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One message for each address, with its entries in their present order."""
+def _post(sender: int, addresses: np.ndarray, runs: np.ndarray, entries: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One message for each of the runs' addresses, with its runs and their entries in their present order."""
     if np.any(addresses[1:] < addresses[:-1]):
         order = np.argsort(addresses, kind="stable")
-        addresses, entries = addresses[order], {name: values[order] for name, values in entries.items()}
+        places = ranges(offsets_of(runs["size"])[order], runs["size"][order])
+        addresses, runs = addresses[order], runs[order]
+        entries = {name: values[places] for name, values in entries.items()}
     offsets = run_offsets(addresses)
-    heads = {"to": addresses[offsets[:-1]], "sender": np.full(len(offsets) - 1, sender), "entries": np.diff(offsets)}
-    return pa.record_batch(heads | {name: binary_column(values, offsets) for name, values in entries.items()})
+    entry_offsets = offsets_of(runs["size"])[offsets]
+    heads = {"to": addresses[offsets[:-1]], "sender": np.full(len(offsets) - 1, sender)}
+    contents = {name: binary_column(values, entry_offsets) for name, values in entries.items()}
+    return pa.record_batch({**heads, "_runs": binary_column(runs, offsets), **contents})
 
 
-def _open(mail: pa.Table, kinds: dict[str, type]) -> dict[str, np.ndarray]:
-    return {name: bytes_of(mail[name])[0].view(kind) for name, kind in kinds.items()}
+def _open(mail: pa.Table, kinds: dict[str, type]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The runs of these messages, and their entries."""
+    runs = bytes_of(mail["_runs"])[0].view(_RUN)
+    return runs, {name: bytes_of(mail[name])[0].view(kind) for name, kind in kinds.items()}
 
 
-def _send_back(mail: pa.Table, blocks: np.ndarray, answers: np.ndarray, width: int | None, tallies: list) -> pa.Table:
+def _send_back(mail: pa.Table, runs: np.ndarray, answers: np.ndarray, width: int | None, tallies: list) -> pa.Table:
     """Post the ``answers`` to the relays of that ``width`` through which they were asked, or else to their blocks."""
-    here = mail["to"][0].as_py()
-    if width:
-        posted = _post(here, _station(np.int64(here), blocks, width), {"answers": answers, "_block": blocks})
-    else:
-        posted = _post(here, blocks, {"answers": answers})
-        posted = posted.append_column("_block", pa.nulls(posted.num_rows, pa.binary()))
+    addresses = _station(runs, width) if width else runs["block"]
+    posted = _post(mail["to"][0].as_py(), addresses, runs, {"answers": answers})
     totals = pa.array([tallies or None] + [None] * (posted.num_rows - 1), pa.list_(pa.int64()))
     return pa.table(posted.append_column("tallies", totals))
 
@@ -191,8 +192,9 @@ def _relay_back(width: int | None) -> Callable[[pa.Table], pa.Table]:
     def pass_back(mail: pa.Table) -> pa.Table:
         # Senders are numbered like their shards, so this restores the order in which each block asked.
         mail = mail.sort_by("sender")
-        blocks, answers = bytes_of(mail["_block"])[0].view(np.int64), bytes_of(mail["answers"])[0]
+        runs, entries = _open(mail, {"answers": np.uint8})
+        answers = entries["answers"].view(f"V{len(entries['answers']) // runs['size'].sum()}")
         tallies = list(map(sum, zip(*mail["tallies"].drop_null().to_pylist())))
-        return _send_back(mail, blocks, answers.view(f"V{len(answers) // len(blocks)}"), width, tallies)
+        return _send_back(mail, runs, answers, width, tallies)
 
     return pass_back

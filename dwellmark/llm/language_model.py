@@ -8,9 +8,10 @@ from all the others, so the whole training text serves both to count and to weig
 No n-gram is pruned, and the counts never gather in one place: see ``blocks``. N-grams are told apart by 64-bit hashes.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from string import whitespace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.llm.arrays import Groups, SpanHashes, chain_hashes, offsets_of, owners_of, run_offsets
+from dwellmark.llm.arrays import Groups, chain_hashes, offsets_of, run_offsets, word_hashes
 from dwellmark.llm.batches import bytes_of, whole_text
 from dwellmark.llm.blocks import BLOCK_BYTES, answers_in, ask_shards, deliver, shard_count, store_blocks
 from dwellmark.operators.merging import union_all
@@ -39,6 +40,8 @@ _CLASSES = 64
 _IMPOSSIBLE = 255
 # Sizes the shards. Shorter words make them at most three times as large.
 _BYTES_PER_TOKEN = 6
+# The estimates for this many tokens stay in the processor's caches.
+_PIECE_TOKENS = 2**14
 
 
 def score_documents(
@@ -75,13 +78,14 @@ def score_documents(
         counts = union_all(by_order).drop("tallies")
 
         def predict(_block: int, rows: pa.Table, replies: pa.Table) -> pa.Table:
-            return _held_out_events(_Predictions(rows, replies, order, corpus))
+            return _held_out_events(_predict(rows, replies, order, corpus), order)
 
         cell = ", ".join(["bucket long, cell long", *(f"{name} double" for name in _sum_names(order))])
         weights = _learn_weights(deliver(blocks, counts, predict, cell), order, corpus)
 
         def score(_block: int, rows: pa.Table, replies: pa.Table) -> pa.Table:
-            scores = _document_scores(_Predictions(rows, replies, order, corpus), weights, alpha)
+            pieces = [_document_scores(piece, weights, alpha) for piece in _predict(rows, replies, order, corpus)]
+            scores = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
             return pa.table({"doc_id": rows["doc_id"], "held_out": pc.invert(rows["is_training"]), **scores})
 
         return materialize(deliver(blocks, counts, score, SCORES))
@@ -127,29 +131,38 @@ class _Tokens:
         self.offsets = offsets_of(sizes)
         self.is_training = np.repeat(rows["is_training"].to_numpy(), sizes)
 
-    def before(self, values: np.ndarray, at_start: np.ndarray | np.number) -> np.ndarray:
-        """For each token the value of the token before it, or ``at_start`` if it is its document's first."""
-        shifted = np.roll(values, 1)
-        shifted[self.offsets[:-1]] = at_start
-        return shifted
-
     def ngrams(self, n: int) -> np.ndarray:
         """The hash of the n-gram that ends with each token."""
-        return self.hashes if n == 1 else chain_hashes(self.before(self.ngrams(n - 1), _START), self.hashes)
+        hashes = self.hashes.copy()
+        for span, offsets in self.pieces():
+            for _ in range(1, n):
+                hashes[span] = chain_hashes(_before(hashes[span], offsets, _START), self.hashes[span])
+        return hashes
+
+    def pieces(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Spans of whole documents with about ``_PIECE_TOKENS`` tokens, and the documents' offsets within each."""
+        for first, last in pairwise(run_offsets(self.offsets[:-1] // _PIECE_TOKENS)):
+            offsets = self.offsets[first : last + 1]
+            yield slice(offsets[0], offsets[-1]), offsets - offsets[0]
+
+
+def _before(values: np.ndarray, offsets: np.ndarray, at_start: np.ndarray | np.number) -> np.ndarray:
+    """For each token the value of the token before it, or ``at_start`` if it is its document's first."""
+    shifted = np.roll(values, 1)
+    shifted[offsets[:-1]] = at_start
+    return shifted
 
 
 def _hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and how many each text has."""
     data, offsets = bytes_of(pc.ascii_lower(texts))
-    is_visible = np.ones(256, bool)
-    is_visible[list(whitespace.encode())] = False
-    inside = is_visible.take(data)
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
     parted = np.ones(len(data) + 1, bool)
     parted[1:-1] = ~(inside[:-1] & inside[1:])
     parted[offsets] = True
     starts, ends = np.flatnonzero(inside & parted[:-1]), np.flatnonzero(inside & parted[1:]) + 1
     word_offsets = np.searchsorted(starts, offsets)
-    return np.insert(SpanHashes(data).of(starts, ends), word_offsets[1:], _END), np.diff(word_offsets) + 1
+    return np.insert(word_hashes(data, starts, ends), word_offsets[1:], _END), np.diff(word_offsets) + 1
 
 
 def _count_ngrams(blocks: DataFrame, shards: int, n: int) -> DataFrame:
@@ -168,40 +181,68 @@ def _count_ngrams(blocks: DataFrame, shards: int, n: int) -> DataFrame:
     return ask_shards(blocks, shards, {"ngrams": np.uint64, "counts": np.int32}, ask, answer).withColumn("n", F.lit(n))
 
 
+@dataclass(frozen=True)
 class _Predictions:
-    """What the training counts say about every token of a block."""
-
-    def __init__(self, rows: pa.Table, replies: pa.Table, order: int, corpus: _Corpus):
-        self.corpus = corpus
-        self.tokens = tokens = _Tokens(rows)
-        self.counts, self._own_counts = [], []
-        documents = owners_of(tokens.offsets)
-        for n in range(1, order + 1):
-            groups = Groups(tokens.ngrams(n))
-            self.counts.append(groups.spread(answers_in(replies.filter(pc.equal(replies["n"], n)), np.int64)))
-            repeats = np.diff(run_offsets(owners_of(groups.offsets), documents[groups.order]))
-            own = np.empty(len(documents), np.int32)
-            own[groups.order] = np.repeat(repeats, repeats)
-            self._own_counts.append(own)
+    """What the training counts say about every token of some documents."""
+
+    corpus: _Corpus
+    offsets: np.ndarray
+    is_training: np.ndarray
+    counts: list[np.ndarray]
+    own_counts: list[np.ndarray]
 
     def estimates(self, deleted: bool) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each token's bucket and its estimate under every order, if ``deleted`` without its own document."""
-        tokens, sizes = self.tokens, np.diff(self.tokens.offsets)
-        left_out = tokens.is_training & deleted
+        sizes = np.diff(self.offsets)
+        left_out = self.is_training & deleted
         contexts = self.corpus.tokens - left_out * np.repeat(sizes, sizes)
         buckets, estimates = np.zeros(len(contexts), np.int64), []
-        for n, (counts, own) in enumerate(zip(self.counts, self._own_counts), 1):
+        for n, (counts, own) in enumerate(zip(self.counts, self.own_counts), 1):
             counts = counts - left_out * own
             seen = np.maximum(contexts, 1.0)
             estimates.append(counts / seen)
             buckets = np.where(contexts > 0, n * _CLASSES + np.frexp(seen)[1] - 1, buckets)
             # Every word is followed by a token, so an n-gram is a context just as often as it occurs.
-            contexts = tokens.before(counts, self.corpus.documents - left_out[tokens.offsets[:-1]])
+            contexts = _before(counts, self.offsets, self.corpus.documents - left_out[self.offsets[:-1]])
         return buckets, estimates
 
 
-def _held_out_events(predictions: _Predictions) -> pa.Table:
+def _predict(rows: pa.Table, replies: pa.Table, order: int, corpus: _Corpus) -> Iterator[_Predictions]:
+    """The predictions for a block, a few documents at a time."""
+    tokens = _Tokens(rows)
+    documents = np.repeat(np.arange(rows.num_rows, dtype=np.int32), np.diff(tokens.offsets))
+
+    def look_up(n: int) -> tuple[np.ndarray, np.ndarray]:
+        groups = Groups(tokens.ngrams(n))
+        owners = documents[groups.order]
+        changes = np.ones(len(owners) + 1, bool)
+        changes[1:-1] = owners[1:] != owners[:-1]
+        changes[groups.offsets] = True
+        repeats = np.diff(np.flatnonzero(changes))
+        own = np.empty(len(owners), np.int32)
+        own[groups.order] = np.repeat(repeats.astype(np.int32), repeats)
+        return groups.spread(answers_in(replies.filter(pc.equal(replies["n"], n)), np.int64)), own
+
+    counts, own_counts = zip(*map(look_up, range(1, order + 1)))
+    for span, offsets in tokens.pieces():
+        yield _Predictions(
+            corpus, offsets, tokens.is_training[span], [c[span] for c in counts], [c[span] for c in own_counts]
+        )
+
+
+def _held_out_events(pieces: Iterable[_Predictions], order: int) -> pa.Table:
     """The training tokens in cells of one bucket and similar deleted estimates, which are summed for each order."""
+    sums = _sum_names(order)
+
+    def add_up(events: pa.Table) -> pa.Table:
+        cells = events.group_by(["bucket", "cell"], use_threads=False).aggregate([(name, "sum") for name in sums])
+        return cells.rename_columns({f"{name}_sum": name for name in sums})
+
+    return add_up(pa.concat_tables(add_up(_training_events(piece)) for piece in pieces))
+
+
+def _training_events(predictions: _Predictions) -> pa.Table:
+    """The bucket, cell and deleted estimates of each training token."""
     buckets, estimates = predictions.estimates(deleted=True)
     steps = np.zeros((len(buckets), MAX_ORDER), np.uint8)
     with np.errstate(divide="ignore"):
@@ -209,8 +250,7 @@ def _held_out_events(predictions: _Predictions) -> pa.Table:
             steps[:, index] = np.minimum(np.rint(-np.log2(estimate)), _IMPOSSIBLE)
     sums = dict(zip(_sum_names(len(estimates)), [np.ones(len(buckets)), *estimates]))
     events = pa.table({"bucket": buckets, "cell": steps.view(np.int64).ravel(), **sums})
-    cells = events.filter(predictions.tokens.is_training).group_by(["bucket", "cell"], use_threads=False)
-    return cells.aggregate([(name, "sum") for name in sums]).rename_columns({f"{name}_sum": name for name in sums})
+    return events.filter(predictions.is_training)
 
 
 def _sum_names(order: int) -> list[str]:
@@ -242,7 +282,7 @@ def _learn_weights(events: DataFrame, order: int, corpus: _Corpus) -> np.ndarray
 
 
 def _document_scores(predictions: _Predictions, weights: np.ndarray, alpha: float) -> dict[str, np.ndarray]:
-    corpus, offsets, word_counts = predictions.corpus, predictions.tokens.offsets, predictions.counts[0]
+    corpus, offsets, word_counts = predictions.corpus, predictions.offsets, predictions.counts[0]
     per_document = partial(np.add.reduceat, indices=offsets[:-1])
 
     def interpolated(deleted: bool) -> np.ndarray:

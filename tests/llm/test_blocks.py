@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellmark.llm import blocks
-from dwellmark.llm.arrays import Groups, mix
+from dwellmark.llm.arrays import Groups, mix, offsets_of, word_hashes
 from dwellmark.llm.language_model import score_documents
 from dwellmark.llm.repeats import RepeatIndex
 from dwellmark.runtime import Scratch
 from tests.llm import test_repeats
 from tests.llm.support import Prose, documents
-from tests.support import rows
+from tests.support import executed_plan, rows
 
 
 def count_through_shards(spark, texts, size):
@@ -58,6 +58,36 @@ def test_relays_keep_answers_right_and_messages_linear(spark, monkeypatch, size)
     assert replies <= 4 * size and 0 < sent.value <= 2 * hops * 4 * size
 
 
+def test_relayed_entries_carry_no_address_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 2)
+    sent, post = spark.sparkContext.accumulator(0), blocks._post
+
+    def weighing_post(*arguments):
+        messages = post(*arguments)
+        sent.add(messages.nbytes if "keys" in messages.schema.names else 0)
+        return messages
+
+    monkeypatch.setattr(blocks, "_post", weighing_post)
+    texts = [str(number) for number in range(8000)]
+    assert count_through_shards(spark, texts, 4)[0] == {(text, 1) for text in texts}
+    hops, entry_bytes = 2, 12
+    assert sent.value == pytest.approx(hops * entry_bytes * len(texts), rel=0.05)
+
+
+def test_ten_gigabytes_of_words_are_shuffled_to_their_shards_once(spark):
+    stored = spark.createDataFrame([], "block long, payload binary")
+    shards = blocks.shard_count(stored, 10e9 / 6, blocks.BLOCK_BYTES)
+    replies = blocks.ask_shards(stored, shards, {"keys": np.uint64}, ask=None, answer=None)
+    assert executed_plan(replies).count("Exchange") == 1
+
+
+def test_word_hashes_depend_on_every_byte_and_on_nothing_around_the_word():
+    words = [b"a" * place + last + b"a" * rest for place in range(80) for rest in (0, 9) for last in (b"a", b"\0")] * 2
+    offsets = offsets_of([len(word) for word in words])
+    hashes = word_hashes(np.frombuffer(b"".join(words), np.uint8), offsets[:-1], offsets[1:]).tolist()
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_repeats_and_scores_are_the_same_through_relays(spark, monkeypatch):
     prose = Prose(1, vocabulary=200)
     article = prose.text(100)
