@@ -7,12 +7,26 @@ step from the user's history, and the best unseen contents under this model are
 A hit content has transitions to most of the catalogue, so following them all for each of its viewers would be
 quadratic. Only the leading ones are followed, and the others are bounded. Users whose list that bound does not
 prove are tried again with more (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003).
+
+A user has hundreds of candidates, of which about a dozen can make the list. So the leading transitions travel as one
+packed row per view, and are added up in the task that receives the user. Only the contenders become rows.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import date
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import Self
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dwellmark.functions.measures import is_type, summed
 from dwellmark.operators.merging import splittable, union_all
@@ -27,9 +41,16 @@ PRIOR_WEIGHT = 10.0
 # The chance of picking by popularity.
 EXPLORATION = 0.1
 # How many transitions of each content are followed at first, and by what factor that grows. Both affect only cost.
-FIRST_DEPTH, WIDENING = 32, 8
+FIRST_DEPTH, WIDENING = 256, 8
+# The most transitions that one task adds up for a user. Those of longer histories are spread over all tasks.
+MAX_PACKED = 2**20
+_PACKED_PER_TASK = 2**23
 # More than the rounding error of a sum of chances.
 _MARGIN = 1e-12
+_CONTENDERS = "user_id long, seen long, neighbours array<long>, gains array<double>, cut array<long>"
+
+# Task code travels with its job, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def recommend(events: DataFrame, split: date, n: int = 10, context: int = 5) -> DataFrame:
@@ -48,75 +69,157 @@ def recommend(events: DataFrame, split: date, n: int = 10, context: int = 5) ->
     )
     views, _ = number_rows(first_views, ["user_id", "viewed_at", "content_id"])
     histories = materialize(views.groupBy("user_id").agg(F.min("position").alias("start"), F.count("*").alias("seen")))
-    popular = _popularity(views)
-    neighbours = popular.selectExpr("content_id AS neighbour", "popularity")
+    popular, contents = _popularity(views)
+    curve = _PopularityCurve.of(popular, contents)
+    # From here on a neighbour goes by its position in popularity, which is short and bounds that part of its score.
+    positions = popular.selectExpr("content_id AS neighbour", "position")
 
     with Scratch(events.sparkSession) as scratch:
-        transitions = scratch.hold(_transitions(views, context).join(neighbours, "neighbour"))
+        transitions = scratch.hold(
+            _transitions(views, context)
+            .join(positions, "neighbour")
+            .selectExpr("content_id", "position AS neighbour", "chance", "rank")
+        )
         pending = scratch.hold(
             views.join(histories, "user_id").selectExpr("user_id", "content_id", "position - start AS index", "seen")
         )
-        lists, depth = [], max(FIRST_DEPTH, n)
-        while not lists or not pending.isEmpty():
-            contenders = scratch.hold(_proven_contenders(pending, transitions, popular, depth, n, scratch))
-            scored = _complete_scores(contenders, pending, transitions.where(F.col("rank") >= depth))
-            lists.append(materialize(top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], n)))
-            pending = scratch.replace(pending, pending.join(contenders.select("user_id"), "user_id", "left_anti"))
+        scored, depth = [], max(FIRST_DEPTH, n)
+        while not scored or not pending.isEmpty():
+            fits = F.col("seen") <= MAX_PACKED // depth
+            if not pending.where(~fits).isEmpty():
+                scored.append(_scores_by_all_transitions(pending.where(~fits), transitions, popular, n))
+            packable = pending.where(fits)
+            leading = scratch.hold(_leading_transitions(packable, transitions, popular, depth))
+            contenders = scratch.hold(_proven_contenders(packable, leading, curve, depth, n))
+            scratch.release(leading)
+            scored.append(_complete_scores(contenders, transitions.where(F.col("rank") >= depth), popular))
+            pending = scratch.hold(packable.join(contenders.where("neighbours IS NULL"), "user_id", "left_semi"))
             depth *= WIDENING
-    return union_all(lists).select("user_id", "place", "content_id", "score")
+        lists = top_per_group(union_all(scored), ["user_id"], [F.desc("score"), "content_id"], n)
+        return materialize(lists.select("user_id", "place", "content_id", "score"))
 
 
-def _proven_contenders(
-    views: DataFrame, transitions: DataFrame, popular: DataFrame, depth: int, n: int, scratch: Scratch
-) -> DataFrame:
-    """The contents that can make a user's list, scored by the first ``depth`` transitions of each view.
+@dataclass(frozen=True)
+class _PopularityCurve:
+    """The popularity at positions that lie about 1% apart, which bounds that of all ``contents`` between them."""
 
-    Only users are returned for whom these are sure to be all, and few. If nothing is left to recommend to a user,
-    their one row has no content.
-    """
-    moves = views.join(transitions.where(F.col("rank") <= depth), "content_id").withColumn("gain", _gain())
-    followed = moves.where(F.col("rank") < depth).selectExpr(
-        "user_id", "neighbour AS content_id", "gain", "popularity", "false AS viewed"
+    contents: int
+    positions: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, popular: DataFrame, contents: int) -> Self:
+        """Collects under 2,000 rows for a billion contents."""
+        marks = popular.where("floor(100 * log1p(position)) < floor(100 * log1p(position + 1))")
+        known = sorted(marks.select("position", "popularity").collect())
+        return cls(contents, *map(np.array, zip(*known, (contents, 0.0), (np.inf, 0.0))))
+
+    def bounds(self, positions: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the most that popularity adds to the scores at these positions."""
+        mark = self.positions.searchsorted(positions, side="right")
+        return EXPLORATION * self.shares[mark], EXPLORATION * self.shares[mark - 1]
+
+
+def _leading_transitions(views: DataFrame, transitions: DataFrame, popular: DataFrame, depth: int) -> DataFrame:
+    """Each viewed content's position, its first ``depth`` neighbours and chances, and the next chance as ``tail``."""
+    contents = views.select("content_id").distinct()
+    packed = (
+        transitions.where(F.col("rank") <= depth)
+        .join(contents, "content_id", "left_semi")
+        .groupBy("content_id")
+        .agg(
+            F.expr(f"sort_array(collect_list(struct(chance, neighbour)) FILTER (WHERE rank < {depth})) AS moves"),
+            F.expr(f"max(chance) FILTER (WHERE rank = {depth}) AS tail"),
+        )
     )
-    # The most popular unseen contents: ask for depth of them per user, and one more per view.
-    wanted = views.selectExpr("user_id", f"explode(sequence(if(index = 0, 0, index + {depth}), index + {depth}))")
-    explored = wanted.toDF("user_id", "position").join(popular, "position")
-    candidates = scratch.hold(
-        followed.union(explored.selectExpr("user_id", "content_id", "0D", "popularity", "false"))
-        .union(views.selectExpr("user_id", "content_id", "0D", "0D", "true"))
-        .groupBy("user_id", "content_id")
-        .agg((F.sum("gain") + EXPLORATION * F.max("popularity")).alias("score"), F.bool_or("viewed").alias("viewed"))
-        .where("NOT viewed")
+    return (
+        popular.join(contents, "content_id", "left_semi")
+        .join(packed, "content_id", "left")
+        .selectExpr(
+            "content_id",
+            "position",
+            "coalesce(moves.neighbour, array()) AS neighbours",
+            "coalesce(moves.chance, array()) AS chances",
+            "coalesce(tail, 0D) AS tail",
+        )
     )
 
-    # No content gains more than slack from the other transitions, and none beyond the candidates is more popular.
-    slack = moves.where(F.col("rank") == depth).groupBy("user_id").agg((F.sum("gain") + _MARGIN).alias("slack"))
-    beyond = popular.where(F.col("position") == depth).agg(F.max("popularity")).first()[0] or 0.0
-    nth = top_per_group(candidates, ["user_id"], [F.desc("score")], n).where(F.col("place") == n)
-    bounds = scratch.hold(
-        views.where("index = 0")
-        .join(slack, "user_id", "left")
-        .join(nth.selectExpr("user_id", "score AS bar"), "user_id", "left")
-        .where(F.isnull("slack") | (F.col("slack") + EXPLORATION * beyond < F.col("bar")))
-        .selectExpr("user_id", "slack IS NULL AS is_final", "coalesce(bar, 0) - coalesce(slack, 0) AS least")
+
+def _proven_contenders(views: DataFrame, leading: DataFrame, curve: _PopularityCurve, depth: int, n: int) -> DataFrame:
+    """One row per user with what ``_contenders_of`` finds."""
+    schema = to_arrow_schema(StructType.fromDDL(_CONTENDERS))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
+        users = (_contenders_of(history, curve, depth, n) for _, history in groupby(rows, itemgetter(0)))
+        while some := list(islice(users, 1024)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    tasks = max(views.sparkSession.sparkContext.defaultParallelism, views.count() * depth // _PACKED_PER_TASK)
+    # Unpacked, these rows are many times the size of their files, by which Spark would decide to broadcast them.
+    return (
+        views.join(leading.hint("merge"), "content_id")
+        .select("user_id", *leading.columns)
+        .repartition(tasks, "user_id")
+        .sortWithinPartitions("user_id", "content_id")
+        .mapInArrow(search, _CONTENDERS)
     )
-    contenders = candidates.join(bounds, "user_id").where("score >= least").select("user_id", "content_id", "score")
-    sizes = splittable(contenders.groupBy("user_id").count(), "user_id")
-    proven = bounds.join(sizes, "user_id", "left").where(F.col("is_final") | (F.col("count") <= 2 * depth))
-    return proven.select("user_id", "is_final").join(contenders, "user_id", "left")
 
 
-def _complete_scores(contenders: DataFrame, views: DataFrame, other_transitions: DataFrame) -> DataFrame:
+def _contenders_of(history: Iterable[tuple], curve: _PopularityCurve, depth: int, n: int) -> dict:
+    """The ``neighbours`` that can make one user's list, their ``gains`` so far, and the views that were ``cut`` short.
+
+    These are left out unless the neighbours are sure to be all, and few.
+    """
+    user_ids, content_ids, viewed, neighbours, chances, tails = zip(*history)
+    seen = len(viewed)
+    # The most popular unseen contents: ask for depth of them, and one more per view.
+    explored = min(depth + seen, curve.contents)
+    candidates, slots = np.unique(np.concatenate([viewed, np.arange(explored), *neighbours]), return_inverse=True)
+    followed = slots[seen + explored :]
+    gains = np.bincount(followed, (1 - EXPLORATION) * np.concatenate(chances) / seen, len(candidates))
+
+    # A view adds at most its slack to a content that it has not led to. None beyond the candidates is more popular.
+    slacks = (1 - EXPLORATION) * np.array(tails) / seen
+    slack = slacks.sum() + _MARGIN
+    spent = np.bincount(followed, slacks.repeat(list(map(len, neighbours))), len(candidates))
+    least, most = curve.bounds(candidates)
+    least, most = least + gains, most + gains + slack - spent
+    least[slots[:seen]] = most[slots[:seen]] = -1
+    bar = np.partition(least, -n)[-n] if len(candidates) - seen >= n > 0 else 0
+    contends = np.flatnonzero(most >= bar)
+
+    found = {"user_id": user_ids[0], "seen": seen}
+    cut = np.array(content_ids)[slacks > 0]
+    if not len(cut) or (slack + curve.bounds(explored)[1] < bar and len(contends) <= 2 * depth):
+        found |= {"neighbours": candidates[contends], "gains": gains[contends].astype(float), "cut": cut}
+    return found
+
+
+def _complete_scores(contenders: DataFrame, other_transitions: DataFrame, popular: DataFrame) -> DataFrame:
     """Look up what the transitions that were not followed add to each contender."""
     missing = (
-        contenders.where("NOT is_final")
-        .selectExpr("user_id", "content_id AS neighbour")
-        .join(views, "user_id")
+        contenders.withColumn("content_id", F.explode("cut"))
+        .withColumn("neighbour", F.explode("neighbours"))
         .join(other_transitions, ["content_id", "neighbour"])
         .select("user_id", "neighbour", _gain())
     )
-    known = contenders.select("user_id", "content_id", "score").dropna(subset=["content_id"])
-    return known.union(missing).groupBy("user_id", "content_id").agg(*summed("score"))
+    known = contenders.select("user_id", F.inline(F.arrays_zip("neighbours", "gains")))
+    return _scores(known.union(missing), popular)
+
+
+def _scores_by_all_transitions(views: DataFrame, transitions: DataFrame, popular: DataFrame, n: int) -> DataFrame:
+    """The score of every unseen content that these users' views lead to, and of the ``n`` most popular."""
+    followed = views.join(transitions, "content_id").select("user_id", "neighbour", _gain())
+    explored = views.selectExpr("user_id", f"explode(sequence(if(index = 0, 0, index + {n}), index + {n}))", "0D")
+    return _scores(followed.union(explored), popular).join(views, ["user_id", "content_id"], "left_anti")
+
+
+def _scores(gains: DataFrame, popular: DataFrame) -> DataFrame:
+    """Turn rows of user, position and gain into one score per user and content."""
+    totals = gains.toDF("user_id", "position", "gain").groupBy("user_id", "position").agg(*summed("gain"))
+    score = F.col("gain") + EXPLORATION * F.col("popularity")
+    return totals.join(popular, "position").select("user_id", "content_id", score.alias("score"))
 
 
 def _gain() -> Column:
@@ -124,15 +227,16 @@ def _gain() -> Column:
     return (1 - EXPLORATION) * F.col("chance") / F.col("seen")
 
 
-def _popularity(views: DataFrame) -> DataFrame:
-    """Each content's share of the recent views, and its position by that share."""
+def _popularity(views: DataFrame) -> tuple[DataFrame, int]:
+    """Each content's share of the recent views and its position by that share, and how many contents there are."""
     total = views.agg(F.sum("weight")).scalar()
     shares = (
         views.groupBy("content_id")
         .agg(*summed("weight"))
         .select("content_id", F.coalesce(F.try_divide("weight", total), F.lit(0.0)).alias("popularity"))
     )
-    return number_rows(materialize(shares), [F.desc("popularity"), "content_id"])[0]
+    numbered, contents = number_rows(materialize(shares), [F.desc("popularity"), "content_id"])
+    return numbered.withColumn("position", F.col("position").cast("int" if contents < 2**31 else "long")), contents
 
 
 def _transitions(views: DataFrame, context: int) -> DataFrame:

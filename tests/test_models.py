@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.models import churn, clicks, dwell, forecast, recommend, segments
 from dwellmark.plans import predictions
+from dwellmark.runtime import Scratch
 from tests.support import STATEMENTS, at, database, day, event, event_log, random_events, rows, table
 
 VIEWS = "event_type IN ('click', 'view_start', 'view_end') AND content_id IS NOT NULL"
@@ -131,6 +132,43 @@ def test_recommendations_equal_a_brute_force_over_all_transitions(spark, monkeyp
         assert list(own.score) == pytest.approx(exact[own.content_id])
 
 
+def viewing_log(spark, users, contents, longest):
+    rng = np.random.default_rng(2)
+    records = [
+        event(at("03-19 10:00:00") - timedelta(hours=int(rng.integers(1500))), user_id=user_id, content_id=content_id)
+        for user_id in range(users)
+        for content_id in [0, *rng.choice(contents, rng.integers(longest), False).tolist()]
+    ]
+    return event_log(spark, records), len(records)
+
+
+def test_recommending_does_not_store_every_candidate_of_every_user(spark, monkeypatch):
+    stored, hold = [], Scratch.hold
+
+    def hold_and_count(scratch, frame, *options):
+        held = hold(scratch, frame, *options)
+        stored.append(held.count())
+        return held
+
+    monkeypatch.setattr(Scratch, "hold", hold_and_count)
+    log, views = viewing_log(spark, users=400, contents=250, longest=12)
+    assert recommend.recommend(log, SPLIT).count() == 10 * 400
+    # A view makes at most ten transitions.
+    assert max(stored) <= 10 * views
+
+
+def test_histories_too_long_for_one_task_get_the_same_recommendations(spark, monkeypatch):
+    log, _ = viewing_log(spark, users=80, contents=60, longest=30)
+
+    def lists():
+        return {(user, content): score for user, _, content, score in rows(recommend.recommend(log, SPLIT, 3))}
+
+    packed = lists()
+    monkeypatch.setattr(recommend, "FIRST_DEPTH", 8)
+    monkeypatch.setattr(recommend, "MAX_PACKED", 100)
+    assert lists() == pytest.approx(packed)
+
+
 def test_forecast_learns_from_the_oldest_weeks_too(spark):
     def forecast_with(old_clicks):
         ages = [30] + [29] * old_clicks
