@@ -33,7 +33,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         )
         shares = scratch.replace(
             links,
-            links.join(ranks, F.expr("source = node")).select(
+            links.join(_on_executors(ranks), F.expr("source = node")).select(
                 "source", "target", (F.expr("weight / out_weight") * damping).alias("share")
             ),
         )
@@ -66,13 +66,19 @@ def _spread_rank(ranks: DataFrame, shares: DataFrame, base_rank: float) -> DataF
     base = ranks.select("node", F.lit(base_rank).alias("flow"))
     current = ranks.selectExpr("node", "rank AS flow")
     for _ in range(STEPS_PER_JOB):
-        inflow = shares.join(splittable(current, "node"), F.expr("source = node")).selectExpr("target", "flow * share")
+        senders = _on_executors(splittable(current, "node"))
+        inflow = shares.join(senders, F.expr("source = node")).selectExpr("target", "flow * share")
         current = base.union(inflow).groupBy("node").agg(*summed("flow"))
-    return ranks.join(current, "node").selectExpr(
+    return ranks.join(_on_executors(current), "node").selectExpr(
         "node", "in_weight", "out_weight", "flow AS rank", "flow / rank AS growth"
     )
 
 
+def _on_executors(per_node: DataFrame) -> DataFrame:
+    """Have these rows joined by a shuffle. A broadcast would carry ranks or links through the driver in every step."""
+    return per_node.hint("shuffle_hash")
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return splittable(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")), "node")
 

@@ -9,8 +9,9 @@ import pytest
 
 from dwellmark.operators import coviewing
 from dwellmark.operators.appeal import referrer_adjusted_ctr
-from dwellmark.operators.graphs import connected_components
-from tests.support import assert_matches_sql, database, event, event_log, random_events, rows, with_ids
+from dwellmark.operators.graphs import connected_components, page_rank
+from dwellmark.runtime import Scratch
+from tests.support import assert_matches_sql, database, event, event_log, executed_plan, random_events, rows, with_ids
 
 
 def sessions_viewing(*content_lists):
@@ -98,6 +99,22 @@ def test_flow_rank_solves_the_page_rank_equations(spark):
     assert list(ranks) == pytest.approx(exact, rel=1e-6)
 
 
+def test_page_rank_sends_neither_ranks_nor_links_through_the_driver(spark, monkeypatch):
+    plans, hold = [], Scratch.hold
+
+    def run_and_hold(scratch, frame, *options):
+        # Spark may still turn a join into a broadcast while it runs.
+        frame.collect()
+        plans.append(executed_plan(frame))
+        return hold(scratch, frame, *options)
+
+    monkeypatch.setattr(Scratch, "hold", run_and_hold)
+    nodes = spark.range(20).toDF("node")
+    ring = nodes.selectExpr("node AS source", "(node + 1) % 20 AS target", "1L AS weight")
+    assert [rank for (rank,) in rows(page_rank(nodes, ring), "rank")] == pytest.approx([1] * 20)
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_adjusted_ctr_equals_ten_alternating_fits(spark):
     never_clicked = [event("03-02 10:00:00", "impression", content_id=99, referrer="banner")]
     records = random_events(600, seed=6, contents=30) + never_clicked
