@@ -4,7 +4,9 @@ An extract has text columns plus ``load_ts``, which names its load, and ``line_n
 load. Loads are cleaned independently of each other.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,16 +72,22 @@ def clean_contents(raw: DataFrame) -> DataFrame:
     return _clean_dimension(raw, "content_id", schemas.CONTENTS, CONTENT_DEFAULTS)
 
 
-def type_events(raw: DataFrame) -> DataFrame:
-    """Every raw event, typed and repaired. Only event_ts, event_date, user_id and content_id can be null."""
+def type_events(raw: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """Every raw event, typed and repaired. Only event_ts, event_date, user_id and content_id can be null.
+
+    Any ``required`` fields are typed first, and the rows in which one of them is unreadable are dropped.
+    """
     require_columns(raw, REQUIRED_EVENT_COLUMNS)
     fields = {field.name: _typed(field, EVENT_DEFAULTS) for field in schemas.EVENT_FIELDS if field.name != "metadata"}
     fields["event_id"] = canonical_id(F.col("event_id"))
     fields["dwell_seconds"] = F.greatest(fields["dwell_seconds"], F.lit(0))
     fields["metadata"] = repaired_json(F.col("metadata"))
+    rows = with_absent_as_null(raw, fields)
+    if required:
+        rows = rows.select("line_no", "load_ts", *fields)
+        rows = _readable_rows(rows.withColumns({name: fields.pop(name) for name in required}), required)
     return (
-        with_absent_as_null(raw, fields)
-        .withColumns(fields)
+        rows.withColumns(fields)
         .withColumn("event_date", F.col("event_ts").cast("date"))
         .select("line_no", "load_ts", *schemas.FACT_USER_EVENTS.names)
     )
@@ -87,7 +95,7 @@ def type_events(raw: DataFrame) -> DataFrame:
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """``type_events`` without the rows whose time, user or content is unreadable."""
-    return type_events(raw).dropna(subset=["event_ts", "user_id", "content_id"])
+    return type_events(raw, required=["event_ts", "user_id", "content_id"])
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -121,7 +129,18 @@ def _clean_dimension(raw: DataFrame, key: str, schema: StructType, defaults: Map
     require_columns(raw, [key])
     fields = [_typed(field, defaults).alias(field.name) for field in schema]
     typed = with_absent_as_null(raw, schema.names).select("line_no", "load_ts", *fields)
-    return first_per_group(typed.dropna(subset=[key]), [key, "load_ts"], ["line_no"]).drop("line_no")
+    return first_per_group(_readable_rows(typed, [key]), [key, "load_ts"], ["line_no"]).drop("line_no")
+
+
+def _readable_rows(typed: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The rows that have a value in all ``required`` columns, tested after typing.
+
+    Spark would push a plain filter below the typing, with a copy of each column's whole derivation. Those fields
+    would be parsed twice, in a method too long for the JVM to compile. A filter on an array of the one row stays where
+    it is, and the steps before and after it are compiled apart.
+    """
+    kept = F.filter(F.array(F.struct("*")), lambda row: reduce(and_, (row[name].isNotNull() for name in required)))
+    return typed.select(F.inline(kept))
 
 
 def _typed(field: StructField, defaults: Mapping[str, object]) -> Column:

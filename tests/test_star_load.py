@@ -1,5 +1,6 @@
 """The star load from CSV files, and the jobs that follow it. All extracts are made up."""
 
+import re
 from dataclasses import astuple
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from dwellmark.jobs.marts import refresh_star_mart
 from dwellmark.jobs.migration import migrate_flat_events
 from dwellmark.jobs.star_load import create_star, load_star, register_event_types
-from dwellmark.operators.cleaning import MissingColumns, clean_users
+from dwellmark.operators.cleaning import MissingColumns, clean_contents, clean_events, clean_users
 from dwellmark.sources.csv_files import read_extract
 from dwellmark.warehouse import star
 from tests.support import (
@@ -105,6 +106,17 @@ def test_an_overlong_value_ends_the_load_at_the_write_it_is_offered_to(warehouse
     assert [content.total() for content in everything(warehouse).values()] == stored
 
 
+@pytest.mark.parametrize("clean", [clean_users, clean_contents, clean_events])
+def test_an_extract_is_parsed_once_in_methods_that_the_jvm_compiles(spark, tmp_path, capsys, clean):
+    write_csv(tmp_path / "extract.csv", [raw_event()])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cleaned = clean(read_extract(spark, str(tmp_path / "extract.csv"), LOAD_1))
+        cleaned.explain("codegen")
+    code = capsys.readouterr().out
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+    assert not re.search(r"Filter .*regexp_extract", code)
+
+
 def test_absent_files_and_columns_are_named_before_anything_is_written(warehouse, tmp_path):
     write_csv(tmp_path / "users.csv", [{"user_id": "1"}])
     write_csv(tmp_path / "events.csv", [], ["event_id", "event_ts", "user_id", "content_id", "event_type"])
